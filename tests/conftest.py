@@ -23,7 +23,8 @@ def spark():
         # Far from UTC, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("tidegraph tests", "local[*]", settings)
+    # Two attempts per task, as failed tasks are retried on a cluster.
+    session = build_session("tidegraph tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -1,7 +1,6 @@
 """Connectivity in undirected graphs, by contraction: the passes needed do not grow with path length."""
 
-from functools import reduce
-from itertools import count
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +19,19 @@ def connected_components(graph: Graph) -> DataFrame:
 def component_roots(edges: DataFrame) -> DataFrame:
     """`(id, root)` for every end of an edge that is no self-loop; connected ids share a root.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex merges into whichever of
-    itself and its neighbours has the least hash. Each pass removes a constant share of the vertices
-    in expectation, even on a long chain, and works only on what is left of the graph.
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex points to whichever of
+    itself and its neighbours has the least hash, and merges into the vertex a few such pointers
+    ahead. Each pass removes a constant share of the vertices in expectation, even on a long chain,
+    and works only on what is left of the graph.
     """
+    edges, totals = stage_measuring(edges.select("src", "dst").where("src != dst"))
     levels = []
-    for level in count():
-        edges, totals = stage_measuring(undirected(edges.select("src", "dst")).distinct())
-        if not totals["rows"]:
-            break
-        nearest = both_ways(edges).groupBy(F.expr("src AS id")).agg(F.min_by("dst", random_bits(level, "dst")).alias("other"))
-        leader = F.when(random_bits(level, "other") < random_bits(level, "id"), F.col("other")).otherwise(F.col("id"))
-        levels.append(stage(nearest.select("id", leader.alias("root"))))
-        edges = relabel(edges, levels[-1])
+    while totals["rows"]:
+        luck = partial(random_bits, len(levels))
+        nearest = both_ways(edges).groupBy("src").agg(F.min_by("dst", luck("dst")).alias("dst"))
+        pointer = F.when(luck("dst") < luck("src"), F.col("dst")).otherwise(F.col("src"))
+        levels.append(stage(_four_ahead(stage(nearest.withColumn("dst", pointer))).selectExpr("id", "hop4 AS root")))
+        edges, totals = stage_measuring(undirected(relabel(edges, levels[-1])).distinct())
 
     roots = levels.pop() if levels else edges.toDF("id", "root")
     for level in reversed(levels):
@@ -86,11 +85,18 @@ def minimum_spanning_forest(graph: Graph) -> DataFrame:
 def _follow_pointers(pointers: DataFrame) -> DataFrame:
     """Resolve `(id, root)` chains, four links per pass. A chain ends in two ids that chose each other."""
     while True:
-        ahead = pointers.toDF("id", "hop1")
-        for hop in (1, 2, 3):
-            ahead = ahead.join(pointers.toDF(f"hop{hop}", f"hop{hop + 1}"), f"hop{hop}")
-        ahead = ahead.selectExpr("id", "if(hop4 = hop2, least(hop3, hop4), hop4) AS root", "hop4 = hop2 AS arrived")
+        ahead = _four_ahead(pointers).selectExpr(
+            "id", "if(hop4 = hop2, least(hop3, hop4), hop4) AS root", "hop4 = hop2 AS arrived"
+        )
         ahead, totals = stage_measuring(ahead, travelling="count_if(NOT arrived)")
         pointers = ahead.drop("arrived")
         if not totals["travelling"]:
             return pointers
+
+
+def _four_ahead(pointers: DataFrame) -> DataFrame:
+    """Every `id` of a stored two-column pointer table with the ids `hop1` to `hop4` that follow it."""
+    ahead = pointers.toDF("id", "hop1")
+    for hop in (1, 2, 3):
+        ahead = ahead.join(pointers.toDF(f"hop{hop}", f"hop{hop + 1}"), f"hop{hop}")
+    return ahead

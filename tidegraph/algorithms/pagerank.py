@@ -66,9 +66,7 @@ def run_pagerank(
     epsilon = RELATIVE_EPSILON / population if epsilon is None else epsilon
     links = _links(graph, weight, merge_repeats=combine)
     with edge_index(links, partitions=options.partitions, vertex_count=graph.size) as index:
-        totals = index.edges.groupBy(F.expr("src AS id")).agg(
-            F.expr("sum(copies) AS out_degree"), F.expr("sum(weight) AS out_weight")
-        )
+        totals = index.per_source(out_degree="sum(copies)", out_weight="sum(weight)")
         senders = graph.vertices().join(totals, "id", "left").fillna({"out_degree": 0})
         start = init_vertices(senders, rank=1 / population, last_active=0, superstep=-1)
         program = _program(index, population, epsilon, combine)
@@ -103,9 +101,9 @@ def contributions(ranked: DataFrame, edges: DataFrame, threshold: float) -> Data
     """
     ranked = stage(ranked.select("id", "rank", "previous_rank", "out_degree"))
     amounts = stage(
-        edges.join(ranks_at_least(ranked, threshold).selectExpr("id AS dst"), "dst", "left_semi")
-        .groupBy("dst", "src")
+        edges.groupBy("dst", "src")
         .count()
+        .join(ranks_at_least(ranked, threshold).selectExpr("id AS dst"), "dst")
         .join(ranked.withColumnRenamed("id", "src"), "src")
         .selectExpr("dst AS id", "src AS sender", "count * previous_rank / out_degree AS amount")
     )

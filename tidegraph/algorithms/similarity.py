@@ -1,10 +1,12 @@
 """Exact co-citation similarity that survives referrers with very many out-edges."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.operators.graph import Graph, both_ways
-from tidegraph.plans.lineage import stage
+from tidegraph.plans.lineage import stage, stage_measuring
 from tidegraph.plans.skew import top_per_group
 
 MIN_SHARED = 2
@@ -21,16 +23,18 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
       `broad_degree` rows per edge, and their broad overlap is added from their lists of broad referrers.
     * They share only broad referrers. Then vertices with the same list are interchangeable but for
       their degree, and only the few with the lowest degree can be among anybody's closest.
+
+    At most sqrt(m) referrers are treated as broad, which bounds those lists.
     """
-    arcs = stage(graph.arcs())
-    broad = stage(arcs.groupBy("src").count().where(F.col("count") > broad_degree))
-    arcs = stage(arcs.join(broad, "src", "left").selectExpr("src", "dst", "count AS reach"))
-    targets = stage(
-        arcs.groupBy(F.expr("dst AS id"))
-        .agg(F.expr("count(*) AS degree"), F.expr("sort_array(collect_list(if(reach > 0, struct(reach, src), NULL))).src AS broad"))
-        .where(f"degree >= {MIN_SHARED}")
-    )
-    candidates = _with_narrow_referrer(arcs.where("reach IS NULL"), targets).unionByName(_by_broad_referrers(targets, count))
+    arcs, totals = stage_measuring(graph.arcs())
+    broad = _broad_referrers(arcs, broad_degree, at_most=math.isqrt(totals["rows"]))
+    arcs = stage(arcs.join(broad, "src", "left"))
+    broad_list = "sort_array(collect_list(if(reach > 0, struct(reach, src), NULL))).src AS broad"
+    targets = arcs.groupBy(F.expr("dst AS id")).agg(F.expr("count(*) AS degree"), F.expr(broad_list))
+    targets = stage(targets.where(f"degree >= {MIN_SHARED}"))
+
+    narrow_arcs = arcs.where("reach IS NULL")
+    candidates = _with_narrow_referrer(narrow_arcs, targets).unionByName(_by_broad_referrers(targets, count))
     # A pair that both cases produce is complete in the first and too low in the second.
     scored = candidates.groupBy("src", "dst").agg(F.max("shared").alias("shared"), F.max("degrees").alias("degrees"))
     scored = scored.selectExpr("src AS id", "dst AS other_id", "shared", "shared / (degrees - shared) AS similarity")
@@ -38,8 +42,18 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
     return graph.decode(closest.select("id", "other_id", "place", "shared", "similarity"), "id", "other_id")
 
 
+def _broad_referrers(arcs: DataFrame, degree: int, at_most: int) -> DataFrame:
+    """`(src, reach)` of the referrers above `degree`, which is raised until `at_most` of them are left."""
+    above = stage(arcs.groupBy("src").agg(F.count("*").alias("reach")).where(F.col("reach") > degree))
+    # One row per distinct degree, of which m edges allow only about sqrt(2m).
+    histogram = above.groupBy("reach").count().selectExpr("reach", "sum(count) OVER (ORDER BY reach DESC) AS at_least")
+    return stage(above.join(histogram.where(F.col("at_least") <= at_most), "reach", "left_semi"))
+
+
 def _with_narrow_referrer(narrow_arcs: DataFrame, targets: DataFrame) -> DataFrame:
-    lists = narrow_arcs.groupBy("src").agg(F.sort_array(F.collect_list("dst")).alias("cited"))
+    # The less cited vertex comes first in a pair, so the long lists of hubs are not shuffled with the pairs.
+    cited = F.expr("sort_array(collect_list(struct(degree, dst))).dst AS cited")
+    lists = stage(narrow_arcs.join(targets.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(cited))
     pairs = (
         lists.selectExpr("cited", "posexplode(cited) AS (pos, src)")
         .selectExpr("src", "explode(slice(cited, pos + 2, size(cited))) AS dst")

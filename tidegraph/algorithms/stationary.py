@@ -7,7 +7,7 @@ from tidegraph.algorithms.pagerank import DAMPING
 from tidegraph.operators.combiners import SUM
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
-from tidegraph.operators.messaging import no_messages, send_along_edges
+from tidegraph.operators.messaging import send_along_edges
 from tidegraph.operators.vertex_program import UNCAPPED, VertexProgram, run_vertex_program
 from tidegraph.plans.lineage import checkpoint_measuring
 
@@ -27,13 +27,14 @@ def converged_pagerank(graph: Graph, tolerance: float = 1e-3, start_from: DataFr
     limit = tolerance / (2 + tolerance)
     links = graph.edges().groupBy("src", "dst").agg(F.expr("count(*) AS copies"))
     with edge_index(links, vertex_count=graph.size) as index:
-        degrees = index.edges.groupBy(F.expr("src AS id")).agg(F.expr("sum(copies) AS out_degree"))
-        start = init_vertices(graph.vertices().join(degrees, "id", "left"), residual=1.0)
+        degrees = index.per_source(out_degree="sum(copies)")
+        start = graph.vertices().join(degrees, "id", "left")
         if start_from is None:
-            start, messages = start.withColumn("mass", F.lit(0.0)), no_messages(start, "double")
+            start = start.withColumn("mass", F.lit(1.0))
         else:
             start = _with_mass(start, graph.encode(start_from.select("id", "rank"), "id"))
-            messages = send_along_edges(start, index, F.expr(f"{DAMPING}D * mass * copies / out_degree"))
+        start = init_vertices(start, residual=1 - F.col("mass"))
+        messages = send_along_edges(start, index, F.expr(f"{DAMPING}D * mass * copies / out_degree"))
 
         large = f"abs(residual + inbox) > {limit}D"
         columns = [

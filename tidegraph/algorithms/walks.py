@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.algorithms.pagerank import DAMPING, RESET
-from tidegraph.functions.chance import uniform
+from tidegraph.functions.chance import random_bits, uniform
 from tidegraph.operators.graph import Graph, known_edges
+from tidegraph.plans.layout import partitions_for
 from tidegraph.plans.lineage import stage
 from tidegraph.plans.numbering import number_rows
 
 
 def random_walks(vertices: DataFrame, edges: DataFrame, steps: int = 10, seed: int = 0) -> DataFrame:
     """`(id, walk)`: one walk per vertex over distinct out-neighbours, ending early only at a sink."""
-    arcs = known_edges(vertices, edges.select("src", "dst").where("src != dst")).distinct()
+    arcs = known_edges(vertices, stage(edges.select("src", "dst").where("src != dst").distinct()))
     runs, hops = _number_edges(arcs.withColumn("to_sink", F.lit(False)))
     walkers = vertices.select("id").join(runs, "id", "left").selectExpr("id", "array(id) AS walk", "first", "degree")
     # A walker at a sink gets a negative number of its own, so that finished walks form no hot key.
@@ -44,11 +45,11 @@ def related_vertices(
     arcs = stage(graph.arcs())
     senders = stage(arcs.selectExpr("src AS dst", "false AS to_sink").distinct())
     runs, hops = _number_edges(arcs.join(senders, "dst", "left").fillna({"to_sink": True}))
-    walkers = runs.selectExpr("*", "id AS dst", "1D AS mass")
+    origins = runs.repartition(partitions_for(graph.spark, graph.size * resolution), "id")
+    walkers = origins.withColumns({"mass": F.lit(1.0), "luck": random_bits(seed, "id")})
     visits = []
-    for step in range(steps):
-        moved = _scatter(walkers, resolution, seed + step).join(hops, "edge")
-        walkers = stage(moved.groupBy("id", "dst", "first", "degree", "sinks").agg(F.sum("mass").alias("mass")))
+    for _ in range(steps):
+        walkers = stage(_scatter(walkers, resolution).join(hops, "edge").drop("edge"))
         visits.append(walkers)
     stopped = F.expr(f"sum(if(degree IS NULL, mass, {RESET}D * mass)) AS score")
     scores = reduce(DataFrame.union, visits).where("id != dst").groupBy("id", F.expr("dst AS other_id")).agg(stopped)
@@ -66,26 +67,27 @@ def _number_edges(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return runs, stage(numbered.select("edge", "dst").join(runs.withColumnRenamed("id", "dst"), "dst", "left"))
 
 
-def _scatter(walkers: DataFrame, resolution: int, seed: int) -> DataFrame:
-    """`(id, edge, mass)`: the part of each walker's mass that moves on, spread over some of its edges."""
+def _scatter(walkers: DataFrame, resolution: int) -> DataFrame:
+    """`(id, edge, mass, luck)`: the part of each walker's mass that moves on, spread over some of its edges."""
     # Mass that enters a sink counts in full instead of by 0.15, so it is cut that much finer.
     stretches = walkers.where("degree > 0").selectExpr(
         "id",
         f"{DAMPING}D * mass / degree AS per_edge",
-        f"""inline(array(
-            struct(first AS start, sinks AS edges, {resolution / RESET}D AS grain),
-            struct(first + sinks AS start, degree - sinks AS edges, {resolution}D AS grain)))""",
+        f"""stack(2,
+            first, sinks, {resolution / RESET}D, luck,
+            first + sinks, degree - sinks, {resolution}D, ~luck) AS (start, edges, grain, luck)""",
     )
     grains = F.expr("per_edge * edges * grain")
-    survives = uniform(seed, "id", "start") < grains
-    sized = stretches.where(survives).select(
-        "id",
-        "start",
-        "edges",
-        F.least("edges", F.ceil(grains)).alias("parts"),
-        F.expr("greatest(per_edge * edges, 1 / grain) AS mass"),
-        uniform(seed, "start", "id", "edges").alias("offset"),
+    sized = stretches.where(uniform(0, "luck") < grains).withColumns(
+        {
+            "parts": F.least("edges", F.ceil(grains)),
+            "mass": F.expr("greatest(per_edge * edges, 1 / grain)"),
+            "offset": uniform(1, "luck"),
+        }
     )
     return sized.selectExpr("*", "explode(sequence(0L, parts - 1)) AS part").selectExpr(
-        "id", "start + least(floor((part + offset) * edges / parts), edges - 1) AS edge", "mass / parts AS mass"
+        "id",
+        "start + least(floor((part + offset) * edges / parts), edges - 1) AS edge",
+        "mass / parts AS mass",
+        "xxhash64(luck, part) AS luck",
     )

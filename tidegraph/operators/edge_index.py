@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.plans.layout import partitions_for, pinned_partitions
-from tidegraph.plans.lineage import checkpoint, checkpoint_measuring, stage, stage_measuring
+from tidegraph.plans.lineage import checkpoint_measuring, stage, stage_measuring
 
 # A source with fewer out-edges than this cannot hold up a task, however small the graph is.
-MIN_HUB_DEGREE = 10_000
+MIN_HUB_DEGREE = 20_000
 LANES_PER_PARTITION = 4
+PROBES_PER_LANE = 100
 
 
 class EdgeIndex:
@@ -24,7 +25,6 @@ class EdgeIndex:
 
     Attributes:
         edges: the edges as a stored table, for use in ordinary joins.
-        degrees: `(id, degree)` for every source, partitioned like the edges.
         count: the number of edges.
     """
 
@@ -35,22 +35,25 @@ class EdgeIndex:
         self._cleanup = cleanup
 
         owned = edges.withColumnRenamed("src", "id")
-        self.degrees, degree = checkpoint_measuring(
-            owned.groupBy("id").agg(F.expr("count(*) AS degree")), greatest="coalesce(max(degree), 0)"
-        )
-        lane_size = max(MIN_HUB_DEGREE, math.ceil(count / (partitions * LANES_PER_PARTITION)))
-        self._hubs = self._hub_edges = None
-        if degree["greatest"] > lane_size:
-            # Each hub owns more than `lane_size` edges, so there are at most LANES_PER_PARTITION
-            # hubs per partition, whatever the size of the graph.
-            hubs = self.degrees.where(f"degree > {lane_size}").selectExpr("id", f"ceil(degree / {lane_size}) AS _lanes")
-            self._hubs = F.broadcast(checkpoint(hubs))
+        self._hubs, self._hub_edges = self._find_hubs(), None
+        if self._hubs is not None:
             # Stored before the shuffle, so that a retried task cannot deal the edges differently.
             dealt = owned.join(self._hubs, "id").withColumn("_lane", F.expr("monotonically_increasing_id() % _lanes"))
             self._hub_edges = self._cache(stage(dealt.drop("_lanes")), "id", "_lane")
             owned = owned.join(self._hubs, "id", "left_anti")
         self._plain_edges = self._cache(owned, "id")
 
+    @property
+    def degrees(self) -> DataFrame:
+        """`(id, degree)` for every source."""
+        return self.per_source(degree="count(*)")
+
+    def per_source(self, **aggregates: str) -> DataFrame:
+        """Every source's `id` with the named SQL aggregates over its edges."""
+        columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+        totals = self._plain_edges.groupBy("id").agg(*columns)
+        return totals if self._hubs is None else totals.union(self._hub_edges.groupBy("id").agg(*columns))
+
     def expand(self, senders: DataFrame) -> DataFrame:
         """Every row of `senders` once per out-edge of its `id`, with `dst` and the edge's other columns."""
         expanded = self._plain_edges.join(senders, "id")
@@ -63,6 +66,17 @@ class EdgeIndex:
         """An index of the same edges turned around, with the same layout and lifetime."""
         return EdgeIndex(reverse(self.edges), self.count, self._partitions, self._cleanup)
 
+    def _find_hubs(self) -> DataFrame | None:
+        """`(id, _lanes)`, or None without hubs. A sample decides where edges go, never whether they count."""
+        lane_size = max(MIN_HUB_DEGREE, math.ceil(self.count / (self._partitions * LANES_PER_PARTITION)))
+        if self.count <= lane_size:
+            return None
+        probes = self.edges.select("src").sample(PROBES_PER_LANE / lane_size, seed=0).groupBy("src").count()
+        lanes = probes.selectExpr("src AS id", f"ceil(count / {PROBES_PER_LANE}) AS _lanes")
+        hubs, found = checkpoint_measuring(lanes.where("_lanes > 1"))
+        # Each hub fills more than a lane, so there are at most LANES_PER_PARTITION per partition.
+        return F.broadcast(hubs) if found["rows"] else None
+
     def _cache(self, edges: DataFrame, *keys: str) -> DataFrame:
         cached = edges.repartition(self._partitions, *keys).sortWithinPartitions(*keys).persist()
         self._cleanup.callback(cached.unpersist)

@@ -27,7 +27,7 @@ def merge_newer(table: VersionedTable, rows: DataFrame, stamp: str, version: int
     """
     version = table.latest_version() + 1 if version is None else version
     keys, rows = list(table.keys), stage(rows)
-    stored = stage(table.as_of(version - 1).read(only=rows))
+    stored = stage(table.as_of(version - 1).lookup(rows))
     held = stored.groupBy(keys).agg(F.expr(f"max({stamp}) AS _held"))
     added = stage(rows.join(held, keys, "left").where(f"_held IS NULL OR {stamp} > _held").select(stored.columns))
     table.upsert(added, version=version)
@@ -38,5 +38,5 @@ def add_to_counters(table: VersionedTable, changes: DataFrame, version: int, del
     """Add `changes` to the numeric columns of a table, key by key, as `version` of it."""
     changes = stage(changes)
     totals = [F.sum(name).alias(name) for name in changes.columns if name not in table.keys]
-    stored = table.as_of(version - 1).read(only=changes)
+    stored = table.as_of(version - 1).lookup(changes)
     table.upsert(stored.unionByName(changes).groupBy(*table.keys).agg(*totals), delete_where, version)

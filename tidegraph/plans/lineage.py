@@ -15,6 +15,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidegraph.plans.layout import session_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 Measured = tuple[DataFrame, dict[str, Any]]
@@ -49,7 +51,9 @@ def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and continue from a Parquet copy of it."""
     spark = frame.sparkSession
     path = fresh_folder(spark, "stage")
-    frame.write.parquet(path)
+    # Without this, Spark leaves a hot join key unsplit when the next step could reuse its partitioning.
+    with session_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": True}):
+        frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

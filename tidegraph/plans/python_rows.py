@@ -18,12 +18,29 @@ def map_tuples(
     row_type = to_arrow_type(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = iter(transform(row for batch in batches for row in _tuples(batch)))
+        results = iter(transform(row for batch in batches for row in _tuples(batch.columns)))
         while rows := list(islice(results, OUTPUT_BATCH_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
     return frame.mapInArrow(run, schema)
 
 
-def _tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
-    return zip(*(column.to_pylist(maps_as_pydicts="strict") for column in batch.columns), strict=True)
+def _tuples(columns: list[pa.Array]) -> Iterator[tuple]:
+    return zip(*map(_values, columns), strict=True)
+
+
+def _values(column: pa.Array) -> list:
+    """Like `to_pylist`, but converts nested values a whole level at a time, which is several times faster."""
+    kind = column.type
+    if column.null_count:
+        present = iter(_values(column.drop_null()))
+        return [next(present) if valid else None for valid in _values(column.is_valid())]
+    if pa.types.is_list(kind):
+        items = iter(_values(column.flatten()))
+        return [list(islice(items, length)) for length in _values(column.value_lengths())]
+    if pa.types.is_struct(kind) and kind.num_fields:
+        names = kind.names
+        return [dict(zip(names, fields, strict=True)) for fields in _tuples(column.flatten())]
+    if pa.types.is_string(kind) or (pa.types.is_primitive(kind) and not pa.types.is_temporal(kind)):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist(maps_as_pydicts="strict")

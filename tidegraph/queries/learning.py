@@ -82,7 +82,7 @@ def vertex_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_weight_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and the predicted weight of every pair with a positive weight after the training period."""
     vertices, edges = read_graph(spark, data_dir)
-    usable = known_edges(vertices, edges.where("weight > 0"))
+    usable = stage(known_edges(vertices, edges.where("weight > 0")))
     later = usable.where(f"NOT {TRAINING_PERIOD}").groupBy("src", "dst").agg(F.avg("weight").alias("actual"))
     return predict_weights(usable.where(TRAINING_PERIOD), later)
 

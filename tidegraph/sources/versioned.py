@@ -13,7 +13,6 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegraph.plans.lineage import stage
 from tidegraph.sources.files import finished_folders, write_marked
 
 # After this many partial versions the next upsert writes the whole table, which keeps reads short.
@@ -47,24 +46,24 @@ class VersionedTable:
         """The newest complete version, or -1 if nothing has been written."""
         return max((version.number for version in self._versions()), default=-1)
 
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The table's rows; with `only`, just those whose keys occur in that frame."""
+    def read(self) -> DataFrame:
+        """The table's rows: the last whole version, with every key's newest change since then."""
         base, *deltas = self._live_versions()
-        keys = list(self.keys)
-        stored = self.spark.read.parquet(base.path)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if only is None else rows.join(only.select(keys), keys, "left_semi")
-
+        stored, keys = self.spark.read.parquet(base.path), list(self.keys)
         if not deltas:
-            return wanted(stored).select(stored.columns)
+            return stored
         reader = self.spark.read.schema(stored.withColumn("_deleted", F.lit(False)).schema)
         parts = [reader.parquet(delta.path).withColumn("_version", F.lit(delta.number)) for delta in deltas]
-        changes = wanted(reduce(DataFrame.union, parts))
-        newest = stage(changes.groupBy(keys).agg(F.max("_version").alias("_version")))
-        changed = changes.join(newest, [*keys, "_version"], "left_semi").where("NOT _deleted")
-        untouched = wanted(stored).join(newest, keys, "left_anti")
-        return untouched.select(stored.columns).union(changed.select(stored.columns))
+        changes = newest = reduce(DataFrame.union, parts)
+        if len(deltas) > 1:
+            newest = changes.join(changes.groupBy(keys).agg(F.max("_version").alias("_version")), [*keys, "_version"])
+        untouched = stored.join(changes, keys, "left_anti")
+        return untouched.select(stored.columns).union(newest.where("NOT _deleted").select(stored.columns))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows whose keys occur in `wanted`."""
+        rows = self.read()
+        return rows.join(wanted, list(self.keys), "left_semi").select(rows.columns)
 
     def create(self, schema: str) -> None:
         """Start an empty table with the given DDL schema as version 0, unless the table exists."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidegraph.algorithms.profiles import degree_changes, degrees
 from tidegraph.jobs.stores import EdgeStore
 from tidegraph.operators.merging import add_to_counters
+from tidegraph.plans.lineage import stage
 from tidegraph.sources.versioned import VersionedTable
 from tidegraph.streaming.job import StreamJob
 
@@ -38,7 +39,8 @@ class MessageInboxes(StreamJob):
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.inboxes.upsert(batch.join(self.vertices, "id", "left_semi"), version=version)
+        # Stored first: the state advances only if the batch is computed, even when its upsert is skipped.
+        self.inboxes.upsert(stage(batch).join(self.vertices, "id", "left_semi"), version=version)
 
     def result(self) -> DataFrame:
         return self.inboxes.read()

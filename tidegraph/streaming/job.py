@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegraph.plans.layout import session_settings
-from tidegraph.plans.lineage import stage
 from tidegraph.sources.versioned import VersionedTable
 
 
@@ -55,8 +54,7 @@ class StreamJob(ABC):
         return VersionedTable(self.spark, f"{self.folder}/{name}", keys)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Once the batch is stored, what follows is ordinary batch work in the stream's own session,
-        # and can use the adaptive execution that streaming turns off.
-        batch = stage(batch)
+        # What follows is ordinary batch work in the stream's own session. It needs adaptive
+        # execution to split hot join keys, which streaming turns off for its own operators.
         with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
             replace(self, spark=batch.sparkSession).apply(batch, batch_id + 1)

@@ -66,7 +66,7 @@ class GrowingDistances(StreamJob):
         return parse_graph_text(stream).drop("line")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        arrived = seeded_graph(batch)
+        arrived = seeded_graph(stage(batch))
         offered = arrived.edges.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
         # The bitwise complement makes the cheaper edge the "newer" one.
         cheaper = merge_newer(self.cheapest_edges, offered, "~weight", version).added
