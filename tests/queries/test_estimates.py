@@ -24,7 +24,7 @@ def mostly(flags):
 def test_approx_reach_counts(spark, tables):
     estimates = dict(paths.approx_reach_counts(spark, tables.folder).collect())
     assert estimates.keys() == tables.ids
-    exact = {vertex: len(brute_force.hops_from(tables.successors, vertex, limit=3)) for vertex in some_ids(tables)}
+    exact = brute_force.ball_sizes(tables.successors, 3)[3]
     assert mostly(abs(estimates[vertex] - count) <= max(1, 0.1 * count) for vertex, count in exact.items())
     assert all(abs(estimates[vertex] - count) <= max(1, 0.5 * count) for vertex, count in exact.items())
 
@@ -41,14 +41,12 @@ def test_approx_harmonic_centrality(spark, tables):
 
 
 def test_approx_distance_distribution(spark, tables):
-    sources = some_ids(tables)
-    found = Counter(hops for source in sources for hops in brute_force.hops_from(tables.successors, source).values())
+    exact = brute_force.ball_sizes(tables.successors, 15)
     rows = sorted(paths.approx_distance_distribution(spark, tables.folder).collect())
     assert [row.hops for row in rows] == list(range(16))
     assert [row.pairs for row in rows] == sorted(row.pairs for row in rows)
     for hops, pairs, share in rows:
-        within = sum(count for distance, count in found.items() if distance <= hops)
-        assert pairs == pytest.approx(within * len(tables.ids) / len(sources), rel=0.15)
+        assert pairs == pytest.approx(sum(exact[hops].values()), rel=0.15)
         assert share == pytest.approx(pairs / rows[-1].pairs)
 
 

@@ -54,7 +54,9 @@ def checked_suggestions(spark, tables):
 
 
 def checked_embeddings(spark, tables):
-    vectors = {vertex: np.array(values) for vertex, values in learning.vertex_embeddings(spark, tables.folder).collect()}
+    vectors = {
+        vertex: np.array(values) for vertex, values in learning.vertex_embeddings(spark, tables.folder).collect()
+    }
     assert vectors.keys() == {vertex for pair in old_and_new_pairs(tables)[0] for vertex in pair}
     assert all(len(vector) == 32 and abs(np.linalg.norm(vector) - 1) < 1e-3 for vector in vectors.values())
     return vectors

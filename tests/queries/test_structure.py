@@ -53,7 +53,9 @@ def test_topological_levels(spark, tables):
     while ready := [v for v in tables.ids - levels.keys() if all(u in levels for u in tables.predecessors[v])]:
         levels.update(dict.fromkeys(ready, level))
         level += 1
-    assert_rows(structure.topological_levels(spark, tables.folder), {vertex: levels.get(vertex) for vertex in tables.ids})
+    assert_rows(
+        structure.topological_levels(spark, tables.folder), {vertex: levels.get(vertex) for vertex in tables.ids}
+    )
 
 
 def test_core_numbers(spark, tables):

@@ -2,16 +2,18 @@
 
 import re
 from collections import Counter, defaultdict, deque
+from functools import reduce
+from operator import or_
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
 import numpy as np
 
 
-def hops_from(adjacency, start, limit=None) -> dict:
+def hops_from(adjacency, start) -> dict:
     """Breadth-first distances, in the order of discovery."""
     hops, queue = {start: 0}, deque([start])
-    while queue and hops[queue[0]] != limit:
+    while queue:
         vertex = queue.popleft()
         for other in adjacency[vertex]:
             if other not in hops:
@@ -20,6 +22,15 @@ def hops_from(adjacency, start, limit=None) -> dict:
     return hops
 
 
+def ball_sizes(adjacency, hops: int) -> list[dict]:
+    """For 0 to `hops` steps, how many vertices each one reaches. Sets are held as bits of an integer."""
+    balls, sizes = {vertex: 1 << place for place, vertex in enumerate(adjacency)}, []
+    for _ in range(hops + 1):
+        sizes.append({vertex: ball.bit_count() for vertex, ball in balls.items()})
+        balls = {vertex: reduce(or_, map(balls.get, adjacency[vertex]), ball) for vertex, ball in balls.items()}
+    return sizes
+
+
 def components(neighbours) -> dict:
     """The least id of every vertex's component."""
     labels = {}
@@ -42,11 +53,13 @@ def strong_components(successors, predecessors) -> dict:
             stack.append((other, iter(successors[other])))
     labels = {}
     for vertex in reversed(finished[:-1]):
-        members, frontier = set(), {vertex} - {vertex if vertex in labels else None}
+        if vertex in labels:
+            continue
+        members, frontier = set(), {vertex}
         while frontier:
             members |= frontier
             frontier = {other for member in frontier for other in predecessors[member] if other not in labels} - members
-        labels.update(dict.fromkeys(members, min(members, default=None)))
+        labels.update(dict.fromkeys(members, min(members)))
     return labels
 
 
@@ -89,7 +102,9 @@ def ranking_run(links: dict, population: int):
     ranks, inbox = dict.fromkeys(links, 1 / max(population, 1)), {}
     for superstep in range(31):
         old, ranks = ranks, {v: 0.15 / population + 0.85 * inbox[v] if v in inbox else ranks[v] for v in links}
-        active = [v for v in links if superstep < 10 or (superstep < 30 and abs(ranks[v] - old[v]) >= 0.01 / population)]
+        active = [
+            v for v in links if superstep < 10 or (superstep < 30 and abs(ranks[v] - old[v]) >= 0.01 / population)
+        ]
         yield ranks, active
         if not active:
             return

@@ -29,7 +29,8 @@ ODD_BODIES = [
     "<link><target>Page 0</target></link>",
     "<a><!-- <link><target>Page 2</target></link> --><Link><target>Page 2</target></Link></a>",
     "<a><link><link><target>Page 3</target></link><target>Page <b>4</b></target><target/></link></a>",
-    '<a xmlns:w="u"><w:link><w:target><![CDATA[Page 5]]></w:target></w:link><link><x><target>no</target></x></link></a>',
+    '<a xmlns:w="u"><w:link><w:target><![CDATA[Page 5]]></w:target></w:link></a>',
+    "<a><link><x><target>no</target></x></link></a>",
     "<a><link><target>two\\nlines</target></link></a>",
 ]
 
@@ -108,13 +109,21 @@ def _changes(chance: random.Random, edges: list[tuple]) -> list[tuple]:
         for number in range(90)
     ]
     late = datetime(2024, 7, 9)
-    return _redelivered(chance, [*changes, (90, late, "drop", "c08", "c09", None), (91, late, "put", "v01", "ring0", 1)])
+    return _redelivered(
+        chance, [*changes, (90, late, "drop", "c08", "c09", None), (91, late, "put", "v01", "ring0", 1)]
+    )
 
 
 def _messages(chance: random.Random) -> list[tuple]:
     targets, payloads = [*BUSY, "ghost", *["hub"] * 20], [None, -9, 0, 5, 5, 80, 4_000_000_000]
     messages = [
-        (number, chance.choice(targets), chance.choice([*BUSY, "ghost", None]), chance.choice(payloads), _moment(chance, 20))
+        (
+            number,
+            chance.choice(targets),
+            chance.choice([*BUSY, "ghost", None]),
+            chance.choice(payloads),
+            _moment(chance, 20),
+        )
         for number in range(120)
     ]
     return _redelivered(chance, [*messages, (120, "loner", "loner", None, datetime(2024, 7, 2))])

@@ -72,7 +72,8 @@ def test_asymmetric_grouping_keeps_keys_of_either_side(spark, messages):
 
 
 @pytest.mark.parametrize(
-    ("values", "some", "every"), [([], False, True), ([None], False, False), ([1, None], True, False), ([1, 2], True, True)]
+    ("values", "some", "every"),
+    [([], False, True), ([None], False, False), ([1, None], True, False), ([1, 2], True, True)],
 )
 def test_a_null_condition_is_false_and_no_rows_are_no_problem(spark, values, some, every):
     rows, positive = frame(spark, [(value,) for value in values], "value int"), F.col("value") > 0

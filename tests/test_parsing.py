@@ -1,5 +1,6 @@
 """Links in XML bodies, numbers in graph text and the order of lines. The broken input is made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
@@ -7,7 +8,7 @@ from tests.support.tables import frame
 from tidegraph.functions.fields import parse_integer
 from tidegraph.functions.links import parse_links
 from tidegraph.plans.layout import session_settings
-from tidegraph.sources.text import read_lines
+from tidegraph.sources.text import line_separator, read_lines, write_lines
 
 WELL_FORMED = {
     None: [],
@@ -22,7 +23,9 @@ WELL_FORMED = {
     '<?xml version="1.0" encoding="Shift_JIS"?><link><target>é</target></link>': ["é"],
     "<link><target>" + "<b>" * 5000 + "deep" + "</b>" * 5000 + "</target></link>": ["deep"],
 }
-MALFORMED = ["", "text", "<a>&nbsp;</a>", "<a>&</a>", "<a/><a/>", "<w:a/>", "<a>\0</a>", "<a><link><target>A</target></link>"]
+MALFORMED = [
+    "", "text", "<a>&nbsp;</a>", "<a>&</a>", "<a/><a/>", "<w:a/>", "<a>\0</a>", "<a><link><target>A</target></link>"
+]
 
 
 def parsed(spark, bodies):
@@ -31,7 +34,8 @@ def parsed(spark, bodies):
 
 
 def test_link_targets(spark):
-    expected = [(body, targets, False) for body, targets in WELL_FORMED.items()] + [(body, [], True) for body in MALFORMED]
+    expected = [(body, targets, False) for body, targets in WELL_FORMED.items()]
+    expected += [(body, [], True) for body in MALFORMED]
     assert_rows(parsed(spark, [*WELL_FORMED, *MALFORMED]), expected)
 
 
@@ -54,3 +58,11 @@ def test_line_numbers_follow_files_and_blocks(spark, tmp_path):
     (tmp_path / "b.txt").write_text("\r\n".join(lines[10:]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
         assert [row.line for row in read_lines(spark, str(tmp_path)).orderBy("line_no").collect()] == lines
+
+
+@pytest.mark.parametrize("odd_line", ["ends in\r", "holds\na line feed"])
+def test_stored_lines_survive_a_trip_through_text(spark, tmp_path, odd_line):
+    lines, path = frame(spark, [("",), (odd_line,), ('"quoted"',)], "line string"), str(tmp_path / "text")
+    separator = line_separator(lines)
+    write_lines(lines, path, separator)
+    assert_rows(read_lines(spark, path, separator).select("line"), lines)

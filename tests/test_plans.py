@@ -1,6 +1,8 @@
 """The properties that let the library scale: few shuffles, no hot partitions, no local state."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
 from tidegraph.operators.messaging import deliver, send_along_edges
 from tidegraph.plans.layout import MAX_PARTITION_ROWS, partitions_for, pinned_partitions, session_settings
-from tidegraph.plans.lineage import checkpoint, shared_folder, stage
+from tidegraph.plans.lineage import LoopState, checkpoint, scratch_scope, shared_folder, stage
 from tidegraph.plans.numbering import number_rows
 from tidegraph.plans.skew import expand_ranges, top_per_group, with_group_total
 from tidegraph.queries.messages import message_deliver
@@ -52,7 +54,9 @@ def test_the_edges_of_a_hub_are_spread_over_all_partitions(spark):
 
 
 def test_numbering_edges_splits_a_hot_target_when_nothing_is_broadcast(spark):
-    edges = spark.range(0, 120_000, 1, 8).selectExpr("id % 40000 AS src", "if(id % 3 = 0, id % 40000, 7) AS dst", "rand(1) AS w")
+    edges = spark.range(0, 120_000, 1, 8).selectExpr(
+        "id % 40000 AS src", "if(id % 3 = 0, id % 40000, 7) AS dst", "rand(1) AS w"
+    )
     as_if_large = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
@@ -74,6 +78,27 @@ def test_an_index_cleans_up_after_a_failure(spark):
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_lost_cache_blocks_are_rebuilt(spark):
+    with edge_index(spark.range(30).selectExpr("id % 3 AS src", "id AS dst")) as index:
+        state = checkpoint(index.degrees)
+        spark.catalog.clearCache()
+        assert index.expand(state).count() == 30
+
+
+def test_a_loop_keeps_one_state_and_a_scope_deletes_only_what_it_made(spark):
+    folder = Path(urlparse(shared_folder(spark)).path)
+    state = earlier = stage(spark.range(3))
+    before = set(folder.iterdir())
+    with scratch_scope():
+        loop = LoopState()
+        for staged in (False, True, False):
+            state, totals = loop.advance(state.selectExpr("id + 1 AS id"), staged=staged, total="sum(id)")
+            assert len(set(folder.iterdir()) - before) == 1
+    assert totals == {"rows": 3, "total": 12}
+    assert set(folder.iterdir()) <= before
+    assert earlier.count() == 3
+
+
 def test_partitions_grow_with_the_data(spark):
     assert partitions_for(spark, 0) == 2
     assert partitions_for(spark, 10**12) == 10**12 // MAX_PARTITION_ROWS

@@ -22,7 +22,8 @@ def test_a_vertex_that_receives_nothing_keeps_its_rank(spark):
 
 
 @pytest.mark.parametrize(
-    ("options", "x", "y"), [(TEN_UPDATES, 1.153341449021, 1.030340231668), (UNTIL_SETTLED, 0.365116463383, 0.360348993875)]
+    ("options", "x", "y"),
+    [(TEN_UPDATES, 1.153341449021, 1.030340231668), (UNTIL_SETTLED, 0.365116463383, 0.360348993875)],
 )
 def test_ranks_that_are_still_moving_at_superstep_ten(spark, options, x, y):
     graph = graph_frames(spark, "xyz", [("x", "y"), ("y", "x"), ("z", "x")])

@@ -63,7 +63,9 @@ def test_an_older_edit_does_not_bring_links_back(spark, tmp_path):
     store = LinkStore(spark, str(tmp_path))
     store.load(frame(spark, [(0, linking)], SCHEMAS["article_lines"]))
     emptied, older = (5, LATE, "1\tA\t-\t\\N"), (9, EARLY, linking)
-    removed = [store.merge(frame(spark, [edit], SCHEMAS["article_updates"])).removed for edit in (emptied, emptied, older)]
+    removed = [
+        store.merge(frame(spark, [edit], SCHEMAS["article_updates"])).removed for edit in (emptied, emptied, older)
+    ]
     assert [links.count() for links in removed] == [1, 0, 0]
     assert store.links().isEmpty()
     assert_rows(store.graph()[0], [("A",)])

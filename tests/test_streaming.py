@@ -84,7 +84,9 @@ def test_article_ranks(spark, folder, run_with_a_stop):
 
 
 def test_growing_components(spark, folder, run_with_a_stop):
-    result = run_with_a_stop(GrowingComponents(spark, folder), "src string, dst string", ["bc", "de", "zz"], ["ec", "ca"])
+    result = run_with_a_stop(
+        GrowingComponents(spark, folder), "src string, dst string", ["bc", "de", "zz"], ["ec", "ca"]
+    )
     assert_rows(result, {**dict.fromkeys("abcde", "a"), "z": "z"})
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tidegraph.algorithms.components import name_groups, relabel
 from tidegraph.functions.chance import random_bits, uniform
+from tidegraph.functions.expressions import named
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import checkpoint, checkpoint_measuring, stage, stage_measuring
+from tidegraph.plans.lineage import LoopState, stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
 from tidegraph.plans.skew import with_group_total
 
@@ -36,19 +37,19 @@ def propagate_labels(graph: Graph, iterations: int) -> DataFrame:
     over all tasks.
     """
     votes, winner = F.expr("count(*) AS votes"), F.expr("min(struct(-votes, community)).community AS community")
-    voter = F.expr("dst AS id")
-    labels = graph.vertices().selectExpr("id", "id AS community")
+    labels, loop = graph.vertices().selectExpr("id", "id AS community"), LoopState()
     with edge_index(graph.neighbours().union(labels)) as index:
         for _ in range(iterations):
-            labels = checkpoint(index.expand(labels).groupBy(voter, "community").agg(votes).groupBy("id").agg(winner))
+            tallies = index.expand(labels).groupBy(F.expr("dst AS id"), "community").agg(votes)
+            labels, _ = loop.advance(tallies.groupBy("id").agg(winner))
     return labels
 
 
 def modularity_communities(graph: Graph) -> DataFrame:
     """`(id, community, modularity)` by a parallel Louvain method. A community is named by its least id."""
     levels, modularity = _louvain(graph)
-    named = name_groups(graph, _ancestry(graph, levels).selectExpr("id", "ancestors[0] AS root"), "community")
-    return named.select("id", "community", F.lit(modularity).alias("modularity"))
+    groups = name_groups(graph, _ancestry(graph, levels).selectExpr("id", "ancestors[0] AS root"), "community")
+    return groups.select("id", "community", F.lit(modularity).alias("modularity"))
 
 
 def balanced_partition(graph: Graph, shards: int) -> DataFrame:
@@ -62,7 +63,7 @@ def balanced_partition(graph: Graph, shards: int) -> DataFrame:
     placed = stage(line.selectExpr("id", f"int(place * {shards} DIV {max(size, 1)}) AS shard"))
     ends = graph.neighbours().join(placed.toDF("src", "shard"), "src").join(placed.toDF("dst", "other"), "dst")
     cuts = ends.groupBy(F.expr("src AS id")).agg(
-        F.expr("count(*) AS neighbours"), F.expr("count_if(shard != other) AS cut_neighbours")
+        *named(neighbours="count(*)", cut_neighbours="count_if(shard != other)")
     )
     return graph.for_all_vertices(placed.join(cuts, "id", "left"), neighbours=0, cut_neighbours=0)
 
@@ -94,7 +95,7 @@ def _louvain(graph: Graph) -> tuple[list[DataFrame], float]:
 def _measure(edges: DataFrame, total: int) -> tuple[DataFrame, float]:
     """Each vertex's `strength`, and the modularity when every vertex is a community of its own."""
     sums = edges.groupBy(F.expr("src AS id")).agg(
-        F.expr("sum(weight) AS strength"), F.expr("sum(if(src = dst, weight, 0)) AS inside")
+        *named(strength="sum(weight)", inside="sum(if(src = dst, weight, 0))")
     )
     sums, totals = stage_measuring(sums, modularity=f"sum(inside / {total} - pow(strength / {total}, 2))")
     return sums.drop("inside"), totals["modularity"]
@@ -110,20 +111,21 @@ def _move_vertices(index: EdgeIndex, strengths: DataFrame, total: int, attempt:
     """Let vertices join the neighbouring community that gains most; None if no move is worth making."""
     gain = f"link - strength / {total} * (mass - if(own, strength, 0))"
     state = strengths.selectExpr("id", "id AS community", "strength AS mass")
+    loop = LoopState()
     for sweep in range(SWEEPS_PER_LEVEL):
         seed = attempt * SWEEPS_PER_LEVEL + sweep
         options = (
             index.expand(state)
             .groupBy("dst", F.expr("dst_strength AS strength"), "community", "mass")
-            .agg(F.expr("sum(weight) AS link"), F.expr("max(id = dst) AS own"))
+            .agg(*named(link="sum(weight)", own="max(id = dst)"))
             .withColumns({"gain": F.expr(gain), "luck": random_bits(seed, "community")})
         )
         choices = options.groupBy(F.expr("dst AS id"), "strength").agg(
-            F.expr("max(struct(gain, own, luck, community)) AS best"),
-            F.expr("max(if(own, struct(gain, community), NULL)) AS stay"),
+            *named(best="max(struct(gain, own, luck, community))", stay="max(if(own, struct(gain, community), NULL))")
         )
-        chosen = F.when(uniform(seed, "id", "strength") < MOVING_SHARE, F.col("best.community")).otherwise(F.col("stay.community"))
-        moved, totals = checkpoint_measuring(
+        may_move = uniform(seed, "id", "strength") < MOVING_SHARE
+        chosen = F.when(may_move, F.col("best.community")).otherwise(F.col("stay.community"))
+        moved, totals = loop.advance(
             choices.select("id", "strength", chosen.alias("community"), F.expr("best.gain - stay.gain AS promise")),
             promise=f"2 * sum(promise) / {total}",
         )

@@ -35,7 +35,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
 
     roots = levels.pop() if levels else edges.toDF("id", "root")
     for level in reversed(levels):
-        roots = level.join(roots.toDF("root", "final"), "root", "left").selectExpr("id", "coalesce(final, root) AS root")
+        roots = level.join(roots.toDF("root", "final"), "root", "left").selectExpr(
+            "id", "coalesce(final, root) AS root"
+        )
     return roots
 
 
@@ -48,8 +50,8 @@ def least_members(roots: DataFrame) -> DataFrame:
 
 def name_groups(graph: Graph, roots: DataFrame, name: str) -> DataFrame:
     """From numbered `(id, root)`, decoded `(id, name, size)` for every vertex; those left out stand alone."""
-    named = graph.decode(least_members(roots), "least").withColumnRenamed("least", name)
-    return graph.for_all_vertices(named, **{name: F.col("id"), "size": 1})
+    members = graph.decode(least_members(roots), "least").withColumnRenamed("least", name)
+    return graph.for_all_vertices(members, **{name: F.col("id"), "size": 1})
 
 
 def relabel(edges: DataFrame, roots: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidegraph.algorithms.pagerank import DAMPING, RESET
 from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import checkpoint, stage
+from tidegraph.plans.lineage import LoopState, stage
 from tidegraph.plans.numbering import number_rows
 
 # Channels (starts or topics) travel this many to a row. That divides the rows to be shuffled while
@@ -24,7 +24,8 @@ def personalized_pagerank(graph: Graph, starts: DataFrame, iterations: int = 10)
     links = graph.encode(graph.encode(graph.raw_edges.select("src", "dst"), "src"), "dst", how="left")
     links = stage(links.groupBy("src", "dst").count())
     degrees = stage(links.groupBy("src").agg(F.sum("count").alias("degree")))
-    shares = links.where("dst IS NOT NULL").join(degrees, "src").selectExpr("src", "dst", f"{DAMPING}D * count / degree AS share")
+    share = f"{DAMPING}D * count / degree AS share"
+    shares = links.where("dst IS NOT NULL").join(degrees, "src").selectExpr("src", "dst", share)
     sources = graph.encode(starts.selectExpr("id", "id AS channel").distinct(), "id")
     scores = _diffuse(shares, sources, refill=RESET, iterations=iterations)
     return graph.decode(scores.selectExpr("channel AS start_id", "id", "score"), "id")
@@ -54,8 +55,9 @@ def smooth_vectors(graph: Graph, vectors: DataFrame, size: int, iterations: int
     state = graph.encode(usable.selectExpr("id", *(f"double(vector[{dim}]) AS x{dim}" for dim in range(size))), "id")
     means = [F.expr(f"avg({name}) AS {name}") for name in names]
     with edge_index(graph.neighbours().union(graph.vertices().select("id", "id")), message_width=size) as index:
+        loop = LoopState()
         for _ in range(iterations):
-            state = checkpoint(index.expand(state).groupBy(F.expr("dst AS id")).agg(*means))
+            state, _ = loop.advance(index.expand(state).groupBy(F.expr("dst AS id")).agg(*means))
     return graph.decode(state.select("id", F.array(*names).alias("vector")), "id")
 
 
@@ -72,8 +74,10 @@ def _diffuse(edges: DataFrame, sources: DataFrame, refill: float, iterations: in
     refills = state.selectExpr("id", "block", *(f"{refill}D * {slot} AS {slot}" for slot in slots))
     sums = [F.expr(f"sum({slot}) AS {slot}") for slot in slots]
     with edge_index(edges, message_width=math.ceil(count / 2)) as index:
+        loop = LoopState()
         for _ in range(iterations):
             flows = index.expand(state).selectExpr("dst", "block", *(f"share * {slot}" for slot in slots))
-            state = checkpoint(refills.union(flows).groupBy("id", "block").agg(*sums))
-    scores = state.selectExpr("id", "block", f"posexplode(array({', '.join(slots)})) AS (slot, score)").where("score > 0")
-    return scores.selectExpr("id", f"block * {width} + slot AS number", "score").join(channels, "number").drop("number")
+            state, _ = loop.advance(refills.union(flows).groupBy("id", "block").agg(*sums))
+    scores = state.select("id", "block", F.posexplode(F.array(*slots)).alias("slot", "score")).where("score > 0")
+    numbered = scores.selectExpr("id", f"block * {width} + slot AS number", "score")
+    return numbered.join(channels, "number").drop("number")

@@ -30,7 +30,7 @@ def strongly_connected_components(graph: Graph) -> DataFrame:
 
 
 def bow_tie(graph: Graph) -> DataFrame:
-    """`(id, region)`: the largest strong component is the `core`, with `in`, `out`, `attached` and `separate` around it.
+    """`(id, region)`: `core` for the largest strong component, else `in`, `out`, `attached` or `separate`.
 
     The best-linked vertex nearly always lies in the core. Every other strong component fits within
     one of the regions around that vertex's own, so their sizes can prove it. Only if they do not are
@@ -59,7 +59,9 @@ def topological_levels(graph: Graph) -> DataFrame:
     most one message.
     """
     ready = "level IS NULL AND waiting = inbox_size"
-    columns = ["waiting - inbox_size AS waiting", f"if({ready}, coalesce(inbox, 0), level) AS level", f"{ready} AS active"]
+    columns = [
+        "waiting - inbox_size AS waiting", f"if({ready}, coalesce(inbox, 0), level) AS level", f"{ready} AS active"
+    ]
     next_level = F.expr("level + 1")
     with edge_index(graph.arcs(), vertex_count=graph.size) as index:
         start = init_vertices(awaiting_predecessors(graph, index), level=F.lit(None).cast("int"))

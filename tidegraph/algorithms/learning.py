@@ -9,7 +9,7 @@ from tidegraph.algorithms.diffusion import smooth_vectors, spread_topics
 from tidegraph.functions.chance import random_bits
 from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import checkpoint, stage, stage_measuring
+from tidegraph.plans.lineage import LoopState, stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
 
 # The classifier: how far labels spread, and the score that a topic has where none of them arrived.
@@ -36,7 +36,9 @@ def classify_vertices(graph: Graph, vectors: DataFrame, labels: DataFrame, size:
     average = F.lit([totals[name] for name in means])
     examples = examples.withColumn("features", array_to_vector(F.coalesce("vector", average)))
     model = LogisticRegression(family="multinomial", regParam=0.01, maxIter=15).fit(examples.join(topics, "topic"))
-    chances = model.transform(examples).select("id", F.posexplode(vector_to_array(F.col("probability"))).alias("label", "chance"))
+    chances = model.transform(examples).select(
+        "id", F.posexplode(vector_to_array(F.col("probability"))).alias("label", "chance")
+    )
     opinions = chances.join(topics, "label").join(spread_topics(graph, labels, LABEL_HOPS), ["id", "topic"], "left")
     belief = f"chance * (coalesce(score, 0) + {UNSEEN_TOPIC_SCORE})"
     return opinions.groupBy("id").agg(F.expr(f"max(struct({belief}, topic)).topic AS predicted"))
@@ -78,8 +80,8 @@ def embed_vertices(graph: Graph, size: int = 32, iterations: int = 5, seed: int
     with edge_index(neighbours.union(loops), message_width=size // 4) as index:
         seeded = index.degrees.select("id", random_bits(seed, "id").alias("bits"))
         state = seeded.selectExpr("id", *(f"double(xxhash64(bits, {dim})) AS x{dim}" for dim in range(size)))
-        state = state.selectExpr("*", length)
+        state, loop = state.selectExpr("*", length), LoopState()
         for _ in range(iterations):
-            state = checkpoint(index.expand(state).groupBy(F.expr("dst AS id")).agg(*sums).selectExpr("*", length))
+            state, _ = loop.advance(index.expand(state).groupBy(F.expr("dst AS id")).agg(*sums).selectExpr("*", length))
     embedding = f"array({', '.join(f'float({name} / length)' for name in names)}) AS embedding"
     return graph.decode(state.selectExpr("id", embedding), "id")

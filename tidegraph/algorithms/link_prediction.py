@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.algorithms.communities import propagate_labels
+from tidegraph.functions.expressions import named
 from tidegraph.operators.edge_index import reverse
 from tidegraph.operators.graph import Graph
 from tidegraph.plans.lineage import stage, stage_measuring
@@ -30,19 +31,22 @@ def suggest_links(graph: Graph, count: int = 10) -> DataFrame:
     arcs, totals = stage_measuring(graph.arcs())
     communities = stage(propagate_labels(graph, COMMUNITY_ITERATIONS).toDF("dst", "community"))
     in_pools = f"explode(array(community, {EVERYONE}L)) AS pool"
-    popularity = communities.join(arcs.groupBy("dst").count(), "dst", "left").selectExpr("dst", in_pools, "coalesce(count, 0) AS fame")
+    cited = communities.join(arcs.groupBy("dst").count(), "dst", "left")
+    popularity = cited.selectExpr("dst", in_pools, "coalesce(count, 0) AS fame")
     ranked, _ = number_rows(popularity, ["pool", F.desc("fame"), "dst"], "seat")
-    pools = stage(ranked.groupBy("pool").agg(F.expr("min(seat) AS first"), F.expr("max(seat) AS last"), F.expr("sum(fame) AS links")))
+    pools = stage(ranked.groupBy("pool").agg(*named(first="min(seat)", last="max(seat)", links="sum(fame)")))
     degrees = stage(arcs.groupBy("src").agg(F.expr("count(*) AS degree")))
 
-    habits = arcs.join(communities, "dst").selectExpr("src", in_pools).groupBy("src", "pool").agg(F.expr("count(*) AS used"))
+    picks = arcs.join(communities, "dst").selectExpr("src", in_pools)
+    habits = picks.groupBy("src", "pool").agg(F.expr("count(*) AS used"))
     seats = habits.join(degrees, "src").join(pools, "pool").selectExpr(
         "src",
         f"if(pool = {EVERYONE}, {EVERYONE_WEIGHT}D, pow(used / degree, 2)) / (links + {PRIOR_LINKS}) AS pull",
         "first",
         f"least(last, first + used + {count}) AS last",
     )
-    popular = expand_ranges(seats, "first", "last", "seat").join(ranked, "seat").selectExpr("src", "dst", "pull * fame AS score")
+    seated = expand_ranges(seats, "first", "last", "seat").join(ranked, "seat")
+    popular = seated.selectExpr("src", "dst", "pull * fame AS score")
 
     unanswered, one_way = stage_measuring(reverse(arcs).join(arcs, ["src", "dst"], "left_anti"))
     mutual_share = 1 - one_way["rows"] / max(totals["rows"], 1)

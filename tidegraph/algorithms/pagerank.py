@@ -11,6 +11,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegraph.functions.expressions import named
 from tidegraph.operators.combiners import COLLECT, SUM
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
@@ -71,7 +72,8 @@ def run_pagerank(
         start = init_vertices(senders, rank=1 / population, last_active=0, superstep=-1)
         program = _program(index, population, epsilon, combine)
         run = run_vertex_program(start, no_messages(start, "double"), program, SUM if combine else COLLECT, options)
-    return replace(run, vertices=graph.decode(run.vertices.drop("superstep"), "id"), pending=graph.decode(run.pending, "id"))
+    ranked = graph.decode(run.vertices.drop("superstep"), "id")
+    return replace(run, vertices=ranked, pending=graph.decode(run.pending, "id"))
 
 
 def ranks_at_least(ranks: DataFrame, threshold: float) -> DataFrame:
@@ -117,7 +119,7 @@ def _links(graph: Graph, weight: str | None, merge_repeats: bool) -> DataFrame:
     links = graph.raw_edges.select("src", "dst", strength.alias("weight")).where("weight > 0")
     links = graph.encode(graph.encode(links, "src"), "dst", how="left")
     if merge_repeats:
-        return links.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"), F.expr("count(*) AS copies"))
+        return links.groupBy("src", "dst").agg(*named(weight="sum(weight)", copies="count(*)"))
     return links.withColumn("copies", F.lit(1))
 
 

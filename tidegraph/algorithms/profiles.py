@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegraph.functions.expressions import named
 from tidegraph.operators.graph import known_edges
 from tidegraph.plans.lineage import stage
 from tidegraph.plans.skew import with_group_total
@@ -38,7 +39,7 @@ def simplify(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         edges.where("src != dst")
         .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst", "weight", "src < dst AS upward")
         .groupBy("src", "dst")
-        .agg(F.expr("count(*) AS edges"), F.expr("min(weight) AS min_weight"), F.expr("min(upward) != max(upward) AS mutual"))
+        .agg(*named(edges="count(*)", min_weight="min(weight)", mutual="min(upward) != max(upward)"))
     )
     return known_edges(vertices, pairs).withColumnsRenamed({"src": "a", "dst": "b"})
 
@@ -53,12 +54,12 @@ def contract_by(vertices: DataFrame, edges: DataFrame, attribute: str) -> DataFr
     per_sender = (
         edges.join(groups.toDF("dst", "dst_group"), "dst")
         .groupBy("src", "dst_group")
-        .agg(F.expr("count(*) AS edges"), F.expr("sum(weight) AS weight"))
+        .agg(*named(edges="count(*)", weight="sum(weight)"))
     )
     flows = (
         per_sender.join(groups.toDF("src", "src_group"), "src")
         .groupBy("src_group", "dst_group")
-        .agg(F.expr("sum(edges) AS edges"), F.expr("count(*) AS senders"), F.expr("coalesce(sum(weight), 0) AS total_weight"))
+        .agg(*named(edges="sum(edges)", senders="count(*)", total_weight="coalesce(sum(weight), 0)"))
     )
     with_totals = with_group_total(stage(flows), "src_group", F.col("edges"), "leaving", spread_by="dst_group")
     return with_totals.withColumn("share", F.expr("edges / leaving")).drop("leaving")
@@ -75,7 +76,8 @@ def hub_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
     candidates = edges.freqItems(["dst"], support=share / 2).selectExpr("explode(dst_freqItems) AS dst")
     # Hashed first, because the sketch ignores empty strings.
     senders = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("src"), SENDER_SKETCH_PRECISION))
-    counted = edges.join(F.broadcast(candidates), "dst").groupBy("dst").agg(F.count("*").alias("edges"), senders.alias("senders"))
+    candidate_edges = edges.join(F.broadcast(candidates), "dst")
+    counted = candidate_edges.groupBy("dst").agg(F.count("*").alias("edges"), senders.alias("senders"))
     return counted.where(F.col("edges") / max(edges.count(), 1) >= share)
 
 
@@ -89,7 +91,7 @@ def link_profile(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     ends = pairs.selectExpr(
         f"""stack(2,
             src, count, if(known, 0L, count), 0L, 0L,
-            dst, 0L, 0L, count, bigint(src != dst)) AS (id, {", ".join(counters)})"""
+            dst, 0L, 0L, count, bigint(src != dst)) AS (id, {', '.join(counters)})"""
     )
     totals = ends.groupBy("id").agg(*(F.sum(name).alias(name) for name in counters))
     return vertices.select("id").join(totals, "id", "left").fillna(0, counters)

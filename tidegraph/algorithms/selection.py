@@ -35,7 +35,9 @@ def maximal_independent_set(graph: Graph, seed: int = 0) -> DataFrame:
     """
     neighbours = stage(graph.neighbours())
     decision = "coalesce(chosen, CASE WHEN inbox THEN false WHEN waiting = inbox_size THEN true END)"
-    columns = ["waiting - inbox_size AS waiting", f"{decision} AS chosen", f"{decision} IS DISTINCT FROM chosen AS active"]
+    columns = [
+        "waiting - inbox_size AS waiting", f"{decision} AS chosen", f"{decision} IS DISTINCT FROM chosen AS active"
+    ]
     to_later = neighbours.where(random_bits(seed, "src") < random_bits(seed, "dst"))
     with edge_index(to_later, vertex_count=graph.size) as index:
         start = init_vertices(awaiting_predecessors(graph, index), chosen=F.lit(None).cast("boolean"))
@@ -79,42 +81,55 @@ def greedy_coloring(graph: Graph, seed: int = 0) -> DataFrame:
     once inside a task; larger ones go on bidding.
     """
     edges = graph.neighbours()
-    waiting = graph.vertices().selectExpr("id", "CAST(array() AS array<int>) AS taken")
-    colored = []
-    for phase in count(seed):
-        with edge_index(edges) as index:
-            for bid in range(BIDS_PER_PHASE):
-                state, totals = checkpoint_measuring(_bid(index, waiting, phase * BIDS_PER_PHASE + bid), lost="count_if(NOT won)")
-                colored.append(state.where("won").select("id", "color"))
-                if not totals["lost"]:
-                    return graph.decode(reduce(DataFrame.union, colored), "id")
-                waiting = _note_taken_colors(index, state)
-            waiting = stage(waiting)
+    waiting, remaining = graph.vertices().selectExpr("id", "CAST(array() AS array<int>) AS taken"), graph.size
+    colored = [waiting.selectExpr("id", "0 AS color").limit(0)]
+    while remaining:
+        with edge_index(edges, vertex_count=remaining) as index:
+            winners, waiting = _hold_bids(index, waiting, seed + len(colored) * BIDS_PER_PHASE)
         edges = stage(known_edges(waiting, index.edges))
         finished = stage(_color_small_pieces(waiting, edges))
-        colored.append(finished)
+        colored += [winners, finished]
         waiting, totals = stage_measuring(waiting.join(finished, "id", "left_anti"))
-        if not totals["rows"]:
-            return graph.decode(reduce(DataFrame.union, colored), "id")
-        edges = known_edges(waiting, edges)
+        edges, remaining = known_edges(waiting, edges), totals["rows"]
+    return graph.decode(reduce(DataFrame.union, colored), "id")
+
+
+def _hold_bids(index: EdgeIndex, waiting: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """`(id, color)` of the winners, and the losers with the colours that their neighbours have `taken`."""
+    winners = []
+    for bid in range(BIDS_PER_PHASE):
+        state, totals = checkpoint_measuring(_bid(index, waiting, seed + bid), lost="count_if(NOT won)")
+        winners.append(state.where("won").select("id", "color"))
+        waiting = _note_taken_colors(index, state)
+        if not totals["lost"]:
+            break
+    return reduce(DataFrame.union, winners), stage(waiting)
 
 
 def _bid(index: EdgeIndex, waiting: DataFrame, seed: int) -> DataFrame:
     bids = waiting.selectExpr("id", "taken", f"{FIRST_FREE_COLOR} AS color")
     luckier = index.expand(bids).where(random_bits(seed, "id") < random_bits(seed, "dst"))
     rivals = luckier.groupBy(F.expr("dst AS id")).agg(F.expr("collect_set(color) AS rivals"))
-    return bids.join(rivals, "id", "left").selectExpr("id", "taken", "color", "array_contains(rivals, color) IS NOT TRUE AS won")
+    return bids.join(rivals, "id", "left").selectExpr(
+        "id", "taken", "color", "array_contains(rivals, color) IS NOT TRUE AS won"
+    )
 
 
 def _note_taken_colors(index: EdgeIndex, state: DataFrame) -> DataFrame:
     news = index.expand(state).where("won").groupBy(F.expr("dst AS id")).agg(F.expr("collect_set(color) AS news"))
-    return state.where("NOT won").join(news, "id", "left").selectExpr("id", "coalesce(array_union(taken, news), taken) AS taken")
+    return (
+        state.where("NOT won")
+        .join(news, "id", "left")
+        .selectExpr("id", "coalesce(array_union(taken, news), taken) AS taken")
+    )
 
 
 def _color_small_pieces(waiting: DataFrame, edges: DataFrame) -> DataFrame:
     pieces = waiting.join(least_members(component_roots(edges)), "id", "left")
-    small = stage(pieces.where(f"coalesce(size, 1) <= {MAX_PIECE_VERTICES}").selectExpr("id", "taken", "coalesce(least, id) AS piece"))
-    lists = edges.toDF("id", "dst").join(small, "id", "left_semi").groupBy("id").agg(F.collect_list("dst").alias("others"))
+    small = pieces.where(f"coalesce(size, 1) <= {MAX_PIECE_VERTICES}")
+    small = stage(small.selectExpr("id", "taken", "coalesce(least, id) AS piece"))
+    inner_edges = edges.toDF("id", "dst").join(small, "id", "left_semi")
+    lists = inner_edges.groupBy("id").agg(F.collect_list("dst").alias("others"))
     members = small.join(lists, "id", "left").withColumn("others", F.coalesce("others", F.array()))
     return members.groupBy("piece").applyInPandas(_color_in_turn, "id bigint, color int")
 

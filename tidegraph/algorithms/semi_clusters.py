@@ -39,8 +39,8 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
             sizes.append(groups)
 
     kept = best(reduce(DataFrame.union, sizes)).drop("src").distinct()
-    named = graph.decode(kept.withColumn("id", F.explode("members")), "id").groupBy("members", "inner", "touching")
-    return named.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(
+    decoded = graph.decode(kept.withColumn("id", F.explode("members")), "id").groupBy("members", "inner", "touching")
+    return decoded.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(
         F.col("ids").alias("members"),
         F.size("ids").alias("size"),
         F.col("inner").alias("inner_weight"),
@@ -54,7 +54,13 @@ def _grow(groups: DataFrame, offers: DataFrame, links: DataFrame, size: int) ->
     grown = (
         groups.join(offers, "src")
         .where("NOT array_contains(members, dst)")
-        .selectExpr("dst", "members", "array_remove(members, src) AS others", "inner + weight AS inner", "touching + strength AS touching")
+        .selectExpr(
+            "dst",
+            "members",
+            "array_remove(members, src) AS others",
+            "inner + weight AS inner",
+            "touching + strength AS touching",
+        )
     )
     for other in range(size - 2):
         grown = (
@@ -63,4 +69,5 @@ def _grow(groups: DataFrame, offers: DataFrame, links: DataFrame, size: int) ->
             .withColumn("inner", F.expr("inner + coalesce(weight, 0)"))
             .drop("weight")
         )
-    return grown.selectExpr("dst AS src", "sort_array(array_append(members, dst)) AS members", "inner", "touching").distinct()
+    members = "sort_array(array_append(members, dst)) AS members"
+    return grown.selectExpr("dst AS src", members, "inner", "touching").distinct()

@@ -63,7 +63,12 @@ def _with_narrow_referrer(narrow_arcs: DataFrame, targets: DataFrame) -> DataFra
     complete = (
         pairs.join(targets.toDF("src", "degree", "broad"), "src")
         .join(targets.toDF("dst", "other_degree", "other_broad"), "dst")
-        .selectExpr("src", "dst", "count + size(array_intersect(broad, other_broad)) AS shared", "degree + other_degree AS degrees")
+        .selectExpr(
+            "src",
+            "dst",
+            "count + size(array_intersect(broad, other_broad)) AS shared",
+            "degree + other_degree AS degrees",
+        )
     )
     return both_ways(complete.where(f"shared >= {MIN_SHARED}"))
 
@@ -80,7 +85,11 @@ def _by_broad_referrers(targets: DataFrame, count: int) -> DataFrame:
         .where(f"size(common) >= {MIN_SHARED} AND referrer = get(common, 0)")
         .selectExpr("broad", "other_broad", "bigint(size(common)) AS shared")
     )
-    partners = overlaps.join(delegates.selectExpr("broad AS other_broad", "id AS dst", "degree AS other_degree"), "other_broad")
-    partners = stage(top_per_group(partners.drop("other_broad"), ["broad", "shared"], ["other_degree", "dst"], count + 1))
+    partners = overlaps.join(
+        delegates.selectExpr("broad AS other_broad", "id AS dst", "degree AS other_degree"), "other_broad"
+    )
+    partners = stage(
+        top_per_group(partners.drop("other_broad"), ["broad", "shared"], ["other_degree", "dst"], count + 1)
+    )
     paired = members.join(partners, "broad").where("id != dst")
     return paired.selectExpr("id AS src", "dst", "shared", "degree + other_degree AS degrees")

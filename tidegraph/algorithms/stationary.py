@@ -9,7 +9,7 @@ from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
 from tidegraph.operators.messaging import send_along_edges
 from tidegraph.operators.vertex_program import UNCAPPED, VertexProgram, run_vertex_program
-from tidegraph.plans.lineage import checkpoint_measuring
+from tidegraph.plans.lineage import LoopState, checkpoint_measuring
 
 
 def converged_pagerank(graph: Graph, tolerance: float = 1e-3, start_from: DataFrame | None = None) -> DataFrame:
@@ -58,20 +58,21 @@ def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
     """`(id, hub, authority)` by Kleinberg's mutual reinforcement, each scaled to total 1."""
     with edge_index(graph.arcs()) as forward:
         backward = forward.reversed()
-        hubs, hub_total = forward.degrees.selectExpr("id", "1D AS score"), 1.0
+        hubs, hub_total = forward.per_source(score="1D"), 1.0
+        hub_state, authority_state = LoopState(), LoopState()
         for _ in range(iterations):
-            authorities, authority_total = _pass_scores(forward, hubs, hub_total)
-            hubs, hub_total = _pass_scores(backward, authorities, authority_total)
+            authorities, authority_total = _pass_scores(forward, hubs, hub_total, authority_state)
+            hubs, hub_total = _pass_scores(backward, authorities, authority_total, hub_state)
     hubs = hubs.select("id", (F.col("score") / hub_total).alias("hub"))
     authorities = authorities.select("id", (F.col("score") / authority_total).alias("authority"))
     return graph.for_all_vertices(hubs.join(authorities, "id", "full"), hub=0.0, authority=0.0)
 
 
-def _pass_scores(index: EdgeIndex, scores: DataFrame, total: float) -> tuple[DataFrame, float]:
+def _pass_scores(index: EdgeIndex, scores: DataFrame, total: float, loop: LoopState) -> tuple[DataFrame, float]:
     # Scaling commutes with summing, so it can wait until the numbers near the range of a double.
     score = f"score / {total}D" if total > 1e200 else "score"
     sums = index.expand(scores).groupBy(F.expr("dst AS id")).agg(F.expr(f"sum({score}) AS score"))
-    sums, measured = checkpoint_measuring(sums, total="coalesce(sum(score), 1)")
+    sums, measured = loop.advance(sums, total="coalesce(sum(score), 1)")
     return sums, measured["total"]
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.algorithms.pagerank import DAMPING, RESET
 from tidegraph.functions.chance import random_bits, uniform
+from tidegraph.functions.expressions import named
 from tidegraph.operators.graph import Graph, known_edges
 from tidegraph.plans.layout import partitions_for
 from tidegraph.plans.lineage import stage
@@ -62,7 +63,7 @@ def _number_edges(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
     The `sinks` edges that are flagged `to_sink` come first in a run.
     """
     numbered, _ = number_rows(arcs, ["src", F.desc("to_sink"), "dst"], "edge")
-    extent = [F.expr("min(edge) AS first"), F.expr("count(*) AS degree"), F.expr("count_if(to_sink) AS sinks")]
+    extent = named(first="min(edge)", degree="count(*)", sinks="count_if(to_sink)")
     runs = stage(numbered.groupBy(F.expr("src AS id")).agg(*extent))
     return runs, stage(numbered.select("edge", "dst").join(runs.withColumnRenamed("id", "dst"), "dst", "left"))
 

@@ -10,6 +10,7 @@ from tidegraph.errors import NegativeCycleError, RejectedLinesError
 from tidegraph.jobs.common import JobSettings
 from tidegraph.jobs.find_distances import find_distances
 from tidegraph.jobs.rank_articles import rank_article_dump
+from tidegraph.plans.lineage import scratch_scope
 from tidegraph.session import build_session
 
 
@@ -20,9 +21,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tidegraph").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tidegraph {arguments.job}", arguments.master)
-    settings = JobSettings(arguments.input, arguments.output, arguments.partitions, arguments.strict, arguments.work_dir)
+    settings = JobSettings(
+        arguments.input, arguments.output, arguments.partitions, arguments.strict, arguments.work_dir
+    )
     try:
-        print(arguments.run(spark, settings, arguments))
+        with scratch_scope():
+            print(arguments.run(spark, settings, arguments))
     except (FileExistsError, NegativeCycleError, RejectedLinesError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 

@@ -10,7 +10,7 @@ from tidegraph.algorithms.pagerank import TEN_UPDATES, pagerank, ranks_at_least
 from tidegraph.functions.links import parse_links
 from tidegraph.jobs.common import JobSettings, fingerprint, quarantine, refuse_existing_output
 from tidegraph.operators.grouping import keep_first
-from tidegraph.plans.lineage import stage_measuring
+from tidegraph.plans.lineage import Measured, stage_measuring
 from tidegraph.sources.articles import decoded_body, link_graph, split_article_lines
 from tidegraph.sources.results import format_ranks
 from tidegraph.sources.text import read_lines, write_lines
@@ -30,7 +30,9 @@ class ArticleRanking:
     rejected: int
 
 
-def rank_article_dump(spark: SparkSession, settings: JobSettings, threshold: float, combine: bool = True) -> ArticleRanking:
+def rank_article_dump(
+    spark: SparkSession, settings: JobSettings, threshold: float, combine: bool = True
+) -> ArticleRanking:
     """Rank the articles of a dump and write `title<TAB>rank` for those that reach `threshold`.
 
     The first line of a title is its article, and N is the number of all lines. Articles with
@@ -38,31 +40,39 @@ def rank_article_dump(spark: SparkSession, settings: JobSettings, threshold: flo
     folder. The dump is scanned once, and the bodies are never shuffled.
     """
     refuse_existing_output(spark, settings)
-    lines, found = stage_measuring(
-        _judge(read_lines(spark, settings.input_path, settings.line_sep)),
-        rejected="count_if(rejected)",
-        malformed="count(reason)",
-    )
-    quarantine(lines.where("rejected").select("line_no", "line"), found["rejected"], settings)
-    malformed = lines.where("reason IS NOT NULL").select("line_no", "title", "body", "reason")
-    VersionedTable(spark, settings.work_path("malformed")).replace(malformed)
+    lines, found = _read_and_report(spark, settings)
+    firsts = keep_first(lines, ["title"], ["line_no"]).drop("line_no")
+    articles, kept = stage_measuring(firsts, fingerprint=fingerprint("title", "targets"))
+    line_count, article_count = found["rows"], kept["rows"]
+    log.info("Read %s lines with %s articles.", line_count, article_count)
 
-    accepted = lines.where("NOT rejected").select("title", "line_no", "targets")
-    articles, kept = stage_measuring(
-        keep_first(accepted, ["title"], ["line_no"]).drop("line_no"), fingerprint=fingerprint("title", "targets")
-    )
-    log.info("Read %s lines with %s articles; %s bodies are malformed.", found["rows"], kept["rows"], found["malformed"])
+    mode = "combined" if combine else "uncombined"
+    progress_dir = settings.work_path(f"supersteps/{mode}_{line_count}_{kept['fingerprint']}")
+    options = replace(TEN_UPDATES, partitions=settings.partitions, progress_dir=progress_dir)
+    ranks = pagerank(*link_graph(articles), population=line_count, combine=combine, options=options)
+
+    top = ranks_at_least(ranks, threshold)
+    write_lines(format_ranks(top), settings.output_path)
+    return ArticleRanking(top.toDF("title", "rank"), line_count, article_count, found["malformed"], found["rejected"])
+
+
+def _read_and_report(spark: SparkSession, settings: JobSettings) -> Measured:
+    """The accepted `(title, line_no, targets)` and counts of all lines, with both reports written."""
+    judged = _judge(read_lines(spark, settings.input_path, settings.line_sep))
+    lines, found = stage_measuring(judged, rejected="count_if(rejected)", malformed="count(reason)")
+    quarantine(lines.where("rejected").select("line_no", "line"), found["rejected"], settings)
 
-    run_name = f"{'combined' if combine else 'uncombined'}_{found['rows']}_{kept['fingerprint']}"
-    options = replace(TEN_UPDATES, partitions=settings.partitions, progress_dir=settings.work_path(f"supersteps/{run_name}"))
-    ranks = ranks_at_least(pagerank(*link_graph(articles), population=found["rows"], combine=combine, options=options), threshold)
-    write_lines(format_ranks(ranks), settings.output_path)
-    return ArticleRanking(ranks.withColumnRenamed("id", "title"), found["rows"], kept["rows"], found["malformed"], found["rejected"])
+    report = VersionedTable(spark, settings.work_path("malformed"))
+    report.replace(lines.where("reason IS NOT NULL").select("line_no", "title", "body", "reason"))
+    if found["malformed"]:
+        log.warning("%s lines have malformed XML and give no links; see %s.", found["malformed"], report.path)
+    return lines.where("NOT rejected").select("title", "line_no", "targets"), found
 
 
 def _judge(lines: DataFrame) -> DataFrame:
     """Parse every line, keeping its text only where a report will show it."""
-    parsed = split_article_lines(lines).withColumn("body", decoded_body()).withColumn("parsed", parse_links(F.col("body")))
+    decoded = split_article_lines(lines).withColumn("body", decoded_body())
+    parsed = decoded.withColumn("parsed", parse_links(F.col("body")))
     return parsed.selectExpr(
         "line_no",
         "title",

@@ -15,9 +15,9 @@ def refresh_ranks(table: VersionedTable, vertices: DataFrame, edges: DataFrame,
 
     Returns `(id, old_rank, new_rank)`.
     """
-    old = table.read()
-    table.replace(converged_pagerank(Graph(vertices, apply_changes(edges, stage(winning_changes(changes)))), start_from=old))
-    return old.withColumnRenamed("rank", "old_rank").join(table.read().withColumnRenamed("rank", "new_rank"), "id", "right")
+    old, changed = table.read(), apply_changes(edges, stage(winning_changes(changes)))
+    table.replace(converged_pagerank(Graph(vertices, changed), start_from=old))
+    return old.toDF("id", "old_rank").join(table.read().toDF("id", "new_rank"), "id", "right")
 
 
 def refresh_distances(

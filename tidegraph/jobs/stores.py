@@ -60,13 +60,17 @@ class EdgeStore:
 
     def load(self, edges: DataFrame) -> None:
         """Start from these edges, unless the table exists."""
-        unchanged = ["CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS change_id", "false AS dropped"]
+        unchanged = [
+            "CAST(NULL AS timestamp_ntz) AS changed_at", "CAST(NULL AS bigint) AS change_id", "false AS dropped"
+        ]
         self.table.replace(edges.selectExpr(*EDGE_COLUMNS, *unchanged), version=0)
 
     def merge(self, changes: DataFrame, version: int | None = None) -> Merged:
         """Apply each pair's latest change, unless a later one is stored. Other kinds go to `rejected`."""
         self.rejected.upsert(changes.where(~_is_valid_change()).distinct(), version=version)
-        rows = winning_changes(changes).selectExpr(*EDGE_COLUMNS, "changed_at", "change_id", "change_kind = 'drop' AS dropped")
+        rows = winning_changes(changes).selectExpr(
+            *EDGE_COLUMNS, "changed_at", "change_id", "change_kind = 'drop' AS dropped"
+        )
         return Merged(*map(_real_edges, merge_newer(self.table, rows, "struct(changed_at, change_id)", version)))
 
     def edges(self) -> DataFrame:

@@ -7,6 +7,7 @@ so a vertex that draws a third of all messages costs no more than one partial re
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby
 from operator import itemgetter
 from typing import Any, Protocol
@@ -40,12 +41,16 @@ class AggregateCombiner:
     default: Any = None
 
     def combine(self, messages: DataFrame) -> DataFrame:
-        inbox = self.aggregate(F.col("msg")).alias("inbox")
-        return messages.groupBy(F.expr("dst AS id")).agg(inbox, F.expr("count(*) AS inbox_size"))
+        key, *results = self._columns
+        return messages.groupBy(key).agg(*results)
 
     def empty_inbox(self, dtype: T.DataType) -> Column:
         return typed_literal(self.default, dtype)
 
+    @cached_property
+    def _columns(self) -> list[Column]:
+        return [F.expr("dst AS id"), self.aggregate(F.col("msg")).alias("inbox"), F.expr("count(*) AS inbox_size")]
+
 
 @dataclass(frozen=True)
 class FoldCombiner:

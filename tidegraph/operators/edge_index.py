@@ -7,6 +7,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegraph.functions.expressions import named
 from tidegraph.plans.layout import partitions_for, pinned_partitions
 from tidegraph.plans.lineage import checkpoint_measuring, stage, stage_measuring
 
@@ -50,7 +51,7 @@ class EdgeIndex:
 
     def per_source(self, **aggregates: str) -> DataFrame:
         """Every source's `id` with the named SQL aggregates over its edges."""
-        columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
+        columns = named(**aggregates)
         totals = self._plain_edges.groupBy("id").agg(*columns)
         return totals if self._hubs is None else totals.union(self._hub_edges.groupBy("id").agg(*columns))
 

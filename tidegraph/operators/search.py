@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidegraph.functions.expressions import named
 from tidegraph.operators.edge_index import EdgeIndex
-from tidegraph.plans.lineage import checkpoint_measuring
+from tidegraph.plans.lineage import LoopState
 
 
 def least_labels(
@@ -22,15 +23,13 @@ def least_labels(
     """
     columns = offers.columns
     searches = [name for name in columns if name not in ("id", "label")]
-    least = F.expr("min(label) AS label")
-    improved = F.expr("min(label) IS DISTINCT FROM min(earlier) AS improved")
+    merge = named(label="min(label)", improved="min(label) IS DISTINCT FROM min(earlier)")
     known = offers.limit(0) if settled is None else settled
     offers = offers.selectExpr("id", *searches, "label", "NULL AS earlier")
+    loop = LoopState()
     while True:
         candidates = known.selectExpr("id", *searches, "label", "label AS earlier").union(offers)
-        known, totals = checkpoint_measuring(
-            candidates.groupBy("id", *searches).agg(least, improved), improved="count_if(improved)"
-        )
+        known, totals = loop.advance(candidates.groupBy("id", *searches).agg(*merge), improved="count_if(improved)")
         if not totals["improved"]:
             return known.select(columns)
         crossings = index.expand(known).where(f"improved AND ({where})")
@@ -55,7 +54,7 @@ def fold_mirror(labels: DataFrame) -> DataFrame:
     """The labels of a vertex and of its mirror image in one row, as `forward` and `backward`."""
     searches = [name for name in labels.columns if name not in ("id", "label")]
     return labels.groupBy(unmirrored("id").alias("id"), *searches).agg(
-        F.expr("min(if(id >= 0, label, NULL)) AS forward"), F.expr("min(if(id < 0, label, NULL)) AS backward")
+        *named(forward="min(if(id >= 0, label, NULL))", backward="min(if(id < 0, label, NULL))")
     )
 
 

@@ -41,5 +41,7 @@ def latest_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     if not finished:
         return None
     path = finished[-1].removesuffix("/progress")
-    vertices, inboxes, progress = (spark.read.parquet(f"{path}/{part}") for part in ("vertices", "messages", "progress"))
+    vertices, inboxes, progress = (
+        spark.read.parquet(f"{path}/{part}") for part in ("vertices", "messages", "progress")
+    )
     return Snapshot(vertices, inboxes, *progress.first())

@@ -13,14 +13,14 @@ from dataclasses import dataclass, field, replace
 from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidegraph.errors import InvalidVerticesError
+from tidegraph.functions.expressions import named
 from tidegraph.operators.combiners import Combiner
 from tidegraph.operators.messaging import attach_inboxes
 from tidegraph.operators.snapshots import Snapshot, latest_snapshot, save_snapshot
 from tidegraph.plans.layout import session_settings
-from tidegraph.plans.lineage import checkpoint_measuring, stage
+from tidegraph.plans.lineage import LoopState, Measured
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +40,8 @@ ID_CHECKSUM = "bit_xor(xxhash64(id))"
 class VertexProgram:
     """A program as two DataFrame transforms, each of which also gets the superstep's number.
 
+    The frames that they are given are valid only for that superstep.
+
     Attributes:
         update: takes the vertices with `inbox` and `inbox_size`, and returns their new state with a
             boolean `active`. It must return every vertex once, with its id unchanged.
@@ -176,11 +178,11 @@ def _run(state: Snapshot, program: VertexProgram, combiner: Combiner, options: R
     settings = {"spark.sql.shuffle.partitions": options.partitions} if options.partitions else {}
     stats = []
     with session_settings(state.vertices.sparkSession, settings):
-        identity = _validate_ids(state.vertices)
+        stepper = _Stepper(state.vertices, program, combiner, options)
         while not _finished(state, options):
-            state, step = _superstep(state, program, combiner, options, identity)
+            state, step = stepper.step(state)
             stats.append(step)
-            log.info("Superstep %s: %s messages sent, %s vertices active, %.2f s", *step)
+            log.info("Superstep %s: %s vertices active, %.2f s", step.superstep, step.active_vertices, step.seconds)
             if options.progress_dir and (_finished(state, options) or len(stats) % options.save_every == 0):
                 state = save_snapshot(state, options.progress_dir)
     if options.halt == "vote" and not state.halted:
@@ -192,38 +194,50 @@ def _finished(state: Snapshot, options: RunOptions) -> bool:
     return state.halted or state.superstep > options.end
 
 
-def _superstep(
-    state: Snapshot, program: VertexProgram, combiner: Combiner, options: RunOptions, identity: tuple
-) -> tuple[Snapshot, SuperstepStats]:
-    started, number = time.monotonic(), state.superstep
-    delivered = attach_inboxes(state.vertices, state.inboxes, combiner)
-    counts = {**program.aggregates, "_checksum": ID_CHECKSUM, "_active": "count_if(active)"}
-    if program.sent:
-        counts["_sent"] = f"coalesce(sum({program.sent}), 0)"
-    vertices, totals = checkpoint_measuring(program.update(delivered, number).drop("inbox", "inbox_size"), **counts)
-    if (totals["rows"], totals["_checksum"]) != identity:
-        raise InvalidVerticesError(f"The program added, dropped or renamed vertices in superstep {number}.")
-    if program.monitor:
-        program.monitor(number, {name: totals[name] for name in program.aggregates})
-    if number % STAGE_EVERY == STAGE_EVERY - 1:
-        vertices = stage(vertices)
-
-    inboxes, sent = combiner.combine(program.send(vertices, number)), totals.get("_sent")
-    all_voted = options.halt == "vote" and totals["_active"] == 0
-    if sent is None and (all_voted or options.count_messages):
-        inboxes, outgoing = checkpoint_measuring(inboxes, sent="coalesce(sum(inbox_size), 0)")
-        sent = outgoing["sent"]
-    step = SuperstepStats(number, sent, totals["_active"], time.monotonic() - started)
-    return Snapshot(vertices, inboxes, number + 1, halted=all_voted and sent == 0), step
+class _Stepper:
+    """Runs the supersteps of one program, keeping only the latest of their checkpoints."""
+
+    def __init__(self, vertices: DataFrame, program: VertexProgram, combiner: Combiner, options: RunOptions):
+        self._program, self._combiner, self._options = program, combiner, options
+        self._identity = _validate_ids(vertices)
+        self._vertices, self._inboxes = LoopState(), LoopState()
+        self._aggregates = {**program.aggregates, "_checksum": ID_CHECKSUM, "_active": "count_if(active)"}
+        if program.sent:
+            self._aggregates["_sent"] = f"coalesce(sum({program.sent}), 0)"
+
+    def step(self, state: Snapshot) -> tuple[Snapshot, SuperstepStats]:
+        started, number = time.monotonic(), state.superstep
+        vertices, totals = self._update(state)
+
+        # Messages are made in the next superstep's job, unless their number is needed before that.
+        inboxes, sent = self._combiner.combine(self._program.send(vertices, number)), totals.get("_sent")
+        all_voted = self._options.halt == "vote" and totals["_active"] == 0
+        if sent is None and (all_voted or self._options.count_messages):
+            inboxes, outgoing = self._inboxes.advance(inboxes, sent="coalesce(sum(inbox_size), 0)")
+            sent = outgoing["sent"]
+
+        stats = SuperstepStats(number, sent, totals["_active"], time.monotonic() - started)
+        return Snapshot(vertices, inboxes, number + 1, halted=all_voted and sent == 0), stats
+
+    def _update(self, state: Snapshot) -> Measured:
+        program, number = self._program, state.superstep
+        delivered = attach_inboxes(state.vertices, state.inboxes, self._combiner)
+        updated = program.update(delivered, number).drop("inbox", "inbox_size")
+        vertices, totals = self._vertices.advance(updated, staged=(number + 1) % STAGE_EVERY == 0, **self._aggregates)
+        if (totals["rows"], totals["_checksum"]) != self._identity:
+            raise InvalidVerticesError(f"The program added, dropped or renamed vertices in superstep {number}.")
+        if program.monitor:
+            program.monitor(number, {name: totals[name] for name in program.aggregates})
+        return vertices, totals
 
 
 def _validate_ids(vertices: DataFrame) -> tuple:
     """Reject null and repeated ids, and return the count and checksum by which changes to them show."""
     invalid = "id IS NULL OR count > 1"
-    summary = vertices.groupBy("id").count().agg(
-        F.expr("count(*)"), F.expr(ID_CHECKSUM), F.expr(f"count_if({invalid})"), F.expr(f"min(if({invalid}, id, NULL))")
+    summary = named(
+        rows="count(*)", checksum=ID_CHECKSUM, faults=f"count_if({invalid})", example=f"min(if({invalid}, id, NULL))"
     )
-    rows, checksum, faults, example = summary.first()
+    rows, checksum, faults, example = vertices.groupBy("id").count().agg(*summary).first()
     if faults:
         raise InvalidVerticesError(f"Vertex ids must be unique and not null; {faults} are not, such as {example!r}.")
     return rows, checksum

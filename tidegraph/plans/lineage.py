@@ -5,16 +5,21 @@ Both kinds write to the shared folder named by `spark.checkpoint.dir`:
 * `checkpoint` keeps a frame's partitioning. It suits loop state that is read once or twice.
 * `stage` writes Parquet. The result is compressed, can be pruned by column and has its true size,
   so Spark picks joins against it from a measurement instead of an estimate.
+
+`LoopState` and `scratch_scope` delete cuts that are no longer needed. They only ever see the paths
+that this module has just written itself.
 """
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from typing import Any
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from tidegraph.functions.expressions import named
 from tidegraph.plans.layout import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,17 +27,26 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 Measured = tuple[DataFrame, dict[str, Any]]
 
 
+class _Cut(NamedTuple):
+    frame: DataFrame
+    path: str
+
+
+_scoped_cuts: ContextVar[list[_Cut]] = ContextVar("scoped_cuts")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
 
     Only a single-machine session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if root is None and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="tidegraph-"))
+    if folder := context.getCheckpointDir():
+        return folder
+    root = spark.conf.get(CHECKPOINT_SETTING, None)
+    if root is None and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(root or tempfile.mkdtemp(prefix="tidegraph-"))
     return context.getCheckpointDir()
 
 
@@ -43,38 +57,85 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and continue from a reliable checkpoint of it."""
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    return _write_checkpoint(frame).frame
 
 
 def stage(frame: DataFrame) -> DataFrame:
     """Compute `frame` now and continue from a Parquet copy of it."""
+    return _write_table(frame).frame
+
+
+def checkpoint_measuring(frame: DataFrame, **aggregates: str) -> Measured:
+    """`checkpoint`, plus the row count (`rows`) and the named SQL aggregates, taken in the same pass."""
+    cut, totals = _measuring(_write_checkpoint, frame, aggregates)
+    return cut.frame, totals
+
+
+def stage_measuring(frame: DataFrame, **aggregates: str) -> Measured:
+    """`stage`, plus the row count (`rows`) and the named SQL aggregates, taken in the same pass."""
+    cut, totals = _measuring(_write_table, frame, aggregates)
+    return cut.frame, totals
+
+
+class LoopState:
+    """The successive states of a loop. Each is deleted once the next is written, so storage stays flat."""
+
+    def __init__(self):
+        self._current = None
+
+    def advance(self, frame: DataFrame, /, *, staged: bool = False, **aggregates: str) -> Measured:
+        """`checkpoint_measuring`, or `stage_measuring` if `staged`. The state before can no longer be read."""
+        cut, totals = _measuring(_write_table if staged else _write_checkpoint, frame, aggregates)
+        if self._current:
+            _delete(self._current)
+        self._current = cut
+        return cut.frame, totals
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Delete every cut made in a `with` block when it ends. Write or collect results inside the block."""
+    cuts = []
+    token = _scoped_cuts.set(cuts)
+    try:
+        yield
+    finally:
+        _scoped_cuts.reset(token)
+        for cut in cuts:
+            _delete(cut)
+
+
+def _write_checkpoint(frame: DataFrame) -> _Cut:
+    shared_folder(frame.sparkSession)
+    written = frame.checkpoint()
+    # Spark picks the folder, and names it only on the JVM side.
+    return _in_scope(_Cut(written, written._jdf.logicalPlan().rdd().getCheckpointFile().get()))
+
+
+def _write_table(frame: DataFrame) -> _Cut:
     spark = frame.sparkSession
     path = fresh_folder(spark, "stage")
     # Without this, Spark leaves a hot join key unsplit when the next step could reuse its partitioning.
     with session_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": True}):
         frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _in_scope(_Cut(spark.read.schema(frame.schema).parquet(path), path))
 
 
-def checkpoint_measuring(frame: DataFrame, **aggregates: str | Column) -> Measured:
-    """`checkpoint`, plus the row count (`rows`) and the given aggregates, taken in the same pass."""
-    return _measuring(checkpoint, frame, aggregates)
+def _in_scope(cut: _Cut) -> _Cut:
+    _scoped_cuts.get([]).append(cut)
+    return cut
 
 
-def stage_measuring(frame: DataFrame, **aggregates: str | Column) -> Measured:
-    """`stage`, plus the row count (`rows`) and the given aggregates, taken in the same pass."""
-    return _measuring(stage, frame, aggregates)
+def _delete(cut: _Cut) -> None:
+    spark = cut.frame.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(cut.path)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def _measuring(
-    cut: Callable[[DataFrame], DataFrame], frame: DataFrame, aggregates: dict[str, str | Column]
-) -> Measured:
+    write: Callable[[DataFrame], _Cut], frame: DataFrame, aggregates: dict[str, str]
+) -> tuple[_Cut, dict[str, Any]]:
     # The observation sits in the job's last stage, where Spark accepts one attempt per partition,
     # so retried tasks are never counted twice.
     observation = Observation()
-    columns = [
-        F.expr(f"{aggregate} AS `{name}`") if isinstance(aggregate, str) else aggregate.alias(name)
-        for name, aggregate in {"rows": "count(*)", **aggregates}.items()
-    ]
-    return cut(frame.observe(observation, *columns)), observation.get
+    return write(frame.observe(observation, *named(rows="count(*)", **aggregates))), observation.get

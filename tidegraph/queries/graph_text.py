@@ -14,14 +14,15 @@ from tidegraph.queries.fragments import unrolled
 from tidegraph.sources.articles import scan_articles
 from tidegraph.sources.graph_text import SeededGraph, parse_graph_text, scan_graph_text, seeded_graph
 from tidegraph.sources.tables import read_graph, read_table
-from tidegraph.sources.text import LINE_FEED, read_lines, write_lines
+from tidegraph.sources.text import line_separator, read_lines, write_lines
 
 
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's least distance from the seeds, by the whole job on the network in its text form."""
-    folder = fresh_folder(spark, "distances")
-    write_lines(_lines(spark, data_dir), f"{folder}/graph")
-    return find_distances(spark, JobSettings(f"{folder}/graph", f"{folder}/distances", line_sep=LINE_FEED)).distances
+    lines, folder = _lines(spark, data_dir), fresh_folder(spark, "distances")
+    settings = JobSettings(f"{folder}/graph", f"{folder}/distances", line_sep=line_separator(lines))
+    write_lines(lines, settings.input_path, settings.line_sep)
+    return find_distances(spark, settings).distances
 
 
 def shortest_path_routes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,8 @@ def feature_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _BLEND_STEP = """
 SELECT id, dim, avg(value) AS value
-FROM (SELECT * FROM {before} UNION ALL SELECT dst, dim, value FROM {before} JOIN neighbours ON src = id) GROUP BY id, dim"""
+FROM (SELECT * FROM {before} UNION ALL SELECT dst, dim, value FROM {before} JOIN neighbours ON src = id)
+GROUP BY id, dim"""
 
 FEATURE_SMOOTHING_SQL = f"""
 WITH {NEIGHBOURS},

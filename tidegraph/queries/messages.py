@@ -113,7 +113,9 @@ FROM (SELECT dst, list_reverse_sort(list_distinct(list(msg))) AS best FROM verte
 
 def tagged_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic labels and messages in one bag, each row tagged with its side."""
-    return _labels_and_messages(spark, data_dir).select("id", "is_left", "left.label_id", "left.topic", "right.msg_id", "right.msg")
+    return _labels_and_messages(spark, data_dir).select(
+        "id", "is_left", "left.label_id", "left.topic", "right.msg_id", "right.msg"
+    )
 
 
 TAGGED_UNION_SQL = """

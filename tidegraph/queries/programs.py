@@ -51,11 +51,13 @@ def _token_sql(first_superstep: int, reserve: str) -> str:
     SELECT id, degree, held - share * degree AS tokens, coalesce(received, 0)::BIGINT AS pending,
         share > 0 AND degree > 0 AS active
     FROM shared LEFT JOIN (
-        SELECT dst AS id, sum(share) AS received FROM shared JOIN graph_edges ON src = shared.id GROUP BY dst) USING (id)"""
+        SELECT dst AS id, sum(share) AS received FROM shared JOIN graph_edges ON src = shared.id GROUP BY dst
+    ) USING (id)"""
     return f"""{OUT_DEGREES},
     s{first_superstep} AS (
         SELECT id, degree, coalesce(score, 0) AS tokens, coalesce(sum(msg), 0)::BIGINT AS pending
-        FROM graph_vertices JOIN out_degrees USING (id) LEFT JOIN vertex_messages ON dst = id GROUP BY id, degree, score),
+        FROM graph_vertices JOIN out_degrees USING (id) LEFT JOIN vertex_messages ON dst = id
+        GROUP BY id, degree, score),
     {unrolled(step, range(first_superstep + 1, 12))}"""
 
 
@@ -72,7 +74,9 @@ def vertex_program_until_halt(spark: SparkSession, data_dir: str) -> DataFrame:
     # A value visits no vertex twice, and the last one to rise is quiet two supersteps later.
     options = RunOptions(halt="vote", last_superstep=vertices.count() + 2)
     with edge_index(edges.select("src", "dst").distinct()) as index:
-        run = run_vertex_program(start, read_table(spark, data_dir, "vertex_messages"), greatest_value(index), MAX, options)
+        run = run_vertex_program(
+            start, read_table(spark, data_dir, "vertex_messages"), greatest_value(index), MAX, options
+        )
     return run.vertices.select("id", "best", "last_rise", F.lit(run.next_superstep).alias("supersteps"))
 
 
@@ -100,7 +104,8 @@ FROM graph_vertices LEFT JOIN mutual ON src = id GROUP BY id"""
 
 
 def _token_holders(vertices: DataFrame, index: EdgeIndex) -> DataFrame:
-    return vertices.join(index.degrees, "id", "left").withColumnRenamed("score", "tokens").fillna(0, ["tokens", "degree"])
+    holders = vertices.withColumnRenamed("score", "tokens").join(index.degrees, "id", "left")
+    return holders.fillna(0, ["tokens", "degree"])
 
 
 def _token_messages(spark: SparkSession, data_dir: str) -> DataFrame:

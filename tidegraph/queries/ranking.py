@@ -39,7 +39,9 @@ def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.run_pagerank(*read_graph(spark, data_dir)).vertices.select("id", "out_degree", "rank")
 
 
-PAGERANK_SQL = f"WITH {OUT_DEGREES}, {_rank_sql(10)} SELECT id, degree AS out_degree, rank FROM s10 JOIN out_degrees USING (id)"
+PAGERANK_SQL = f"""
+WITH {OUT_DEGREES}, {_rank_sql(10)}
+SELECT id, degree AS out_degree, rank FROM s10 JOIN out_degrees USING (id)"""
 
 
 def pagerank_no_combiner(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +117,8 @@ def top_ranked_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_RANKED_PER_ZONE_SQL = f"""
 WITH {_rank_sql(10)}
-SELECT id, zone_name, (row_number() OVER (PARTITION BY zone_name ORDER BY round(ln(rank), 9) DESC, id))::INT AS place, rank
+SELECT id, zone_name,
+    (row_number() OVER (PARTITION BY zone_name ORDER BY round(ln(rank), 9) DESC, id))::INT AS place, rank
 FROM s10 JOIN graph_vertices USING (id) QUALIFY place <= 10"""
 
 
@@ -139,7 +142,9 @@ def pagerank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely every vertex relates to each start vertex."""
-    return diffusion.personalized_pagerank(Graph(*read_graph(spark, data_dir)), read_table(spark, data_dir, "start_vertices"))
+    return diffusion.personalized_pagerank(
+        Graph(*read_graph(spark, data_dir)), read_table(spark, data_dir, "start_vertices")
+    )
 
 
 _RESTART_STEP = """
@@ -163,14 +168,17 @@ def hubs_and_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 _REINFORCE_STEP = """
 WITH cited AS MATERIALIZED (
-    SELECT dst AS id, sum(hub) / sum(sum(hub)) OVER () AS authority FROM {before} b JOIN arcs ON src = b.id GROUP BY dst),
+    SELECT dst AS id, sum(hub) / sum(sum(hub)) OVER () AS authority
+    FROM {before} b JOIN arcs ON src = b.id GROUP BY dst),
 citing AS (
-    SELECT src AS id, sum(authority) / sum(sum(authority)) OVER () AS hub FROM cited JOIN arcs ON dst = cited.id GROUP BY src)
+    SELECT src AS id, sum(authority) / sum(sum(authority)) OVER () AS hub
+    FROM cited JOIN arcs ON dst = cited.id GROUP BY src)
 SELECT id, coalesce(hub, 0) AS hub, coalesce(authority, 0) AS authority
 FROM graph_vertices LEFT JOIN citing USING (id) LEFT JOIN cited USING (id)"""
 
 HUBS_AND_AUTHORITIES_SQL = f"""
-WITH {ARCS}, s0 AS (SELECT id, 1e0 AS hub FROM graph_vertices), {unrolled(_REINFORCE_STEP, range(1, 11))} SELECT * FROM s10"""
+WITH {ARCS}, s0 AS (SELECT id, 1e0 AS hub FROM graph_vertices), {unrolled(_REINFORCE_STEP, range(1, 11))}
+SELECT * FROM s10"""
 
 
 def _high_rank(vertices: DataFrame) -> float:

@@ -23,7 +23,9 @@ def stream_article_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_article_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backlink counts over the latest version of every edited article."""
-    return _backfill(ArticleBacklinks(spark, fresh_folder(spark, "stream")), read_table(spark, data_dir, "article_updates"))
+    return _backfill(
+        ArticleBacklinks(spark, fresh_folder(spark, "stream")), read_table(spark, data_dir, "article_updates")
+    )
 
 
 def stream_message_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:

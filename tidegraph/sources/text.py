@@ -1,8 +1,12 @@
 """Plain text files as frames of `(line_no, line)`."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegraph.operators.checks import exists
+
 LINE_FEED = "\n"
 
 
@@ -20,11 +24,14 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     return spark.read.text(path, lineSep=line_sep).select(line_no.alias("line_no"), F.col("value").alias("line"))
 
 
-def write_lines(lines: DataFrame, path: str) -> None:
-    """Write the `line` column to a new text folder, in parallel. An existing folder is an error."""
-    lines.select("line").write.text(path, lineSep=LINE_FEED)
+def write_lines(lines: DataFrame, path: str, line_sep: str = LINE_FEED) -> None:
+    """Write the `line` column to a new text folder, in parallel. An existing folder is an error.
+
+    `read_lines` gives sorted lines back in their order.
+    """
+    lines.select("line").write.text(path, lineSep=line_sep)
 
 
-def write_lines_in_order(lines: DataFrame, path: str) -> None:
-    """Write a table of numbered lines as text files that `read_lines` returns in the same order."""
-    write_lines(lines.orderBy("line_no"), path)
+def line_separator(lines: DataFrame) -> str:
+    """A separator with which a table's lines read back whole: a line feed, unless a line contains one."""
+    return f"{uuid.uuid4()}{LINE_FEED}" if exists(lines, F.col("line").contains(LINE_FEED)) else LINE_FEED

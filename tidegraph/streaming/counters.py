@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.algorithms.profiles import degree_changes, degrees
+from tidegraph.functions.expressions import named
 from tidegraph.jobs.stores import EdgeStore
 from tidegraph.operators.merging import add_to_counters
 from tidegraph.plans.lineage import stage
@@ -28,14 +29,22 @@ class MessageInboxes(StreamJob):
         return self.table("inboxes", "id")
 
     def prepare(self) -> None:
-        self.inboxes.create("id string, messages bigint, inbox_sum bigint, inbox_min bigint, last_sent_at timestamp_ntz")
+        self.inboxes.create(
+            "id string, messages bigint, inbox_sum bigint, inbox_min bigint, last_sent_at timestamp_ntz"
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["msg_id"]).groupBy(F.col("dst").alias("id")).agg(
-            F.expr("count(*) AS messages"),
-            F.expr("coalesce(sum(msg), 0) AS inbox_sum"),
-            F.expr("min(msg) AS inbox_min"),
-            F.expr("max(sent_at) AS last_sent_at"),
+        return (
+            stream.dropDuplicates(["msg_id"])
+            .groupBy(F.col("dst").alias("id"))
+            .agg(
+                *named(
+                    messages="count(*)",
+                    inbox_sum="coalesce(sum(msg), 0)",
+                    inbox_min="min(msg)",
+                    last_sent_at="max(sent_at)",
+                )
+            )
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
@@ -67,7 +76,7 @@ class DailyInlinks(StreamJob):
         return stream.where("created_at IS NOT NULL").selectExpr("dst", "CAST(created_at AS date) AS day", "weight")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        sums = [F.expr("count(*) AS edges"), F.expr("coalesce(sum(weight), 0) AS total_weight")]
+        sums = named(edges="count(*)", total_weight="coalesce(sum(weight), 0)")
         add_to_counters(self.counts, batch.groupBy("dst", "day").agg(*sums), version)
 
     def result(self) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tidegraph.sources.text import LINE_FEED
+from tidegraph.sources.text import line_separator
 
 
 def watch_folder(
@@ -21,7 +21,7 @@ def replay(table: DataFrame, path: str, batches: int, file_format: str = "parque
     This is how a streaming job is backfilled from a feed that was kept as a table.
     """
     spark = table.sparkSession
-    options = {"lineSep": LINE_FEED} if file_format == "text" else {}
+    options = {"lineSep": line_separator(table)} if file_format == "text" else {}
     rows_per_file = max(1, math.ceil(table.count() / batches))
     table.write.format(file_format).options(maxRecordsPerFile=rows_per_file, **options).save(path)
     files = len(spark.read.format(file_format).schema(table.schema).load(path).inputFiles())

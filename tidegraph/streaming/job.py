@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidegraph.plans.layout import session_settings
+from tidegraph.plans.lineage import scratch_scope
 from tidegraph.sources.versioned import VersionedTable
 
 
@@ -56,5 +57,5 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # What follows is ordinary batch work in the stream's own session. It needs adaptive
         # execution to split hot join keys, which streaming turns off for its own operators.
-        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}):
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": True}), scratch_scope():
             replace(self, spark=batch.sparkSession).apply(batch, batch_id + 1)

@@ -32,11 +32,18 @@ class GrowingComponents(StreamJob):
     def apply(self, batch: DataFrame, version: int) -> None:
         stored = self.labels.as_of(version - 1).read()
         ids = batch.selectExpr("explode(array(src, dst)) AS id").distinct()
-        ends = stage(ids.join(stored, "id", "left").selectExpr("id", "coalesce(component, id) AS root", "component IS NULL AS new"))
+        ends = stage(
+            ids.join(stored, "id", "left")
+            .selectExpr("id", "coalesce(component, id) AS root", "component IS NULL AS new")
+        )
         joined = least_members(component_roots(relabel(batch, ends.drop("new"))))
         renames = stage(joined.where("id != least").selectExpr("id AS component", "least"))
         moved = stored.join(renames, "component").selectExpr("id", "least AS component")
-        added = ends.where("new").join(renames.toDF("root", "least"), "root", "left").selectExpr("id", "coalesce(least, id)")
+        added = (
+            ends.where("new")
+            .join(renames.toDF("root", "least"), "root", "left")
+            .selectExpr("id", "coalesce(least, id)")
+        )
         self.labels.upsert(moved.union(added), version=version)
 
     def result(self) -> DataFrame:
