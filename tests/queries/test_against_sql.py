@@ -15,13 +15,12 @@ def stated_queries():
         for name, query in vars(module).items():
             statement = getattr(module, f"{name.upper()}_SQL", None)
             if statement and callable(query):
-                yield pytest.param(query, statement, id=f"{found.name}.{name}")
+                yield pytest.param(statement, id=f"{found.name}.{name}", marks=pytest.mark.query(run=query))
 
 
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_agrees_with_its_sql(spark, tables, query, statement):
+@pytest.mark.parametrize("statement", list(stated_queries()))
+def test_query_agrees_with_its_sql(result, tables, statement):
     columns, rows = tables.sql(statement)
-    result = query(spark, tables.folder)
-    assert result.columns == columns
     assert rows, "the tables should give every query something to return"
     assert_rows(result, rows)
+    assert list(result[0].asDict()) == columns

@@ -21,16 +21,18 @@ def mostly(flags):
     return sum(flags) >= 0.95 * len(flags)
 
 
-def test_approx_reach_counts(spark, tables):
-    estimates = dict(paths.approx_reach_counts(spark, tables.folder).collect())
+@pytest.mark.query(run=paths.approx_reach_counts)
+def test_approx_reach_counts(result, tables):
+    estimates = dict(result)
     assert estimates.keys() == tables.ids
     exact = brute_force.ball_sizes(tables.successors, 3)[3]
     assert mostly(abs(estimates[vertex] - count) <= max(1, 0.1 * count) for vertex, count in exact.items())
     assert all(abs(estimates[vertex] - count) <= max(1, 0.5 * count) for vertex, count in exact.items())
 
 
-def test_approx_harmonic_centrality(spark, tables):
-    estimates = dict(paths.approx_harmonic_centrality(spark, tables.folder).collect())
+@pytest.mark.query(run=paths.approx_harmonic_centrality)
+def test_approx_harmonic_centrality(result, tables):
+    estimates = dict(result)
     assert {v for v, value in estimates.items() if value == 0} == {v for v in tables.ids if not tables.predecessors[v]}
     exact = {
         vertex: sum(1 / hops for hops in brute_force.hops_from(tables.predecessors, vertex).values() if hops)
@@ -40,9 +42,10 @@ def test_approx_harmonic_centrality(spark, tables):
     assert all(abs(estimates[vertex] - value) <= max(1, 0.5 * value) for vertex, value in exact.items())
 
 
-def test_approx_distance_distribution(spark, tables):
+@pytest.mark.query(run=paths.approx_distance_distribution)
+def test_approx_distance_distribution(result, tables):
     exact = brute_force.ball_sizes(tables.successors, 15)
-    rows = sorted(paths.approx_distance_distribution(spark, tables.folder).collect())
+    rows = sorted(result)
     assert [row.hops for row in rows] == list(range(16))
     assert [row.pairs for row in rows] == sorted(row.pairs for row in rows)
     for hops, pairs, share in rows:
@@ -50,9 +53,10 @@ def test_approx_distance_distribution(spark, tables):
         assert share == pytest.approx(pairs / rows[-1].pairs)
 
 
-def test_approx_related_vertices(spark, tables):
+@pytest.mark.query(run=paths.approx_related_vertices)
+def test_approx_related_vertices(result, tables):
     scores = {vertex: {} for vertex in tables.ids}
-    for vertex, other, score in paths.approx_related_vertices(spark, tables.folder).collect():
+    for vertex, other, score in result:
         assert score >= 0.03 and other != vertex
         scores[vertex][other] = score
     walk, close, found = brute_force.Walk(tables.ids, tables.arcs), [], []
@@ -65,21 +69,22 @@ def test_approx_related_vertices(spark, tables):
     assert mostly(found)
 
 
-def test_approx_triangle_total(spark, tables):
+@pytest.mark.query(run=structure.approx_triangle_total)
+def test_approx_triangle_total(result, tables):
     neighbours = tables.neighbours
     exact = sum(len(neighbours[a] & neighbours[b]) for a in neighbours for b in neighbours[a]) // 6
-    ((wedges, triangles, transitivity),) = structure.approx_triangle_total(spark, tables.folder).collect()
+    ((wedges, triangles, transitivity),) = result
     assert wedges == sum(len(others) * (len(others) - 1) // 2 for others in neighbours.values())
     assert triangles == pytest.approx(exact, rel=0.1)
     assert transitivity == pytest.approx(3 * triangles / wedges)
 
 
-def test_approx_densest_subgraph(spark, tables):
-    rows = structure.approx_densest_subgraph(spark, tables.folder).collect()
-    members = {row.id for row in rows}
-    assert all(row.inner_degree == len(tables.neighbours[row.id] & members) for row in rows)
-    density = sum(row.inner_degree for row in rows) / 2 / len(members)
-    assert list({row.density for row in rows}) == [pytest.approx(density)]
+@pytest.mark.query(run=structure.approx_densest_subgraph)
+def test_approx_densest_subgraph(result, tables):
+    members = {row.id for row in result}
+    assert all(row.inner_degree == len(tables.neighbours[row.id] & members) for row in result)
+    density = sum(row.inner_degree for row in result) / 2 / len(members)
+    assert list({row.density for row in result}) == [pytest.approx(density)]
     # No set is denser than the heaviest load when every pair is split between its two ends.
     pairs = [(a, b) for a, others in sorted(tables.neighbours.items()) for b in sorted(others) if a < b]
     loads, parts = Counter(), 5
@@ -88,10 +93,10 @@ def test_approx_densest_subgraph(spark, tables):
     assert density >= max(loads.values()) / 2
 
 
-def test_approx_hub_targets(spark, sample):
+@pytest.mark.query(run=approx_hub_targets)
+def test_approx_hub_targets(result, sample):
     edges = sample["graph_edges"]
     counts = Counter(edge.dst for edge in edges)
     senders = Counter(dst for _, dst in {edge[:2] for edge in edges})
-    rows = approx_hub_targets(spark, sample.folder).collect()
-    assert {row.dst: row.edges for row in rows} == {dst: n for dst, n in counts.items() if 1000 * n >= len(edges)}
-    assert all(row.senders == pytest.approx(senders[row.dst], rel=0.1, abs=2) for row in rows)
+    assert {row.dst: row.edges for row in result} == {dst: n for dst, n in counts.items() if 1000 * n >= len(edges)}
+    assert all(row.senders == pytest.approx(senders[row.dst], rel=0.1, abs=2) for row in result)

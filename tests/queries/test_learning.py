@@ -25,22 +25,20 @@ def old_and_new_pairs(tables, pair=tuple):
     return old, new - old
 
 
-def checked_predictions(spark, tables):
+def check_predictions(rows, tables):
     labels = {row.id: row for row in sorted(tables["vertex_topics"], reverse=True) if row.topic is not None}
     expected = [
         (v, "test" if labels[v].held_out else "train", labels[v].topic) if v in labels else (v, "none", None)
         for v in tables.ids
     ]
-    rows = learning.vertex_topic_classifier(spark, tables.folder).collect()
     assert_rows([row[:3] for row in rows], expected)
     assert {row.predicted for row in rows} <= {row.topic for row in rows if row.usage == "train"}
-    return rows
 
 
-def checked_suggestions(spark, tables):
+def check_suggestions(result, tables):
     old, _ = old_and_new_pairs(tables)
     suggestions = defaultdict(list)
-    for row in sorted(learning.link_prediction(spark, tables.folder).collect()):
+    for row in sorted(result):
         assert row.dst in tables.ids and row.dst != row.src and (row.src, row.dst) not in old
         suggestions[row.src].append(row)
     degrees = Counter(src for src, _ in old)
@@ -50,40 +48,47 @@ def checked_suggestions(spark, tables):
         assert [row.place for row in rows] == list(range(1, wanted + 1))
         assert len({row.dst for row in rows}) == wanted
         assert [row.score for row in rows] == sorted((row.score for row in rows), reverse=True)
-    return {(row.src, row.dst) for rows in suggestions.values() for row in rows}
 
 
-def checked_embeddings(spark, tables):
-    vectors = {
-        vertex: np.array(values) for vertex, values in learning.vertex_embeddings(spark, tables.folder).collect()
-    }
-    assert vectors.keys() == {vertex for pair in old_and_new_pairs(tables)[0] for vertex in pair}
-    assert all(len(vector) == 32 and abs(np.linalg.norm(vector) - 1) < 1e-3 for vector in vectors.values())
-    return vectors
+def check_embeddings(rows, tables):
+    assert sorted(row.id for row in rows) == sorted(
+        {vertex for pair in old_and_new_pairs(tables)[0] for vertex in pair}
+    )
+    assert all(len(vector) == 32 and abs(np.linalg.norm(vector) - 1) < 1e-3 for _, vector in rows)
 
 
-def checked_weights(spark, tables):
+def check_weights(rows, tables):
     weights = defaultdict(list)
     for edge in before_and_after(edge for edge in tables.known_edges if (edge.weight or 0) > 0)[1]:
         weights[edge[:2]].append(edge.weight)
-    rows = learning.edge_weight_prediction(spark, tables.folder).collect()
     assert_rows([row[:3] for row in rows], [(*pair, fmean(values)) for pair, values in weights.items()])
     assert all(math.isfinite(row.predicted) for row in rows)
-    return rows
 
 
-@pytest.mark.parametrize("check", [checked_predictions, checked_suggestions, checked_embeddings, checked_weights])
-def test_results_are_well_formed(spark, tables, check):
-    assert check(spark, tables)
+@pytest.mark.parametrize(
+    "check",
+    [
+        pytest.param(check_predictions, marks=pytest.mark.query(run=learning.vertex_topic_classifier)),
+        pytest.param(check_suggestions, marks=pytest.mark.query(run=learning.link_prediction)),
+        pytest.param(check_embeddings, marks=pytest.mark.query(run=learning.vertex_embeddings)),
+        pytest.param(check_weights, marks=pytest.mark.query(run=learning.edge_weight_prediction)),
+    ],
+)
+def test_results_are_well_formed(result, tables, check):
+    check(result, tables)
 
 
-def test_classifier_beats_the_commonest_topic(spark, sample):
-    held_out = [row for row in checked_predictions(spark, sample) if row.usage == "test"]
+@pytest.mark.query(run=learning.vertex_topic_classifier)
+def test_classifier_beats_the_commonest_topic(result, sample):
+    check_predictions(result, sample)
+    held_out = [row for row in result if row.usage == "test"]
     commonest = max(Counter(row.topic for row in held_out).values()) / len(held_out)
     assert fmean(row.predicted == row.topic for row in held_out) >= commonest + 0.3
 
 
-def test_suggestions_beat_popularity(spark, sample):
+@pytest.mark.query(run=learning.link_prediction)
+def test_suggestions_beat_popularity(result, sample):
+    check_suggestions(result, sample)
     old, new = old_and_new_pairs(sample)
     fame = Counter(dst for _, dst in old)
     popular = sorted(sample.ids, key=lambda vertex: (-fame[vertex], vertex))
@@ -92,11 +97,13 @@ def test_suggestions_beat_popularity(spark, sample):
         for src in {src for src, _ in old}
         for pair in islice(((src, dst) for dst in popular if dst != src and (src, dst) not in old), 10)
     }
-    assert len(checked_suggestions(spark, sample) & new) >= 2 * len(baseline & new)
+    assert sum((row.src, row.dst) in new for row in result) >= 2 * len(baseline & new)
 
 
-def test_embeddings_put_future_neighbours_close(spark, sample):
-    vectors = checked_embeddings(spark, sample)
+@pytest.mark.query(run=learning.vertex_embeddings)
+def test_embeddings_put_future_neighbours_close(result, sample):
+    check_embeddings(result, sample)
+    vectors = {vertex: np.array(values) for vertex, values in result}
     _, new = old_and_new_pairs(sample, frozenset)
     linked = [vectors[a] @ vectors[b] for a, b in new if a in vectors and b in vectors]
     matrix = np.array([vectors[vertex] for vertex in sorted(vectors)])
@@ -105,7 +112,10 @@ def test_embeddings_put_future_neighbours_close(spark, sample):
     assert np.searchsorted(unrelated, linked).mean() / len(unrelated) >= 0.75
 
 
-def test_weight_model_beats_the_mean(spark, sample):
+@pytest.mark.query(run=learning.edge_weight_prediction)
+def test_weight_model_beats_the_mean(result, sample):
+    check_weights(result, sample)
     training, _ = before_and_after(edge for edge in sample.known_edges if (edge.weight or 0) > 0)
-    mean, rows = fmean(edge.weight for edge in training), checked_weights(spark, sample)
-    assert fmean(abs(row.predicted - row.actual) for row in rows) <= 0.7 * fmean(abs(mean - row.actual) for row in rows)
+    mean = fmean(edge.weight for edge in training)
+    error = fmean(abs(row.predicted - row.actual) for row in result)
+    assert error <= 0.7 * fmean(abs(mean - row.actual) for row in result)

@@ -5,6 +5,8 @@ from collections import defaultdict
 from datetime import datetime
 from itertools import pairwise
 
+import pytest
+
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tidegraph.queries import graph_text, paths, streams
@@ -24,49 +26,57 @@ def landmark_index(tables):
     }
 
 
-def test_shortest_paths(spark, tables):
+@pytest.mark.query(run=graph_text.shortest_paths)
+def test_shortest_paths(result, tables):
     distances = brute_force.distances(*brute_force.network(tables["graph_lines"]))
     expected = [(vertex, dist, f"{vertex}\t{'inf' if dist is None else dist}") for vertex, dist in distances.items()]
-    assert_rows(graph_text.shortest_paths(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_stream_shortest_paths(spark, tables):
+@pytest.mark.query(run=streams.stream_shortest_paths)
+def test_stream_shortest_paths(result, tables):
     expected = brute_force.distances(*brute_force.network(tables["graph_lines"]))
-    assert_rows(streams.stream_shortest_paths(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_shortest_path_routes(spark, tables):
+@pytest.mark.query(run=graph_text.shortest_path_routes)
+def test_shortest_path_routes(result, tables):
     best = brute_force.best_routes(*brute_force.network(tables["graph_lines"]))
     expected = [(vertex, cost, hops, back[-1], back[::-1]) for vertex, (cost, hops, back) in best.items()]
-    assert_rows(graph_text.shortest_path_routes(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_shortest_paths_multi_seed(spark, tables):
-    assert_rows(paths.shortest_paths_multi_seed(spark, tables.folder), seed_distances(tables))
+@pytest.mark.query(run=paths.shortest_paths_multi_seed)
+def test_shortest_paths_multi_seed(result, tables):
+    assert_rows(result, seed_distances(tables))
 
 
-def test_distance_export(spark, tables):
-    assert_rows(paths.distance_export(spark, tables.folder), seed_distances(tables))
+@pytest.mark.query(run=paths.distance_export)
+def test_distance_export(result, tables):
+    assert_rows(result, seed_distances(tables))
 
 
-def test_shortest_paths_refresh(spark, tables):
+@pytest.mark.query(run=paths.shortest_paths_refresh)
+def test_shortest_paths_refresh(result, tables):
     old = seed_distances(tables)
     new = seed_distances(tables, brute_force.changed_edges(tables["graph_edges"], tables["edge_changes"]))
     expected = [(vertex, old[vertex], new[vertex]) for vertex in tables.ids if old[vertex] != new[vertex]]
-    assert_rows(paths.shortest_paths_refresh(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_landmark_distances(spark, tables):
+@pytest.mark.query(run=paths.landmark_distances)
+def test_landmark_distances(result, tables):
     expected = [
         (landmark, vertex, outward[vertex], inward[vertex])
         for landmark, (outward, inward) in landmark_index(tables).items()
         for vertex in tables.ids
         if (outward[vertex], inward[vertex]) != (None, None)
     ]
-    assert_rows(paths.landmark_distances(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_route_estimates(spark, tables):
+@pytest.mark.query(run=paths.route_estimates)
+def test_route_estimates(result, tables):
     index = landmark_index(tables)
 
     def estimate(src, dst):
@@ -76,10 +86,11 @@ def test_route_estimates(spark, tables):
         return min(((a + b, landmark) for a, b, landmark in legs if None not in (a, b)), default=(None, None))
 
     expected = [(request.request_id, *estimate(request.src, request.dst)) for request in tables["route_requests"]]
-    assert_rows(paths.route_estimates(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_earliest_arrival(spark, tables):
+@pytest.mark.query(run=paths.earliest_arrival)
+def test_earliest_arrival(result, tables):
     edges = sorted((edge.created_at, edge.src, edge.dst) for edge in tables.known_edges if edge.created_at)
     reached, before = dict.fromkeys(tables.starts, datetime.min), None
     while reached != before:
@@ -88,10 +99,11 @@ def test_earliest_arrival(spark, tables):
             if reached.get(src, datetime.max) <= time < reached.get(dst, datetime.max):
                 reached[dst] = time
     expected = {vertex: time for vertex, time in reached.items() if vertex not in tables.starts}
-    assert_rows(paths.earliest_arrival(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_start_betweenness(spark, tables):
+@pytest.mark.query(run=paths.start_betweenness)
+def test_start_betweenness(result, tables):
     expected = dict.fromkeys(tables.ids, 0.0)
     for start in tables.starts:
         hops = brute_force.hops_from(tables.successors, start)
@@ -103,15 +115,15 @@ def test_start_betweenness(spark, tables):
             expected[vertex] += dependency[vertex]
             for parent in parents[vertex]:
                 dependency[parent] += counts[parent] / counts[vertex] * (1 + dependency[vertex])
-    assert_rows(paths.start_betweenness(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_random_walks_follow_edges_without_bias(spark, tables):
-    walks = paths.random_walks(spark, tables.folder).collect()
-    assert sorted(row.id for row in walks) == sorted(tables.ids)
+@pytest.mark.query(run=paths.random_walks)
+def test_random_walks_follow_edges_without_bias(result, tables):
+    assert sorted(row.id for row in result) == sorted(tables.ids)
     choices = {vertex: sorted(targets) for vertex, targets in tables.successors.items()}
     places = []
-    for vertex, walk in walks:
+    for vertex, walk in result:
         assert walk[0] == vertex
         assert len(walk) == 11 or (len(walk) < 11 and not choices[walk[-1]])
         assert set(pairwise(walk)) <= tables.arcs

@@ -2,45 +2,51 @@
 
 from itertools import count
 
+import pytest
+
 from tests.support import brute_force
 from tests.support.compare import assert_rows
 from tidegraph.queries import programs, ranking
 
 
-def test_superstep_stats(spark, tables):
+@pytest.mark.query(run=ranking.superstep_stats)
+def test_superstep_stats(result, tables):
     links = brute_force.out_links(tables.ids, tables["graph_edges"])
     expected = [
         (superstep, sum(len(links[vertex]) for vertex in active), len(active))
         for superstep, (_, active) in enumerate(brute_force.ranking_run(links, len(links)))
     ]
-    stats = ranking.superstep_stats(spark, tables.folder).collect()
-    assert_rows([row[:3] for row in stats], expected)
-    assert all(row.seconds >= 0 for row in stats)
+    assert_rows([row[:3] for row in result], expected)
+    assert all(row.seconds >= 0 for row in result)
 
 
-def test_pagerank_converged(spark, tables):
+@pytest.mark.query(run=ranking.pagerank_converged)
+def test_pagerank_converged(result, tables):
     expected = brute_force.Walk(tables.ids, tables["graph_edges"]).stationary()
-    assert_rows(ranking.pagerank_converged(spark, tables.folder), expected, tolerance=1e-3)
+    assert_rows(result, expected, tolerance=1e-3)
 
 
-def test_pagerank_refresh(spark, tables):
+@pytest.mark.query(run=ranking.pagerank_refresh)
+def test_pagerank_refresh(result, tables):
     changed = brute_force.changed_edges(tables["graph_edges"], tables["edge_changes"])
     old, new = (brute_force.Walk(tables.ids, edges).stationary() for edges in (tables["graph_edges"], changed))
     expected = [(vertex, old[vertex], new[vertex]) for vertex in tables.ids]
-    assert_rows(ranking.pagerank_refresh(spark, tables.folder), expected, tolerance=1e-3)
+    assert_rows(result, expected, tolerance=1e-3)
 
 
-def test_approx_rank_quantiles(spark, tables):
+@pytest.mark.query(run=ranking.approx_rank_quantiles)
+def test_approx_rank_quantiles(result, tables):
     size = len(tables.ids)
     ranks = brute_force.ranks_after_ten(brute_force.out_links(tables.ids, tables["graph_edges"]), size).values()
-    quantiles = dict(ranking.approx_rank_quantiles(spark, tables.folder).collect())
+    quantiles = dict(result)
     assert sorted(quantiles) == [100, 250, 500, 750, 900, 990, 999]
     for permille, value in quantiles.items():
         assert sum(rank < value * (1 - 1e-9) for rank in ranks) <= (permille + 0.5) / 1000 * size
         assert sum(rank <= value * (1 + 1e-9) for rank in ranks) >= (permille - 0.5) / 1000 * size
 
 
-def test_vertex_program_until_halt(spark, tables):
+@pytest.mark.query(run=programs.vertex_program_until_halt)
+def test_vertex_program_until_halt(result, tables):
     links = brute_force.out_links(tables.ids, tables["graph_edges"])
     best, last_rise = {vertex.id: vertex.score for vertex in tables["graph_vertices"]}, {}
     messages = [(message.dst, message.msg) for message in tables["vertex_messages"] if message.msg is not None]
@@ -55,4 +61,4 @@ def test_vertex_program_until_halt(spark, tables):
         if not messages and all(rise < superstep - 1 for rise in last_rise.values()):
             break
     expected = [(vertex, value, last_rise.get(vertex), superstep + 1) for vertex, value in best.items()]
-    assert_rows(programs.vertex_program_until_halt(spark, tables.folder), expected)
+    assert_rows(result, expected)

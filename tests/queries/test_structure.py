@@ -10,59 +10,65 @@ from tests.support.compare import assert_rows
 from tidegraph.queries import streams, structure
 
 
-def by_id(result, tables):
-    rows = result.collect()
+def by_id(rows, tables):
     assert sorted(row.id for row in rows) == sorted(tables.ids)
     return {row.id: row for row in rows}
 
 
-def test_connected_components(spark, tables):
+@pytest.mark.query(run=structure.connected_components)
+def test_connected_components(result, tables):
     labels = brute_force.components(tables.neighbours)
     sizes = Counter(labels.values())
     expected = [(vertex, label, sizes[label]) for vertex, label in labels.items()]
-    assert_rows(structure.connected_components(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_stream_connected_components(spark, tables):
+@pytest.mark.query(run=streams.stream_connected_components)
+def test_stream_connected_components(result, tables):
     neighbours = defaultdict(set)
     for edge in tables["graph_edges"]:
         neighbours[edge.src].add(edge.dst)
         neighbours[edge.dst].add(edge.src)
-    assert_rows(streams.stream_connected_components(spark, tables.folder), brute_force.components(neighbours))
+    assert_rows(result, brute_force.components(neighbours))
 
 
-def test_strongly_connected_components(spark, tables):
+@pytest.mark.query(run=structure.strongly_connected_components)
+def test_strongly_connected_components(result, tables):
     labels = brute_force.strong_components(tables.successors, tables.predecessors)
     sizes = Counter(labels.values())
     leaking = {labels[src] for src, dst in tables.arcs if labels[src] != labels[dst]}
     expected = [(vertex, label, sizes[label], label not in leaking) for vertex, label in labels.items()]
-    assert_rows(structure.strongly_connected_components(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_bow_tie_regions(spark, tables):
+@pytest.mark.query(run=structure.bow_tie_regions)
+def test_bow_tie_regions(result, tables):
     sizes = Counter(brute_force.strong_components(tables.successors, tables.predecessors).values())
     pivot = min(sizes, key=lambda label: (-sizes[label], label))
     out, into = (brute_force.hops_from(edges, pivot).keys() for edges in (tables.successors, tables.predecessors))
     regions = {"core": out & into, "in": into, "out": out, "attached": brute_force.hops_from(tables.neighbours, pivot)}
     expected = {v: next((name for name, members in regions.items() if v in members), "separate") for v in tables.ids}
-    assert_rows(structure.bow_tie_regions(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_topological_levels(spark, tables):
+@pytest.mark.query(run=structure.topological_levels)
+def test_topological_levels(result, tables):
     levels, level = {}, 0
     while ready := [v for v in tables.ids - levels.keys() if all(u in levels for u in tables.predecessors[v])]:
         levels.update(dict.fromkeys(ready, level))
         level += 1
     assert_rows(
-        structure.topological_levels(spark, tables.folder), {vertex: levels.get(vertex) for vertex in tables.ids}
+        result, {vertex: levels.get(vertex) for vertex in tables.ids}
     )
 
 
-def test_core_numbers(spark, tables):
-    assert_rows(structure.core_numbers(spark, tables.folder), brute_force.core_numbers(tables.neighbours))
+@pytest.mark.query(run=structure.core_numbers)
+def test_core_numbers(result, tables):
+    assert_rows(result, brute_force.core_numbers(tables.neighbours))
 
 
-def test_minimum_spanning_forest(spark, tables):
+@pytest.mark.query(run=structure.minimum_spanning_forest)
+def test_minimum_spanning_forest(result, tables):
     trees, expected = {vertex: {vertex} for vertex in tables.ids}, []
     for weight, a, b in sorted((e.weight, *sorted(e[:2])) for e in tables.known_edges if e.weight is not None):
         if trees[a] is not trees[b]:
@@ -70,35 +76,39 @@ def test_minimum_spanning_forest(spark, tables):
             large |= small
             trees.update(dict.fromkeys(small, large))
             expected.append((a, b, weight))
-    assert_rows(structure.minimum_spanning_forest(spark, tables.folder), expected)
+    assert_rows(result, expected)
 
 
-def test_maximal_independent_set(spark, tables):
-    rows = by_id(structure.maximal_independent_set(spark, tables.folder), tables)
+@pytest.mark.query(run=structure.maximal_independent_set)
+def test_maximal_independent_set(result, tables):
+    rows = by_id(result, tables)
     for vertex, row in rows.items():
         chosen_neighbours = [other for other in tables.neighbours[vertex] if rows[other].chosen]
         assert row.chosen == (not chosen_neighbours)
         assert row.leader == min(chosen_neighbours, default=vertex)
 
 
-def test_graph_coloring(spark, tables):
-    rows = by_id(structure.graph_coloring(spark, tables.folder), tables)
+@pytest.mark.query(run=structure.graph_coloring)
+def test_graph_coloring(result, tables):
+    rows = by_id(result, tables)
     for vertex, row in rows.items():
         around = {rows[other].color for other in tables.neighbours[vertex]}
         assert row.color >= 0 and row.color not in around
         assert around >= set(range(row.color))
 
 
-def test_bipartite_matching(spark, tables):
-    matched = [tuple(row) for row in structure.bipartite_matching(spark, tables.folder).collect()]
+@pytest.mark.query(run=structure.bipartite_matching)
+def test_bipartite_matching(result, tables):
+    matched = [tuple(row) for row in result]
     senders, receivers = {src for src, _ in matched}, {dst for _, dst in matched}
     assert set(matched) <= tables.arcs
     assert len(senders) == len(receivers) == len(matched)
     assert all(src in senders or dst in receivers for src, dst in tables.arcs)
 
 
-def test_modularity_communities(spark, tables):
-    rows = by_id(structure.modularity_communities(spark, tables.folder), tables)
+@pytest.mark.query(run=structure.modularity_communities)
+def test_modularity_communities(result, tables):
+    rows = by_id(result, tables)
     labels = {vertex: row.community for vertex, row in rows.items()}
     components = brute_force.components(tables.neighbours)
     assert all(labels[label] == label <= v and components[label] == components[v] for v, label in labels.items())
@@ -107,8 +117,9 @@ def test_modularity_communities(spark, tables):
     assert reached >= brute_force.modularity(tables.neighbours, brute_force.louvain(tables.neighbours)) - 0.05
 
 
-def test_balanced_partition(spark, sample):
-    rows = by_id(structure.balanced_partition(spark, sample.folder), sample)
+@pytest.mark.query(run=structure.balanced_partition)
+def test_balanced_partition(result, sample):
+    rows = by_id(result, sample)
     sizes = Counter(row.shard for row in rows.values())
     assert sorted(sizes) == list(range(8))
     assert max(sizes.values()) - min(sizes.values()) <= 1
@@ -119,16 +130,16 @@ def test_balanced_partition(spark, sample):
     assert cut_share < 0.5 * 7 / 8, "random shards would cut seven edges in eight"
 
 
-def test_semi_clusters(spark, tables):
+@pytest.mark.query(run=structure.semi_clusters)
+def test_semi_clusters(result, tables):
     weights, strengths = Counter(), Counter()
     for edge in tables.known_edges:
         if edge.src != edge.dst and (edge.weight or 0) > 0:
             weights[frozenset(edge[:2])] += edge.weight
             strengths.update(dict.fromkeys(edge[:2], edge.weight))
-    groups = structure.semi_clusters(spark, tables.folder).collect()
-    assert len({tuple(group.members) for group in groups}) == len(groups)
-    assert max(Counter(member for group in groups for member in group.members).values()) > 1, "groups overlap"
-    for members, size, inner, boundary, score in groups:
+    assert len({tuple(group.members) for group in result}) == len(result)
+    assert max(Counter(member for group in result for member in group.members).values()) > 1, "groups overlap"
+    for members, size, inner, boundary, score in result:
         assert size == len(set(members)) and size in (3, 4)
         linked = {a: [b for b in members if weights[frozenset((a, b))]] for a in members}
         assert len(brute_force.hops_from(linked, members[0])) == size

@@ -12,7 +12,7 @@ from tests.support.graphs import ROADS, TOWNS, graph_frames
 from tests.support.tables import frame
 from tidegraph.algorithms.pagerank import TEN_UPDATES, UNTIL_SETTLED, pagerank
 from tidegraph.algorithms.shortest_paths import shortest_paths
-from tidegraph.errors import NegativeCycleError
+from tidegraph.errors import InvalidVerticesError, NegativeCycleError
 from tidegraph.operators.vertex_program import RunOptions
 
 
@@ -50,6 +50,11 @@ def test_unreachable_and_weightless_cycles_and_overflowing_detours_do_no_harm(sp
     assert_rows(shortest_paths(*graph_frames(spark, range(4), edges), 0), enumerate([0, 4, 1, None]))
 
 
+def test_a_repeated_id_is_rejected_rather_than_ranked_twice(spark):
+    with pytest.raises(InvalidVerticesError, match="'a'"):
+        pagerank(*graph_frames(spark, "aba", ROADS))
+
+
 def test_a_cap_on_supersteps_never_passes_for_an_answer(spark):
     with pytest.raises(RuntimeError, match="still falling"):
         shortest_paths(*graph_frames(spark, range(5), pairwise(range(5))), 0, options=RunOptions(last_superstep=1))

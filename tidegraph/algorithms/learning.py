@@ -30,8 +30,9 @@ def classify_vertices(graph: Graph, vectors: DataFrame, labels: DataFrame, size:
     means = {f"x{dim}": f"coalesce(avg(vector[{dim}]), 0)" for dim in range(size)}
     examples, totals = stage_measuring(smoothed.join(labels, "id", "left"), **means)
     topics, count = number_rows(examples.select("topic").dropna().distinct(), ["topic"], "label")
-    if not count:
-        return examples.selectExpr("id", "topic AS predicted")
+    if count < 2:
+        only_topic = topics.first()["topic"] if count else None
+        return examples.select("id", F.coalesce("topic", F.lit(only_topic)).alias("predicted"))
 
     average = F.lit([totals[name] for name in means])
     examples = examples.withColumn("features", array_to_vector(F.coalesce("vector", average)))

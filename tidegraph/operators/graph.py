@@ -5,8 +5,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegraph.errors import InvalidVerticesError
+from tidegraph.functions.expressions import named
+from tidegraph.plans.lineage import stage
 from tidegraph.plans.numbering import number_rows
 
+ID_CHECKSUM = "bit_xor(xxhash64(id))"
+
 
 class Graph:
     """A directed multigraph whose vertices are numbered from 0 in id order.
@@ -23,14 +28,21 @@ class Graph:
         self.spark = vertices.sparkSession
         self.raw_edges = edges
         self.dictionary, self.size = number_rows(vertices.select("id"), ["id"], "number")
+        validate_ids(self.dictionary)
 
     def encode(self, frame: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Replace the ids in `columns` by numbers. Unknown ids drop the row, or become null if `how` is `left`."""
         return _translate(frame, columns, self.dictionary.toDF("_from", "_to"), how)
 
-    def decode(self, frame: DataFrame, *columns: str) -> DataFrame:
-        """Replace the numbers in `columns`, which must not be null, by ids."""
-        return _translate(frame, columns, self.dictionary.toDF("_to", "_from"), "inner")
+    def decode(self, frame: DataFrame, *columns: str, among: DataFrame | None = None) -> DataFrame:
+        """Replace the numbers in `columns`, which must not be null, by ids.
+
+        If they are all `among` a few vertices, only those entries of the dictionary are joined.
+        """
+        mapping = self.dictionary.toDF("_to", "_from")
+        if among is not None:
+            mapping = stage(mapping.join(among.selectExpr("id AS _from"), "_from", "left_semi"))
+        return _translate(frame, columns, mapping, "inner")
 
     def vertices(self) -> DataFrame:
         """The number of every vertex, as `id`."""
@@ -66,6 +78,18 @@ def _translate(frame: DataFrame, columns: tuple[str, ...], mapping: DataFrame, h
     return frame
 
 
+def validate_ids(vertices: DataFrame) -> tuple[int, int | None]:
+    """Reject null and repeated ids. Returns their count and `ID_CHECKSUM`, by which later changes to them show."""
+    invalid = "id IS NULL OR count > 1"
+    summary = named(
+        rows="count(*)", checksum=ID_CHECKSUM, faults=f"count_if({invalid})", example=f"min(if({invalid}, id, NULL))"
+    )
+    rows, checksum, faults, example = vertices.groupBy("id").count().agg(*summary).first()
+    if faults:
+        raise InvalidVerticesError(f"Vertex ids must be unique and not null; {faults} are not, such as {example!r}.")
+    return rows, checksum
+
+
 def init_vertices(vertices: DataFrame, **state: Any) -> DataFrame:
     """Start every vertex active, with the given constants or Columns as its state."""
     return vertices.withColumns({name: F.lit(value) for name, value in {**state, "active": True}.items()})

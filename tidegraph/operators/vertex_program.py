@@ -15,8 +15,8 @@ from typing import Any, Literal, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegraph.errors import InvalidVerticesError
-from tidegraph.functions.expressions import named
 from tidegraph.operators.combiners import Combiner
+from tidegraph.operators.graph import ID_CHECKSUM, validate_ids
 from tidegraph.operators.messaging import attach_inboxes
 from tidegraph.operators.snapshots import Snapshot, latest_snapshot, save_snapshot
 from tidegraph.plans.layout import session_settings
@@ -33,8 +33,6 @@ LAST_SUPERSTEP = {"fixed": 10, "vote": 1_000}
 # squares them in every superstep until planning stalls. Passing through Parquet resets them.
 STAGE_EVERY = 12
 
-ID_CHECKSUM = "bit_xor(xxhash64(id))"
-
 
 @dataclass(frozen=True)
 class VertexProgram:
@@ -199,7 +197,7 @@ class _Stepper:
 
     def __init__(self, vertices: DataFrame, program: VertexProgram, combiner: Combiner, options: RunOptions):
         self._program, self._combiner, self._options = program, combiner, options
-        self._identity = _validate_ids(vertices)
+        self._identity = validate_ids(vertices)
         self._vertices, self._inboxes = LoopState(), LoopState()
         self._aggregates = {**program.aggregates, "_checksum": ID_CHECKSUM, "_active": "count_if(active)"}
         if program.sent:
@@ -229,15 +227,3 @@ class _Stepper:
         if program.monitor:
             program.monitor(number, {name: totals[name] for name in program.aggregates})
         return vertices, totals
-
-
-def _validate_ids(vertices: DataFrame) -> tuple:
-    """Reject null and repeated ids, and return the count and checksum by which changes to them show."""
-    invalid = "id IS NULL OR count > 1"
-    summary = named(
-        rows="count(*)", checksum=ID_CHECKSUM, faults=f"count_if({invalid})", example=f"min(if({invalid}, id, NULL))"
-    )
-    rows, checksum, faults, example = vertices.groupBy("id").count().agg(*summary).first()
-    if faults:
-        raise InvalidVerticesError(f"Vertex ids must be unique and not null; {faults} are not, such as {example!r}.")
-    return rows, checksum
