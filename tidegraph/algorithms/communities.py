@@ -10,7 +10,7 @@ from tidegraph.functions.chance import random_bits, uniform
 from tidegraph.functions.expressions import named
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import LoopState, stage, stage_measuring
+from tidegraph.plans.lineage import LoopState, repeat, stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
 from tidegraph.plans.skew import with_group_total
 
@@ -37,12 +37,13 @@ def propagate_labels(graph: Graph, iterations: int) -> DataFrame:
     over all tasks.
     """
     votes, winner = F.expr("count(*) AS votes"), F.expr("min(struct(-votes, community)).community AS community")
-    labels, loop = graph.vertices().selectExpr("id", "id AS community"), LoopState()
-    with edge_index(graph.neighbours().union(labels)) as index:
-        for _ in range(iterations):
-            tallies = index.expand(labels).groupBy(F.expr("dst AS id"), "community").agg(votes)
-            labels, _ = loop.advance(tallies.groupBy("id").agg(winner))
-    return labels
+    own_labels = graph.vertices().selectExpr("id", "id AS community")
+    with edge_index(graph.neighbours().union(own_labels)) as index:
+
+        def vote(labels: DataFrame) -> DataFrame:
+            return index.expand(labels).groupBy(F.expr("dst AS id"), "community").agg(votes).groupBy("id").agg(winner)
+
+        return repeat(vote, own_labels, iterations)
 
 
 def modularity_communities(graph: Graph) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidegraph.algorithms.pagerank import DAMPING, RESET
 from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import LoopState, stage
+from tidegraph.plans.lineage import repeat, stage
 from tidegraph.plans.numbering import number_rows
 
 # Channels (starts or topics) travel this many to a row. That divides the rows to be shuffled while
@@ -55,9 +55,7 @@ def smooth_vectors(graph: Graph, vectors: DataFrame, size: int, iterations: int
     state = graph.encode(usable.selectExpr("id", *(f"double(vector[{dim}]) AS x{dim}" for dim in range(size))), "id")
     means = [F.expr(f"avg({name}) AS {name}") for name in names]
     with edge_index(graph.neighbours().union(graph.vertices().select("id", "id")), message_width=size) as index:
-        loop = LoopState()
-        for _ in range(iterations):
-            state, _ = loop.advance(index.expand(state).groupBy(F.expr("dst AS id")).agg(*means))
+        state = repeat(lambda old: index.expand(old).groupBy(F.expr("dst AS id")).agg(*means), state, iterations)
     return graph.decode(state.select("id", F.array(*names).alias("vector")), "id")
 
 
@@ -74,10 +72,12 @@ def _diffuse(edges: DataFrame, sources: DataFrame, refill: float, iterations: in
     refills = state.selectExpr("id", "block", *(f"{refill}D * {slot} AS {slot}" for slot in slots))
     sums = [F.expr(f"sum({slot}) AS {slot}") for slot in slots]
     with edge_index(edges, message_width=math.ceil(count / 2)) as index:
-        loop = LoopState()
-        for _ in range(iterations):
-            flows = index.expand(state).selectExpr("dst", "block", *(f"share * {slot}" for slot in slots))
-            state, _ = loop.advance(refills.union(flows).groupBy("id", "block").agg(*sums))
+
+        def flow(old: DataFrame) -> DataFrame:
+            flows = index.expand(old).selectExpr("dst", "block", *(f"share * {slot}" for slot in slots))
+            return refills.union(flows).groupBy("id", "block").agg(*sums)
+
+        state = repeat(flow, state, iterations)
     scores = state.select("id", "block", F.posexplode(F.array(*slots)).alias("slot", "score")).where("score > 0")
     numbered = scores.selectExpr("id", f"block * {width} + slot AS number", "score")
     return numbered.join(channels, "number").drop("number")

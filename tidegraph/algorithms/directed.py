@@ -13,7 +13,7 @@ from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
 from tidegraph.operators.messaging import no_messages, send_along_edges
 from tidegraph.operators.search import fold_mirror, least_labels, on_both_sides, with_mirror
-from tidegraph.operators.vertex_program import UNCAPPED, VertexProgram, run_vertex_program
+from tidegraph.operators.vertex_program import TO_FIXED_POINT, VertexProgram, run_vertex_program
 from tidegraph.plans.lineage import stage, stage_measuring
 
 # Stands for the core and all that it reaches or is reached from; no vertex has a negative number.
@@ -69,7 +69,7 @@ def topological_levels(graph: Graph) -> DataFrame:
             update=lambda delivered, _: delivered.selectExpr("id", *columns),
             send=lambda state, _: send_along_edges(state, index, next_level, where="active"),
         )
-        levels = run_vertex_program(start, no_messages(start, "int"), program, MAX, UNCAPPED).vertices
+        levels = run_vertex_program(start, no_messages(start, "int"), program, MAX, TO_FIXED_POINT).vertices
     return graph.decode(levels.select("id", "level"), "id")
 
 

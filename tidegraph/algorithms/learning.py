@@ -9,7 +9,7 @@ from tidegraph.algorithms.diffusion import smooth_vectors, spread_topics
 from tidegraph.functions.chance import random_bits
 from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import LoopState, stage, stage_measuring
+from tidegraph.plans.lineage import repeat, stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
 
 # The classifier: how far labels spread, and the score that a topic has where none of them arrived.
@@ -81,8 +81,10 @@ def embed_vertices(graph: Graph, size: int = 32, iterations: int = 5, seed: int
     with edge_index(neighbours.union(loops), message_width=size // 4) as index:
         seeded = index.degrees.select("id", random_bits(seed, "id").alias("bits"))
         state = seeded.selectExpr("id", *(f"double(xxhash64(bits, {dim})) AS x{dim}" for dim in range(size)))
-        state, loop = state.selectExpr("*", length), LoopState()
-        for _ in range(iterations):
-            state, _ = loop.advance(index.expand(state).groupBy(F.expr("dst AS id")).agg(*sums).selectExpr("*", length))
+
+        def add_neighbours(old: DataFrame) -> DataFrame:
+            return index.expand(old.selectExpr("*", length)).groupBy(F.expr("dst AS id")).agg(*sums)
+
+        state = repeat(add_neighbours, state, iterations).selectExpr("*", length)
     embedding = f"array({', '.join(f'float({name} / length)' for name in names)}) AS embedding"
     return graph.decode(state.selectExpr("id", embedding), "id")

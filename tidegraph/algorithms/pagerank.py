@@ -27,8 +27,8 @@ RELATIVE_EPSILON = 0.01
 EARLIEST_HALT = 10
 LATEST_HALT = 30
 
-TEN_UPDATES = RunOptions(halt="fixed", save_every=6)
-UNTIL_SETTLED = RunOptions(halt="vote")
+TEN_UPDATES = RunOptions(halt="fixed", steps_per_job=6, save_every=6)
+UNTIL_SETTLED = RunOptions(halt="vote", last_superstep=LATEST_HALT, steps_per_job=6, save_every=6)
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, **settings) -> DataFrame:

@@ -17,7 +17,7 @@ from tidegraph.operators.combiners import AggregateCombiner
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices, known_edges
 from tidegraph.operators.messaging import no_messages, send_along_edges
-from tidegraph.operators.vertex_program import UNCAPPED, VertexProgram, run_vertex_program
+from tidegraph.operators.vertex_program import TO_FIXED_POINT, VertexProgram, run_vertex_program
 from tidegraph.plans.lineage import checkpoint_measuring, stage, stage_measuring
 
 # Colouring bids this many times before it looks for leftover pieces small enough to finish in a task.
@@ -46,7 +46,7 @@ def maximal_independent_set(graph: Graph, seed: int = 0) -> DataFrame:
             send=lambda state, _: send_along_edges(state, index, F.col("chosen"), where="active"),
         )
         any_chosen = AggregateCombiner(F.max, default=False)
-        decided = run_vertex_program(start, no_messages(start, "boolean"), program, any_chosen, UNCAPPED).vertices
+        decided = run_vertex_program(start, no_messages(start, "boolean"), program, any_chosen, TO_FIXED_POINT).vertices
     chosen = stage(decided.where("chosen").selectExpr("id AS src"))
     offers = neighbours.join(chosen, "src", "left_semi").union(chosen.select("src", "src"))
     leaders = offers.groupBy(F.expr("dst AS id")).agg(F.min("src").alias("leader"))

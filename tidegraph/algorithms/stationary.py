@@ -8,9 +8,11 @@ from tidegraph.operators.combiners import SUM
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
 from tidegraph.operators.messaging import send_along_edges
-from tidegraph.operators.vertex_program import UNCAPPED, VertexProgram, run_vertex_program
+from tidegraph.operators.vertex_program import TO_FIXED_POINT, VertexProgram, run_vertex_program
 from tidegraph.plans.lineage import LoopState, checkpoint_measuring
 
+RESCALE_ABOVE = 1e200
+
 
 def converged_pagerank(graph: Graph, tolerance: float = 1e-3, start_from: DataFrame | None = None) -> DataFrame:
     """`(id, rank)`: where a random surfer is in the long run. The ranks sum to 1.
@@ -49,31 +51,37 @@ def converged_pagerank(graph: Graph, tolerance: float = 1e-3, start_from: DataFr
             send=lambda state, _: send_along_edges(state, index, share, where="active"),
             sent="if(active, out_degree, 0)",
         )
-        masses = run_vertex_program(start, messages, program, SUM, UNCAPPED).vertices
+        masses = run_vertex_program(start, messages, program, SUM, TO_FIXED_POINT).vertices
     total = masses.agg(F.sum("mass")).first()[0]
     return graph.decode(masses.select("id", (F.col("mass") / total).alias("rank")), "id")
 
 
 def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
     """`(id, hub, authority)` by Kleinberg's mutual reinforcement, each scaled to total 1."""
+    if iterations < 1:
+        raise ValueError("iterations must be at least 1.")
     with edge_index(graph.arcs()) as forward:
-        backward = forward.reversed()
-        hubs, hub_total = forward.per_source(score="1D"), 1.0
-        hub_state, authority_state = LoopState(), LoopState()
-        for _ in range(iterations):
-            authorities, authority_total = _pass_scores(forward, hubs, hub_total, authority_state)
-            hubs, hub_total = _pass_scores(backward, authorities, authority_total, hub_state)
-    hubs = hubs.select("id", (F.col("score") / hub_total).alias("hub"))
-    authorities = authorities.select("id", (F.col("score") / authority_total).alias("authority"))
-    return graph.for_all_vertices(hubs.join(authorities, "id", "full"), hub=0.0, authority=0.0)
-
-
-def _pass_scores(index: EdgeIndex, scores: DataFrame, total: float, loop: LoopState) -> tuple[DataFrame, float]:
-    # Scaling commutes with summing, so it can wait until the numbers near the range of a double.
-    score = f"score / {total}D" if total > 1e200 else "score"
-    sums = index.expand(scores).groupBy(F.expr("dst AS id")).agg(F.expr(f"sum({score}) AS score"))
-    sums, measured = loop.advance(sums, total="coalesce(sum(score), 1)")
-    return sums, measured["total"]
+        backward, loop = forward.reversed(), LoopState()
+        hubs = forward.per_source(score="1D")
+        for _ in range(iterations - 1):
+            authorities = loop.defer(_pass_scores(forward, hubs), cache=False)
+            hubs, totals = loop.advance(_pass_scores(backward, authorities), total="coalesce(sum(score), 1)")
+            # Scaling commutes with summing, so it can wait until the numbers grow very large.
+            if totals["total"] > RESCALE_ABOVE:
+                hubs = hubs.withColumn("score", F.col("score") / totals["total"])
+        authorities = _scaled(_pass_scores(forward, hubs))
+        hubs = _scaled(_pass_scores(backward, authorities))
+    scores = hubs.toDF("id", "hub").join(authorities.toDF("id", "authority"), "id", "full")
+    return graph.for_all_vertices(scores, hub=0.0, authority=0.0)
+
+
+def _pass_scores(index: EdgeIndex, scores: DataFrame) -> DataFrame:
+    return index.expand(scores).groupBy(F.expr("dst AS id")).agg(F.expr("sum(score) AS score"))
+
+
+def _scaled(scores: DataFrame) -> DataFrame:
+    scores, totals = checkpoint_measuring(scores, total="sum(score)")
+    return scores.withColumn("score", F.col("score") / totals["total"])
 
 
 def _with_mass(vertices: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.algorithms.shortest_paths import shortest_paths
 from tidegraph.jobs.common import JobSettings, fingerprint, quarantine, refuse_existing_output
-from tidegraph.operators.vertex_program import UNCAPPED
+from tidegraph.operators.vertex_program import TO_FIXED_POINT
 from tidegraph.plans.lineage import stage_measuring
 from tidegraph.sources.graph_text import parse_graph_text, seeded_graph
 from tidegraph.sources.results import format_distances
@@ -44,7 +44,7 @@ def find_distances(spark: SparkSession, settings: JobSettings) -> DistanceReport
     log.info("Read %s vertices and %s seed messages.", declared["rows"], found["seeds"])
 
     progress_dir = settings.work_path(f"supersteps/graph_{found['fingerprint']}")
-    options = replace(UNCAPPED, partitions=settings.partitions, progress_dir=progress_dir)
+    options = replace(TO_FIXED_POINT, partitions=settings.partitions, progress_dir=progress_dir)
     distances = format_distances(shortest_paths(vertices, graph.edges, graph.seeds, options=options))
     write_lines(distances, settings.output_path)
     return DistanceReport(distances, declared["rows"], found["seeds"], found["rejected"])

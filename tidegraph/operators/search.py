@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.functions.expressions import named
 from tidegraph.operators.edge_index import EdgeIndex
-from tidegraph.plans.lineage import LoopState
+from tidegraph.plans.lineage import checkpoint, repeat_while
 
 
 def least_labels(
@@ -21,19 +21,19 @@ def least_labels(
         where: SQL that says whether a label may cross an edge.
         settled: labels known from before, which send only if they improve.
     """
-    columns = offers.columns
-    searches = [name for name in columns if name not in ("id", "label")]
+    searches = [name for name in offers.columns if name not in ("id", "label")]
     merge = named(label="min(label)", improved="min(label) IS DISTINCT FROM min(earlier)")
-    known = offers.limit(0) if settled is None else settled
-    offers = offers.selectExpr("id", *searches, "label", "NULL AS earlier")
-    loop = LoopState()
-    while True:
-        candidates = known.selectExpr("id", *searches, "label", "label AS earlier").union(offers)
-        known, totals = loop.advance(candidates.groupBy("id", *searches).agg(*merge), improved="count_if(improved)")
-        if not totals["improved"]:
-            return known.select(columns)
+
+    def accept(known: DataFrame, offered: DataFrame) -> DataFrame:
+        candidates = known.selectExpr("id", *searches, "label", "label AS earlier").union(offered)
+        return candidates.groupBy("id", *searches).agg(*merge)
+
+    def spread(known: DataFrame) -> DataFrame:
         crossings = index.expand(known).where(f"improved AND ({where})")
-        offers = crossings.selectExpr("dst", *searches, extend, "NULL")
+        return accept(known, crossings.selectExpr("dst", *searches, extend, "NULL"))
+
+    start = accept(offers.limit(0) if settled is None else settled, offers.selectExpr("id", *searches, "label", "NULL"))
+    return repeat_while(spread, checkpoint(start), "improved").select(offers.columns)
 
 
 def with_mirror(edges: DataFrame) -> DataFrame:

@@ -1,8 +1,7 @@
 """Vertex programs: synchronous supersteps of receive, update and send (Malewicz et al., SIGMOD 2010).
 
-A superstep is one Spark job: combine the pending messages, join them to the vertices, apply the
-program and checkpoint the result. Every vertex runs in every superstep, active or not; `active` is
-only its vote on whether the run should go on.
+A superstep combines the pending messages, joins them to the vertices and applies the program. Every
+vertex runs in every superstep, active or not; `active` is only its vote on whether the run should go on.
 """
 
 import logging
@@ -20,7 +19,7 @@ from tidegraph.operators.graph import ID_CHECKSUM, validate_ids
 from tidegraph.operators.messaging import attach_inboxes
 from tidegraph.operators.snapshots import Snapshot, latest_snapshot, save_snapshot
 from tidegraph.plans.layout import session_settings
-from tidegraph.plans.lineage import LoopState, Measured
+from tidegraph.plans.lineage import STEPS_PER_JOB, LoopState
 
 log = logging.getLogger(__name__)
 
@@ -29,10 +28,6 @@ Halt = Literal["fixed", "vote"]
 # Unless the caller says otherwise: the last superstep of a fixed run, and the cap on a run by vote.
 LAST_SUPERSTEP = {"fixed": 10, "vote": 1_000}
 
-# Size estimates are inherited through checkpoints, and a program that joins its state with itself
-# squares them in every superstep until planning stalls. Passing through Parquet resets them.
-STAGE_EVERY = 12
-
 
 @dataclass(frozen=True)
 class VertexProgram:
@@ -49,7 +44,7 @@ class VertexProgram:
         reads: optionally, the columns besides `id` that the program reads or writes. All others
             then wait outside the loop instead of being rewritten in every superstep.
         aggregates: named SQL aggregates over the new state, taken at no extra cost for `monitor`.
-        monitor: called after every superstep with its number and those values. It may raise.
+        monitor: called after every job with the superstep's number and those values. It may raise.
     """
 
     update: Callable[[DataFrame, int], DataFrame]
@@ -71,6 +66,8 @@ class RunOptions:
             that starts beyond it still does one superstep.
         partitions: the number of shuffle partitions; by default that of the session or edge index.
         count_messages: count the messages of every superstep, also where halting does not need it.
+        steps_per_job: how many supersteps share one job and one checkpoint. Votes and counts are
+            taken only in the last of them, so a run by vote may do a few more supersteps than it needs.
         progress_dir: a folder for snapshots. A run that finds one there continues from it, so use
             one folder per input and program.
         save_every: supersteps between two snapshots. The end of the run is saved as well.
@@ -80,14 +77,15 @@ class RunOptions:
     last_superstep: int | None = None
     partitions: int | None = None
     count_messages: bool = False
+    steps_per_job: int = 1
     progress_dir: str | None = None
     save_every: int = 8
 
     def __post_init__(self):
         if self.halt not in LAST_SUPERSTEP:
             raise ValueError(f"halt must be 'fixed' or 'vote', not {self.halt!r}.")
-        if self.save_every < 1:
-            raise ValueError("save_every must be at least 1.")
+        if min(self.steps_per_job, self.save_every) < 1:
+            raise ValueError("steps_per_job and save_every must be at least 1.")
 
     @property
     def end(self) -> int:
@@ -95,16 +93,16 @@ class RunOptions:
         return LAST_SUPERSTEP[self.halt] if self.last_superstep is None else self.last_superstep
 
 
-#: For programs that are certain to halt, however many supersteps that takes.
-UNCAPPED = RunOptions(last_superstep=sys.maxsize)
+#: For programs that are certain to reach a state which further supersteps leave alone.
+TO_FIXED_POINT = RunOptions(last_superstep=sys.maxsize, steps_per_job=STEPS_PER_JOB)
 
 
 class SuperstepStats(NamedTuple):
-    """`messages_sent` is counted before combining, and is None where it was not counted."""
+    """`messages_sent` is counted before combining. A count is None where it was not taken."""
 
     superstep: int
     messages_sent: int | None
-    active_vertices: int
+    active_vertices: int | None
     seconds: float
 
 
@@ -178,10 +176,15 @@ def _run(state: Snapshot, program: VertexProgram, combiner: Combiner, options: R
     with session_settings(state.vertices.sparkSession, settings):
         stepper = _Stepper(state.vertices, program, combiner, options)
         while not _finished(state, options):
-            state, step = stepper.step(state)
+            done = len(stats) + 1
+            save_due = options.progress_dir and done % options.save_every == 0
+            if save_due or done % options.steps_per_job == 0 or state.superstep == options.end:
+                state, step = stepper.run(state)
+                log.info("Superstep %s: %s vertices active.", step.superstep, step.active_vertices)
+            else:
+                state, step = stepper.defer(state)
             stats.append(step)
-            log.info("Superstep %s: %s vertices active, %.2f s", step.superstep, step.active_vertices, step.seconds)
-            if options.progress_dir and (_finished(state, options) or len(stats) % options.save_every == 0):
+            if save_due or (options.progress_dir and _finished(state, options)):
                 state = save_snapshot(state, options.progress_dir)
     if options.halt == "vote" and not state.halted:
         log.warning("The run reached its cap at superstep %s without halting.", options.end)
@@ -203,12 +206,24 @@ class _Stepper:
         if program.sent:
             self._aggregates["_sent"] = f"coalesce(sum({program.sent}), 0)"
 
-    def step(self, state: Snapshot) -> tuple[Snapshot, SuperstepStats]:
+    def defer(self, state: Snapshot) -> tuple[Snapshot, SuperstepStats]:
+        """Plan a superstep that the next `run` carries out together with its own."""
+        started, number = time.monotonic(), state.superstep
+        vertices = self._vertices.defer(self._update(state))
+        stats = SuperstepStats(number, None, None, time.monotonic() - started)
+        return Snapshot(vertices, self._send(vertices, number), number + 1), stats
+
+    def run(self, state: Snapshot) -> tuple[Snapshot, SuperstepStats]:
+        """Carry out a superstep, checkpoint its result and count the votes."""
         started, number = time.monotonic(), state.superstep
-        vertices, totals = self._update(state)
+        vertices, totals = self._vertices.advance(self._update(state), **self._aggregates)
+        if (totals["rows"], totals["_checksum"]) != self._identity:
+            raise InvalidVerticesError(f"The program added, dropped or renamed vertices by superstep {number}.")
+        if self._program.monitor:
+            self._program.monitor(number, {name: totals[name] for name in self._program.aggregates})
 
         # Messages are made in the next superstep's job, unless their number is needed before that.
-        inboxes, sent = self._combiner.combine(self._program.send(vertices, number)), totals.get("_sent")
+        inboxes, sent = self._send(vertices, number), totals.get("_sent")
         all_voted = self._options.halt == "vote" and totals["_active"] == 0
         if sent is None and (all_voted or self._options.count_messages):
             inboxes, outgoing = self._inboxes.advance(inboxes, sent="coalesce(sum(inbox_size), 0)")
@@ -217,13 +232,9 @@ class _Stepper:
         stats = SuperstepStats(number, sent, totals["_active"], time.monotonic() - started)
         return Snapshot(vertices, inboxes, number + 1, halted=all_voted and sent == 0), stats
 
-    def _update(self, state: Snapshot) -> Measured:
-        program, number = self._program, state.superstep
+    def _update(self, state: Snapshot) -> DataFrame:
         delivered = attach_inboxes(state.vertices, state.inboxes, self._combiner)
-        updated = program.update(delivered, number).drop("inbox", "inbox_size")
-        vertices, totals = self._vertices.advance(updated, staged=(number + 1) % STAGE_EVERY == 0, **self._aggregates)
-        if (totals["rows"], totals["_checksum"]) != self._identity:
-            raise InvalidVerticesError(f"The program added, dropped or renamed vertices in superstep {number}.")
-        if program.monitor:
-            program.monitor(number, {name: totals[name] for name in program.aggregates})
-        return vertices, totals
+        return self._program.update(delivered, state.superstep).drop("inbox", "inbox_size")
+
+    def _send(self, vertices: DataFrame, superstep: int) -> DataFrame:
+        return self._combiner.combine(self._program.send(vertices, superstep))

@@ -24,6 +24,13 @@ from tidegraph.plans.layout import session_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writing every state to shared storage costs about a third more than writing only every fourth.
+STEPS_PER_JOB = 4
+
+# A checkpoint inherits its size estimate, and a loop that joins its state with itself squares that
+# in every step, until planning stalls on the arithmetic. Passing through Parquet resets it.
+MAX_ESTIMATE_BITS = 4096
+
 Measured = tuple[DataFrame, dict[str, Any]]
 
 
@@ -78,18 +85,59 @@ def stage_measuring(frame: DataFrame, **aggregates: str) -> Measured:
 
 
 class LoopState:
-    """The successive states of a loop. Each is deleted once the next is written, so storage stays flat."""
+    """The successive states of a loop. Writing one releases all before it, so storage stays flat."""
 
     def __init__(self):
-        self._current = None
+        self._written: _Cut | None = None
+        self._cached: list[DataFrame] = []
+
+    def defer(self, frame: DataFrame, cache: bool = True) -> DataFrame:
+        """Cut the plan without running a job; the state is computed as a part of the next `advance`.
+
+        Until then, a lost block is rebuilt from the last written state. Only a state that is read
+        more than once needs the `cache`.
+        """
+        shared_folder(frame.sparkSession)
+        deferred = frame.checkpoint(eager=False)
+        if cache:
+            self._cached.append(deferred.persist())
+        return deferred
 
     def advance(self, frame: DataFrame, /, *, staged: bool = False, **aggregates: str) -> Measured:
-        """`checkpoint_measuring`, or `stage_measuring` if `staged`. The state before can no longer be read."""
-        cut, totals = _measuring(_write_table if staged else _write_checkpoint, frame, aggregates)
-        if self._current:
-            _delete(self._current)
-        self._current = cut
-        return cut.frame, totals
+        """`checkpoint_measuring`, or `stage_measuring` if `staged`. Earlier states can no longer be read."""
+        try:
+            cut, totals = _measuring(_write_table if staged else _write_checkpoint, frame, aggregates)
+        finally:
+            while self._cached:
+                self._cached.pop().unpersist()
+        self._replace_written(cut)
+        if _estimate_bits(cut.frame) > MAX_ESTIMATE_BITS:
+            self._replace_written(_write_table(cut.frame))
+        return self._written.frame, totals
+
+    def _replace_written(self, cut: _Cut) -> None:
+        if self._written:
+            _delete(self._written)
+        self._written = cut
+
+
+def repeat(step: Callable[[DataFrame], DataFrame], state: DataFrame, times: int) -> DataFrame:
+    """Apply a `step` that reads its input once, `times` over. Every few states and the last are checkpointed."""
+    loop = LoopState()
+    for remaining in reversed(range(times)):
+        state = loop.defer(step(state), cache=False) if remaining % STEPS_PER_JOB else loop.advance(step(state))[0]
+    return state
+
+
+def repeat_while(step: Callable[[DataFrame], DataFrame], state: DataFrame, condition: str) -> DataFrame:
+    """Apply `step` until no row meets the SQL `condition`. A few steps beyond that must change nothing."""
+    loop = LoopState()
+    while True:
+        for _ in range(STEPS_PER_JOB - 1):
+            state = loop.defer(step(state))
+        state, totals = loop.advance(step(state), unfinished=f"count_if({condition})")
+        if not totals["unfinished"]:
+            return state
 
 
 @contextmanager
@@ -121,6 +169,10 @@ def _write_table(frame: DataFrame) -> _Cut:
     return _in_scope(_Cut(spark.read.schema(frame.schema).parquet(path), path))
 
 
+def _estimate_bits(frame: DataFrame) -> int:
+    return frame._jdf.logicalPlan().stats().sizeInBytes().bit_length()
+
+
 def _in_scope(cut: _Cut) -> _Cut:
     _scoped_cuts.get([]).append(cut)
     return cut

@@ -25,7 +25,7 @@ def vertex_program_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, edges = read_graph(spark, data_dir)
     with edge_index(edges.select("src", "dst")) as index:
         holders, gifts = _token_holders(vertices, index), _token_messages(spark, data_dir)
-        run = run_vertex_program(holders, gifts, token_sharing(index), SUM, RunOptions(halt="fixed"))
+        run = run_vertex_program(holders, gifts, token_sharing(index), SUM, RunOptions(halt="fixed", steps_per_job=6))
     return run.vertices.select("id", "zone_name", "tokens", "active")
 
 
@@ -35,10 +35,10 @@ def vertex_program_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "supersteps")
     with edge_index(edges.select("src", "dst")) as index:
         holders, gifts = _token_holders(vertices.select("id", "score"), index), _token_messages(spark, data_dir)
-        options = RunOptions(halt="fixed", last_superstep=7, progress_dir=folder)
+        options = RunOptions(halt="fixed", last_superstep=7, steps_per_job=6, progress_dir=folder)
         run_vertex_program(holders, gifts, token_sharing(index, growing_reserve=True), SUM, options, first_superstep=4)
     with edge_index(edges.select("src", "dst")) as index:
-        options = RunOptions(halt="fixed", last_superstep=10, progress_dir=folder)
+        options = RunOptions(halt="fixed", last_superstep=10, steps_per_job=6, progress_dir=folder)
         run = resume_vertex_program(spark, token_sharing(index, growing_reserve=True), SUM, options)
     return attach_inboxes(run.vertices, run.pending, SUM).selectExpr("id", "tokens", "inbox AS pending")
 

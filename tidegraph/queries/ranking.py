@@ -1,5 +1,7 @@
 """Queries that rank the vertices of the stored graph."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegraph.algorithms import diffusion, stationary
@@ -72,7 +74,8 @@ PAGERANK_UNTIL_HALT_SQL = f"WITH {_rank_sql(30)} SELECT id, rank, last_active FR
 
 def superstep_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages sent, active vertices and seconds for every superstep of that run."""
-    return ranking.run_pagerank(*read_graph(spark, data_dir), options=ranking.UNTIL_SETTLED).stats_frame()
+    one_by_one = replace(ranking.UNTIL_SETTLED, steps_per_job=1)
+    return ranking.run_pagerank(*read_graph(spark, data_dir), options=one_by_one).stats_frame()
 
 
 def rank_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
