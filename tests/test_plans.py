@@ -43,6 +43,16 @@ def test_a_superstep_shuffles_only_combined_messages_and_stays_in_the_jvm(spark,
     assert not any(word in plan for word in ("Python", "Arrow", "Broadcast"))
 
 
+def test_a_deferred_state_is_read_from_the_cache_without_a_shuffle(spark, plan_of):
+    with edge_index(spark.range(9).selectExpr("id % 3 AS src", "id AS dst")) as index:
+        loop = LoopState()
+        expanded = index.expand(loop.defer(index.degrees.sortWithinPartitions("id").toDF("id", "size")))
+        plan = plan_of(expanded)
+        assert loop.advance(expanded, total="sum(size)")[1]["total"] == 27
+    assert plan.count("InMemoryTableScan") == 2
+    assert "ENSURE_REQUIREMENTS" not in plan
+
+
 def test_the_edges_of_a_hub_are_spread_over_all_partitions(spark):
     edges = spark.range(240_000).selectExpr("if(id % 2 = 0, 0, id % 1000) AS src", "id % 3 AS dst")
     senders = spark.range(1000).selectExpr("id", "id + 1 AS value")

@@ -98,10 +98,13 @@ class LoopState:
         more than once needs the `cache`.
         """
         shared_folder(frame.sparkSession)
-        deferred = frame.checkpoint(eager=False)
-        if cache:
-            self._cached.append(deferred.persist())
-        return deferred
+        if not cache:
+            return frame.checkpoint(eager=False)
+        # The optimizer drops an alias such as `id AS id`, and Spark 4.1 then fails to cache a
+        # checkpoint that is sorted by it. Aliases to new names are never dropped.
+        names = frame.columns
+        self._cached.append(frame.toDF(*(f"_cached_{name}" for name in names)).checkpoint(eager=False).persist())
+        return self._cached[-1].toDF(*names)
 
     def advance(self, frame: DataFrame, /, *, staged: bool = False, **aggregates: str) -> Measured:
         """`checkpoint_measuring`, or `stage_measuring` if `staged`. Earlier states can no longer be read."""
