@@ -17,6 +17,7 @@ from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
 from tidegraph.operators.messaging import no_messages, send_along_edges
 from tidegraph.operators.vertex_program import RunOptions, RunResult, VertexProgram, run_vertex_program
+from tidegraph.plans.layout import one_partition_per_core
 from tidegraph.plans.lineage import stage
 from tidegraph.plans.skew import top_per_group
 
@@ -92,7 +93,7 @@ def top_ranked(ranks: DataFrame, group: str, count: int) -> DataFrame:
 def rank_quantiles(ranks: DataFrame, permilles: list[int], accuracy: int = 20_000) -> DataFrame:
     """`(permille, rank)` from a mergeable sketch, each off by at most 1/`accuracy` of the vertices."""
     values = F.percentile_approx("rank", [permille / 1000 for permille in permilles], accuracy)
-    sketch = ranks.agg(F.lit(permilles).alias("permille"), values.alias("rank"))
+    sketch = one_partition_per_core(ranks).agg(F.lit(permilles).alias("permille"), values.alias("rank"))
     return sketch.select(F.inline(F.arrays_zip("permille", "rank")))
 
 

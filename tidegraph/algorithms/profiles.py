@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.functions.expressions import named
 from tidegraph.operators.graph import known_edges
+from tidegraph.plans.layout import one_partition_per_core
 from tidegraph.plans.lineage import stage
 from tidegraph.plans.skew import with_group_total
 
@@ -73,7 +74,8 @@ def hub_targets(edges: DataFrame, share: float = 0.001) -> DataFrame:
     """
     if share / 2 < MIN_SUPPORT:
         raise ValueError(f"share must be at least {2 * MIN_SUPPORT}.")
-    candidates = edges.freqItems(["dst"], support=share / 2).selectExpr("explode(dst_freqItems) AS dst")
+    summary = one_partition_per_core(edges).freqItems(["dst"], support=share / 2)
+    candidates = summary.selectExpr("explode(dst_freqItems) AS dst")
     # Hashed first, because the sketch ignores empty strings.
     senders = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("src"), SENDER_SKETCH_PRECISION))
     candidate_edges = edges.join(F.broadcast(candidates), "dst")

@@ -18,7 +18,8 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
     Two vertices are linked by the sum of the positive weights of their edges, in either direction.
     A group scores `(inner_weight - boundary_factor * boundary_weight)` per pair of members. In each
     superstep every vertex offers its `per_vertex` best groups to its neighbours, which add themselves
-    and keep their own best, so the work is linear in the edges. Groups have 3 to `max_size` members.
+    and keep their own best, so the work is linear in the edges. Reported groups have 3 to `max_size`
+    members and a positive score.
     """
     if max_size < SMALLEST_GROUP:
         raise ValueError(f"max_size must be at least {SMALLEST_GROUP}.")
@@ -29,7 +30,9 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
     score = F.expr(f"(inner - {boundary_factor}D * (touching - 2 * inner)) / (size(members) * (size(members) - 1) / 2)")
 
     def best(groups: DataFrame) -> DataFrame:
-        return top_per_group(groups, ["src"], [score.desc(), "members"], per_vertex).drop("place")
+        # A group reaches a vertex once through each member that neighbours it.
+        places = top_per_group(groups, ["src"], [score.desc(), "members"], per_vertex, keep_ties=True)
+        return places.drop("place").distinct()
 
     groups = strengths.selectExpr("dst AS src", "array(dst) AS members", "0L AS inner", "strength AS touching")
     sizes = []
@@ -38,7 +41,7 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
         if size >= SMALLEST_GROUP:
             sizes.append(groups)
 
-    kept = best(reduce(DataFrame.union, sizes)).drop("src").distinct()
+    kept = best(reduce(DataFrame.union, sizes)).where(score > 0).drop("src").distinct()
     decoded = graph.decode(kept.withColumn("id", F.explode("members")), "id").groupBy("members", "inner", "touching")
     return decoded.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(
         F.col("ids").alias("members"),
@@ -70,4 +73,4 @@ def _grow(groups: DataFrame, offers: DataFrame, links: DataFrame, size: int) ->
             .drop("weight")
         )
     members = "sort_array(array_append(members, dst)) AS members"
-    return grown.selectExpr("dst AS src", members, "inner", "touching").distinct()
+    return grown.selectExpr("dst AS src", members, "inner", "touching")

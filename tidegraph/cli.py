@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope():
             print(arguments.run(spark, settings, arguments))
-    except (FileExistsError, NegativeCycleError, RejectedLinesError) as error:
+    except (FileExistsError, FileNotFoundError, NegativeCycleError, RejectedLinesError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

@@ -8,7 +8,7 @@ MANTISSA_BITS = 53
 
 def random_bits(seed: int, *keys: Column | str) -> Column:
     """A 64-bit value that depends only on `seed` and the keys."""
-    # A text seed is passed to generated code by reference, so a loop that varies it compiles once.
+    # A text seed is not written into the generated code, so a loop that varies it compiles once.
     return F.xxhash64(F.lit(str(seed)), *keys)
 
 

@@ -7,9 +7,9 @@ TAB = "\t"
 INTEGER_PATTERN = r"^ *+[+-]?[0-9]++ *+\z"
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a line, without trailing empty ones."""
-    return F.split(F.rtrim(line, F.lit(TAB)), TAB)
+def split_fields(column: str) -> Column:
+    """The fields of the line in a column, without trailing empty ones."""
+    return F.split(F.expr(f"trim(TRAILING '{TAB}' FROM `{column}`)"), TAB)
 
 
 def join_fields(*fields: Column | str) -> Column:

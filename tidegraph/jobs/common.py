@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegraph.errors import RejectedLinesError
-from tidegraph.sources.files import path_exists
+from tidegraph.sources.files import anything_matches, path_exists
 from tidegraph.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,10 @@ class JobSettings:
         return f"{self.work_dir or self.output_path.rstrip('/') + '.work'}/{name}"
 
 
-def refuse_existing_output(spark: SparkSession, settings: JobSettings) -> None:
+def check_paths(spark: SparkSession, settings: JobSettings) -> None:
     """Fail before the work is done rather than after it."""
+    if not anything_matches(spark, settings.input_path):
+        raise FileNotFoundError(f"There is no input at {settings.input_path}.")
     if path_exists(spark, settings.output_path):
         raise FileExistsError(f"The output folder {settings.output_path} exists already.")
 

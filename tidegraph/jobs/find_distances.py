@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegraph.algorithms.shortest_paths import shortest_paths
-from tidegraph.jobs.common import JobSettings, fingerprint, quarantine, refuse_existing_output
+from tidegraph.jobs.common import JobSettings, check_paths, fingerprint, quarantine
 from tidegraph.operators.vertex_program import TO_FIXED_POINT
 from tidegraph.plans.lineage import stage_measuring
 from tidegraph.sources.graph_text import parse_graph_text, seeded_graph
@@ -29,10 +29,11 @@ class DistanceReport:
 
 def find_distances(spark: SparkSession, settings: JobSettings) -> DistanceReport:
     """Write `id<TAB>distance` for every vertex of a graph text file, with `inf` where no seed reaches it."""
-    refuse_existing_output(spark, settings)
+    check_paths(spark, settings)
     parsed = parse_graph_text(read_lines(spark, settings.input_path, settings.line_sep))
+    for_the_quarantine = {name: F.expr(f"if(kind = 'rejected', {name}, NULL)") for name in ("line_no", "line")}
     parsed, found = stage_measuring(
-        parsed.withColumn("line", F.expr("if(kind = 'rejected', line, NULL)")),
+        parsed.withColumns(for_the_quarantine),
         rejected="count_if(kind = 'rejected')",
         seeds="count_if(kind = 'seed')",
         fingerprint=fingerprint("kind", "id", "dst", "amount"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.algorithms.pagerank import TEN_UPDATES, pagerank, ranks_at_least
 from tidegraph.functions.links import parse_links
-from tidegraph.jobs.common import JobSettings, fingerprint, quarantine, refuse_existing_output
+from tidegraph.jobs.common import JobSettings, check_paths, fingerprint, quarantine
 from tidegraph.operators.grouping import keep_first
 from tidegraph.plans.lineage import Measured, stage_measuring
 from tidegraph.sources.articles import decoded_body, link_graph, split_article_lines
@@ -39,7 +39,7 @@ def rank_article_dump(
     malformed XML stay in the graph without links, and are listed under `malformed` in the work
     folder. The dump is scanned once, and the bodies are never shuffled.
     """
-    refuse_existing_output(spark, settings)
+    check_paths(spark, settings)
     lines, found = _read_and_report(spark, settings)
     firsts = keep_first(lines, ["title"], ["line_no"]).drop("line_no")
     articles, kept = stage_measuring(firsts, fingerprint=fingerprint("title", "targets"))

@@ -99,8 +99,8 @@ class FoldCombiner:
 
 
 def _every_message(msg: Column) -> Column:
-    # `collect_list` skips nulls, but not structs that hold one.
-    return F.collect_list(F.struct(msg.alias("msg")))["msg"]
+    # `collect_list` skips null payloads, so they are counted and put back.
+    return F.concat(F.collect_list(msg), F.array_repeat(F.lit(None), F.count_if(msg.isNull()).cast("int")))
 
 
 def _moments(msg: Column) -> Column:

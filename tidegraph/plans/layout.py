@@ -4,7 +4,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Below the lower bound a task costs more to start than to run; above the upper one it spills.
 MIN_PARTITION_ROWS = 25_000
@@ -17,6 +17,11 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
     return max(2, busy_cores, math.ceil(rows / MAX_PARTITION_ROWS))
 
 
+def one_partition_per_core(frame: DataFrame) -> DataFrame:
+    """Merge partitions ahead of a global sketch, so that its last task has one summary per core to combine."""
+    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Apply SQL settings inside a `with` block and put the earlier values back afterwards."""

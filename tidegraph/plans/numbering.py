@@ -1,6 +1,5 @@
 """Consecutive row numbers without a single-partition window."""
 
-import json
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +26,6 @@ def number_rows(frame: DataFrame, order_by: list[str | Column], name: str) -> tu
 
     partition = F.shiftright(name, PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
-    offsets = list(accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0))
-    offset = F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), partition)
+    offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes))), initial=0)
+    offset = F.get(F.expr(f"array({', '.join(map(str, offsets))})"), partition)
     return ordered.withColumn(name, offset + F.col(name) % (1 << PLACE_BITS)), totals["rows"]

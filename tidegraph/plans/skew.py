@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 RANGE_PIECE = 10_000
 
 
-def top_per_group(frame: DataFrame, keys: list[str], order_by: list[str | Column], count: int) -> DataFrame:
-    """The first `count` rows of every group, numbered from 1 in `place`.
+def top_per_group(
+    frame: DataFrame, keys: list[str], order_by: list[str | Column], count: int, keep_ties: bool = False
+) -> DataFrame:
+    """The first `count` rows of every group, numbered from 1 in `place`. With `keep_ties`, equals share a place.
 
-    Spark applies a constant limit on `row_number` before the shuffle as well, so a group arrives
-    with at most `count` rows per input partition.
+    Spark applies a constant limit on a ranking function before the shuffle as well, so a group
+    arrives with at most `count` places per input partition.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
+    place = (F.dense_rank() if keep_ties else F.row_number()).over(Window.partitionBy(*keys).orderBy(*order_by))
     return frame.withColumn("place", place).where(F.col("place") <= count)
 
 

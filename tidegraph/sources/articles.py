@@ -16,7 +16,7 @@ ESCAPED_NEWLINE = "\\n"
 
 def split_article_lines(lines: DataFrame) -> DataFrame:
     """Add `title` and the still escaped `body` to every line; lines too short to hold both are `rejected`."""
-    fields = split_fields(F.col("line"))
+    fields = split_fields("line")
     return lines.withColumns(
         {
             "title": F.get(fields, TITLE_FIELD),

@@ -1,6 +1,7 @@
 """Folders on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,7 +10,12 @@ SUCCESS_MARKER = "_SUCCESS"
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
-    return bool(_glob(spark, _escaped(path)))
+    return anything_matches(spark, _escaped(path))
+
+
+def anything_matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob `pattern`."""
+    return next(_glob(spark, pattern), None) is not None
 
 
 def write_marked(frame: DataFrame, path: str) -> None:
@@ -27,7 +33,7 @@ def _escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
+def _glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [match.getPath().toString() for match in matches or ()]
+    return (match.getPath().toString() for match in matches or ())

@@ -30,7 +30,7 @@ class SeededGraph(NamedTuple):
 
 def scan_graph_text(lines: DataFrame) -> DataFrame:
     """Drop blank lines and comments, and add the `fields` of the rest."""
-    return lines.where(~F.col("line").rlike(BLANK_OR_COMMENT)).withColumn("fields", split_fields(F.col("line")))
+    return lines.where(~F.col("line").rlike(BLANK_OR_COMMENT)).withColumn("fields", split_fields("line"))
 
 
 def parse_graph_text(lines: DataFrame) -> DataFrame:
