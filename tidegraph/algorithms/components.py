@@ -1,6 +1,6 @@
 """Connectivity in undirected graphs, by contraction: the passes needed do not grow with path length."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +19,23 @@ def connected_components(graph: Graph) -> DataFrame:
 def component_roots(edges: DataFrame) -> DataFrame:
     """`(id, root)` for every end of an edge that is no self-loop; connected ids share a root.
 
-    Randomised contraction (Bögeholz, Brand and Todor, 2020): every vertex points to whichever of
-    itself and its neighbours has the least hash, and merges into the vertex a few such pointers
-    ahead. Each pass removes a constant share of the vertices in expectation, even on a long chain,
-    and works only on what is left of the graph.
+    Randomised contraction (after Bögeholz, Brand and Todor, 2020): every vertex points to its
+    neighbour with the least hash, and merges into the vertex a few such pointers ahead. Each pass
+    removes a constant share of the vertices in expectation, even on a long chain, and works only on
+    what is left of the graph.
     """
     edges, totals = stage_measuring(edges.select("src", "dst").where("src != dst"))
     levels = []
     while totals["rows"]:
-        luck = partial(random_bits, len(levels))
-        nearest = both_ways(edges).groupBy("src").agg(F.min_by("dst", luck("dst")).alias("dst"))
-        pointer = F.when(luck("dst") < luck("src"), F.col("dst")).otherwise(F.col("src"))
-        levels.append(stage(_four_ahead(stage(nearest.withColumn("dst", pointer))).selectExpr("id", "hop4 AS root")))
+        luckiest = F.min_by("dst", random_bits(len(levels), "dst")).alias("dst")
+        pointers = stage(both_ways(edges).groupBy("src").agg(luckiest))
+        levels.append(stage(_jump(pointers).drop("arrived")))
         edges, totals = stage_measuring(undirected(relabel(edges, levels[-1])).distinct())
 
     roots = levels.pop() if levels else edges.toDF("id", "root")
     for level in reversed(levels):
-        roots = level.join(roots.toDF("root", "final"), "root", "left").selectExpr(
-            "id", "coalesce(final, root) AS root"
-        )
+        onward = level.join(roots.toDF("root", "final"), "root", "left")
+        roots = onward.selectExpr("id", "coalesce(final, root) AS root")
     return roots
 
 
@@ -85,20 +83,20 @@ def minimum_spanning_forest(graph: Graph) -> DataFrame:
 
 
 def _follow_pointers(pointers: DataFrame) -> DataFrame:
-    """Resolve `(id, root)` chains, four links per pass. A chain ends in two ids that chose each other."""
+    """`(id, root)` with every chain of pointers followed to its end."""
     while True:
-        ahead = _four_ahead(pointers).selectExpr(
-            "id", "if(hop4 = hop2, least(hop3, hop4), hop4) AS root", "hop4 = hop2 AS arrived"
-        )
-        ahead, totals = stage_measuring(ahead, travelling="count_if(NOT arrived)")
+        ahead, totals = stage_measuring(_jump(pointers), travelling="count_if(NOT arrived)")
         pointers = ahead.drop("arrived")
         if not totals["travelling"]:
             return pointers
 
 
-def _four_ahead(pointers: DataFrame) -> DataFrame:
-    """Every `id` of a stored two-column pointer table with the ids `hop1` to `hop4` that follow it."""
+def _jump(pointers: DataFrame) -> DataFrame:
+    """`(id, root, arrived)` four links ahead in a stored two-column pointer table.
+
+    Every chain ends in two ids that point at each other; all that have `arrived` there get the lesser.
+    """
     ahead = pointers.toDF("id", "hop1")
     for hop in (1, 2, 3):
         ahead = ahead.join(pointers.toDF(f"hop{hop}", f"hop{hop + 1}"), f"hop{hop}")
-    return ahead
+    return ahead.selectExpr("id", "if(hop4 = hop2, least(hop3, hop4), hop4) AS root", "hop4 = hop2 AS arrived")

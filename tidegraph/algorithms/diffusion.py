@@ -1,19 +1,14 @@
 """Spreading several numbers per vertex over the graph in the same supersteps."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.algorithms.pagerank import DAMPING, RESET
+from tidegraph.functions.expressions import named
+from tidegraph.operators.channels import Channels
 from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
 from tidegraph.plans.lineage import repeat, stage
-from tidegraph.plans.numbering import number_rows
-
-# Channels (starts or topics) travel this many to a row. That divides the rows to be shuffled while
-# leaving the number of channels unlimited.
-CHANNELS_PER_ROW = 8
 
 
 def personalized_pagerank(graph: Graph, starts: DataFrame, iterations: int = 10) -> DataFrame:
@@ -64,20 +59,15 @@ def _diffuse(edges: DataFrame, sources: DataFrame, refill: float, iterations: in
 
     Each `(id, channel)` of `sources` starts at 1 and gets `refill` added in every iteration.
     """
-    channels, count = number_rows(sources.select("channel").distinct(), ["channel"], "number")
-    width = max(1, min(count, CHANNELS_PER_ROW))
-    slots = [f"s{slot}" for slot in range(width)]
-    one_hot = [f"double(number % {width} = {slot}) AS s{slot}" for slot in range(width)]
-    state = stage(sources.join(channels, "channel").selectExpr("id", f"number DIV {width} AS block", *one_hot))
-    refills = state.selectExpr("id", "block", *(f"{refill}D * {slot} AS {slot}" for slot in slots))
-    sums = [F.expr(f"sum({slot}) AS {slot}") for slot in slots]
-    with edge_index(edges, message_width=math.ceil(count / 2)) as index:
+    channels = Channels(sources)
+    start = channels.start(own="1D", other="0D")
+    refills = start.selectExpr("id", "block", *(f"{refill}D * {slot} AS {slot}" for slot in channels.slots))
+    sums = named(**{slot: f"sum({slot})" for slot in channels.slots})
+    with edge_index(edges, message_width=channels.count) as index:
 
         def flow(old: DataFrame) -> DataFrame:
-            flows = index.expand(old).selectExpr("dst", "block", *(f"share * {slot}" for slot in slots))
+            flows = index.expand(old).selectExpr("dst", "block", *(f"share * {slot}" for slot in channels.slots))
             return refills.union(flows).groupBy("id", "block").agg(*sums)
 
-        state = repeat(flow, state, iterations)
-    scores = state.select("id", "block", F.posexplode(F.array(*slots)).alias("slot", "score")).where("score > 0")
-    numbered = scores.selectExpr("id", f"block * {width} + slot AS number", "score")
-    return numbered.join(channels, "number").drop("number")
+        scores = repeat(flow, start, iterations)
+    return channels.unpack(scores, "score").where("score > 0")

@@ -94,7 +94,7 @@ def _strong_roots(graph: Graph, arcs: DataFrame) -> DataFrame:
             if not totals["rows"]:
                 break
             offers = on_both_sides(through.select("id", random_bits(level, "id").alias("label")))
-            labels = stage(fold_mirror(least_labels(index, offers, extend="label")))
+            labels = stage(fold_mirror(least_labels(index, offers)))
         settled = labels.where("forward = backward")
         owners = settled.where(F.col("forward") == random_bits(level, "id")).selectExpr("forward", "id AS root")
         found.append(settled.join(owners, "forward").select("id", "root"))
@@ -119,7 +119,7 @@ def _regions_around(arcs: DataFrame, pivot: DataFrame | None) -> tuple[DataFrame
     with edge_index(with_mirror(arcs)) as index:
         if pivot is None:
             pivot = _through_traffic(index).orderBy(F.desc("traffic"), "id").limit(1)
-        reached = fold_mirror(least_labels(index, on_both_sides(pivot.selectExpr("id", "0 AS label")), extend="label"))
+        reached = fold_mirror(least_labels(index, on_both_sides(pivot.selectExpr("id", "0 AS label"))))
         region = "CASE WHEN forward IS NULL THEN 'in' WHEN backward IS NULL THEN 'out' ELSE 'core' END AS region"
         sizes = {name: f"count_if(region = '{name}')" for name in ("core", "in", "out")}
         return stage_measuring(reached.selectExpr("id", region), **sizes)

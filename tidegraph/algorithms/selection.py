@@ -3,6 +3,7 @@
 Ties are broken by hashes of the vertices, so results depend on `seed` but not on partitioning.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -20,8 +21,10 @@ from tidegraph.operators.messaging import no_messages, send_along_edges
 from tidegraph.operators.vertex_program import TO_FIXED_POINT, VertexProgram, run_vertex_program
 from tidegraph.plans.lineage import checkpoint_measuring, stage, stage_measuring
 
-# Colouring bids this many times before it looks for leftover pieces small enough to finish in a task.
-BIDS_PER_PHASE = 8
+# Colouring looks for leftover pieces that are small enough for a task once bids stall: when, after
+# the first few, less than this share of the bidders wins.
+MIN_BIDS = 8
+STALLED_SHARE = 0.15
 MAX_PIECE_VERTICES = 1_500
 
 FIRST_FREE_COLOR = "array_min(array_except(sequence(0, size(taken)), taken))"
@@ -83,9 +86,10 @@ def greedy_coloring(graph: Graph, seed: int = 0) -> DataFrame:
     edges = graph.neighbours()
     waiting, remaining = graph.vertices().selectExpr("id", "CAST(array() AS array<int>) AS taken"), graph.size
     colored = [waiting.selectExpr("id", "0 AS color").limit(0)]
+    seeds = count(seed)
     while remaining:
         with edge_index(edges, vertex_count=remaining) as index:
-            winners, waiting = _hold_bids(index, waiting, seed + len(colored) * BIDS_PER_PHASE)
+            winners, waiting = _hold_bids(index, waiting, seeds)
         edges = stage(known_edges(waiting, index.edges))
         finished = stage(_color_small_pieces(waiting, edges))
         colored += [winners, finished]
@@ -94,14 +98,15 @@ def greedy_coloring(graph: Graph, seed: int = 0) -> DataFrame:
     return graph.decode(reduce(DataFrame.union, colored), "id")
 
 
-def _hold_bids(index: EdgeIndex, waiting: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+def _hold_bids(index: EdgeIndex, waiting: DataFrame, seeds: Iterator[int]) -> tuple[DataFrame, DataFrame]:
     """`(id, color)` of the winners, and the losers with the colours that their neighbours have `taken`."""
     winners = []
-    for bid in range(BIDS_PER_PHASE):
-        state, totals = checkpoint_measuring(_bid(index, waiting, seed + bid), lost="count_if(NOT won)")
+    for seed in seeds:
+        state, totals = checkpoint_measuring(_bid(index, waiting, seed), won="count_if(won)")
         winners.append(state.where("won").select("id", "color"))
         waiting = _note_taken_colors(index, state)
-        if not totals["lost"]:
+        stalled = len(winners) >= MIN_BIDS and totals["won"] < STALLED_SHARE * totals["rows"]
+        if stalled or totals["won"] == totals["rows"]:
             break
     return reduce(DataFrame.union, winners), stage(waiting)
 

@@ -1,5 +1,7 @@
 """Frontier search: spread labels along edges until no vertex can lower its own."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,33 +9,45 @@ from tidegraph.functions.expressions import named
 from tidegraph.operators.edge_index import EdgeIndex
 from tidegraph.plans.lineage import checkpoint, repeat_while
 
+UNCHANGED = {"label": "label"}
+
 
 def least_labels(
-    index: EdgeIndex, offers: DataFrame, extend: str, where: str = "true", settled: DataFrame | None = None
+    index: EdgeIndex,
+    offers: DataFrame,
+    extend: Mapping[str, str] = UNCHANGED,
+    where: str = "true",
+    settled: DataFrame | None = None,
 ) -> DataFrame:
-    """The least label that can reach each vertex. Only reached vertices hold state, and only improved ones send.
+    """The least labels that can reach each vertex. Only reached vertices hold state, and only improved ones send.
 
     Args:
-        offers: `(id, label)` to start from. Any further columns name separate searches, which all
-            advance in the same supersteps.
-        extend: SQL for the label after crossing an edge, from `label` and the edge's columns. It
-            must never be below `label`, so that the search ends.
-        where: SQL that says whether a label may cross an edge.
+        offers: `id` and the label columns to start from. Any further columns name separate searches,
+            which all advance in the same supersteps.
+        extend: per label column, SQL for its value after crossing an edge. That must never be lower
+            than before, so that the search ends. By default there is one `label`, passed on as it is.
+        where: SQL that says whether the labels may cross an edge.
         settled: labels known from before, which send only if they improve.
     """
-    searches = [name for name in offers.columns if name not in ("id", "label")]
-    merge = named(label="min(label)", improved="min(label) IS DISTINCT FROM min(earlier)")
+    labels = list(extend)
+    searches = [name for name in offers.columns if name not in ("id", *labels)]
+    as_known = [*labels, *(f"{label} AS earlier_{label}" for label in labels)]
+    nothing_earlier = ["NULL"] * len(labels)
+    merge = named(
+        **{label: f"min({label})" for label in labels},
+        improved=" OR ".join(f"min({label}) IS DISTINCT FROM min(earlier_{label})" for label in labels),
+    )
 
     def accept(known: DataFrame, offered: DataFrame) -> DataFrame:
-        candidates = known.selectExpr("id", *searches, "label", "label AS earlier").union(offered)
-        return candidates.groupBy("id", *searches).agg(*merge)
+        return known.selectExpr("id", *searches, *as_known).union(offered).groupBy("id", *searches).agg(*merge)
 
     def spread(known: DataFrame) -> DataFrame:
         crossings = index.expand(known).where(f"improved AND ({where})")
-        return accept(known, crossings.selectExpr("dst", *searches, extend, "NULL"))
+        return accept(known, crossings.selectExpr("dst", *searches, *extend.values(), *nothing_earlier))
 
-    start = accept(offers.limit(0) if settled is None else settled, offers.selectExpr("id", *searches, "label", "NULL"))
-    return repeat_while(spread, checkpoint(start), "improved").select(offers.columns)
+    first_offers = offers.selectExpr("id", *searches, *labels, *nothing_earlier)
+    start = checkpoint(accept(offers.limit(0) if settled is None else settled, first_offers))
+    return repeat_while(spread, start, "improved").select(offers.columns)
 
 
 def with_mirror(edges: DataFrame) -> DataFrame:
