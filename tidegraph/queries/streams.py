@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidegraph.plans.layout import partitions_for, session_settings
 from tidegraph.plans.lineage import fresh_folder
 from tidegraph.queries.ranking import HIGH_RANK
 from tidegraph.queries.tables import EDGE_CHANGES_MERGE_SQL
@@ -31,7 +32,10 @@ def stream_article_backlinks(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_message_inboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's combined inbox, with redelivered messages counted once."""
     job = MessageInboxes(spark, fresh_folder(spark, "stream"), read_table(spark, data_dir, "graph_vertices"))
-    return _backfill(job, read_table(spark, data_dir, "vertex_messages").drop("sender"))
+    messages = read_table(spark, data_dir, "vertex_messages").drop("sender")
+    # A stream keeps one state store per shuffle partition for life, and commits each in every batch.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions_for(spark, messages.count())}):
+        return _backfill(job, messages)
 
 
 STREAM_MESSAGE_INBOXES_SQL = """
