@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.functions.chance import random_bits
 from tidegraph.operators.graph import Graph, both_ways, undirected
-from tidegraph.plans.lineage import stage, stage_measuring
+from tidegraph.plans.lineage import LoopState, scratch_scope, stage
 from tidegraph.plans.numbering import number_rows
 
 
@@ -24,13 +24,13 @@ def component_roots(edges: DataFrame) -> DataFrame:
     removes a constant share of the vertices in expectation, even on a long chain, and works only on
     what is left of the graph.
     """
-    edges, totals = stage_measuring(edges.select("src", "dst").where("src != dst"))
-    levels = []
+    remaining, levels = LoopState(), []
+    edges, totals = remaining.advance(edges.select("src", "dst").where("src != dst"), staged=True)
     while totals["rows"]:
         luckiest = F.min_by("dst", random_bits(len(levels), "dst")).alias("dst")
-        pointers = stage(both_ways(edges).groupBy("src").agg(luckiest))
-        levels.append(stage(_jump(pointers).drop("arrived")))
-        edges, totals = stage_measuring(undirected(relabel(edges, levels[-1])).distinct())
+        with scratch_scope() as keep:
+            levels.append(keep(_jump(stage(both_ways(edges).groupBy("src").agg(luckiest))).drop("arrived")))
+        edges, totals = remaining.advance(undirected(relabel(edges, levels[-1])).distinct(), staged=True)
 
     roots = levels.pop() if levels else edges.toDF("id", "root")
     for level in reversed(levels):
@@ -69,23 +69,24 @@ def minimum_spanning_forest(graph: Graph) -> DataFrame:
     weighted = undirected(graph.edges("weight").where("weight IS NOT NULL"))
     pairs = weighted.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
     pairs, remaining = number_rows(pairs, ["weight", "src", "dst"], "place")
-    edges = pairs.drop("weight")
+    edges, contracted, jumped = pairs.drop("weight"), LoopState(), LoopState()
     taken = [pairs.select("place").limit(0)]
     while remaining:
         cheapest = [F.min("place").alias("place"), F.min_by("dst", "place").alias("root")]
         choices = stage(both_ways(edges).groupBy(F.expr("src AS id")).agg(*cheapest))
         taken.append(choices.select("place"))
-        merged = undirected(relabel(edges, _follow_pointers(choices.select("id", "root"))))
-        edges, totals = stage_measuring(merged.groupBy("src", "dst").agg(F.min("place").alias("place")))
+        merged = undirected(relabel(edges, _follow_pointers(choices.select("id", "root"), jumped)))
+        lightest = merged.groupBy("src", "dst").agg(F.min("place").alias("place"))
+        edges, totals = contracted.advance(lightest, staged=True)
         remaining = totals["rows"]
     forest = pairs.join(reduce(DataFrame.union, taken), "place", "left_semi")
     return graph.decode(forest.selectExpr("src AS a", "dst AS b", "weight"), "a", "b")
 
 
-def _follow_pointers(pointers: DataFrame) -> DataFrame:
+def _follow_pointers(pointers: DataFrame, loop: LoopState) -> DataFrame:
     """`(id, root)` with every chain of pointers followed to its end."""
     while True:
-        ahead, totals = stage_measuring(_jump(pointers), travelling="count_if(NOT arrived)")
+        ahead, totals = loop.advance(_jump(pointers), staged=True, travelling="count_if(NOT arrived)")
         pointers = ahead.drop("arrived")
         if not totals["travelling"]:
             return pointers

@@ -10,11 +10,10 @@ Both kinds write to the shared folder named by `spark.checkpoint.dir`:
 that this module has just written itself.
 """
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -45,7 +44,7 @@ _scoped_cuts: ContextVar[list[_Cut]] = ContextVar("scoped_cuts")
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out; it then works below its warehouse folder.
     """
     context = spark.sparkContext
     if folder := context.getCheckpointDir():
@@ -53,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if root is None and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(root or tempfile.mkdtemp(prefix="tidegraph-"))
+    context.setCheckpointDir(root or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
     return context.getCheckpointDir()
 
 
@@ -144,12 +143,16 @@ def repeat_while(step: Callable[[DataFrame], DataFrame], state: DataFrame, condi
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Delete every cut made in a `with` block when it ends. Write or collect results inside the block."""
-    cuts = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete every cut made in a `with` block when it ends.
+
+    Write or collect results inside the block, or pass them to the function that it yields: that
+    one stages a frame so that it outlives the block.
+    """
+    outside, cuts = copy_context(), []
     token = _scoped_cuts.set(cuts)
     try:
-        yield
+        yield lambda frame: outside.run(stage, frame)
     finally:
         _scoped_cuts.reset(token)
         for cut in cuts:
