@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tidegraph.llm.arrays import owners
-from tidegraph.llm.html_blocks import CONTENT_ROLES, HEADINGS, ROLES, Page, text_below
+from tidegraph.llm.html_blocks import BLOCK_TAGS, CONTENT_ROLES, HEADINGS, ROLES, Page, text_below
 from tidegraph.llm.words import split_words, string_hashes
 
 # Tags that say something about a block, by kind. Tags such as `nav` and `article` show as roles instead.
@@ -60,14 +60,16 @@ def _measures(page: Page, paths: np.ndarray) -> Iterator[tuple[float, ...]]:
     """Per block: its length, links and last character; its place in the tree; and the landmarks that its page has."""
     parents, totals = [element.parent for element in page.elements], text_below(page)
     headline_parent = next((element.parent for element in page.elements if element.tag == "h1"), None)
-    beside_headline = [False]
-    for parent in parents[1:]:
+    beside_headline, nearest_block = [False], [0]
+    for place, (tag, _, parent) in enumerate(page.elements[1:], 1):
         beside_headline.append(parent == headline_parent or beside_headline[parent])
+        nearest_block.append(place if tag in BLOCK_TAGS else nearest_block[parent])
     landmarks = int(np.bitwise_or.reduce(paths[paths & PATH_BITS["furniture"] == 0]))
     page_has = [landmarks & PATH_BITS[name] > 0 for name in ("article", "main", "headline")]
 
     previous = 0
-    for text, element, link_share in page.blocks:
+    for text, holder, link_share in page.blocks:
+        element = nearest_block[holder]
         container = parents[element]
         ups, downs, ahead = 0, 0, container
         while previous != ahead:
