@@ -111,7 +111,7 @@ def _copied(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _repeated_windows(texts: DataFrame, length: int, routings: tuple[Routing, ...], home_bytes: int) -> DataFrame:
-    """Marks `(fingerprint, first, last)`: ranges of windows that occur twice in a stored table of distinct texts."""
+    """Marks `(fingerprint, first, last)`: windows that cover the repeats within a stored table of distinct texts."""
     cuts = stage(_candidate_pieces(texts, length, routings[0]).withColumn("piece", fingerprint("text")))
     pieces = stage(distinct_texts(cuts, F.col("text"), "home"))
     marks = _copied(pieces, length)
@@ -125,8 +125,10 @@ def _repeated_windows(texts: DataFrame, length: int, routings: tuple[Routing, ..
 
     housed = pieces.select("home", "fingerprint", "text", "n_bytes").repartition("home").sortWithinPartitions("home")
     marks = marks.union(housed.mapInArrow(partial(_mark_matches, length=length), MARK_SCHEMA))
-    placed = cuts.drop("text").join(marks.withColumnRenamed("fingerprint", "piece"), "piece")
-    return placed.selectExpr("fingerprint", "start + first AS first", "start + last AS last")
+    # Merged first, a piece that many texts share hands each of them a single mark.
+    spans = stage(_covered_spans(marks, length)).withColumnRenamed("fingerprint", "piece")
+    placed = cuts.join(spans, "piece").selectExpr("fingerprint", "start", "explode(spans) AS span")
+    return placed.selectExpr("fingerprint", "start + span.start AS first", f"start + span.end - {length} AS last")
 
 
 def _candidate_pieces(texts: DataFrame, length: int, routing: Routing) -> DataFrame:
