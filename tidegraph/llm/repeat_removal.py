@@ -101,7 +101,9 @@ def _with_repeats(docs: DataFrame, length: int, text: str, home_bytes: int, colu
         marks = _copied(texts, length).union(_repeated_windows(texts, length, ROUTINGS, home_bytes))
         spans = keep(_covered_spans(marks, length))
     rows = docs.select(whole_row(columns), fingerprint(or_empty(text)).alias("fingerprint"))
-    return rows.join(spans, "fingerprint", "left").select("row", F.coalesce("spans", F.array()).alias("repeats"))
+    # The spans grow with the corpus, so they are never broadcast; hashing them saves sorting the texts.
+    joined = rows.join(spans.hint("shuffle_hash"), "fingerprint", "left")
+    return joined.select("row", F.coalesce("spans", F.array()).alias("repeats"))
 
 
 def _copied(texts: DataFrame, length: int) -> DataFrame:
