@@ -131,7 +131,9 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A quality model from the labelled documents that are not held out."""
     taught = labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")).distinct()
-    return fit_quality_model(docs.where(~_held_out()).select("doc_id", "text").join(taught, "doc_id"))
+    # The labels grow with the corpus, so they are never broadcast; hashing them saves sorting the texts.
+    labelled = docs.where(~_held_out()).select("doc_id", "text").join(taught.hint("shuffle_hash"), "doc_id")
+    return fit_quality_model(labelled)
 
 
 def _held_out() -> Column:
