@@ -25,8 +25,8 @@ log = logging.getLogger(__name__)
 
 Halt = Literal["fixed", "vote"]
 
-# Unless the caller says otherwise: the last superstep of a fixed run, and the cap on a run by vote.
-LAST_SUPERSTEP = {"fixed": 10, "vote": 1_000}
+# Unless the caller says otherwise, a fixed run ends with superstep 10 and a run by vote has no cap.
+LAST_SUPERSTEP = {"fixed": 10, "vote": sys.maxsize}
 
 
 @dataclass(frozen=True)
@@ -62,15 +62,16 @@ class RunOptions:
     Attributes:
         halt: `vote` ends after the first superstep with no message sent and no vertex active;
             `fixed` always runs through `last_superstep`.
-        last_superstep: 10 by default for `fixed`; a safety cap, 1,000 by default, for `vote`. A run
-            that starts beyond it still does one superstep.
+        last_superstep: 10 by default for `fixed`; an optional safety cap for `vote`, after which the
+            result is not `halted`. A run that starts beyond it still does one superstep.
         partitions: the number of shuffle partitions; by default that of the session or edge index.
-        count_messages: count the messages of every superstep, also where halting does not need it.
+        count_messages: count and time every superstep. Each then has a job of its own.
         steps_per_job: how many supersteps share one job and one checkpoint. Votes and counts are
             taken only in the last of them, so a run by vote may do a few more supersteps than it needs.
         progress_dir: a folder for snapshots. A run that finds one there continues from it, so use
             one folder per input and program.
         save_every: supersteps between two snapshots. The end of the run is saved as well.
+        ids_checked: the ids are known to be unique and not null, as those of a `Graph` are.
     """
 
     halt: Halt = "vote"
@@ -80,6 +81,7 @@ class RunOptions:
     steps_per_job: int = 1
     progress_dir: str | None = None
     save_every: int = 8
+    ids_checked: bool = False
 
     def __post_init__(self):
         if self.halt not in LAST_SUPERSTEP:
@@ -94,16 +96,20 @@ class RunOptions:
 
 
 #: For programs that are certain to reach a state which further supersteps leave alone.
-TO_FIXED_POINT = RunOptions(last_superstep=sys.maxsize, steps_per_job=STEPS_PER_JOB)
+TO_FIXED_POINT = RunOptions(steps_per_job=STEPS_PER_JOB)
 
 
 class SuperstepStats(NamedTuple):
-    """`messages_sent` is counted before combining. A count is None where it was not taken."""
+    """`messages_sent` is counted before combining, and `aggregates` are those of the program.
+
+    Supersteps that share a job get equal parts of its time, and all but the last have no counts.
+    """
 
     superstep: int
     messages_sent: int | None
     active_vertices: int | None
     seconds: float
+    aggregates: Mapping[str, Any] = {}
 
 
 @dataclass(frozen=True)
@@ -124,10 +130,12 @@ class RunResult:
     halted: bool
     stats: list[SuperstepStats]
 
-    def stats_frame(self) -> DataFrame:
-        """`stats` as a DataFrame."""
+    def stats_frame(self, *counts: str) -> DataFrame:
+        """`stats` as a DataFrame, with those of the program's aggregates that are named as `counts`."""
         schema = "superstep int, messages_sent bigint, active_vertices bigint, seconds double"
-        return self.vertices.sparkSession.createDataFrame(self.stats, schema)
+        schema += "".join(f", {name} bigint" for name in counts)
+        rows = [(*step[:4], *map(step.aggregates.get, counts)) for step in self.stats]
+        return self.vertices.sparkSession.createDataFrame(rows, schema)
 
 
 def run_vertex_program(
@@ -172,18 +180,19 @@ def resume_vertex_program(
 
 def _run(state: Snapshot, program: VertexProgram, combiner: Combiner, options: RunOptions) -> RunResult:
     settings = {"spark.sql.shuffle.partitions": options.partitions} if options.partitions else {}
-    stats = []
+    stats, in_job = [], []
     with session_settings(state.vertices.sparkSession, settings):
         stepper = _Stepper(state.vertices, program, combiner, options)
         while not _finished(state, options):
-            done = len(stats) + 1
+            done = len(stats) + len(in_job) + 1
             save_due = options.progress_dir and done % options.save_every == 0
-            if save_due or done % options.steps_per_job == 0 or state.superstep == options.end:
+            job_due = options.count_messages or done % options.steps_per_job == 0 or state.superstep == options.end
+            if save_due or job_due:
                 state, step = stepper.run(state)
-                log.info("Superstep %s: %s vertices active.", step.superstep, step.active_vertices)
+                stats, in_job = stats + _report([*in_job, step]), []
             else:
                 state, step = stepper.defer(state)
-            stats.append(step)
+                in_job.append(step)
             if save_due or (options.progress_dir and _finished(state, options)):
                 state = save_snapshot(state, options.progress_dir)
     if options.halt == "vote" and not state.halted:
@@ -191,6 +200,15 @@ def _run(state: Snapshot, program: VertexProgram, combiner: Combiner, options: R
     return RunResult(state.vertices, state.inboxes, state.superstep, state.halted, stats)
 
 
+def _report(steps: list[SuperstepStats]) -> list[SuperstepStats]:
+    """Log the supersteps of one job, and share its time out among them."""
+    seconds, last = sum(step.seconds for step in steps), steps[-1]
+    name = f"Supersteps {steps[0].superstep} to" if len(steps) > 1 else "Superstep"
+    sent = "" if last.messages_sent is None else f", {last.messages_sent} messages sent"
+    log.info("%s %s: %.2f s, %s vertices active%s.", name, last.superstep, seconds, last.active_vertices, sent)
+    return [step._replace(seconds=seconds / len(steps)) for step in steps]
+
+
 def _finished(state: Snapshot, options: RunOptions) -> bool:
     return state.halted or state.superstep > options.end
 
@@ -200,7 +218,7 @@ class _Stepper:
 
     def __init__(self, vertices: DataFrame, program: VertexProgram, combiner: Combiner, options: RunOptions):
         self._program, self._combiner, self._options = program, combiner, options
-        self._identity = validate_ids(vertices)
+        self._identity = None if options.ids_checked else validate_ids(vertices)
         self._vertices, self._inboxes = LoopState(), LoopState()
         self._aggregates = {**program.aggregates, "_checksum": ID_CHECKSUM, "_active": "count_if(active)"}
         if program.sent:
@@ -217,10 +235,13 @@ class _Stepper:
         """Carry out a superstep, checkpoint its result and count the votes."""
         started, number = time.monotonic(), state.superstep
         vertices, totals = self._vertices.advance(self._update(state), **self._aggregates)
-        if (totals["rows"], totals["_checksum"]) != self._identity:
+        identity = totals["rows"], totals["_checksum"]
+        self._identity = self._identity or identity
+        if identity != self._identity:
             raise InvalidVerticesError(f"The program added, dropped or renamed vertices by superstep {number}.")
+        aggregates = {name: totals[name] for name in self._program.aggregates}
         if self._program.monitor:
-            self._program.monitor(number, {name: totals[name] for name in self._program.aggregates})
+            self._program.monitor(number, aggregates)
 
         # Messages are made in the next superstep's job, unless their number is needed before that.
         inboxes, sent = self._send(vertices, number), totals.get("_sent")
@@ -229,7 +250,7 @@ class _Stepper:
             inboxes, outgoing = self._inboxes.advance(inboxes, sent="coalesce(sum(inbox_size), 0)")
             sent = outgoing["sent"]
 
-        stats = SuperstepStats(number, sent, totals["_active"], time.monotonic() - started)
+        stats = SuperstepStats(number, sent, totals["_active"], time.monotonic() - started, aggregates)
         return Snapshot(vertices, inboxes, number + 1, halted=all_voted and sent == 0), stats
 
     def _update(self, state: Snapshot) -> DataFrame:
