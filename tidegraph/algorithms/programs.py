@@ -1,11 +1,12 @@
 """Small user programs and combiners. They show each way to extend the library."""
 
+from collections.abc import Iterator
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegraph.operators.combiners import AggregateCombiner, FoldCombiner
+from tidegraph.operators.combiners import FoldCombiner
 from tidegraph.operators.edge_index import EdgeIndex
 from tidegraph.operators.messaging import send_along_edges
 from tidegraph.operators.python_program import Outbox, Vertex, python_program
@@ -52,11 +53,12 @@ def greatest_value(index: EdgeIndex) -> VertexProgram:
     return VertexProgram(update, send=lambda state, _: send_along_edges(state, index, F.col("best"), where="speaks"))
 
 
-def _keep_mutual_links(vertex: Vertex, inbox: dict[str, Any], superstep: int) -> tuple[Vertex, Outbox]:
+def _keep_mutual_links(vertex: Vertex, inbox: Iterator[dict[str, Any]], superstep: int) -> tuple[Vertex, Outbox]:
     if superstep == 0:
         message = {"caller": vertex["id"]}
     elif superstep == 1:
-        callers = set(inbox["callers"]) - {vertex["id"]}
+        targets = {edge["dst"] for edge in vertex["out_edges"]} - {vertex["id"]}
+        callers = targets.intersection(received["caller"] for received in inbox)
         weights = {edge["dst"]: [] for edge in vertex["out_edges"] if edge["dst"] in callers}
         for edge in vertex["out_edges"]:
             if edge["dst"] in weights and edge["weight"] is not None:
@@ -64,14 +66,10 @@ def _keep_mutual_links(vertex: Vertex, inbox: dict[str, Any], superstep: int) ->
         vertex["out_edges"] = [{"dst": dst, "weight": min(known, default=None)} for dst, known in weights.items()]
         message = {"degree": len(weights)}
     else:
-        return {**vertex, "received": inbox["degrees"], "active": False}, []
+        return {**vertex, "received": sum(received["degree"] for received in inbox), "active": False}, []
     return vertex, [(edge["dst"], message) for edge in vertex["out_edges"]]
 
 
-def _callers_and_degrees(msg: Column) -> Column:
-    return F.struct(F.collect_set(msg["caller"]).alias("callers"), F.sum(msg["degree"]).alias("degrees"))
-
-
 def _three_greatest(values: list[int], more: list[int | None]) -> list[int]:
     return sorted({*values, *more} - {None}, reverse=True)[:3]
 
@@ -79,9 +77,8 @@ def _three_greatest(values: list[int], more: list[int | None]) -> list[int]:
 MUTUAL_LINKS_MESSAGE = "struct<caller: string, degree: bigint>"
 
 #: Each vertex rewrites its `out_edges` to one per mutual link, and sums its partners' new degrees in
-#: `received`. It halts after superstep 2. Use with `CALLERS_AND_DEGREES`.
-MUTUAL_LINKS = python_program(_keep_mutual_links, MUTUAL_LINKS_MESSAGE)
-CALLERS_AND_DEGREES = AggregateCombiner(_callers_and_degrees, default={"callers": [], "degrees": 0})
+#: `received`. It halts after superstep 2. Use with `Pages`.
+MUTUAL_LINKS = python_program(_keep_mutual_links, MUTUAL_LINKS_MESSAGE, streamed=True)
 
 #: The three greatest distinct payloads, in falling order.
 THREE_GREATEST = FoldCombiner(

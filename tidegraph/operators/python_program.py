@@ -1,6 +1,8 @@
 """Vertex programs written as a plain Python function of one vertex."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,13 +16,18 @@ Vertex = dict[str, Any]
 Outbox = Iterable[tuple[Any, Any]]
 
 
-def python_program(compute: Callable[[Vertex, Any, int], tuple[Vertex, Outbox]], message_type: str) -> VertexProgram:
+def python_program(
+    compute: Callable[[Vertex, Any, int], tuple[Vertex, Outbox]], message_type: str, streamed: bool = False
+) -> VertexProgram:
     """Make a program from `compute(vertex, inbox, superstep)`, which returns `(vertex, [(dst, msg), ...])`.
 
     A vertex is a dict of its columns, which must include `active`. The function may change any
     value but `id`, an `out_edges` list too, and may address any id. `message_type` is the DDL type
     of `msg`. What a vertex sent last stays in its `outbox` column.
 
+    A `streamed` program is run with `Pages`. Its inbox is an iterator over all single messages, of
+    which only a few pages are in memory at a time, however many a hub receives.
+
     Rows cross to Python in Arrow batches. Programs written with Columns stay in the JVM and are
     several times faster.
     """
@@ -31,7 +38,7 @@ def python_program(compute: Callable[[Vertex, Any, int], tuple[Vertex, Outbox]],
         message = T.StructType().add("dst", state["id"].dataType).add("msg", T.DataType.fromDDL(message_type))
 
         def compute_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for inbox, *values in rows:
+            for inbox, *values in _chain_pages(rows, 1 + names.index("id")) if streamed else rows:
                 vertex = dict(zip(names, values, strict=True))
                 own_id = vertex["id"]
                 vertex, outbox = compute(vertex, inbox, superstep)
@@ -40,6 +47,14 @@ def python_program(compute: Callable[[Vertex, Any, int], tuple[Vertex, Outbox]],
                 yield *(vertex[name] for name in names), [(dst, msg) for dst, msg in outbox]
 
         schema = T.StructType([*state, T.StructField("outbox", T.ArrayType(message))])
-        return map_tuples(delivered.select("inbox", *names), compute_all, schema)
+        ordered = delivered.repartition("id").sortWithinPartitions("id") if streamed else delivered
+        return map_tuples(ordered.select("inbox", *names), compute_all, schema)
 
     return VertexProgram(update, send=lambda vertices, _: route_outbox(vertices), sent="size(outbox)")
+
+
+def _chain_pages(rows: Iterator[tuple], id_place: int) -> Iterator[tuple]:
+    """One row per vertex from its consecutive rows, each of which begins with a page of messages."""
+    for _, own_rows in groupby(rows, itemgetter(id_place)):
+        first_page, *values = next(own_rows)
+        yield chain(first_page, chain.from_iterable(map(itemgetter(0), own_rows))), *values

@@ -3,14 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegraph.algorithms.programs import (
-    CALLERS_AND_DEGREES,
-    MUTUAL_LINKS,
-    MUTUAL_LINKS_MESSAGE,
-    greatest_value,
-    token_sharing,
-)
-from tidegraph.operators.combiners import MAX, SUM
+from tidegraph.algorithms.programs import MUTUAL_LINKS, MUTUAL_LINKS_MESSAGE, greatest_value, token_sharing
+from tidegraph.operators.combiners import MAX, SUM, Pages
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import adjacency, init_vertices
 from tidegraph.operators.messaging import attach_inboxes, no_messages
@@ -85,7 +79,7 @@ def vertex_program_python(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, edges = read_graph(spark, data_dir)
     start = adjacency(vertices.select("id"), edges.select("src", "dst", "weight")).drop("out_degree")
     start = init_vertices(start, received=F.lit(0).cast("bigint"))
-    run = run_vertex_program(start, no_messages(start, MUTUAL_LINKS_MESSAGE), MUTUAL_LINKS, CALLERS_AND_DEGREES)
+    run = run_vertex_program(start, no_messages(start, MUTUAL_LINKS_MESSAGE), MUTUAL_LINKS, Pages())
     return run.vertices.selectExpr(
         "id",
         "bigint(size(out_edges)) AS out_degree",
