@@ -6,6 +6,7 @@ adjacency list is ever built, so out-degree has no limit.
 """
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,16 @@ from tidegraph.algorithms.pagerank import DAMPING, RESET
 from tidegraph.functions.chance import random_bits, uniform
 from tidegraph.functions.expressions import named
 from tidegraph.operators.graph import Graph, known_edges
-from tidegraph.plans.layout import partitions_for
-from tidegraph.plans.lineage import stage
+from tidegraph.plans.layout import partitions_for, pinned_partitions
+from tidegraph.plans.lineage import LoopState, checkpoint, stage
 from tidegraph.plans.numbering import number_rows
 
+# Visits are added to the running scores after this many steps.
+STEPS_PER_TALLY = 8
+
+# An origin, a vertex that its walks have reached, and the run of edges that leaves that vertex.
+POSITION = ["id", "dst", "first", "degree", "sinks"]
+
 
 def random_walks(vertices: DataFrame, edges: DataFrame, steps: int = 10, seed: int = 0) -> DataFrame:
     """`(id, walk)`: one walk per vertex over distinct out-neighbours, ending early only at a sink."""
@@ -33,28 +40,34 @@ def random_walks(vertices: DataFrame, edges: DataFrame, steps: int = 10, seed: i
     return walkers.select("id", "walk")
 
 
-def related_vertices(
-    graph: Graph, min_score: float = 0.03, resolution: int = 48, steps: int = 20, seed: int = 0
-) -> DataFrame:
+def related_vertices(graph: Graph, min_score: float = 0.03, resolution: int = 48, seed: int = 0) -> DataFrame:
     """`(id, other_id, score)`: estimates of personalized PageRank from every vertex, down to `min_score`.
 
     The score is the chance that a walk from `id` ends at `other_id`, if it stops with probability
     0.15 before each step and always at a sink. Probability is pushed along all edges while the parts
     stay above 1/`resolution`, and along an evenly spaced random choice of them after that, which is
-    unbiased and bounds the rows per origin. Walks longer than `steps` (4% at 20) are left out.
+    unbiased and bounds the rows per origin. Walks have no length limit: the run ends when none is left.
     """
     arcs = stage(graph.arcs())
     senders = stage(arcs.selectExpr("src AS dst", "false AS to_sink").distinct())
     runs, hops = _number_edges(arcs.join(senders, "dst", "left").fillna({"to_sink": True}))
-    origins = runs.repartition(partitions_for(graph.spark, graph.size * resolution), "id")
-    walkers = origins.withColumns({"mass": F.lit(1.0), "luck": random_bits(seed, "id")})
-    visits = []
-    for _ in range(steps):
-        walkers = stage(_scatter(walkers, resolution).join(hops, "edge").drop("edge"))
-        visits.append(walkers)
-    stopped = F.expr(f"sum(if(degree IS NULL, mass, {RESET}D * mass)) AS score")
-    scores = reduce(DataFrame.union, visits).where("id != dst").groupBy("id", F.expr("dst AS other_id")).agg(stopped)
-    return graph.decode(scores.where(F.col("score") >= min_score), "id", "other_id")
+    state = runs.selectExpr("id", "id AS dst", "first", "degree", "sinks", "0D AS visited", "1D AS mass")
+    loop, steps, walking = LoopState(), count(), True
+    with pinned_partitions(graph.spark, partitions_for(graph.spark, graph.size * resolution)):
+        hops = checkpoint(hops.repartition("edge").sortWithinPartitions("edge"))
+        while walking:
+            walkers, visits = state.where("mass > 0"), [state.withColumn("mass", F.lit(0.0))]
+            for remaining in reversed(range(STEPS_PER_TALLY)):
+                lucky = walkers.withColumn("luck", random_bits(seed, F.lit(str(next(steps))), "id", "dst"))
+                moved = _scatter(lucky, resolution).join(hops, "edge")
+                walkers = loop.defer(moved.groupBy(POSITION).agg(F.sum("mass").alias("mass")), cache=False)
+                visits.append(walkers.selectExpr("*", "0D" if remaining else "mass"))
+            sums = named(visited="sum(visited)", mass="sum(mass)")
+            tally = reduce(DataFrame.union, visits).groupBy(POSITION).agg(*sums)
+            state, totals = loop.advance(tally, staged=True, walking="count_if(mass > 0 AND degree > 0)")
+            walking = totals["walking"]
+    scores = state.selectExpr("id", "dst AS other_id", f"if(degree IS NULL, 1, {RESET}D) * visited AS score")
+    return graph.decode(scores.where("id != other_id").where(F.col("score") >= min_score), "id", "other_id")
 
 
 def _number_edges(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +82,7 @@ def _number_edges(arcs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _scatter(walkers: DataFrame, resolution: int) -> DataFrame:
-    """`(id, edge, mass, luck)`: the part of each walker's mass that moves on, spread over some of its edges."""
+    """`(id, edge, mass)`: the part of each walker's mass that moves on, spread over some of its edges."""
     # Mass that enters a sink counts in full instead of by 0.15, so it is cut that much finer.
     stretches = walkers.where("degree > 0").selectExpr(
         "id",
@@ -90,5 +103,4 @@ def _scatter(walkers: DataFrame, resolution: int) -> DataFrame:
         "id",
         "start + least(floor((part + offset) * edges / parts), edges - 1) AS edge",
         "mass / parts AS mass",
-        "xxhash64(luck, part) AS luck",
     )
