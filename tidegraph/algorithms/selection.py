@@ -3,31 +3,22 @@
 Ties are broken by hashes of the vertices, so results depend on `seed` but not on partitioning.
 """
 
-from collections.abc import Iterator
 from functools import reduce
-from itertools import count
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegraph.algorithms.components import component_roots, least_members
 from tidegraph.algorithms.directed import awaiting_predecessors
 from tidegraph.functions.chance import random_bits
 from tidegraph.operators.combiners import AggregateCombiner
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
-from tidegraph.operators.graph import Graph, init_vertices, known_edges
+from tidegraph.operators.graph import Graph, init_vertices
 from tidegraph.operators.messaging import no_messages, send_along_edges
 from tidegraph.operators.vertex_program import TO_FIXED_POINT, VertexProgram, run_vertex_program
-from tidegraph.plans.lineage import checkpoint_measuring, stage, stage_measuring
+from tidegraph.plans.lineage import LoopState, stage
 
-# Colouring looks for leftover pieces that are small enough for a task once bids stall: when, after
-# the first few, less than this share of the bidders wins.
-MIN_BIDS = 8
-STALLED_SHARE = 0.15
-MAX_PIECE_VERTICES = 1_500
-
-FIRST_FREE_COLOR = "array_min(array_except(sequence(0, size(taken)), taken))"
+UNCOLORED = 2**31 - 1
+CAN_FALL = "size(filter(taken, other -> other < color)) < color"
 
 
 def maximal_independent_set(graph: Graph, seed: int = 0) -> DataFrame:
@@ -62,86 +53,51 @@ def maximal_matching(graph: Graph, seed: int = 0) -> DataFrame:
     Every free sender proposes along a random edge and every receiver accepts one proposal. Edges at
     matched ends then leave the graph, so each pass is smaller than the one before.
     """
-    edges, totals = stage_measuring(graph.arcs())
+    remaining = LoopState()
+    edges, totals = remaining.advance(graph.arcs(), staged=True)
     matches = [edges.limit(0)]
     while totals["rows"]:
         luck = random_bits(seed + len(matches), "src", "dst")
         proposals = edges.groupBy("src").agg(F.min_by("dst", luck).alias("dst"))
         accepted = stage(proposals.groupBy("dst").agg(F.min_by("src", luck).alias("src")))
         matches.append(accepted)
-        edges, totals = stage_measuring(
-            edges.join(accepted.select("src"), "src", "left_anti").join(accepted.select("dst"), "dst", "left_anti")
-        )
+        free = edges.join(accepted.select("src"), "src", "left_anti").join(accepted.select("dst"), "dst", "left_anti")
+        edges, totals = remaining.advance(free, staged=True)
     return graph.decode(reduce(DataFrame.unionByName, matches), "src", "dst")
 
 
 def greedy_coloring(graph: Graph, seed: int = 0) -> DataFrame:
     """`(id, color)`: neighbours differ, and a vertex has a neighbour of every colour below its own.
 
-    Uncoloured vertices bid for their first free colour, and neighbours with the same bid draw lots.
-    That colours the bulk of a graph quickly but gains only one vertex per bid in a clique. What is
-    left soon falls apart into separate dense pieces, and each piece of bounded size is finished at
-    once inside a task; larger ones go on bidding.
+    Every vertex that has a free colour below its own bids for one. Bidders are ranked, and one that
+    has r better-ranked rivals next to it takes its free colour number r, so a whole clique is
+    coloured in one pass. Of neighbours with the same bid the better wins. Colours only fall, and the
+    passes end when none can.
     """
-    edges = graph.neighbours()
-    waiting, remaining = graph.vertices().selectExpr("id", "CAST(array() AS array<int>) AS taken"), graph.size
-    colored = [waiting.selectExpr("id", "0 AS color").limit(0)]
-    seeds = count(seed)
-    while remaining:
-        with edge_index(edges, vertex_count=remaining) as index:
-            winners, waiting = _hold_bids(index, waiting, seeds)
-        edges = stage(known_edges(waiting, index.edges))
-        finished = stage(_color_small_pieces(waiting, edges))
-        colored += [winners, finished]
-        waiting, totals = stage_measuring(waiting.join(finished, "id", "left_anti"))
-        edges, remaining = known_edges(waiting, edges), totals["rows"]
-    return graph.decode(reduce(DataFrame.union, colored), "id")
-
-
-def _hold_bids(index: EdgeIndex, waiting: DataFrame, seeds: Iterator[int]) -> tuple[DataFrame, DataFrame]:
-    """`(id, color)` of the winners, and the losers with the colours that their neighbours have `taken`."""
-    winners = []
-    for seed in seeds:
-        state, totals = checkpoint_measuring(_bid(index, waiting, seed), won="count_if(won)")
-        winners.append(state.where("won").select("id", "color"))
-        waiting = _note_taken_colors(index, state)
-        stalled = len(winners) >= MIN_BIDS and totals["won"] < STALLED_SHARE * totals["rows"]
-        if stalled or totals["won"] == totals["rows"]:
-            break
-    return reduce(DataFrame.union, winners), stage(waiting)
-
-
-def _bid(index: EdgeIndex, waiting: DataFrame, seed: int) -> DataFrame:
-    bids = waiting.selectExpr("id", "taken", f"{FIRST_FREE_COLOR} AS color")
-    luckier = index.expand(bids).where(random_bits(seed, "id") < random_bits(seed, "dst"))
-    rivals = luckier.groupBy(F.expr("dst AS id")).agg(F.expr("collect_set(color) AS rivals"))
-    return bids.join(rivals, "id", "left").selectExpr(
-        "id", "taken", "color", "array_contains(rivals, color) IS NOT TRUE AS won"
-    )
-
-
-def _note_taken_colors(index: EdgeIndex, state: DataFrame) -> DataFrame:
-    news = index.expand(state).where("won").groupBy(F.expr("dst AS id")).agg(F.expr("collect_set(color) AS news"))
-    return (
-        state.where("NOT won")
-        .join(news, "id", "left")
-        .selectExpr("id", "coalesce(array_union(taken, news), taken) AS taken")
-    )
-
-
-def _color_small_pieces(waiting: DataFrame, edges: DataFrame) -> DataFrame:
-    pieces = waiting.join(least_members(component_roots(edges)), "id", "left")
-    small = pieces.where(f"coalesce(size, 1) <= {MAX_PIECE_VERTICES}")
-    small = stage(small.selectExpr("id", "taken", "coalesce(least, id) AS piece"))
-    inner_edges = edges.toDF("id", "dst").join(small, "id", "left_semi")
-    lists = inner_edges.groupBy("id").agg(F.collect_list("dst").alias("others"))
-    members = small.join(lists, "id", "left").withColumn("others", F.coalesce("others", F.array()))
-    return members.groupBy("piece").applyInPandas(_color_in_turn, "id bigint, color int")
-
-
-def _color_in_turn(piece: pd.DataFrame) -> pd.DataFrame:
-    colors = {}
-    for vertex, taken, others in sorted(zip(piece["id"], piece["taken"], piece["others"], strict=True)):
-        used = {*taken, *map(colors.get, others)}
-        colors[vertex] = next(color for color in count() if color not in used)
-    return pd.DataFrame(colors.items(), columns=["id", "color"])
+    neighbours, loop = stage(graph.neighbours()), LoopState()
+    # Higher degree ranks first, so no vertex has more than sqrt(2m) better-ranked neighbours.
+    rank = F.struct("count", random_bits(seed, "src").alias("luck"), "src").alias("rank")
+    ranks = stage(neighbours.groupBy("src").count().select("src", rank))
+    ends = neighbours.join(ranks.toDF("src", "own"), "src").join(ranks.toDF("dst", "other"), "dst")
+    with edge_index(ends.selectExpr("src", "dst", "own > other AS outranks")) as index:
+        state = loop.defer(index.degrees.selectExpr("id", f"{UNCOLORED} AS color", f"array({UNCOLORED}) AS taken"))
+        while True:
+            colors = loop.defer(_hold_bids(index, state, loop))
+            around = index.expand(colors).groupBy(F.expr("dst AS id")).agg(F.collect_set("color").alias("taken"))
+            state, totals = loop.advance(colors.join(around, "id"), bidders=f"count_if({CAN_FALL})")
+            if not totals["bidders"]:
+                return graph.for_all_vertices(state.select("id", "color"), color=0)
+
+
+def _hold_bids(index: EdgeIndex, state: DataFrame, loop: LoopState) -> DataFrame:
+    """`(id, color)` after one pass of bids."""
+    bidders = state.where(CAN_FALL)
+    claims = index.expand(bidders).where("outranks")
+    rivals = claims.groupBy(F.expr("dst AS id")).agg(F.expr("int(count(*)) AS rivals"))
+    free = "array_except(sequence(0, least(color - 1, size(taken) + rivals)), taken)"
+    bids = bidders.join(rivals, "id", "left").fillna({"rivals": 0})
+    bids = loop.defer(bids.selectExpr("id", f"{free}[rivals % size({free})] AS bid"))
+    better = index.expand(bids).where("outranks").groupBy(F.expr("dst AS id"))
+    contested = bids.join(better.agg(F.collect_set("bid").alias("claimed")), "id", "left")
+    won = contested.where("array_contains(claimed, bid) IS NOT TRUE").select("id", "bid")
+    return state.join(won, "id", "left").selectExpr("id", "coalesce(bid, color) AS color")
