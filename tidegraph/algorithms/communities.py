@@ -16,12 +16,12 @@ from tidegraph.plans.skew import with_group_total
 
 # Only this share of the vertices moves in one sweep, so that neighbours do not keep swapping places.
 MOVING_SHARE = 0.6
-# A level ends after this many sweeps, or once all possible moves promise less modularity than this.
-SWEEPS_PER_LEVEL = 10
+# After a level that lost modularity, the share shrinks by this factor.
+CAUTION = 0.7
+# A level ends once all possible moves together promise less modularity than this.
 LEVEL_TOLERANCE = 0.02
-# The search ends when a fresh level promises less than this, or after this many levels without a gain.
-FINAL_TOLERANCE = 0.004
-MAX_SETBACKS = 3
+# A sweep that gains less than this ends its level, and a fresh level that cannot expect as much ends the search.
+LEAST_GAIN = 0.0025
 
 
 def label_propagation(graph: Graph, iterations: int = 10) -> DataFrame:
@@ -76,10 +76,10 @@ def _louvain(graph: Graph) -> tuple[list[DataFrame], float]:
     if not total:
         return [], 0.0
     strengths, modularity = _measure(edges, total)
-    levels, setbacks = [], 0
+    levels, share = [], MOVING_SHARE
     for attempt in count():
         with edge_index(_ballots(edges, strengths)) as index:
-            roots = _move_vertices(index, strengths, total, attempt)
+            roots = _move_vertices(index, strengths, total, share, attempt)
         if roots is None:
             break
         merged = stage(relabel(edges, roots).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
@@ -88,8 +88,8 @@ def _louvain(graph: Graph) -> tuple[list[DataFrame], float]:
         if reached > modularity:
             levels.append(roots)
             edges, strengths, modularity = merged, merged_strengths, reached
-        elif (setbacks := setbacks + 1) > MAX_SETBACKS:
-            break
+        elif reached < modularity:
+            share *= CAUTION
     return levels, modularity
 
 
@@ -108,13 +108,13 @@ def _ballots(edges: DataFrame, strengths: DataFrame) -> DataFrame:
     return links.unionByName(strengths.selectExpr("id AS src", "id AS dst", "0L AS weight", "strength AS dst_strength"))
 
 
-def _move_vertices(index: EdgeIndex, strengths: DataFrame, total: int, attempt: int) -> DataFrame | None:
+def _move_vertices(index: EdgeIndex, strengths: DataFrame, total: int, share: float, attempt: int) -> DataFrame | None:
     """Let vertices join the neighbouring community that gains most; None if no move is worth making."""
     gain = f"link - strength / {total} * (mass - if(own, strength, 0))"
     state = strengths.selectExpr("id", "id AS community", "strength AS mass")
-    loop = LoopState()
-    for sweep in range(SWEEPS_PER_LEVEL):
-        seed = attempt * SWEEPS_PER_LEVEL + sweep
+    loop, gained = LoopState(), 0.0
+    for sweep in count():
+        seed = attempt << 32 | sweep
         options = (
             index.expand(state)
             .groupBy("dst", F.expr("dst_strength AS strength"), "community", "mass")
@@ -124,16 +124,19 @@ def _move_vertices(index: EdgeIndex, strengths: DataFrame, total: int, attempt:
         choices = options.groupBy(F.expr("dst AS id"), "strength").agg(
             *named(best="max(struct(gain, own, luck, community))", stay="max(if(own, struct(gain, community), NULL))")
         )
-        may_move = uniform(seed, "id", "strength") < MOVING_SHARE
+        may_move = uniform(seed, "id", "strength") < share
         chosen = F.when(may_move, F.col("best.community")).otherwise(F.col("stay.community"))
+        prospects = named(promise="best.gain - stay.gain", held="stay.gain")
         moved, totals = loop.advance(
-            choices.select("id", "strength", chosen.alias("community"), F.expr("best.gain - stay.gain AS promise")),
+            choices.select("id", "strength", chosen.alias("community"), *prospects),
             promise=f"2 * sum(promise) / {total}",
+            gained=f"sum(held) / {total}",
         )
-        if sweep == 0 and totals["promise"] < FINAL_TOLERANCE:
+        if sweep == 0 and share * totals["promise"] < LEAST_GAIN:
             return None
-        if sweep > 0 and totals["promise"] < LEVEL_TOLERANCE:
+        if sweep > 0 and (totals["promise"] < LEVEL_TOLERANCE or totals["gained"] - gained < LEAST_GAIN):
             break
+        gained = totals["gained"]
         state = with_group_total(moved, "community", F.col("strength"), "mass").select("id", "community", "mass")
     return stage(moved.selectExpr("id", "community AS root"))
 
