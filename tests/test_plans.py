@@ -16,7 +16,7 @@ from tidegraph.operators.messaging import deliver, send_along_edges
 from tidegraph.plans.layout import MAX_PARTITION_ROWS, partitions_for, pinned_partitions, session_settings
 from tidegraph.plans.lineage import LoopState, checkpoint, scratch_scope, shared_folder, stage
 from tidegraph.plans.numbering import number_rows
-from tidegraph.plans.skew import expand_ranges, top_per_group, with_group_total
+from tidegraph.plans.skew import expand_ranges, pairs_within_groups, top_per_group, with_group_total
 from tidegraph.queries.messages import message_deliver
 
 
@@ -136,6 +136,13 @@ def test_group_totals_do_not_gather_a_hot_group(spark):
     assert largest_share(totals, F.spark_partition_id()) < 0.3
 
 
+def test_the_pairs_of_one_large_group_are_made_by_all_tasks(spark):
+    with pinned_partitions(spark, 8):
+        pairs = pairs_within_groups(spark.range(1500).selectExpr("id", "0 AS team"), "team", "id", "other")
+        assert largest_share(pairs, F.spark_partition_id()) < 0.3
+        assert pairs.selectExpr("count(*)", "sum(id * other)").first() == (1500**2, sum(range(1500)) ** 2)
+
+
 def test_top_rows_are_picked_before_the_shuffle(spark, plan_of):
     best = top_per_group(spark.range(100).selectExpr("id", "id % 2 AS team"), ["team"], [F.desc("id")], 1)
     assert "Partial" in plan_of(best)

@@ -1,13 +1,11 @@
 """Exact co-citation similarity that survives referrers with very many out-edges."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.operators.graph import Graph, both_ways
-from tidegraph.plans.lineage import stage, stage_measuring
-from tidegraph.plans.skew import top_per_group
+from tidegraph.plans.lineage import stage
+from tidegraph.plans.skew import pairs_within_groups, top_per_group
 
 MIN_SHARED = 2
 
@@ -23,11 +21,9 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
       `broad_degree` rows per edge, and their broad overlap is added from their lists of broad referrers.
     * They share only broad referrers. Then vertices with the same list are interchangeable but for
       their degree, and only the few with the lowest degree can be among anybody's closest.
-
-    At most sqrt(m) referrers are treated as broad, which bounds those lists.
     """
-    arcs, totals = stage_measuring(graph.arcs())
-    broad = _broad_referrers(arcs, broad_degree, at_most=math.isqrt(totals["rows"]))
+    arcs = stage(graph.arcs())
+    broad = stage(arcs.groupBy("src").agg(F.count("*").alias("reach")).where(F.col("reach") > broad_degree))
     arcs = stage(arcs.join(broad, "src", "left"))
     broad_list = "sort_array(collect_list(if(reach > 0, struct(reach, src), NULL))).src AS broad"
     targets = arcs.groupBy(F.expr("dst AS id")).agg(F.expr("count(*) AS degree"), F.expr(broad_list))
@@ -42,14 +38,6 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
     return graph.decode(closest.select("id", "other_id", "place", "shared", "similarity"), "id", "other_id")
 
 
-def _broad_referrers(arcs: DataFrame, degree: int, at_most: int) -> DataFrame:
-    """`(src, reach)` of the referrers above `degree`, which is raised until `at_most` of them are left."""
-    above = stage(arcs.groupBy("src").agg(F.count("*").alias("reach")).where(F.col("reach") > degree))
-    # One row per distinct degree, of which m edges allow only about sqrt(2m).
-    histogram = above.groupBy("reach").count().selectExpr("reach", "sum(count) OVER (ORDER BY reach DESC) AS at_least")
-    return stage(above.join(histogram.where(F.col("at_least") <= at_most), "reach", "left_semi"))
-
-
 def _with_narrow_referrer(narrow_arcs: DataFrame, targets: DataFrame) -> DataFrame:
     # The less cited vertex comes first in a pair, so the long lists of hubs are not shuffled with the pairs.
     cited = F.expr("sort_array(collect_list(struct(degree, dst))).dst AS cited")
@@ -77,19 +65,18 @@ def _by_broad_referrers(targets: DataFrame, count: int) -> DataFrame:
     members = targets.where(f"size(broad) >= {MIN_SHARED}")
     # One spare, since a vertex cannot be its own partner.
     delegates = stage(top_per_group(members, ["broad"], ["degree", "id"], count + 1))
+    numbered = F.min("id").alias("list"), F.expr("collect_list(struct(id AS dst, degree AS other_degree)) AS delegates")
+    lists = stage(delegates.groupBy("broad").agg(*numbered))
     # Two lists with two referrers in common still share one when each loses its broadest.
-    keys = delegates.where("place = 1").selectExpr("broad", "explode(slice(broad, 1, size(broad) - 1)) AS referrer")
+    keys = stage(lists.selectExpr("list", "explode(slice(broad, 1, size(broad) - 1)) AS referrer"))
     overlaps = (
-        keys.join(keys.toDF("other_broad", "referrer"), "referrer")
-        .withColumn("common", F.array_intersect("broad", "other_broad"))
-        .where(f"size(common) >= {MIN_SHARED} AND referrer = get(common, 0)")
-        .selectExpr("broad", "other_broad", "bigint(size(common)) AS shared")
-    )
-    partners = overlaps.join(
-        delegates.selectExpr("broad AS other_broad", "id AS dst", "degree AS other_degree"), "other_broad"
-    )
-    partners = stage(
-        top_per_group(partners.drop("other_broad"), ["broad", "shared"], ["other_degree", "dst"], count + 1)
+        pairs_within_groups(keys, "referrer", "list", "other_list")
+        .distinct()
+        .join(lists.toDF("other_broad", "other_list", "delegates"), "other_list")
+        .join(lists.drop("delegates"), "list")
+        .selectExpr("broad", "bigint(size(array_intersect(broad, other_broad))) AS shared", "delegates")
     )
+    partners = overlaps.where(f"shared >= {MIN_SHARED}").selectExpr("broad", "shared", "inline(delegates)")
+    partners = stage(top_per_group(partners, ["broad", "shared"], ["other_degree", "dst"], count + 1))
     paired = members.join(partners, "broad").where("id != dst")
     return paired.selectExpr("id AS src", "dst", "shared", "degree + other_degree AS degrees")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE_PIECE = 10_000
+PAIR_BLOCK = 256
 
 
 def top_per_group(
@@ -35,6 +36,21 @@ def with_group_total(frame: DataFrame, key: str, value: Column, name: str, sprea
     return sliced.join(totals, "_slice").drop("_slice")
 
 
+def pairs_within_groups(members: DataFrame, key: str, member: str, other: str) -> DataFrame:
+    """`(member, other)` for every ordered pair that shares a `key`, once per such key.
+
+    A group is dealt into blocks, and every two blocks meet under a join key of their own, so a large
+    group keeps all tasks busy. The partition count is fixed because the input is far smaller than the output.
+    """
+    sized = with_group_total(members, key, F.lit(1), "_size", spread_by=member)
+    blocks = f"ceil(_size / {PAIR_BLOCK})"
+    dealt = sized.selectExpr(key, member, f"pmod(xxhash64({member}), {blocks})", f"explode(sequence(0, {blocks} - 1))")
+    partitions, tile = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_row", "_column"]
+    rows = dealt.toDF(key, member, "_row", "_column").repartition(partitions, *tile)
+    columns = dealt.toDF(key, other, "_column", "_row").repartition(partitions, *tile)
+    return rows.join(columns, tile).select(member, other)
+
+
 def expand_ranges(frame: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """One row per integer from `first` to `last`. Long ranges are cut up and shared among tasks first."""
     pieces = frame.withColumn("_start", F.expr(f"explode(sequence({first}, {last}, {RANGE_PIECE}L))"))
