@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidegraph.algorithms import communities, components, density, directed, selection
+from tidegraph.algorithms import communities, components, density, directed, forests, selection
 from tidegraph.algorithms import semi_clusters as semi_clustering
 from tidegraph.algorithms.similarity import most_cocited
 from tidegraph.operators.graph import Graph
@@ -127,5 +127,11 @@ def bipartite_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.maximal_matching(_graph(spark, data_dir))
 
 
+def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vertex placed under the target of its strongest link, with the number and total score of all below it."""
+    vertices, edges = read_graph(spark, data_dir)
+    return forests.strongest_link_hierarchy(Graph(vertices, edges), vertices.select("id", "score"))
+
+
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(*read_graph(spark, data_dir))
