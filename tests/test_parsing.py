@@ -8,7 +8,8 @@ from tests.support.tables import frame
 from tidegraph.functions.fields import parse_integer
 from tidegraph.functions.links import parse_links
 from tidegraph.plans.layout import session_settings
-from tidegraph.sources.text import line_separator, read_lines, write_lines
+from tidegraph.sources.results import format_ranks, read_ranks, write_results
+from tidegraph.sources.text import copy_to_text, line_separator, read_lines, write_lines
 
 WELL_FORMED = {
     None: [],
@@ -41,8 +42,16 @@ def test_link_targets(spark):
 
 def test_external_entities_are_never_fetched(spark, tmp_path):
     (tmp_path / "entity.txt").write_text("fetched")
-    body = f'<!DOCTYPE link [<!ENTITY e SYSTEM "file://{tmp_path}/entity.txt">]><link><target>&e;</target></link>'
-    assert_rows(parsed(spark, [body]), [(body, [], True)])
+    body = f'<!DOCTYPE link [<!ENTITY e SYSTEM "file://{tmp_path}/entity.txt">]><link><target>&e;T</target></link>'
+    undeclared = "<!DOCTYPE link><link>&e;</link>"
+    assert_rows(parsed(spark, [body, undeclared]), [(body, ["T"], False), (undeclared, [], True)])
+
+
+def test_ids_that_a_line_cannot_hold_are_counted_instead_of_written(spark, tmp_path):
+    ids = ["7\nb", "\N{ZERO WIDTH NO-BREAK SPACE}c", "a\tb\r"]
+    ranks, path = frame(spark, [(vertex, 0.5) for vertex in ids], "id string, rank double"), str(tmp_path / "ranks")
+    assert write_results(format_ranks(ranks), path) == 2
+    assert_rows(read_ranks(spark, path), {ids[2]: 0.5})
 
 
 def test_only_plain_64_bit_integers_are_numbers(spark):
@@ -52,10 +61,11 @@ def test_only_plain_64_bit_integers_are_numbers(spark):
     assert_rows(texts.select("text", parse_integer(F.col("text"))), numbers)
 
 
-def test_line_numbers_follow_files_and_blocks(spark, tmp_path):
+@pytest.mark.parametrize(("first", "second"), [("aa.txt", "b.txt"), ("part-99999-x.txt", "part-100000-x.txt")])
+def test_line_numbers_follow_files_and_blocks(spark, tmp_path, first, second):
     lines = [f"line {number}" for number in range(60)]
-    (tmp_path / "a.txt").write_text("\n".join(lines[:10]))
-    (tmp_path / "b.txt").write_text("\r\n".join(lines[10:]))
+    (tmp_path / first).write_text("\n".join(lines[:10]))
+    (tmp_path / second).write_text("\r\n".join(lines[10:]))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 100}):
         assert [row.line for row in read_lines(spark, str(tmp_path)).orderBy("line_no").collect()] == lines
 
@@ -66,3 +76,7 @@ def test_stored_lines_survive_a_trip_through_text(spark, tmp_path, odd_line):
     separator = line_separator(lines)
     write_lines(lines, path, separator)
     assert_rows(read_lines(spark, path, separator).select("line"), lines)
+
+    numbered = lines.selectExpr("-length(line) AS line_no", "line")
+    copy = copy_to_text(numbered, str(tmp_path), numbered=True)
+    assert_rows(read_lines(spark, copy.path, copy.line_sep, numbered=True), numbered)

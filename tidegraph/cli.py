@@ -22,7 +22,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tidegraph").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(f"tidegraph {arguments.job}", arguments.master)
     settings = JobSettings(
-        arguments.input, arguments.output, arguments.partitions, arguments.strict, arguments.work_dir
+        arguments.input,
+        arguments.output,
+        arguments.partitions,
+        arguments.strict,
+        arguments.work_dir,
+        log_supersteps=arguments.log_supersteps,
     )
     try:
         with scratch_scope():
@@ -51,7 +56,8 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("input", help="text file, folder or glob to read")
     shared.add_argument("output", help="text folder to create")
-    shared.add_argument("--partitions", type=_positive, help="partitions per superstep (default: sized from the graph)")
+    shared.add_argument("--partitions", type=_positive, help="partitions per shuffle (default: sized from the graph)")
+    shared.add_argument("--log-supersteps", action="store_true", help="time and count every superstep on its own")
     shared.add_argument("--strict", action="store_true", help="stop on lines that cannot be read")
     shared.add_argument("--work-dir", help="folder for rejected lines and saved supersteps (default: OUTPUT.work)")
     shared.add_argument("--master", help="Spark master, if not given to spark-submit")

@@ -5,6 +5,7 @@ a target that holds markup into pieces.
 """
 
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -21,8 +22,8 @@ def parse_links(body: Column) -> Column:
     """A struct of the `targets` in an XML body and, if it is not well-formed, the parser's `error`.
 
     A target is the whole text of a `<target>` directly inside a `<link>`, in any namespace and at
-    any depth. Null and malformed bodies have none. External entities are never fetched; a body that
-    uses one counts as malformed.
+    any depth. Null and malformed bodies have none. External entities are never fetched; they count
+    as empty.
     """
     return F.arrow_udf(_parse_batch, PARSED_BODY)(body)
 
@@ -35,8 +36,8 @@ def _parse_body(body: str | None) -> tuple[list[str], str | None]:
     if body is None:
         return [], None
     try:
-        root = ElementTree.fromstring(body)
-    except ElementTree.ParseError as error:
+        root = _parse_with_entities(body) if "<!DOCTYPE" in body else ElementTree.fromstring(body)
+    except (ElementTree.ParseError, expat.ExpatError) as error:
         return [], str(error)
     targets = [
         "".join(child.itertext())
@@ -46,3 +47,11 @@ def _parse_body(body: str | None) -> tuple[list[str], str | None]:
         if child.tag.rpartition("}")[2] == "target"
     ]
     return targets, None
+
+
+def _parse_with_entities(body: str) -> ElementTree.Element:
+    # ElementTree's own parser takes an entity that it has not fetched for an undefined one.
+    tree, parser = ElementTree.TreeBuilder(), expat.ParserCreate(namespace_separator="}")
+    parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = tree.start, tree.end, tree.data
+    parser.Parse(body, True)
+    return tree.close()

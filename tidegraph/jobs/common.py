@@ -1,12 +1,21 @@
 """What the file-to-file jobs share: their settings, the quarantine and the restart folder."""
 
 import logging
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tidegraph.errors import RejectedLinesError
-from tidegraph.sources.files import anything_matches, path_exists
+from tidegraph.functions.expressions import named
+from tidegraph.plans.layout import session_settings
+from tidegraph.plans.lineage import Measured
+from tidegraph.sources.files import anything_matches, create_marker, path_exists, rename_folder
+from tidegraph.sources.results import unwritable, write_results
+from tidegraph.sources.text import read_lines
 from tidegraph.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -18,12 +27,15 @@ class JobSettings:
 
     Attributes:
         input_path: a text file, folder or glob.
-        output_path: the text folder to create. It must not exist.
-        partitions: the partition count of the supersteps; by default sized from the graph.
+        output_path: the text folder to create. It must not exist, unless this very job has made it.
+        partitions: the partition count of all shuffles; by default the session's while reading, and
+            sized from the graph in the supersteps.
         strict: stop on lines that cannot be read, instead of only setting them aside.
-        work_dir: holds the quarantine, reports and saved supersteps; by default `<output_path>.work`.
+        work_dir: holds the quarantine, reports, parsed input and saved supersteps; by default `<output_path>.work`.
             A stopped job that is started again on the same input continues from there.
         line_sep: what ends an input line; by default any of LF, CR and CRLF.
+        numbered: every input line begins with its number and a tab, so the files may be in any order.
+        log_supersteps: time and count every superstep on its own, instead of several at once.
     """
 
     input_path: str
@@ -32,22 +44,74 @@ class JobSettings:
     strict: bool = False
     work_dir: str | None = None
     line_sep: str | None = None
+    numbered: bool = False
+    log_supersteps: bool = False
 
     def work_path(self, name: str) -> str:
         """The path of `name` in the work folder."""
         return f"{self.work_dir or self.output_path.rstrip('/') + '.work'}/{name}"
 
 
-def check_paths(spark: SparkSession, settings: JobSettings) -> None:
-    """Fail before the work is done rather than after it."""
+@dataclass(frozen=True)
+class JobRun:
+    """The steps that let a job be stopped at any point and started again. Made by `job_run`.
+
+    `key` stands for the job and its input files, so that nothing saved for other data is used.
+    """
+
+    spark: SparkSession
+    settings: JobSettings
+    key: str
+
+    @property
+    def published(self) -> bool:
+        """Whether this job's complete output is in place."""
+        return path_exists(self.spark, f"{self.settings.output_path}/_JOB_{self.key}")
+
+    def lines(self) -> DataFrame:
+        """The input as `(line_no, line)`."""
+        return read_lines(self.spark, self.settings.input_path, self.settings.line_sep, self.settings.numbered)
+
+    def parsed_once(self, parsed: DataFrame, **aggregates: str) -> Measured:
+        """Keep the parsed input in the work folder and measure it. A restart reads that copy instead."""
+        table = VersionedTable(self.spark, self.settings.work_path(f"parsed/{self.key}"))
+        measures, seen = named(rows="count(*)", **aggregates), Observation()
+        if table.latest_version() >= 0:
+            return table.read(), table.read().agg(*measures).first().asDict()
+        table.replace(parsed.observe(seen, *measures))
+        return table.read(), seen.get
+
+    def publish(self, rows: DataFrame) -> None:
+        """Write formatted rows beside the output folder, and give them its name only once they are complete.
+
+        Rows whose ids a line cannot hold go to `unwritable` in the work folder.
+        """
+        if self.published:
+            return
+        partial = f"{self.settings.output_path.rstrip('/')}.partial-{uuid.uuid4().hex}"
+        if write_results(rows, partial):
+            VersionedTable(self.spark, self.settings.work_path("unwritable")).replace(rows.where(unwritable()))
+        create_marker(self.spark, f"{partial}/_JOB_{self.key}")
+        rename_folder(self.spark, partial, self.settings.output_path)
+
+
+@contextmanager
+def job_run(spark: SparkSession, settings: JobSettings, *parameters: object) -> Iterator[JobRun]:
+    """Check the paths before any work is done, and apply the partition count for the length of a `with` block."""
     if not anything_matches(spark, settings.input_path):
         raise FileNotFoundError(f"There is no input at {settings.input_path}.")
-    if path_exists(spark, settings.output_path):
+    listing = spark.read.format("binaryFile").load(settings.input_path)
+    described = F.lit(repr((*parameters, settings.line_sep, settings.numbered)))
+    files = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    run = JobRun(spark, settings, key=listing.agg(F.hex(F.xxhash64(files, described))).first()[0])
+    if path_exists(spark, settings.output_path) and not run.published:
         raise FileExistsError(f"The output folder {settings.output_path} exists already.")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": settings.partitions} if settings.partitions else {}):
+        yield run
 
 
 def fingerprint(*columns: str) -> str:
-    """A SQL aggregate that identifies the input, so that supersteps saved for other data are not resumed."""
+    """A SQL aggregate that identifies a graph, so that supersteps saved for another are not resumed."""
     return f"coalesce(sum(CAST(xxhash64({', '.join(columns)}) AS decimal(20, 0))), 0)"
 
 

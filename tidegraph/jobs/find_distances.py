@@ -6,46 +6,50 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegraph.algorithms.shortest_paths import shortest_paths
-from tidegraph.jobs.common import JobSettings, check_paths, fingerprint, quarantine
+from tidegraph.algorithms.shortest_paths import logged_shortest_paths, shortest_paths
+from tidegraph.jobs.common import JobSettings, fingerprint, job_run, quarantine
 from tidegraph.operators.vertex_program import TO_FIXED_POINT
 from tidegraph.plans.lineage import stage_measuring
 from tidegraph.sources.graph_text import parse_graph_text, seeded_graph
 from tidegraph.sources.results import format_distances
-from tidegraph.sources.text import read_lines, write_lines
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class DistanceReport:
-    """The written `(id, dist, line)` rows, and counts of what the file held."""
+    """The written `(id, dist, line)` rows, counts of what the file held and, if asked for, the log of supersteps."""
 
     distances: DataFrame
     vertices: int
     seeds: int
     rejected: int
+    supersteps: DataFrame | None
 
 
 def find_distances(spark: SparkSession, settings: JobSettings) -> DistanceReport:
     """Write `id<TAB>distance` for every vertex of a graph text file, with `inf` where no seed reaches it."""
-    check_paths(spark, settings)
-    parsed = parse_graph_text(read_lines(spark, settings.input_path, settings.line_sep))
-    for_the_quarantine = {name: F.expr(f"if(kind = 'rejected', {name}, NULL)") for name in ("line_no", "line")}
-    parsed, found = stage_measuring(
-        parsed.withColumns(for_the_quarantine),
-        rejected="count_if(kind = 'rejected')",
-        seeds="count_if(kind = 'seed')",
-        fingerprint=fingerprint("kind", "id", "dst", "amount"),
-    )
-    quarantine(parsed.where("kind = 'rejected'").select("line_no", "line"), found["rejected"], settings)
-
-    graph = seeded_graph(parsed)
-    vertices, declared = stage_measuring(graph.vertices)
-    log.info("Read %s vertices and %s seed messages.", declared["rows"], found["seeds"])
-
-    progress_dir = settings.work_path(f"supersteps/graph_{found['fingerprint']}")
-    options = replace(TO_FIXED_POINT, partitions=settings.partitions, progress_dir=progress_dir)
-    distances = format_distances(shortest_paths(vertices, graph.edges, graph.seeds, options=options))
-    write_lines(distances, settings.output_path)
-    return DistanceReport(distances, declared["rows"], found["seeds"], found["rejected"])
+    with job_run(spark, settings, "distances") as job:
+        for_the_quarantine = {name: F.expr(f"if(kind = 'rejected', {name}, NULL)") for name in ("line_no", "line")}
+        parsed, found = job.parsed_once(
+            parse_graph_text(job.lines()).withColumns(for_the_quarantine),
+            rejected="count_if(kind = 'rejected')",
+            seeds="count_if(kind = 'seed')",
+            fingerprint=fingerprint("kind", "id", "dst", "amount"),
+        )
+        quarantine(parsed.where("kind = 'rejected'").select("line_no", "line"), found["rejected"], settings)
+
+        vertices, edges, seeds = seeded_graph(parsed)
+        vertices, declared = stage_measuring(vertices)
+        log.info("Read %s vertices and %s seed messages.", declared["rows"], found["seeds"])
+
+        progress_dir = settings.work_path(f"supersteps/graph_{found['fingerprint']}_{settings.log_supersteps:d}")
+        options = replace(TO_FIXED_POINT, partitions=settings.partitions, progress_dir=progress_dir)
+        if settings.log_supersteps:
+            distances, supersteps = logged_shortest_paths(vertices, edges, seeds, options)
+        else:
+            distances, supersteps = shortest_paths(vertices, edges, seeds, options=options), None
+        written = format_distances(distances)
+        job.publish(written)
+    return DistanceReport(written, declared["rows"], found["seeds"], found["rejected"], supersteps)
+

@@ -6,14 +6,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidegraph.algorithms.pagerank import TEN_UPDATES, pagerank, ranks_at_least
+from tidegraph.algorithms.pagerank import TEN_UPDATES, ranks_at_least, run_pagerank
 from tidegraph.functions.links import parse_links
-from tidegraph.jobs.common import JobSettings, check_paths, fingerprint, quarantine
+from tidegraph.jobs.common import JobRun, JobSettings, fingerprint, job_run, quarantine
 from tidegraph.operators.grouping import keep_first
 from tidegraph.plans.lineage import Measured, stage_measuring
 from tidegraph.sources.articles import decoded_body, link_graph, split_article_lines
 from tidegraph.sources.results import format_ranks
-from tidegraph.sources.text import read_lines, write_lines
 from tidegraph.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -21,13 +20,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ArticleRanking:
-    """The written `(title, rank)` rows, and counts of what the dump held."""
+    """The written `(title, rank)` rows, counts of what the dump held and, if asked for, the log of supersteps."""
 
     ranks: DataFrame
     lines: int
     articles: int
     malformed: int
     rejected: int
+    supersteps: DataFrame | None
 
 
 def rank_article_dump(
@@ -37,32 +37,34 @@ def rank_article_dump(
 
     The first line of a title is its article, and N is the number of all lines. Articles with
     malformed XML stay in the graph without links, and are listed under `malformed` in the work
-    folder. The dump is scanned once, and the bodies are never shuffled.
+    folder. The dump is parsed once, also across restarts, and the bodies are never shuffled.
     """
-    check_paths(spark, settings)
-    lines, found = _read_and_report(spark, settings)
-    firsts = keep_first(lines, ["title"], ["line_no"]).drop("line_no")
-    articles, kept = stage_measuring(firsts, fingerprint=fingerprint("title", "targets"))
-    line_count, article_count = found["rows"], kept["rows"]
-    log.info("Read %s lines with %s articles.", line_count, article_count)
-
-    mode = "combined" if combine else "uncombined"
-    progress_dir = settings.work_path(f"supersteps/{mode}_{line_count}_{kept['fingerprint']}")
-    options = replace(TEN_UPDATES, partitions=settings.partitions, progress_dir=progress_dir)
-    ranks = pagerank(*link_graph(articles), population=line_count, combine=combine, options=options)
-
-    top = ranks_at_least(ranks, threshold)
-    write_lines(format_ranks(top), settings.output_path)
-    return ArticleRanking(top.toDF("title", "rank"), line_count, article_count, found["malformed"], found["rejected"])
-
-
-def _read_and_report(spark: SparkSession, settings: JobSettings) -> Measured:
+    with job_run(spark, settings, "ranks", threshold, combine) as job:
+        lines, found = _read_and_report(job)
+        firsts = keep_first(lines, ["title"], ["line_no"]).drop("line_no")
+        articles, kept = stage_measuring(firsts, fingerprint=fingerprint("title", "targets"))
+        log.info("Read %s lines with %s articles.", found["rows"], kept["rows"])
+
+        mode = "combined" if combine else "uncombined"
+        options = replace(
+            TEN_UPDATES,
+            partitions=settings.partitions,
+            progress_dir=settings.work_path(f"supersteps/{mode}_{found['rows']}_{kept['fingerprint']}"),
+            count_messages=settings.log_supersteps,
+        )
+        run = run_pagerank(*link_graph(articles), population=found["rows"], combine=combine, options=options)
+        top = ranks_at_least(run.vertices.select("id", "rank"), threshold)
+        job.publish(format_ranks(top))
+    counts = found["rows"], kept["rows"], found["malformed"], found["rejected"]
+    return ArticleRanking(top.toDF("title", "rank"), *counts, run.stats_frame() if settings.log_supersteps else None)
+
+
+def _read_and_report(job: JobRun) -> Measured:
     """The accepted `(title, line_no, targets)` and counts of all lines, with both reports written."""
-    judged = _judge(read_lines(spark, settings.input_path, settings.line_sep))
-    lines, found = stage_measuring(judged, rejected="count_if(rejected)", malformed="count(reason)")
-    quarantine(lines.where("rejected").select("line_no", "line"), found["rejected"], settings)
+    lines, found = job.parsed_once(_judge(job.lines()), rejected="count_if(rejected)", malformed="count(reason)")
+    quarantine(lines.where("rejected").select("line_no", "line"), found["rejected"], job.settings)
 
-    report = VersionedTable(spark, settings.work_path("malformed"))
+    report = VersionedTable(job.spark, job.settings.work_path("malformed"))
     report.replace(lines.where("reason IS NOT NULL").select("line_no", "title", "body", "reason"))
     if found["malformed"]:
         log.warning("%s lines have malformed XML and give no links; see %s.", found["malformed"], report.path)

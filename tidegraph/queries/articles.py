@@ -16,16 +16,16 @@ from tidegraph.plans.lineage import fresh_folder, stage
 from tidegraph.queries.ranking import HIGH_RANK
 from tidegraph.sources import articles
 from tidegraph.sources.tables import read_table
-from tidegraph.sources.text import line_separator, write_lines
+from tidegraph.sources.text import copy_to_text
 from tidegraph.sources.versioned import publish
 
 
 def article_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles with a rank of at least 1.7/N, by the whole ranking job on the dump in its text form."""
-    lines, folder = _dump(spark, data_dir), fresh_folder(spark, "article-ranks")
-    settings = JobSettings(f"{folder}/dump", f"{folder}/ranks", line_sep=line_separator(lines))
-    write_lines(lines.orderBy("line_no"), settings.input_path, settings.line_sep)
-    return rank_article_dump(spark, settings, threshold=HIGH_RANK / max(lines.count(), 1)).ranks
+    folder = fresh_folder(spark, "article-ranks")
+    dump = copy_to_text(_dump(spark, data_dir), folder, numbered=True)
+    settings = JobSettings(dump.path, f"{folder}/ranks", line_sep=dump.line_sep, numbered=True)
+    return rank_article_dump(spark, settings, threshold=HIGH_RANK / max(dump.lines, 1)).ranks
 
 
 def article_scan(spark: SparkSession, data_dir: str) -> DataFrame:

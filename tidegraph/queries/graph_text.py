@@ -3,26 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegraph.algorithms import shortest_paths as paths
+from tidegraph.algorithms.blocks import biconnected_blocks
 from tidegraph.jobs.common import JobSettings
 from tidegraph.jobs.find_distances import find_distances
 from tidegraph.jobs.loads import export_graph_text, load_graph_text
 from tidegraph.operators.checks import count_rows
-from tidegraph.operators.graph import adjacency
+from tidegraph.operators.graph import Graph, adjacency
+from tidegraph.plans.layout import partitions_for
 from tidegraph.plans.lineage import fresh_folder, stage
 from tidegraph.queries.articles import ARTICLE_SCAN_SQL
 from tidegraph.queries.fragments import unrolled
 from tidegraph.sources.articles import scan_articles
 from tidegraph.sources.graph_text import SeededGraph, parse_graph_text, scan_graph_text, seeded_graph
 from tidegraph.sources.tables import read_graph, read_table
-from tidegraph.sources.text import line_separator, read_lines, write_lines
+from tidegraph.sources.text import copy_to_text, read_lines
 
 
 def shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex's least distance from the seeds, by the whole job on the network in its text form."""
-    lines, folder = _lines(spark, data_dir), fresh_folder(spark, "distances")
-    settings = JobSettings(f"{folder}/graph", f"{folder}/distances", line_sep=line_separator(lines))
-    write_lines(lines, settings.input_path, settings.line_sep)
-    return find_distances(spark, settings).distances
+    folder = fresh_folder(spark, "distances")
+    text = copy_to_text(_lines(spark, data_dir), folder)
+    return find_distances(spark, JobSettings(text.path, f"{folder}/distances", line_sep=text.line_sep)).distances
+
+
+def distance_job_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The duration, messages and progress of every superstep of that same job."""
+    folder = fresh_folder(spark, "distances")
+    text = copy_to_text(_lines(spark, data_dir), folder)
+    partitions = partitions_for(spark, text.lines)
+    settings = JobSettings(text.path, f"{folder}/distances", partitions, line_sep=text.line_sep, log_supersteps=True)
+    return find_distances(spark, settings).supersteps
+
+
+def road_weak_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roads and junctions whose loss would split the network, and the blocks into which they divide it."""
+    network = _stored_network(spark, data_dir)
+    return biconnected_blocks(Graph(network.vertices, network.edges))
 
 
 def shortest_path_routes(spark: SparkSession, data_dir: str) -> DataFrame:

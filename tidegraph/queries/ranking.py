@@ -10,9 +10,8 @@ from tidegraph.jobs.refresh import refresh_ranks
 from tidegraph.operators.graph import Graph
 from tidegraph.plans.lineage import fresh_folder
 from tidegraph.queries.fragments import ARCS, OUT_DEGREES, STARTS, VERTEX_COUNT, unrolled
-from tidegraph.sources.results import format_ranks, read_ranks
+from tidegraph.sources.results import format_ranks, read_ranks, write_results
 from tidegraph.sources.tables import read_graph, read_table
-from tidegraph.sources.text import write_lines
 from tidegraph.sources.versioned import VersionedTable
 
 #: A rank counts as high from this multiple of 1/N on.
@@ -90,7 +89,7 @@ RANK_THRESHOLD_SQL = f"WITH {_rank_sql(10)} SELECT id, rank FROM s10 WHERE rank
 def rank_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """All ranks written as `id<TAB>rank` lines, and read back."""
     path = fresh_folder(spark, "ranks")
-    write_lines(format_ranks(ranking.pagerank(*read_graph(spark, data_dir))), path)
+    write_results(format_ranks(ranking.pagerank(*read_graph(spark, data_dir))), path)
     return read_ranks(spark, path)
 
 

@@ -29,11 +29,28 @@ def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str
     return sorted(marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers)
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file."""
+    files, file = _locate(spark, path)
+    files.create(file).close()
+
+
+def rename_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that nothing has yet."""
+    files, folder = _locate(spark, source)
+    if path_exists(spark, target) or not files.rename(folder, _locate(spark, target)[1]):
+        raise OSError(f"{source} could not be renamed to {target}.")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
 def _escaped(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def _glob(spark: SparkSession, pattern: str) -> Iterator[str]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return (match.getPath().toString() for match in matches or ())
+    files, path = _locate(spark, pattern)
+    return (match.getPath().toString() for match in files.globStatus(path) or ())

@@ -1,10 +1,14 @@
 """Ranks and distances as text: one `id<TAB>value` line per vertex, in no order."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidegraph.functions.fields import TAB, join_fields
-from tidegraph.sources.text import LINE_FEED, read_lines
+from tidegraph.sources.text import LINE_FEED, read_lines, write_lines
+
+log = logging.getLogger(__name__)
 
 # How the distance of a vertex that no seed reaches is written.
 UNREACHABLE = "inf"
@@ -20,6 +24,20 @@ def format_distances(distances: DataFrame) -> DataFrame:
     return distances.withColumn("line", join_fields("id", F.coalesce(F.col("dist").cast("string"), F.lit(UNREACHABLE))))
 
 
+def unwritable() -> Column:
+    """Whether a `line` would read back as something else: its id holds a line feed or begins with a byte order mark."""
+    return F.col("line").contains(LINE_FEED) | F.col("line").startswith("\N{ZERO WIDTH NO-BREAK SPACE}")
+
+
+def write_results(rows: DataFrame, path: str) -> int:
+    """Write formatted rows to a new text folder. `unwritable` ones are left out, and their number is returned."""
+    seen = Observation()
+    write_lines(rows.observe(seen, F.count_if(unwritable()).alias("left_out")).where(~unwritable()), path)
+    if left_out := seen.get["left_out"]:
+        log.warning("Left %s rows out of %s because a line cannot hold their ids.", left_out, path)
+    return left_out
+
+
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
     """`(id, rank)` from a folder of such lines."""
     return read_lines(spark, path, LINE_FEED).select(_id(), _value().cast("double").alias("rank"))

@@ -1,27 +1,46 @@
 """Plain text files as frames of `(line_no, line)`."""
 
 import uuid
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidegraph.functions.fields import TAB, join_fields
 from tidegraph.operators.checks import exists
 
 LINE_FEED = "\n"
 
 
-def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
+class TextCopy(NamedTuple):
+    """Where a table's lines were written, what ends each, and how many there are."""
+
+    path: str
+    line_sep: str
+    lines: int
+
+
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None, numbered: bool = False) -> DataFrame:
     """The lines of the text files at `path`. By default LF, CR and CRLF all end a line.
 
     `line_no` is a struct of file, block offset and a rising row id. It sorts the lines by file name
     and then by place in the file, like a line number, without a second pass to count them.
+    In `numbered` files every line begins with its own number and a tab instead.
     """
+    text = spark.read.text(path, lineSep=line_sep)
+    if numbered:
+        number = F.substring_index("value", TAB, 1)
+        return text.select(number.cast("bigint"), F.substr("value", F.length(number) + 2)).toDF("line_no", "line")
+    file = F.col("_metadata.file_path")
     line_no = F.struct(
-        F.col("_metadata.file_path").alias("file"),
+        # Longer part numbers come later: part-100000 follows part-99999.
+        F.substring_index(file, "/part-", 1).alias("stem"),
+        F.length(F.substring_index(F.substring_index(file, "/part-", -1), "-", 1)).alias("digits"),
+        file.alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
     )
-    return spark.read.text(path, lineSep=line_sep).select(line_no.alias("line_no"), F.col("value").alias("line"))
+    return text.select(line_no.alias("line_no"), F.col("value").alias("line"))
 
 
 def write_lines(lines: DataFrame, path: str, line_sep: str = LINE_FEED) -> None:
@@ -32,6 +51,22 @@ def write_lines(lines: DataFrame, path: str, line_sep: str = LINE_FEED) -> None:
     lines.select("line").write.text(path, lineSep=line_sep)
 
 
+def copy_to_text(lines: DataFrame, folder: str, numbered: bool = False) -> TextCopy:
+    """Write a table's lines below `folder` without a shuffle; with `numbered`, each after its `line_no` and a tab.
+
+    That takes one pass, unless a line turns out to hold a line feed and another separator is needed.
+    """
+    if numbered:
+        lines = lines.select(join_fields("line_no", "line").alias("line"))
+    seen, broken = Observation(), F.count_if(F.col("line").contains(LINE_FEED))
+    write_lines(lines.observe(seen, F.count("*").alias("lines"), broken.alias("broken")), f"{folder}/lines")
+    copy = TextCopy(f"{folder}/lines", LINE_FEED, seen.get["lines"])
+    if seen.get["broken"]:
+        copy = copy._replace(path=f"{folder}/records", line_sep=line_separator(lines))
+        write_lines(lines, copy.path, copy.line_sep)
+    return copy
+
+
 def line_separator(lines: DataFrame) -> str:
     """A separator with which a table's lines read back whole: a line feed, unless a line contains one."""
     return f"{uuid.uuid4()}{LINE_FEED}" if exists(lines, F.col("line").contains(LINE_FEED)) else LINE_FEED
