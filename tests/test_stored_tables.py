@@ -51,6 +51,14 @@ def test_a_stopped_write_leaves_the_old_table(table, rows):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_lookup_asks_the_files_only_for_the_range_of_its_keys(table, rows, capsys):
+    table.replace(rows(("a", 1), ("b", 2), ("c", 3)))
+    found = table.lookup(rows(("b", None)))
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(key,b), LessThanOrEqual(key,b)" in capsys.readouterr().out
+    assert_rows(found, [("b", 2)])
+
+
 def test_a_version_is_written_once(table, rows):
     table.create("key string, value int")
     for value in (1, 2):

@@ -61,8 +61,12 @@ class VersionedTable:
         return untouched.select(stored.columns).union(newest.where("NOT _deleted").select(stored.columns))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in `wanted`."""
-        rows = self.read()
+        """The rows whose keys occur in `wanted`.
+
+        Files are sorted by key, so only the parts within the range of the first key of `wanted` are read.
+        """
+        leading = F.col(self.keys[0])
+        rows = self.read().where(leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()))
         return rows.join(wanted, list(self.keys), "left_semi").select(rows.columns)
 
     def create(self, schema: str) -> None:
@@ -106,6 +110,7 @@ class VersionedTable:
         return version if version > latest else None
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
+        rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
         write_marked(rows, f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
     def _versions(self) -> list[_Version]:

@@ -4,22 +4,31 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tidegraph.algorithms.profiles import degree_changes, degrees
 from tidegraph.functions.expressions import named
 from tidegraph.jobs.stores import EdgeStore
 from tidegraph.operators.merging import add_to_counters
+from tidegraph.plans.layout import session_settings
 from tidegraph.plans.lineage import stage
 from tidegraph.sources.versioned import VersionedTable
 from tidegraph.streaming.job import StreamJob
 
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+}
+
 
 @dataclass(frozen=True)
 class MessageInboxes(StreamJob):
     """Combines a stream of messages into `(id, messages, inbox_sum, inbox_min, last_sent_at)` per vertex.
 
     A redelivered `msg_id` counts once however late it comes, so there is no watermark and the state
-    keeps one key per message. Use the RocksDB state store for long streams.
+    keeps one key per message. It is held in RocksDB, on disk rather than on the heap.
     """
 
     vertices: DataFrame
@@ -33,6 +42,10 @@ class MessageInboxes(StreamJob):
             "id string, messages bigint, inbox_sum bigint, inbox_min bigint, last_sent_at timestamp_ntz"
         )
 
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        with session_settings(stream.sparkSession, STATE_ON_DISK):
+            return super().start(stream, **trigger)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             stream.dropDuplicates(["msg_id"])
@@ -60,14 +73,14 @@ class DailyInlinks(StreamJob):
     """Counts a stream of edges per target and day, and reports those with at least `min_edges`.
 
     Edges may come any time late, so a day is never closed. The counts therefore live in the stored
-    table alone rather than in executor state, and each batch adds to the rows that it touches.
+    table alone rather than in executor state, and each batch reads only the days that it touches.
     """
 
     min_edges: int = 3
 
     @property
     def counts(self) -> VersionedTable:
-        return self.table("daily_counts", "dst", "day")
+        return self.table("daily_counts", "day", "dst")
 
     def prepare(self) -> None:
         self.counts.create("dst string, day date, edges bigint, total_weight bigint")
