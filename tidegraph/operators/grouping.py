@@ -24,17 +24,20 @@ def tagged_union(left: DataFrame, right: DataFrame, left_key: str, right_key: st
     return _tagged(left, left_key, "left").unionByName(_tagged(right, right_key, "right"), allowMissingColumns=True)
 
 
-def group_asymmetric(tagged: DataFrame, combiner: Combiner, order_by: list[str]) -> DataFrame:
+def group_asymmetric(
+    tagged: DataFrame, combiner: Combiner, order_by: list[str], partitions: int | None = None
+) -> DataFrame:
     """Per key of a `tagged_union`, one left record and the fold of all right records.
 
     The left record that is least in the fields `order_by` is kept, and the combiner gets each right
     record as one struct. Keys found on only one side stay, with a null `left` or the combiner's
-    default. Returns `(id, left, inbox, inbox_size)`.
+    default. Returns `(id, left, inbox, inbox_size)`, hashed by key into `partitions` if that is given.
     """
     order = [F.col("left")[field] for field in order_by]
     records = keep_first(tagged.where("is_left").select("id", "left"), ["id"], order)
     messages = tagged.where("NOT is_left").select(F.col("id").alias("dst"), F.col("right").alias("msg"))
-    return attach_inboxes(records, combiner.combine(messages), combiner, how="full")
+    grouped = attach_inboxes(records, combiner.combine(messages), combiner, how="full")
+    return grouped.repartition(partitions, "id") if partitions else grouped
 
 
 def _keep_one(frame: DataFrame, keys: list[str], order_by: list[str | Column], pick: Callable) -> DataFrame:

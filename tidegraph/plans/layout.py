@@ -18,8 +18,13 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
 
 
 def one_partition_per_core(frame: DataFrame) -> DataFrame:
-    """Merge partitions ahead of a global sketch, so that its last task has one summary per core to combine."""
-    return frame.coalesce(frame.sparkSession.sparkContext.defaultParallelism)
+    """Merge partitions ahead of a global sketch, so that its last task has one summary per core to combine.
+
+    Under dynamic allocation few cores may be there yet, so the shuffle partitions count as cores too.
+    """
+    spark = frame.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.coalesce(max(spark.sparkContext.defaultParallelism, shuffle_partitions))
 
 
 @contextmanager
