@@ -9,13 +9,20 @@ from tests.support.tables import Tables
 from tidegraph.session import build_session
 
 
+def given_tables(name: str) -> Tables:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], name))
+
+
 def pytest_addoption(parser):
     parser.addoption("--tables", help="test the queries on this subfolder of TEST_DATA_DIR instead of on built rows")
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.enabled": "false",
@@ -34,7 +41,7 @@ def spark():
 def tables(spark, request, tmp_path_factory) -> Tables:
     """Small tables full of odd rows."""
     if chosen := request.config.getoption("--tables"):
-        return Tables(os.path.join(os.environ["TEST_DATA_DIR"], chosen))
+        return given_tables(chosen)
     folder = tmp_path_factory.mktemp("tables")
     write_odd_tables(folder)
     return Tables(str(folder))
@@ -43,4 +50,4 @@ def tables(spark, request, tmp_path_factory) -> Tables:
 @pytest.fixture(scope="session")
 def sample(request) -> Tables:
     """Tables large enough for accuracy to be measured."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], request.config.getoption("--tables") or "sf0.01"))
+    return given_tables(request.config.getoption("--tables") or "sf0.01")

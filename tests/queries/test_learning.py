@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.support.compare import assert_rows
+from tests.support.tables import write_tables
 from tidegraph.queries import learning
 
 CUTOFF = datetime(2024, 6, 1)
@@ -78,6 +79,30 @@ def test_results_are_well_formed(result, tables, check):
     check(result, tables)
 
 
+@pytest.mark.parametrize(
+    ("query", "learned"),
+    [
+        pytest.param(query, learned, id=query.__name__, marks=pytest.mark.query(run=query))
+        for query, learned in [
+            (learning.vertex_topic_classifier, lambda row: (row.id, row.predicted)),
+            (learning.link_prediction, tuple),
+            (learning.vertex_embeddings, lambda row: (row.id, *(round(value, 3) + 2 for value in row.embedding))),
+            (learning.edge_weight_prediction, lambda row: (row.src, row.dst, row.predicted)),
+        ]
+    ],
+)
+def test_held_out_topics_and_later_edges_influence_nothing(spark, result, tables, tmp_path, query, learned):
+    def altered(edge):
+        if not edge.created_at or edge.created_at < CUTOFF:
+            return [edge]
+        return [edge._replace(weight=edge.weight and 3 * edge.weight), (edge.dst, edge.src, None, edge.created_at)]
+
+    topics = [row._replace(topic=row.topic and "other") if row.held_out else row for row in tables["vertex_topics"]]
+    edges = [row for edge in tables["graph_edges"] for row in altered(edge)]
+    write_tables(tmp_path, graph_vertices=tables["graph_vertices"], graph_edges=edges, vertex_topics=topics)
+    assert_rows(map(learned, query(spark, str(tmp_path)).collect()), map(learned, result), tolerance=1e-3)
+
+
 @pytest.mark.query(run=learning.vertex_topic_classifier)
 def test_classifier_beats_the_commonest_topic(result, sample):
     check_predictions(result, sample)
