@@ -5,6 +5,7 @@ from array import array
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -56,7 +57,9 @@ def test_the_hash_is_minimal_and_perfect(size):
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=20).map("".join))
 def test_encoding_word_by_word_gives_the_librarys_ids(encode, library, text):
-    assert array("I", encode(text.encode())).tolist() == library.encode(text, add_special_tokens=False).ids
+    texts = [text, "", text[::-1]]
+    encoded = [array("I", packed).tolist() for packed in encode(pa.array(texts)).to_pylist()]
+    assert encoded == [library.encode(text, add_special_tokens=False).ids for text in texts]
 
 
 def test_shards_hold_nothing_but_ids_in_key_order(store, texts, library):

@@ -31,6 +31,22 @@ def corpus_job(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]
         yield keep
 
 
+def once_per_worker(spark: SparkSession, build: Callable, *arguments: object) -> Callable:
+    """A function that gives `build(*arguments)` in a task, built once for all tasks that a Python worker runs.
+
+    The `arguments` must be plain data. They are broadcast, and the result lives as long as they do.
+    """
+    shared = spark.sparkContext.broadcast({"arguments": arguments})
+
+    def built() -> object:
+        held = shared.value
+        if "built" not in held:
+            held["built"] = build(*held["arguments"])
+        return held["built"]
+
+    return built
+
+
 def shuffle_partitions(frame: DataFrame) -> int:
     """The number of partitions that the frame's session gives a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

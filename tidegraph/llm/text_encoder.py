@@ -4,10 +4,15 @@ import json
 import re
 from array import array
 from collections.abc import Callable
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from tidegraph.llm.arrays import offsets_of, pack, unpack
 from tidegraph.llm.vocabulary import BYTE_SPELLING, WordMemo
+from tidegraph.llm.words import split_words
 
 # The steps of the tokenizers that lower-case a text, drop its white space and merge bytes within words.
 WORD_NORMALIZERS = [
@@ -26,37 +31,46 @@ WORD_SPLITTERS = [
 ]
 
 # Those steps do nothing to such a word but lower its letters and split off the marks.
-LATIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;?]*)")
+LATIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
+LOWER_LATIN = re.compile("[a-zß-öø-ÿ]+")
 
 
-def text_encoder(definition: str, type_code: str) -> Callable[[bytes], bytes]:
-    """A function from a UTF-8 text to its ids without special tokens, packed as an `array` of `type_code`.
+def text_encoder(definition: str, type_code: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to their ids without special tokens, each packed as an `array` of `type_code`.
 
-    Where the tokenizer treats every word on its own, a frequent word is encoded only once, and plain
-    words go straight to its model. That gives the same ids about eight times faster.
+    Where the tokenizer treats every word on its own, only the distinct words of a batch are looked at,
+    frequent ones are encoded only once, and plain ones go straight to the model. The ids are the same.
     """
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     model = tokenizer.model
 
-    def encode_whole(text: bytes) -> bytes:
-        return array(type_code, tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
-
-    def encode_word(word: bytes) -> bytes:
-        plain = LATIN_WORD.fullmatch(word.decode())
-        if not plain:
-            return encode_whole(word)
-        letters = plain[1].lower().encode()
-        if letters != word:
-            return memo[letters] + memo[plain[2].encode()]
-        spelled = plain[1] if word.isascii() else word.decode("latin-1").translate(BYTE_SPELLING)
+    def encode_whole(text: str) -> bytes:
+        return array(type_code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def encode_part(part: str) -> bytes:
+        if not LOWER_LATIN.fullmatch(part):
+            return encode_whole(part)
+        spelled = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_SPELLING)
         return array(type_code, [token.id for token in model.tokenize(spelled)]).tobytes()
 
-    if not _works_word_by_word(json.loads(definition)):
-        return encode_whole
-    memo = WordMemo(encode_word)
-    return lambda text: b"".join(map(memo.__getitem__, text.split()))
+    if _works_word_by_word(json.loads(definition)):
+        return partial(_encode_by_words, memo=WordMemo(encode_part))
+    return lambda texts: pa.array(map(encode_whole, texts.to_pylist()), pa.binary())
+
+
+def _encode_by_words(texts: pa.Array, memo: WordMemo) -> pa.Array:
+    def encoded(parts: pa.Array) -> pa.Array:
+        distinct = parts.dictionary_encode()
+        packed = list(map(memo.__getitem__, distinct.dictionary.to_numpy(zero_copy_only=False)))
+        return pa.array(packed, pa.binary()).take(distinct.indices)
+
+    words = split_words(texts)
+    letters, marks = pc.extract_regex(words.vocabulary, LATIN_WORD).flatten()
+    heads, tails = pc.coalesce(pc.utf8_lower(letters), words.vocabulary), marks.fill_null("")
+    data, offsets = unpack(pc.binary_join_element_wise(encoded(heads), encoded(tails), b"").take(words.ids))
+    return pack(data, offsets[offsets_of(words.counts)])
 
 
 def _works_word_by_word(settings: dict) -> bool:

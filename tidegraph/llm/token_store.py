@@ -15,13 +15,14 @@ and only those of the attempts that Spark accepted enter the manifest.
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
 from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyarrow import fs
 from pyspark import TaskContext
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidegraph.functions.expressions import named
-from tidegraph.llm.arrays import bounded_slices, offsets_of, pack, whole_groups
-from tidegraph.llm.corpus import SLICE_BYTES, corpus_job, or_empty, shuffle_partitions
+from tidegraph.llm.arrays import bounded_slices, offsets_of, pack, unpack, whole_groups
+from tidegraph.llm.corpus import SLICE_BYTES, corpus_job, once_per_worker, or_empty, shuffle_partitions
 from tidegraph.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from tidegraph.llm.text_encoder import text_encoder
 from tidegraph.llm.vocabulary import read_tokenizer
@@ -75,9 +76,10 @@ def write_token_store(
 
     with corpus_job(spark):
         order = [F.col("key").asc_nulls_last(), F.xxhash64("text")]
-        rows = docs.select(F.col(key).cast("bigint").alias("key"), or_empty(text).cast("binary").alias("text"))
+        rows = docs.select(F.col(key).cast("bigint").alias("key"), or_empty(text).alias("text"))
         ordered = rows.repartitionByRange(shards or shuffle_partitions(docs), *order).sortWithinPartitions(*order)
-        write_shard = partial(_write_shard, path=path, definition=definition, end_id=end_id, width=width)
+        encoder = once_per_worker(spark, text_encoder, definition, "H" if width == 2 else "I")
+        write_shard = partial(_write_shard, path=path, encoder=encoder, end_id=end_id, width=width)
         ordered.mapInArrow(write_shard, f"{PLACE_SCHEMA}, file string").write.parquet(f"{path}/catalog")
 
         catalog = spark.read.parquet(f"{path}/catalog")
@@ -199,18 +201,19 @@ def _by_part(rows: DataFrame, parts: int) -> DataFrame:
 
 
 def _write_shard(
-    batches: Iterable[pa.RecordBatch], path: str, definition: str, end_id: int, width: int
+    batches: Iterable[pa.RecordBatch], path: str, encoder: Callable, end_id: int, width: int
 ) -> Iterator[pa.RecordBatch]:
     batches = iter(batches)
     if (first := next(batches, None)) is None:
         return
-    encode, end = text_encoder(definition, "H" if width == 2 else "I"), end_id.to_bytes(width, "little")
+    encode, end = encoder(), end_id.to_bytes(width, "little")
     shard, written = TaskContext.get().partitionId(), 0
     (files, root), name = _open_folder(path), f"ids/{shard:06d}-{uuid.uuid4().hex[:12]}.bin"
-    with files.open_output_stream(f"{root}/{name}", buffer_size=SLICE_BYTES) as stream:
+    with files.open_output_stream(f"{root}/{name}") as stream:
         for batch in chain([first], batches):
-            counts = np.array([stream.write(encode(text.as_py()) + end) // width for text in batch["text"]], np.int64)
-            offsets = written + offsets_of(counts)
+            ids, offsets = unpack(pc.binary_join_element_wise(encode(batch["text"]), end, b""), f"<u{width}")
+            stream.write(ids)
+            counts, offsets = np.diff(offsets), written + offsets
             columns = [batch["key"], np.full(len(batch), shard), offsets[:-1], counts, pa.repeat(name, len(batch))]
             yield pa.record_batch(columns, ["key", *PLACE, "file"])
             written = offsets[-1]

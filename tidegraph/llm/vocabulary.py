@@ -11,6 +11,7 @@ BYTE_SPELLING = "".join(chr(256 + OTHER_BYTES.index(byte) if byte in OTHER_BYTES
 
 MEMO_ENTRIES = 650_000
 MEMO_KEY_LENGTH = 40
+MEMO_PATIENCE = 10 * MEMO_ENTRIES
 
 
 def read_tokenizer(path: str) -> str:
@@ -19,16 +20,24 @@ def read_tokenizer(path: str) -> str:
 
 
 class WordMemo(dict):
-    """The results of `encode` for recent words, looked up like a dict. Its size is bounded."""
+    """The results of `encode` for frequent words, looked up like a dict. Its size is bounded.
+
+    Frequent words come early, so a full memo turns new ones away. It starts afresh only after very
+    many of those, in case the texts have changed their kind.
+    """
+
+    __slots__ = ("encode", "turned_away")
 
     def __init__(self, encode: Callable):
         super().__init__()
-        self.encode = encode
+        self.encode, self.turned_away = encode, 0
 
     def __missing__(self, word: str | bytes) -> bytes:
         ids = self.encode(word)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if len(word) <= MEMO_KEY_LENGTH:
+        if len(self) < MEMO_ENTRIES and len(word) <= MEMO_KEY_LENGTH:
             self[word] = ids
+        else:
+            self.turned_away += 1
+            if self.turned_away % MEMO_PATIENCE == 0:
+                self.clear()
         return ids
