@@ -7,6 +7,8 @@ special token's string inside a text becomes its id. The work is done by the tra
 Every row is handled on its own, so repeated rows give repeated results and other columns play no part.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -27,6 +29,29 @@ def load_bpe(path: str) -> ByteBpe:
 
 def encode(text: Column | str, bpe: ByteBpe) -> Column:
     """The ids of a text, as `array<int>`. A null or empty text has none."""
+    return map_texts(text, _batch_encoder(bpe), "array<int>")
+
+
+def decode(ids: Column | str, bpe: ByteBpe) -> Column:
+    """The text of a list of ids. A null list gives an empty text; null and unknown ids are skipped."""
+    return F.arrow_udf(_batch_decoder(bpe), "string")(ids)
+
+
+def round_trip(text: Column | str, bpe: ByteBpe) -> Column:
+    """A struct of a text's `ids` and the text `decoded` from them. Both are empty for a null text.
+
+    This takes one Python worker per task, where keeping the results of both `encode` and `decode` takes two.
+    """
+    encode_all, decode_all = _batch_encoder(bpe), _batch_decoder(bpe)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encode_all(texts)
+        return pa.StructArray.from_arrays([ids, decode_all(ids)], ["ids", "decoded"])
+
+    return map_texts(text, there_and_back, "struct<ids: array<int>, decoded: string>")
+
+
+def _batch_encoder(bpe: ByteBpe) -> Callable[[pa.Array], pa.Array]:
     encoders = []
 
     def encode_all(texts: pa.Array) -> pa.Array:
@@ -36,11 +61,10 @@ def encode(text: Column | str, bpe: ByteBpe) -> Column:
         ids = [np.concatenate(_feed_whole(encoders[0], text)) for text in texts.to_pylist()]
         return pa.ListArray.from_arrays(offsets_of([len(part) for part in ids]), np.concatenate(ids))
 
-    return map_texts(text, encode_all, "array<int>")
+    return encode_all
 
 
-def decode(ids: Column | str, bpe: ByteBpe) -> Column:
-    """The text of a list of ids. A null list gives an empty text; null and unknown ids are skipped."""
+def _batch_decoder(bpe: ByteBpe) -> Callable[[pa.Array], pa.Array]:
     decoder = StreamDecoder(bpe.token_bytes)
 
     def decode_all(lists: pa.Array) -> pa.Array:
@@ -48,7 +72,7 @@ def decode(ids: Column | str, bpe: ByteBpe) -> Column:
         parts = np.split(lists.flatten().fill_null(-1).to_numpy(), ends)[:-1]
         return pa.array(("".join(_feed_whole(decoder, part)) for part in parts), pa.string())
 
-    return F.arrow_udf(decode_all, "string")(ids)
+    return decode_all
 
 
 def _feed_whole(transducer: StreamEncoder | StreamDecoder, whole: str | np.ndarray) -> list:

@@ -73,13 +73,13 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids, and of the text that they decode to."""
-    tokenizer = bpe.load_bpe(BYTE_TOKENIZER)
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", bpe.encode("text", tokenizer).alias("ids"))
+    trip = bpe.round_trip("text", bpe.load_bpe(BYTE_TOKENIZER)).alias("trip")
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", trip).select("doc_id", "trip.*")
     digests = encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
     with corpus_job(spark) as keep:
         return keep(digests)
