@@ -88,6 +88,15 @@ def test_columns_round_trip(spark, tables, library):
     assert_rows(odd_lists.select(bpe.decode("ids", tables)), [("",), ("",), ("ab",)])
 
 
+def test_a_round_trip_crosses_to_python_once(spark, tables, library, capsys):
+    rows = document_rows([*ODD_TEXTS, prose(Random(3), 40_000)]) * 2
+    docs = support.with_clashing_columns(documents(spark, rows))
+    trips = docs.select("doc_id", bpe.round_trip("text", tables).alias("trip")).select("doc_id", "trip.*")
+    trips.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    assert_rows(trips, [(row[0], library.encode(row[1] or "").ids, row[1] or "") for row in rows])
+
+
 def test_the_report_digests_ids_and_text(spark, sample, library):
     def digests(row):
         ids = library.encode(row.text or "").ids
