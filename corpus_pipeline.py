@@ -61,10 +61,15 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     `round_trips` says that decoding the ids gives the text back.
     """
-    tokenizer = bpe.load_bpe(BYTE_TOKENIZER)
-    encoded = docs.select("doc_id", "lang", "source", "text", bpe.encode("text", tokenizer).alias("ids"))
-    checks = {"n_tokens": F.size("ids").cast("bigint"), "round_trips": bpe.decode("ids", tokenizer) == or_empty("text")}
-    return encoded.withColumns(checks).drop("text")
+    trip = bpe.round_trip("text", bpe.load_bpe(BYTE_TOKENIZER)).alias("trip")
+    return docs.select("doc_id", "lang", "source", "text", trip).select(
+        "doc_id",
+        "lang",
+        "source",
+        "trip.ids",
+        F.size("trip.ids").cast("bigint").alias("n_tokens"),
+        (F.col("trip.decoded") == or_empty("text")).alias("round_trips"),
+    )
 
 
 STAGES = [
