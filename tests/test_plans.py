@@ -16,7 +16,7 @@ from tidegraph.operators.messaging import deliver, send_along_edges
 from tidegraph.plans.layout import MAX_PARTITION_ROWS, partitions_for, pinned_partitions, session_settings
 from tidegraph.plans.lineage import LoopState, checkpoint, scratch_scope, shared_folder, stage
 from tidegraph.plans.numbering import number_rows
-from tidegraph.plans.skew import expand_ranges, pairs_within_groups, top_per_group, with_group_total
+from tidegraph.plans.skew import expand_ranges, join_in_tiles, top_per_group, with_group_total
 from tidegraph.queries.messages import message_deliver
 
 
@@ -138,7 +138,8 @@ def test_group_totals_do_not_gather_a_hot_group(spark):
 
 def test_the_pairs_of_one_large_group_are_made_by_all_tasks(spark):
     with pinned_partitions(spark, 8):
-        pairs = pairs_within_groups(spark.range(1500).selectExpr("id", "0 AS team"), "team", "id", "other")
+        members = stage(spark.range(1500).selectExpr("id", "0 AS team"))
+        pairs = join_in_tiles(members, members.toDF("other", "team"), "team")
         assert largest_share(pairs, F.spark_partition_id()) < 0.3
         assert pairs.selectExpr("count(*)", "sum(id * other)").first() == (1500**2, sum(range(1500)) ** 2)
 

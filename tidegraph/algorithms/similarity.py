@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegraph.functions.expressions import named
 from tidegraph.operators.graph import Graph, both_ways
-from tidegraph.plans.lineage import stage
-from tidegraph.plans.skew import pairs_within_groups, top_per_group
+from tidegraph.plans.lineage import stage, stage_measuring
+from tidegraph.plans.skew import join_in_tiles, top_per_group
 
 MIN_SHARED = 2
 
+# Two lists with two referrers in common still share one when each loses its broadest.
+MEETING_PLACES = "posexplode(slice(broad, 1, size(broad) - 1)) AS (pos, referrer)"
+
 
 def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataFrame:
     """`(id, other_id, place, shared, similarity)`: each vertex's `count` closest by Jaccard overlap of referrers.
@@ -20,7 +24,8 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
     * Two vertices share a narrow referrer. These are found directly, at a cost of at most
       `broad_degree` rows per edge, and their broad overlap is added from their lists of broad referrers.
     * They share only broad referrers. Then vertices with the same list are interchangeable but for
-      their degree, and only the few with the lowest degree can be among anybody's closest.
+      their degree, and only the few with the lowest degree can be among anybody's closest. Each
+      list first meets a few likely partners, and then only the lists that could still beat those.
     """
     arcs = stage(graph.arcs())
     broad = stage(arcs.groupBy("src").agg(F.count("*").alias("reach")).where(F.col("reach") > broad_degree))
@@ -29,13 +34,21 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
     targets = arcs.groupBy(F.expr("dst AS id")).agg(F.expr("count(*) AS degree"), F.expr(broad_list))
     targets = stage(targets.where(f"degree >= {MIN_SHARED}"))
 
-    narrow_arcs = arcs.where("reach IS NULL")
-    candidates = _with_narrow_referrer(narrow_arcs, targets).unionByName(_by_broad_referrers(targets, count))
-    # A pair that both cases produce is complete in the first and too low in the second.
-    scored = candidates.groupBy("src", "dst").agg(F.max("shared").alias("shared"), F.max("degrees").alias("degrees"))
-    scored = scored.selectExpr("src AS id", "dst AS other_id", "shared", "shared / (degrees - shared) AS similarity")
-    closest = top_per_group(scored, ["id"], [F.desc("similarity"), "other_id"], count)
-    return graph.decode(closest.select("id", "other_id", "place", "shared", "similarity"), "id", "other_id")
+    lists = _BroadLists(targets, count)
+    narrow = _with_narrow_referrer(arcs.where("reach IS NULL"), targets)
+    so_far = stage(_closest(narrow.unionByName(lists.candidates(lists.likely_pairs())), count))
+    challengers = lists.candidates(lists.pairs_reaching(so_far.where(F.col("place") == count)))
+    closest = _closest(so_far.select(challengers.columns).union(challengers), count)
+    ranked = closest.selectExpr("src AS id", "dst AS other_id", "place", "shared", "similarity")
+    return graph.decode(ranked, "id", "other_id")
+
+
+def _closest(candidates: DataFrame, count: int) -> DataFrame:
+    """The best `count` of every source's `(src, dst, shared, degrees)`, with their `similarity` and `place`."""
+    # A pair that shares both kinds of referrer is complete among the narrow ones and too low among the broad.
+    scored = candidates.groupBy("src", "dst").agg(*named(shared="max(shared)", degrees="max(degrees)"))
+    scored = scored.withColumn("similarity", F.expr("shared / (degrees - shared)"))
+    return top_per_group(scored, ["src"], [F.desc("similarity"), "dst"], count)
 
 
 def _with_narrow_referrer(narrow_arcs: DataFrame, targets: DataFrame) -> DataFrame:
@@ -61,22 +74,63 @@ def _with_narrow_referrer(narrow_arcs: DataFrame, targets: DataFrame) -> DataFra
     return both_ways(complete.where(f"shared >= {MIN_SHARED}"))
 
 
-def _by_broad_referrers(targets: DataFrame, count: int) -> DataFrame:
-    members = targets.where(f"size(broad) >= {MIN_SHARED}")
-    # One spare, since a vertex cannot be its own partner.
-    delegates = stage(top_per_group(members, ["broad"], ["degree", "id"], count + 1))
-    numbered = F.min("id").alias("list"), F.expr("collect_list(struct(id AS dst, degree AS other_degree)) AS delegates")
-    lists = stage(delegates.groupBy("broad").agg(*numbered))
-    # Two lists with two referrers in common still share one when each loses its broadest.
-    keys = stage(lists.selectExpr("list", "explode(slice(broad, 1, size(broad) - 1)) AS referrer"))
-    overlaps = (
-        pairs_within_groups(keys, "referrer", "list", "other_list")
-        .distinct()
-        .join(lists.toDF("other_broad", "other_list", "delegates"), "other_list")
-        .join(lists.drop("delegates"), "list")
-        .selectExpr("broad", "bigint(size(array_intersect(broad, other_broad))) AS shared", "delegates")
-    )
-    partners = overlaps.where(f"shared >= {MIN_SHARED}").selectExpr("broad", "shared", "inline(delegates)")
-    partners = stage(top_per_group(partners, ["broad", "shared"], ["other_degree", "dst"], count + 1))
-    paired = members.join(partners, "broad").where("id != dst")
-    return paired.selectExpr("id AS src", "dst", "shared", "degree + other_degree AS degrees")
+class _BroadLists:
+    """The distinct lists of broad referrers, each numbered by one of its vertices, and their pairing.
+
+    All lists are in one order, so two of them share nothing before their first common referrer.
+    There, a list has `unshared` referrers at least: the earlier ones, and its vertices' narrow ones.
+    """
+
+    def __init__(self, targets: DataFrame, count: int):
+        # One spare, since a vertex cannot be its own partner.
+        self._enough = count + 1
+        members = targets.where(f"size(broad) >= {MIN_SHARED}")
+        summary = named(
+            list="min(id)",
+            narrow="min(degree) - size(broad)",
+            delegates="collect_list(struct(id AS dst, degree AS other_degree))",
+        )
+        delegates = top_per_group(members, ["broad"], ["degree", "id"], self._enough)
+        self._lists = stage(delegates.groupBy("broad").agg(*summary))
+        self._members = stage(members.join(self._lists.select("broad", "list"), "broad"))
+        entries = self._lists.selectExpr("list", "narrow", MEETING_PLACES)
+        entries = entries.selectExpr("list", "referrer", "narrow + pos AS unshared")
+        self._entries, totals = stage_measuring(entries, most="coalesce(max(unshared), 0)")
+        self._most_unshared = totals["most"]
+
+    def likely_pairs(self) -> DataFrame:
+        """`(list, other_list)`: every list with itself, and with the few that have least unshared at each referrer."""
+        likeliest = stage(top_per_group(self._entries, ["referrer"], ["unshared", "list"], self._enough))
+        pairs = self._entries.join(likeliest.selectExpr("referrer", "list AS other_list"), "referrer")
+        return pairs.select("list", "other_list").union(self._lists.select("list", "list"))
+
+    def pairs_reaching(self, bars: DataFrame) -> DataFrame:
+        """`(list, other_list)` wherever a vertex might match its bar, the `(src, shared, degrees)` of its last place.
+
+        With `left` referrers to go in its own list, its similarity is at most left / (degree + unshared).
+        That leaves `room` for so many unshared. Lists are shelved by the magnitude of that number,
+        so the shelves beyond the room are never joined. A vertex without a bar has room for all.
+        """
+        barred = self._members.join(bars.selectExpr("src AS id", "shared", "degrees"), "id", "left")
+        places = barred.selectExpr("list", "degree", "shared", "degrees", "size(broad) AS length", MEETING_PLACES)
+        room = f"max(least((length - pos) * (degrees - shared) DIV shared - degree, {self._most_unshared})) AS room"
+        probes = places.groupBy("list", "referrer").agg(F.expr(room)).where("room >= 0")
+        probes = probes.withColumn("magnitude", F.expr("explode(sequence(0, int(log2(room + 1))))"))
+        probes = stage(probes.selectExpr("struct(referrer, magnitude) AS shelf", "list", "room"))
+        shelved = self._entries.selectExpr(
+            "struct(referrer, int(log2(unshared + 1)) AS magnitude) AS shelf", "list AS other_list", "unshared"
+        )
+        return join_in_tiles(probes, shelved, "shelf").where("unshared <= room").select("list", "other_list")
+
+    def candidates(self, pairs: DataFrame) -> DataFrame:
+        """`(src, dst, shared, degrees)`: for every vertex, its best partners in the lists paired with its own."""
+        overlaps = (
+            pairs.distinct()
+            .join(self._lists.selectExpr("list AS other_list", "broad AS other_broad", "delegates"), "other_list")
+            .join(self._lists.select("list", "broad"), "list")
+            .selectExpr("list", "bigint(size(array_intersect(broad, other_broad))) AS shared", "delegates")
+        )
+        partners = overlaps.where(f"shared >= {MIN_SHARED}").selectExpr("list", "shared", "inline(delegates)")
+        partners = stage(top_per_group(partners, ["list", "shared"], ["other_degree", "dst"], self._enough))
+        paired = self._members.join(partners, "list").where("id != dst")
+        return paired.selectExpr("id AS src", "dst", "shared", "degree + other_degree AS degrees")

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidegraph.plans.lineage import stage
+
 RANGE_PIECE = 10_000
 PAIR_BLOCK = 256
 
@@ -36,19 +38,23 @@ def with_group_total(frame: DataFrame, key: str, value: Column, name: str, sprea
     return sliced.join(totals, "_slice").drop("_slice")
 
 
-def pairs_within_groups(members: DataFrame, key: str, member: str, other: str) -> DataFrame:
-    """`(member, other)` for every ordered pair that shares a `key`, once per such key.
+def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """The inner join of two stored tables on a `key` that may be frequent in both.
 
-    A group is dealt into blocks, and every two blocks meet under a join key of their own, so a large
-    group keeps all tasks busy. The partition count is fixed because the input is far smaller than the output.
+    Each side of a key is dealt into blocks, and every two blocks meet under a join key of their own, so a
+    large group keeps all tasks busy. The partition count is fixed because the input is far smaller than the output.
     """
-    sized = with_group_total(members, key, F.lit(1), "_size", spread_by=member)
-    blocks = f"ceil(_size / {PAIR_BLOCK})"
-    dealt = sized.selectExpr(key, member, f"pmod(xxhash64({member}), {blocks})", f"explode(sequence(0, {blocks} - 1))")
-    partitions, tile = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_row", "_column"]
-    rows = dealt.toDF(key, member, "_row", "_column").repartition(partitions, *tile)
-    columns = dealt.toDF(key, other, "_column", "_row").repartition(partitions, *tile)
-    return rows.join(columns, tile).select(member, other)
+    partitions, tile = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_row", "_column"]
+    blocks = F.ceil(F.count("*") / PAIR_BLOCK)
+    rows, columns = left.groupBy(key).agg(blocks.alias("_rows")), right.groupBy(key).agg(blocks.alias("_columns"))
+    shapes = stage(rows.join(columns, key))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        block = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own)
+        meetings = F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}")
+        return side.join(shapes, key).select(*side.columns, block, meetings).repartition(partitions, *tile)
+
+    return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile).drop("_row", "_column")
 
 
 def expand_ranges(frame: DataFrame, first: str, last: str, name: str) -> DataFrame:
