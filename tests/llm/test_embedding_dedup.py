@@ -9,6 +9,7 @@ from tests.support.compare import assert_rows
 from tests.support.tables import frame
 from tidegraph.llm.cap_filters import BLOCKS, ProductCode, plan_filters, unit_rows
 from tidegraph.llm.embedding_dedup import near_duplicate_vectors
+from tidegraph.plans.layout import session_settings
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -41,8 +42,8 @@ def test_pairs_at_the_threshold_share_a_filter(dimension, vectors):
     assert len(found) >= 0.98 * len(one)
 
 
-@pytest.mark.parametrize("block_vectors", [12, 500])
-def test_links_and_groups_are_those_of_all_pairs(spark, block_vectors):
+@pytest.mark.parametrize(("block_vectors", "batch_rows"), [(12, 10_000), (500, 10_000), (12, 40)])
+def test_links_and_groups_are_those_of_all_pairs(spark, block_vectors, batch_rows):
     random = np.random.default_rng(3)
     spread, chain = unit_rows(random.normal(size=(100, 64))), [unit_rows(random.normal(size=(1, 64)))]
     for _ in range(10):
@@ -55,7 +56,8 @@ def test_links_and_groups_are_those_of_all_pairs(spark, block_vectors):
     least = least_reachable(len(units), zip(*np.nonzero(linked), strict=True))
     rows = [(row, list(unit * (1 + row % 2)), labels[row]) for row, unit in enumerate(units)]
     expected = [(row, int(linked[row].sum()) - 1, least[row], least[row] == row) for row in range(len(units))]
-    found = near_duplicate_vectors(frame(spark, rows, SCHEMA), recall=0.999999, block_vectors=block_vectors)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        found = near_duplicate_vectors(frame(spark, rows, SCHEMA), recall=0.999999, block_vectors=block_vectors)
     assert_rows(found, expected)
 
 

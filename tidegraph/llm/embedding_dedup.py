@@ -1,8 +1,9 @@
 """Near-duplicate embeddings, found by joining on spherical-cap filters and verified exactly.
 
 1. Identical vectors are merged, and each is list-decoded to the filters that it passes (`cap_filters`).
-2. Only numbers are joined on the filters. A filter's *home* is its first vector, and a vector travels
-   once to each of its homes, however many filters lead there.
+2. Only numbers are joined on the filters, and of a batch's vectors that pass a filter only the first,
+   their *delegate*. A filter's *home* is its first vector of all, and a vector travels once to each
+   of its homes, however many filters lead there.
 3. The vectors of a home are compared in double precision, in tiles of bounded size. A pair that
    shares several homes is counted in the first.
 
@@ -20,13 +21,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidegraph.algorithms.components import component_roots
 from tidegraph.functions.expressions import named
-from tidegraph.llm.arrays import owners
+from tidegraph.llm.arrays import owners, run_offsets
 from tidegraph.llm.cap_filters import BLOCKS, FilterPlan, ProductCode, plan_filters, unit_rows
 from tidegraph.llm.corpus import corpus_job
 from tidegraph.llm.tiles import compare_tiles, deal_tiles, least_linked
@@ -47,6 +48,10 @@ COMPARABLE = (
     "label IS NOT NULL AND exists(vector, x -> x != 0) AND forall(vector, x -> (abs(x) < double('inf')) IS TRUE)"
 )
 
+# 128 bits that stand for a label and a vector when the results are joined back to the rows.
+DIGEST = "struct(xxhash64(0, label, vector) AS high, xxhash64(1, label, vector) AS low)"
+PASS_COLUMNS = ("filter", "delegate", "holders")
+
 
 def near_duplicate_vectors(
     vectors: DataFrame,
@@ -68,60 +73,86 @@ def near_duplicate_vectors(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie strictly between 0 and 1.")
     rows = vectors.select(key, label, vector).toDF("id", "label", "vector")
-    comparable = rows.where(COMPARABLE)
+    comparable = rows.where(COMPARABLE).withColumn("digest", F.expr(DIGEST))
     with corpus_job(vectors.sparkSession) as keep:
-        distinct = comparable.groupBy("label", "vector").agg(F.count("*").alias("copies"))
+        distinct = comparable.groupBy("digest", "label", "vector").agg(*named(copies="count(*)", first_id="min(id)"))
         points = stage(distinct.withColumns({"member": F.monotonically_increasing_id(), "length": F.size("vector")}))
         largest, shortest = points.groupBy("label", "length").count().agg(F.max("count"), F.min("length")).first()
         plan = plan_filters(largest or 1, shortest or 1, threshold, recall, seed)
-        found = _link(points, _homes(points, plan), threshold, block_vectors)
-
-        degrees = found.groupBy("member").agg(F.sum("links").alias("links"))
-        roots = component_roots(found.selectExpr("member AS src", "root AS dst")).withColumnRenamed("id", "member")
-        linked = stage(points.join(degrees, "member", "left").join(roots, "member", "left"))
-        summary = named(n_links="coalesce(links, 0) + copies - 1", root="coalesce(root, member)")
-        rooted = stage(comparable.join(linked, ["label", "vector"]).select("id", *summary))
-        least = stage(rooted.groupBy("root").agg(F.min("id").alias("component_id")))
+        groups = _groups(points, _link(points, _homes(points, plan), threshold, block_vectors))
+
+        summary = named(n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, id)")
         alone = rows.where(f"({COMPARABLE}) IS NOT TRUE").selectExpr("id", "0L", "id")
-        labelled = rooted.join(least, "root").select("id", "n_links", "component_id").union(alone)
+        labelled = comparable.join(groups, "digest", "left").select("id", *summary).union(alone)
         return keep(labelled.withColumn("kept", F.expr("id <=> component_id")).withColumnRenamed("id", key))
 
 
 def _homes(points: DataFrame, plan: FilterPlan) -> DataFrame:
-    """`(member, homes)` for every point that shares a filter with another."""
-    points, space = points.drop("copies"), ["label", "length", "filter"]
-    schema = T.StructType([*points.drop("vector").schema, T.StructField("filter", T.LongType())])
+    """`(member, homes)` for every point that shares a filter with another.
+
+    Every pass is shuffled once: a delegate's by its filter, any other by its delegate. So a filter
+    gathers one row per batch, and a delegate at most the rows of its batch.
+    """
+    points = points.select("label", "length", "member", "vector")
+    numbers = [T.StructField(name, T.LongType()) for name in PASS_COLUMNS]
+    schema = T.StructType([*points.drop("vector").schema, *numbers])
     passes = stage(points.mapInArrow(partial(_decode, plan=plan), schema))
-    shared = stage(passes.groupBy(*space).agg(*named(home="min(member)", holders="count(*)")).where("holders > 1"))
-    routes = passes.join(shared, space).select("member", "home").distinct()
-    return routes.groupBy("member").agg(F.collect_list("home").alias("homes"))
+    same_filter = Window.partitionBy("label", "length", "filter")
+    totals = F.min("delegate").over(same_filter).alias("home"), F.sum("holders").over(same_filter).alias("total")
+    shared = passes.where("member = delegate").select("delegate", "filter", *totals).where("total > 1")
+    routes = shared.join(passes.where("member != delegate"), ["delegate", "filter"], "left")
+    routes = routes.selectExpr("explode(array_compact(array(delegate, member))) AS member", "home")
+    return routes.groupBy("member").agg(F.collect_set("home").alias("homes"))
 
 
 def _link(points: DataFrame, homes: DataFrame, threshold: float, block_vectors: int) -> DataFrame:
-    """A stored table `(member, links, root)`: links add up per member, and each root is connected with its member."""
+    """A stored table `(member, links, node, root)`, in which links add up per member.
+
+    A member's `node` is its core, or else itself, and is connected with the node `root`.
+    """
     housed = stage(points.select("member", "copies", "vector").join(homes, "member"))
     members = housed.selectExpr("explode(homes) AS home", "member")
-    crowded = stage(members.groupBy("home").count().where(F.col("count") > block_vectors))
-    cores = _cores(members.join(crowded, "home", "left_semi"), housed, threshold)
+    crowded = members.groupBy("home").count().where(F.col("count") > block_vectors).select("home")
+    crowded = stage(crowded.join(housed.selectExpr("member AS home", "vector AS centre"), "home"))
+    cores = _cores(members.join(crowded, "home").join(housed.drop("homes"), "member"), threshold)
 
-    members = stage(members.join(cores.drop("copies"), "member", "left"))
-    in_cores = members.where("core IS NOT NULL").groupBy("home", "core").count()
-    main_cores = stage(in_cores.groupBy("home").agg(F.max_by("core", "count").alias("main")))
-    marks = named(weight="1", settled="(core = main) IS TRUE")
-    tiles = deal_tiles(members.join(main_cores, "home", "left").select("home", "member", *marks), block_vectors)
-    payloads = housed.join(cores.drop("copies"), "member", "left").fillna({"core": NO_CORE})
-    verified = compare_tiles(tiles, payloads, partial(_verify, threshold=threshold), "member", "links", "root")
+    single_tiles = members.join(crowded, "home", "left_anti").selectExpr("home", "0L", "0L", "0L", "member")
+    tiles = _crowd_tiles(cores, block_vectors).union(single_tiles)
+    payloads = housed.join(cores.select("member", "core"), "member", "left").fillna({"core": NO_CORE})
+    verified = compare_tiles(tiles, payloads, partial(_verify, threshold=threshold), "member", "links", "node", "root")
 
     weights = stage(cores.groupBy("core").agg(F.sum("copies").alias("total")))
-    return stage(verified.union(cores.join(weights, "core").selectExpr("member", "total - copies", "core")))
+    return stage(verified.union(cores.join(weights, "core").selectExpr("member", "total - copies", "core", "core")))
+
 
+def _cores(pairs: DataFrame, threshold: float) -> DataFrame:
+    """A stored table `(member, copies, crowds, core)` from the members of crowded homes, paired with their centres.
 
-def _cores(members: DataFrame, housed: DataFrame, threshold: float) -> DataFrame:
-    """A stored table `(member, copies, core)`: the first of a member's given homes within half the threshold angle."""
-    centres = housed.selectExpr("member AS home", "vector AS centre")
-    pairs = members.join(housed.drop("homes"), "member").join(centres, "home")
+    `core` is the first of a member's `crowds` within half the threshold angle, or null.
+    """
     near = F.arrow_udf(_cosines, "double")("vector", "centre") >= math.sqrt((1 + threshold) / 2) + CORE_MARGIN
-    return stage(pairs.where(near).groupBy("member", "copies").agg(F.min("home").alias("core")))
+    summary = named(crowds="collect_list(home)", core="min(home) FILTER (WHERE near)")
+    return stage(pairs.withColumn("near", near).groupBy("member", "copies").agg(*summary))
+
+
+def _crowd_tiles(cores: DataFrame, block_vectors: int) -> DataFrame:
+    """Tiles for the crowded homes, in which the members of a home's largest core do not meet each other."""
+    members = cores.selectExpr("explode(crowds) AS home", "member", "core")
+    in_cores = members.where("core IS NOT NULL").groupBy("home", "core").count()
+    main_cores = stage(in_cores.groupBy("home").agg(F.max_by("core", "count").alias("main")))
+    marks = named(weight="1", settled="(core = main) IS TRUE")
+    return deal_tiles(members.join(main_cores, "home", "left").select("home", "member", *marks), block_vectors)
+
+
+def _groups(points: DataFrame, found: DataFrame) -> DataFrame:
+    """`(digest, n_links, component_id)` for the points that have links or copies."""
+    roots = component_roots(found.selectExpr("node AS src", "root AS dst")).withColumnRenamed("id", "node")
+    degrees = found.groupBy("member").agg(*named(links="sum(links)", node="min(node)"))
+    summary = named(n_links="coalesce(links, 0) + copies - 1", node="coalesce(node, member)")
+    linked = points.join(degrees, "member", "left").select("digest", "first_id", *summary).where("n_links > 0")
+    rooted = stage(linked.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    least = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    return rooted.join(least, "root").select("digest", "n_links", "component_id")
 
 
 def _decode(batches: Iterable[pa.RecordBatch], plan: FilterPlan) -> Iterator[pa.RecordBatch]:
@@ -132,10 +163,22 @@ def _decode(batches: Iterable[pa.RecordBatch], plan: FilterPlan) -> Iterator[pa.
             units, points = _units(points["vector"]), points.drop_columns("vector")
             together = max(1, DECODE_PRODUCTS // (BLOCKS * plan.words + length))
             for number in range(plan.codes):
-                code = ProductCode(length, plan.words, (plan.seed, number))
+                code, passes = ProductCode(length, plan.words, (plan.seed, number)), []
                 for start in range(0, len(units), together):
                     rows, filters = code.decode(units[start : start + together])
-                    yield points.take(start + rows).append_column("filter", pa.array(filters * plan.codes + number))
+                    passes.append((start + rows, filters * plan.codes + number))
+                yield _with_delegates(points, *np.hstack(passes))
+
+
+def _with_delegates(points: pa.RecordBatch, rows: np.ndarray, filters: np.ndarray) -> pa.RecordBatch:
+    """A row per pass, with the first of the points that share its label and filter, and their number."""
+    labels, members = points["label"].dictionary_encode().indices.to_numpy(), points["member"].to_numpy()
+    order = np.lexsort((members[rows], filters, labels[rows]))
+    rows, filters = rows[order], filters[order]
+    runs = run_offsets(labels[rows], filters)
+    holders = np.diff(runs)
+    columns = [filters, np.repeat(members[rows[runs[:-1]]], holders), np.repeat(holders, holders)]
+    return pa.record_batch([*points.take(rows).columns, *columns], [*points.column_names, *PASS_COLUMNS])
 
 
 def _verify(tile: pa.RecordBatch, split: int | None, threshold: float) -> tuple[np.ndarray, ...]:
@@ -156,7 +199,8 @@ def _verify(tile: pa.RecordBatch, split: int | None, threshold: float) -> tuple[
     right = right + (split or 0)
     members, copies = tile["member"].to_numpy(), tile["copies"].to_numpy()
     links = np.bincount(np.r_[left, right], copies[np.r_[right, left]], len(tile)).astype(np.int64)
-    return members[links > 0], links[links > 0], members[least_linked(len(tile), left, right)][links > 0]
+    nodes = np.where(cores == NO_CORE, members, cores)
+    return tuple(column[links > 0] for column in (members, links, nodes, nodes[least_linked(len(tile), left, right)]))
 
 
 def _units(vectors: pa.Array) -> np.ndarray:
