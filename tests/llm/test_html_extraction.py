@@ -100,10 +100,36 @@ def test_unseen_layouts_give_exactly_their_articles(labeller, layout):
     assert np.mean([found == blocks for found, (_, blocks) in zip(kept, cases, strict=True)]) >= 0.95
 
 
+@pytest.mark.parametrize(
+    ("article", "replies"),
+    [
+        ("<p>{word}</p>", 0),
+        ("<h1>{word}</h1><p>{word}</p>", 0),
+        ("<p>{text}</p><p><a href=/s>{word} {word}</a></p><pre>{word}</pre>", 0),
+        ("<p>{text}</p>", 40),
+        ("", 0),
+    ],
+    ids=["one word", "two words", "link and code", "long discussion", "empty"],
+)
+def test_an_article_is_kept_whole_however_little_it_looks_like_prose(labeller, article, replies):
+    random, pages, expected = Random(5), [], []
+    for _ in range(50):
+        inner = article.format(word=sentence(random, 3).split()[0], text=sentence(random, 40))
+        comments = "".join(f"<p>{sentence(random, 60)}</p>" for _ in range(replies))
+        before = f"<nav>{MENU}</nav><div class=ad>{sentence(random, 8)}</div>"
+        after = f"<div class=comments>{comments}</div><footer>{sentence(random, 8)}</footer>"
+        pages.append(parse_page(f"{before}<article>{inner}</article>{after}"))
+        expected.append([block.text for block in parse_page(inner).blocks])
+    labelled = zip(pages, label_blocks(pages, labeller), strict=True)
+    kept = [[block.text for block in compress(page.blocks, labels)] for page, labels in labelled]
+    assert np.mean([found == blocks for found, blocks in zip(kept, expected, strict=True)]) >= 0.95
+
+
 def test_odd_and_very_long_pages(spark, labeller):
     long, blocks = laid_out(Random(4), LAYOUTS["semantic"], 3_000)
     textless = [None, "", "<html><body></body></html>", f"<nav>{MENU}</nav>"]
-    cases = [*((markup, "") for markup in textless), (long, "\n\n".join(blocks))] * 2
+    snippets = [("no tags at all", "no tags at all"), ("<p>one line</p>", "one line"), ("<article>a</article>", "a")]
+    cases = [*((markup, "") for markup in textless), *snippets, (long, "\n\n".join(blocks))] * 2
     pages = support.with_clashing_columns(frame(spark, [(markup,) for markup, _ in cases], "html string"))
     assert [row[0] for row in pages.select(main_text("html", labeller)).collect()] == [text for _, text in cases]
 

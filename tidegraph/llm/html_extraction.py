@@ -30,6 +30,7 @@ from tidegraph.llm.html_lessons import Composer, markup_labels, with_less_markup
 SAMPLE_PAGES = 300
 SAMPLE_PAGE_BYTES = 200_000
 COMPOSED_PAGES = 1500
+COMPOSED_SNIPPETS = 150
 COMPOSER_WORDS = 50_000
 FEATURE_BATCH_PAGES = 100
 EPOCHS = 7
@@ -56,9 +57,11 @@ def fit_on_sample(sample: list[str], seed: int = 0) -> bilstm.Weights:
     texts = (block.text for page in marked for block in compress(page.blocks, markup_labels(page)))
     composer = Composer(list(islice(chain.from_iterable(map(str.split, texts)), COMPOSER_WORDS)), random)
     composed = (parse_page(composer.page()) for _ in range(COMPOSED_PAGES))
+    snippets = (parse_page(composer.snippet()) for _ in range(COMPOSED_SNIPPETS))
     lessons = chain(
         ((page, markup_labels(page)) for page in marked),
         ((with_less_markup(page, random), markup_labels(page)) for page in chain(marked, composed)),
+        ((page, np.ones(len(page.blocks), bool)) for page in snippets),
     )
 
     examples = []

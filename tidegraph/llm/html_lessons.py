@@ -52,13 +52,14 @@ class Composer:
 
     def page(self) -> str:
         """The HTML of a new page, or now and then of a mere fragment."""
-        if self.random.random() < 0.05:
-            return self._article()
+        if self.random.random() < 0.1:
+            return self.random.choice([self._article, self._brief])()
+        article = self._brief() if self.random.random() < 0.15 else self._article()
         before = self._some(self._notice, self._advert, self._form, chance=0.3)
         before += self._some(self._header, self._menu, chance=0.8)
         self.random.shuffle(before)
         after = self._some(self._links, self._comments, self._advert, self._form, chance=0.4)
-        column = "".join([*self._some(self._menu, self._advert, chance=0.15), self._article(), *after])
+        column = "".join([*self._some(self._menu, self._advert, chance=0.15), article, *after])
         columns = [self._maybe_wrapped(column, "main", "div"), *self._some(self._sidebar, chance=0.6)]
         self.random.shuffle(columns)
         if self.random.random() < 0.1:
@@ -67,12 +68,17 @@ class Composer:
         body = "".join([*before, self._maybe_wrapped("".join(columns), "div", "main"), *end])
         return f"<html><body>{self._maybe_wrapped(body, 'div')}</body></html>"
 
+    def snippet(self) -> str:
+        """A little text with no page around it. All of it is main text."""
+        return self._maybe_wrapped(self._prose(1, 30), "p", "p", "div")
+
     def _article(self) -> str:
         tag = self.random.choice(["p"] * 8 + ["div", "span"])
         parts = []
         for _ in range(self._amount(1, 30)):
             parts += self._some(self._heading, self._list, self._table, self._quotation, chance=0.05)
             parts.append(f"<{tag}>{self._prose(1 if self.random.random() < 0.2 else 12, 160)}</{tag}>")
+            parts += self._some(self._citation, self._exhibit, chance=0.05)
             parts += self._some(self._advert, self._links, chance=0.025)
         headline = f"<h1>{self._phrase(2, 14)}</h1>"
         with_byline = f"<header>{headline}<p>{self._phrase(2, 6)}</p></header>"
@@ -80,6 +86,19 @@ class Composer:
         end = self._some(self._links, self._footer, self._comments, self._form, chance=0.08)
         return f"<article>{top}{self._maybe_wrapped(''.join(parts), 'div')}{''.join(end)}</article>"
 
+    def _brief(self) -> str:
+        """An article of a few words, which only its place and markup tell from a menu item."""
+        headline = self.random.choice(["", f"<h1>{self._phrase(1, 6)}</h1>"])
+        body = self.random.choice(["<p>{}</p>", "<p>{}</p>", "{}"]).format(self._phrase(1, 10))
+        return f"<article>{headline}{body}</article>"
+
+    def _citation(self) -> str:
+        return f"<p>{self._link(1, 12)}</p>"
+
+    def _exhibit(self) -> str:
+        form = self.random.choice(["<pre>{}</pre>", "<figure><figcaption>{}</figcaption></figure>"])
+        return form.format(self._phrase(1, 30))
+
     def _heading(self) -> str:
         return f"<h2>{self._phrase(1, 8)}</h2>"
 
@@ -114,16 +133,17 @@ class Composer:
         return f"<aside>{self._several(1, 4, lambda: self.random.choice(boxes)())}</aside>"
 
     def _comments(self) -> str:
-        tag = self.random.choice(["div", "div", "li", "article"])
+        tag = self.random.choice(["div", "div", "li", "article", ""])
         name = self.random.choice(["b", "a", "div", "small", "h4", ""])
         body = self.random.choice(["p", "p", "div", "span"])
 
         def comment() -> str:
             author = f"<{name}>{self._phrase(1, 4)}</{name}> " if name else ""
-            return f"<{tag}>{author}<{body}>{self._prose(3, 70)}</{body}></{tag}>"
+            remark = f"{author}<{body}>{self._prose(3, 200)}</{body}>"
+            return f"<{tag}>{remark}</{tag}>" if tag else remark
 
-        heading = "".join(self._some(self._heading, chance=0.7))
-        return f"<div id='comments'>{heading}{self._several(1, 8, comment)}</div>"
+        heading, most = "".join(self._some(self._heading, chance=0.7)), self.random.choice([8, 8, 8, 50])
+        return f"<div id='comments'>{heading}{self._several(1, most, comment)}</div>"
 
     def _advert(self) -> str:
         return f"<div class='ad'>{self.random.choice([self._prose(2, 20), self._link(2, 10), self._remark()])}</div>"
