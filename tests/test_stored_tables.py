@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,9 @@ def rows(spark):
     return lambda *values: frame(spark, values, "key string, value int")
 
 
-def test_upserts_replace_whole_groups_and_are_compacted(table, rows, monkeypatch):
+@pytest.mark.parametrize("bucket_rows", [1, 1000])
+def test_upserts_replace_whole_groups_and_are_compacted(table, rows, monkeypatch, bucket_rows):
+    monkeypatch.setattr(versioned, "BUCKET_ROWS", bucket_rows)
     monkeypatch.setattr(versioned, "MAX_DELTAS", 2)
     steps = [
         ([("a", 1), ("a", 2), ("b", 3)], [("a", 1), ("a", 2), ("b", 3)]),
@@ -59,6 +62,27 @@ def test_a_lookup_asks_the_files_only_for_the_range_of_its_keys(table, rows, cap
     assert_rows(found, [("b", 2)])
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_ROWS", 20)
+    table = VersionedTable(spark, str(tmp_path), keys=("key", "part"))
+    table.replace(spark.range(200).selectExpr("id DIV 2 AS key", "id % 2 AS part", "id AS value"))
+    table.upsert(frame(spark, [(99, 1, -1), (50, 1, -1)], "key bigint, part bigint, value bigint"))
+    assert_rows(table.read(), [(n // 2, n % 2, -1 if n in (101, 199) else n) for n in range(200)])
+
+    files = list(tmp_path.glob("*-whole-*/*/*.parquet"))
+    others = [file for file in files if not {0, 99} & set(pq.ParquetFile(file).read()["key"].to_pylist())]
+    untouched = {file.parent for file in files} - {file.parent for file in files if file not in others}
+    assert len(untouched) >= 8
+    found = table.lookup(frame(spark, [(0,), (99,)], "key int"))
+    nothing = table.lookup(frame(spark, [], "key int"))
+    for file in files:
+        if file.parent in untouched:
+            # Corrupted on purpose, made up for the test: opening the file would fail.
+            file.write_bytes(b"unreadable")
+    assert_rows(found, [(0, 0, 0), (0, 1, 1), (99, 0, 198), (99, 1, -1)])
+    assert_rows(nothing, [])
+
+
 def test_a_version_is_written_once(table, rows):
     table.create("key string, value int")
     for value in (1, 2):

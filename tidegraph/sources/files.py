@@ -18,9 +18,10 @@ def anything_matches(spark: SparkSession, pattern: str) -> bool:
     return next(_glob(spark, pattern), None) is not None
 
 
-def write_marked(frame: DataFrame, path: str) -> None:
+def write_marked(frame: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Write a new Parquet folder that `finished_folders` lists only once it is complete."""
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    writer.parquet(path, partitionBy=partition_by)
 
 
 def finished_folders(spark: SparkSession, parent: str, pattern: str) -> list[str]:

@@ -3,26 +3,37 @@
 Every change is an ordinary Parquet folder below the table's path, named by a rising version. A
 reader uses only folders that Spark has marked as complete, so a stopped write leaves the old table
 in place. Nothing is overwritten or deleted; `superseded_folders` tells a retention job what may go.
+
+A whole version of a table with keys is partitioned into buckets by a hash of its first key, so that a
+lookup reads only the buckets that it touches and the changes made since.
 """
 
+import math
 import uuid
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidegraph.plans.lineage import scratch_scope, stage_measuring
 from tidegraph.sources.files import finished_folders, write_marked
 
 # After this many partial versions the next upsert writes the whole table, which keeps reads short.
+# Rewriting a large table costs more, so it waits for as many as the square root of its buckets.
 MAX_DELTAS = 8
 
+# Buckets hold about this many rows, and grow beyond that only once there are MAX_BUCKETS of them.
+BUCKET_ROWS = 1_000_000
+MAX_BUCKETS = 1 << 16
+
 
 class _Version(NamedTuple):
     number: int
     whole: bool
     path: str
+    buckets: int = 1
 
 
 @dataclass(frozen=True)
@@ -49,25 +60,21 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table's rows: the last whole version, with every key's newest change since then."""
         base, *deltas = self._live_versions()
-        stored, keys = self.spark.read.parquet(base.path), list(self.keys)
-        if not deltas:
-            return stored
-        reader = self.spark.read.schema(stored.withColumn("_deleted", F.lit(False)).schema)
-        parts = [reader.parquet(delta.path).withColumn("_version", F.lit(delta.number)) for delta in deltas]
-        changes = newest = reduce(DataFrame.union, parts)
-        if len(deltas) > 1:
-            newest = changes.join(changes.groupBy(keys).agg(F.max("_version").alias("_version")), [*keys, "_version"])
-        untouched = stored.join(changes, keys, "left_anti")
-        return untouched.select(stored.columns).union(newest.where("NOT _deleted").select(stored.columns))
+        return self._with_changes(self.spark.read.parquet(base.path), deltas)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows whose keys occur in `wanted`.
+        """The rows whose keys occur in `wanted`, which must have the first key and may have any of the others.
 
-        Files are sorted by key, so only the parts within the range of the first key of `wanted` are read.
+        Only the buckets of those keys are read, and in their sorted files only the range of the first key.
         """
-        leading = F.col(self.keys[0])
-        rows = self.read().where(leading.between(*wanted.agg(F.min(leading), F.max(leading)).first()))
-        return rows.join(wanted, list(self.keys), "left_semi").select(rows.columns)
+        base, *deltas = self._live_versions()
+        stored, leading = self.spark.read.parquet(base.path), F.col(self.keys[0])
+        bucket = _bucket(leading.cast(stored.schema[self.keys[0]].dataType), base.buckets)
+        least, greatest, buckets = wanted.agg(F.min(leading), F.max(leading), F.collect_set(bucket)).first()
+        if base.buckets > 1:
+            stored = stored.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        rows = self._with_changes(stored, deltas).where(leading.between(least, greatest))
+        return rows.join(wanted, [key for key in self.keys if key in wanted.columns], "left_semi").select(rows.columns)
 
     def create(self, schema: str) -> None:
         """Start an empty table with the given DDL schema as version 0, unless the table exists."""
@@ -78,7 +85,7 @@ class VersionedTable:
         """Make `rows` the whole table."""
         version = self._unwritten(version)
         if version is not None:
-            self._write(rows, version, "whole")
+            self._write_whole(rows, version)
 
     def upsert(self, rows: DataFrame, delete_where: str = "false", version: int | None = None) -> None:
         """Replace the stored rows of every key in `rows`; those that meet `delete_where` are not stored.
@@ -91,11 +98,13 @@ class VersionedTable:
         flagged = rows.withColumn("_deleted", F.expr(f"({delete_where}) IS TRUE"))
         kept = flagged.where("NOT _deleted").drop("_deleted")
         if self.latest_version() < 0:
-            self._write(kept, version, "whole")
-        elif len(self._live_versions()) > MAX_DELTAS:
-            self._write(self.read().join(rows, list(self.keys), "left_anti").unionByName(kept), version, "whole")
+            self._write_whole(kept, version)
+        elif self._rewrite_due():
+            stored = self.read()
+            untouched = stored.join(rows, list(self.keys), "left_anti").select(stored.columns)
+            self._write_whole(untouched.unionByName(kept), version)
         else:
-            self._write(flagged, version, "delta")
+            write_marked(flagged.sortWithinPartitions(*self.keys), self._new_folder(version, "delta"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither the newest version nor the one before it (needed for a replay) uses."""
@@ -109,16 +118,47 @@ class VersionedTable:
             return latest + 1
         return version if version > latest else None
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows = rows.sortWithinPartitions(*self.keys) if self.keys else rows
-        write_marked(rows, f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}")
+    def _with_changes(self, stored: DataFrame, deltas: list[_Version]) -> DataFrame:
+        stored, keys = stored.drop("_bucket"), list(self.keys)
+        if not deltas:
+            return stored
+        reader = self.spark.read.schema(stored.withColumn("_deleted", F.lit(False)).schema)
+        parts = [reader.parquet(delta.path).withColumn("_version", F.lit(delta.number)) for delta in deltas]
+        changes = newest = reduce(DataFrame.union, parts)
+        if len(deltas) > 1:
+            newest = changes.join(changes.groupBy(keys).agg(F.max("_version").alias("_version")), [*keys, "_version"])
+        untouched = stored.join(changes, keys, "left_anti")
+        return untouched.select(stored.columns).union(newest.where("NOT _deleted").select(stored.columns))
+
+    def _rewrite_due(self) -> bool:
+        base, *deltas = self._live_versions()
+        return len(deltas) >= max(MAX_DELTAS, math.isqrt(base.buckets))
+
+    def _new_folder(self, version: int, kind: str) -> str:
+        return f"{self.path}/{version:010d}-{kind}-{uuid.uuid4().hex}"
+
+    def _write_whole(self, rows: DataFrame, version: int) -> None:
+        folder = self._new_folder(version, "whole")
+        if not self.keys:
+            write_marked(rows, folder)
+            return
+        with scratch_scope():
+            rows, totals = stage_measuring(rows)
+            buckets = min(MAX_BUCKETS, math.ceil(totals["rows"] / BUCKET_ROWS))
+            if buckets <= 1:
+                write_marked(rows.sortWithinPartitions(*self.keys), folder)
+                return
+            # Ranges over all keys let several tasks share the bucket of a frequent first key.
+            bucketed, order = rows.withColumn("_bucket", _bucket(F.col(self.keys[0]), buckets)), ["_bucket", *self.keys]
+            ordered = bucketed.repartitionByRange(buckets, *order).sortWithinPartitions(*order)
+            write_marked(ordered, f"{folder}-{buckets}", partition_by="_bucket")
 
     def _versions(self) -> list[_Version]:
         versions = []
         for path in finished_folders(self.spark, self.path, "[0-9]*-{whole,delta}-*"):
-            number, kind, _ = path.rpartition("/")[2].split("-")
+            number, kind, _, *buckets = path.rpartition("/")[2].split("-")
             if self.newest_visible is None or int(number) <= self.newest_visible:
-                versions.append(_Version(int(number), kind == "whole", path))
+                versions.append(_Version(int(number), kind == "whole", path, *map(int, buckets)))
         return versions
 
     def _live_versions(self) -> list[_Version]:
@@ -133,3 +173,7 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
     table = VersionedTable(rows.sparkSession, path)
     table.replace(rows)
     return table.read()
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
