@@ -7,6 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
+from tidegraph.sources import versioned
 from tidegraph.sources.tables import SCHEMAS
 from tidegraph.sources.versioned import VersionedTable
 from tidegraph.streaming.articles import ArticleBacklinks, ArticleRanks
@@ -90,6 +91,18 @@ def test_growing_components(spark, folder, run_with_a_stop):
     assert_rows(result, {**dict.fromkeys("abcde", "a"), "z": "z"})
 
 
+def test_a_component_is_renamed_again_and_again_in_bucketed_tables(spark, folder, monkeypatch):
+    monkeypatch.setattr(versioned, "BUCKET_ROWS", 2)
+    monkeypatch.setattr(versioned, "MAX_DELTAS", 1)
+    job = GrowingComponents(spark, folder)
+    job.prepare()
+    for version, edges in enumerate([["cd", "xy"], ["bd"], ["ca"]], 1):
+        job.apply(frame(spark, edges, "src string, dst string"), version)
+    expected = dict.fromkeys("abcd", "a") | dict.fromkeys("xy", "x")
+    assert_rows(job.result(), expected)
+    assert_rows(job.members.read().drop("gone"), expected)
+
+
 def test_growing_distances(spark, folder, run_with_a_stop):
     first, second = ["a\t0", "a\tb\t9", "a\tlate\t1", "b\tc\t1", "c"], ["late", "a\tb\t2", "b\tc\t7", "new"]
     result = run_with_a_stop(GrowingDistances(spark, folder), "line string", zip(first), zip(second))

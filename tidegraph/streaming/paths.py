@@ -16,35 +16,44 @@ class GrowingComponents(StreamJob):
     """Keeps `(id, component)` for every id on a stream of edges.
 
     Earlier edges are not kept. A batch only has to connect the components that its own edges touch,
-    and rewrites only the ids whose label changed.
+    and rewrites only the ids whose label changed. The labels are stored both by id and by component,
+    so that it can look up its own ids and the members of the components that it renames.
     """
 
     @property
     def labels(self) -> VersionedTable:
         return self.table("components", "id")
 
+    @property
+    def members(self) -> VersionedTable:
+        return self.table("members", "component", "id")
+
     def prepare(self) -> None:
         self.labels.create("id string, component string")
+        if self.members.latest_version() < 0:
+            self.members.replace(self.labels.read().withColumn("gone", F.lit(False)), self.labels.latest_version())
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select("src", "dst")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        stored = self.labels.as_of(version - 1).read()
-        ids = batch.selectExpr("explode(array(src, dst)) AS id").distinct()
+        ids = stage(batch.selectExpr("explode(array(src, dst)) AS id").distinct())
         ends = stage(
-            ids.join(stored, "id", "left")
+            ids.join(self.labels.as_of(version - 1).lookup(ids), "id", "left")
             .selectExpr("id", "coalesce(component, id) AS root", "component IS NULL AS new")
         )
         joined = least_members(component_roots(relabel(batch, ends.drop("new"))))
         renames = stage(joined.where("id != least").selectExpr("id AS component", "least"))
-        moved = stored.join(renames, "component").selectExpr("id", "least AS component")
+        moved = stage(self.members.as_of(version - 1).lookup(renames))
         added = (
             ends.where("new")
             .join(renames.toDF("root", "least"), "root", "left")
             .selectExpr("id", "coalesce(least, id)")
         )
-        self.labels.upsert(moved.union(added), version=version)
+        changed = stage(moved.join(renames, "component").selectExpr("id", "least AS component").union(added))
+        self.labels.upsert(changed, version=version)
+        moves = changed.withColumn("gone", F.lit(False)).unionByName(moved.withColumn("gone", F.lit(True)))
+        self.members.upsert(moves, delete_where="gone", version=version)
 
     def result(self) -> DataFrame:
         return self.labels.read()
