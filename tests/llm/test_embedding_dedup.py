@@ -69,3 +69,13 @@ def test_odd_rows_have_defined_results(spark):
     expected = [(31, 3, 30, False), (31, 3, 30, False), (None, 3, 30, False), (30, 3, 30, True)]
     found = near_duplicate_vectors(support.with_clashing_columns(frame(spark, rows + alike, SCHEMA)))
     assert_rows(found, [(row[0], 0, row[0], True) for row in rows] + expected)
+
+
+def test_neighbouring_cores_join_into_one_group(spark):
+    # Directions on an arc that is several cores long.
+    angles = np.radians(np.arange(0, 120, 2.5))
+    units = np.column_stack((np.cos(angles), np.sin(angles)))
+    links = (units @ units.T >= 0.93).sum(axis=1) - 1
+    vectors = frame(spark, [(row, list(unit), 0) for row, unit in enumerate(units)], SCHEMA)
+    found = near_duplicate_vectors(vectors, recall=0.999999, block_vectors=3)
+    assert_rows(found, [(row, int(links[row]), 0, row == 0) for row in range(len(units))])
