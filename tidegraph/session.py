@@ -7,6 +7,12 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Splits the partition of a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A loop runs the same plans again and again, so their generated classes should all stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With isolated sessions, executors send a request for every class name that the compiler tries.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
