@@ -16,7 +16,7 @@ from tidegraph.operators.messaging import deliver, send_along_edges
 from tidegraph.plans.layout import MAX_PARTITION_ROWS, partitions_for, pinned_partitions, session_settings
 from tidegraph.plans.lineage import LoopState, checkpoint, scratch_scope, shared_folder, stage
 from tidegraph.plans.numbering import number_rows
-from tidegraph.plans.skew import expand_ranges, join_in_tiles, top_per_group, with_group_total
+from tidegraph.plans.skew import expand_ranges, join_in_tiles, join_spread, top_per_group, with_group_total
 from tidegraph.queries.messages import message_deliver
 
 
@@ -136,6 +136,15 @@ def test_group_totals_do_not_gather_a_hot_group(spark):
     assert largest_share(totals, F.spark_partition_id()) < 0.3
 
 
+def test_a_spread_join_does_not_gather_a_hot_key(spark):
+    rows = spark.range(3000).selectExpr("id", "nullif(greatest(id - 2000, 0), 5) AS team")
+    names = spark.range(900).selectExpr("id AS team", "string(id) AS name")
+    with pinned_partitions(spark, 16):
+        joined = checkpoint(join_spread(rows, names, ["team"], "id"))
+    assert_rows(joined, rows.join(names, "team", "left"))
+    assert largest_share(joined, F.spark_partition_id()) < 0.3
+
+
 def test_the_pairs_of_one_large_group_are_made_by_all_tasks(spark):
     with pinned_partitions(spark, 8):
         members = stage(spark.range(1500).selectExpr("id", "0 AS team"))

@@ -66,9 +66,9 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return _write_checkpoint(frame).frame
 
 
-def stage(frame: DataFrame) -> DataFrame:
-    """Compute `frame` now and continue from a Parquet copy of it."""
-    return _write_table(frame).frame
+def stage(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Compute `frame` now and continue from a Parquet copy of it, with a folder per value of `partition_by`."""
+    return _write_table(frame, partition_by).frame
 
 
 def checkpoint_measuring(frame: DataFrame, **aggregates: str) -> Measured:
@@ -166,12 +166,12 @@ def _write_checkpoint(frame: DataFrame) -> _Cut:
     return _in_scope(_Cut(written, written._jdf.logicalPlan().rdd().getCheckpointFile().get()))
 
 
-def _write_table(frame: DataFrame) -> _Cut:
+def _write_table(frame: DataFrame, partition_by: str | None = None) -> _Cut:
     spark = frame.sparkSession
     path = fresh_folder(spark, "stage")
     # Without this, Spark leaves a hot join key unsplit when the next step could reuse its partitioning.
     with session_settings(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": True}):
-        frame.write.parquet(path)
+        frame.write.parquet(path, partitionBy=partition_by)
     return _in_scope(_Cut(spark.read.schema(frame.schema).parquet(path), path))
 
 
