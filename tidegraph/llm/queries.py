@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegraph.llm import bpe
+from tidegraph.llm.conversation_trie import prefix_trie
 from tidegraph.llm.corpus import corpus_job, or_empty
+from tidegraph.llm.digests import member_digests
 from tidegraph.llm.embedding_dedup import near_duplicate_vectors
+from tidegraph.llm.exact_dedup import duplicate_groups
 from tidegraph.llm.html_extraction import fit_block_labeller, main_text
 from tidegraph.llm.jaccard_join import near_duplicate_groups
 from tidegraph.llm.licenses import scan_licenses
 from tidegraph.llm.mixing import cycle_weights, plan_mix
+from tidegraph.llm.periodic_runs import find_runs, most_repeated
 from tidegraph.llm.quality_classifier import QualityModel, fit_quality_model, quality_score
 from tidegraph.llm.quality_rules import judge_quality
 from tidegraph.llm.repeat_removal import find_repeats, kept_bytes
@@ -128,6 +132,45 @@ def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts, with A to Z read as lower case, and the row of it that stays."""
+    return duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+EXACT_DUPLICATES_SQL = """
+WITH hashed AS (
+    SELECT doc_id, sha256(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'))
+        AS text_sha256
+    FROM documents)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size, doc_id = keep_id AS kept,
+       text_sha256
+FROM hashed WINDOW copies AS (PARTITION BY text_sha256)
+"""
+
+
+def loop_report(docs: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, the most repeated of them, and digests of all and of the rest."""
+    listing = "concat_ws('', transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, char(10))))"
+    # Only white space other than one blank has to be rewritten.
+    single_spaced = F.trim(F.regexp_replace(or_empty("collapsed"), r"\s{2,}|[\x09-\x0D]", " "))
+    found = find_runs(docs.select("doc_id", "text")).withColumn("best", most_repeated("runs"))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+        F.sha2(F.expr(listing), 256).alias("runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+    )
+
+
+def trie_report(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' prefix trie with its counts, and a digest of the members that end there."""
+    trie, name = prefix_trie(turns, conversations), ["conv_id", "depth"]
+    described = trie.nodes.join(member_digests(trie.ends, name, "member"), name, "left")
+    return described.select(*trie.nodes.columns, F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """A quality model from the labelled documents that are not held out."""
     taught = labels.where(~_held_out()).select("doc_id", F.col("quality").alias("label")).distinct()
