@@ -242,6 +242,32 @@ def test_token_sharing(result, tables):
     assert_rows(result, [(v.id, v.zone_name, tokens[v.id], shares[v.id] > 0) for v in vertices])
 
 
+@pytest.mark.query(run=programs.vertex_program_resume)
+def test_token_sharing_across_a_restart(result, tables):
+    links, tokens = links_of(tables), {vertex.id: vertex.score or 0 for vertex in tables["graph_vertices"]}
+    inbox = sums((message.dst, message.msg or 0) for message in tables["vertex_messages"])
+    for superstep in range(4, 11):
+        shares = {v: max((tokens[v] + inbox[v]) // (len(links[v]) + superstep), 0) for v in links}
+        tokens = {v: tokens[v] + inbox[v] - shares[v] * len(links[v]) for v in links}
+        inbox = sums((dst, shares[src]) for src in links for dst in links[src])
+    assert_rows(result, [(vertex, tokens[vertex], inbox[vertex]) for vertex in links])
+
+
+@pytest.mark.query(run=ranking.pagerank_until_halt)
+def test_pagerank_until_halt(result, tables):
+    steps = list(brute_force.ranking_run(links_of(tables), len(tables.ids)))
+    last_active = {vertex: superstep for superstep, (_, active) in enumerate(steps) for vertex in active}
+    assert_rows(result, [(vertex, rank, last_active[vertex]) for vertex, rank in steps[-1][0].items()])
+
+
+@pytest.mark.query(run=graph_text.adjacency_build)
+def test_adjacency_build(result, tables):
+    ids, edges, _ = brute_force.network(tables["graph_lines"])
+    lists = grouped((src, (dst, weight)) for src, dst, weight in edges)
+    found = [(row.id, row.out_edges, row.out_degree) for row in result]
+    assert_rows(found, [(vertex, sorted(lists[vertex]), len(lists[vertex])) for vertex in ids])
+
+
 @pytest.mark.query(run=programs.vertex_program_python)
 def test_mutual_links(result, tables):
     partners = {vertex: tables.successors[vertex] & tables.predecessors[vertex] for vertex in tables.ids}

@@ -10,6 +10,7 @@ from tidegraph.operators.combiners import COLLECT, MAX, MIN, SUM, AggregateCombi
 from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph, adjacency, init_vertices
 from tidegraph.operators.messaging import deliver, no_messages, route_outbox, send_along_edges
+from tidegraph.operators.pages import PageReader, Pages, SpreadPages
 from tidegraph.operators.python_program import python_program
 from tidegraph.operators.vertex_program import RunOptions, VertexProgram, resume_vertex_program, run_vertex_program
 from tidegraph.plans.lineage import scratch_scope
@@ -22,7 +23,10 @@ __all__ = [
     "AggregateCombiner",
     "FoldCombiner",
     "Graph",
+    "PageReader",
+    "Pages",
     "RunOptions",
+    "SpreadPages",
     "VertexProgram",
     "adjacency",
     "deliver",

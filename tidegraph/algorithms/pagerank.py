@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.functions.expressions import named
-from tidegraph.operators.combiners import COLLECT, PAGE_MESSAGES, SUM, Combiner, SplitCollect
+from tidegraph.operators.combiners import SUM
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
 from tidegraph.operators.messaging import no_messages
+from tidegraph.operators.pages import PAGE_MESSAGES, PageReader, SpreadPages
 from tidegraph.operators.vertex_program import RunOptions, RunResult, VertexProgram, run_vertex_program
 from tidegraph.plans.layout import one_partition_per_core
 from tidegraph.plans.lineage import stage, stage_measuring
@@ -53,8 +54,8 @@ def run_pagerank(
     Args:
         population: N; by default the number of vertices.
         weight: an edge column by which to split each rank. Edges count only if it is positive.
-        combine: false hands every vertex the list of its single messages. The ranks are the same.
-        page_size: a longer list than this is handed over in pages, which different tasks read.
+        combine: false ships every message singly and lets the program add them up. The ranks are the same.
+        page_size: without combining, the program gets its messages in lists of at most this many.
         epsilon: from superstep 10 on, a vertex whose rank moved by less than this (by default
             0.01/N) sends nothing and votes to halt.
         options: `TEN_UPDATES` ends before those votes have any effect. `UNTIL_SETTLED` lets them
@@ -70,7 +71,8 @@ def run_pagerank(
     epsilon = RELATIVE_EPSILON / population if epsilon is None else epsilon
     links, combiner = _links(graph, weight, merge_repeats=combine), SUM
     if not combine:
-        links, combiner = _uncombined(stage(links), page_size)
+        combiner = SpreadPages(page_size)
+        links = combiner.number(stage(links))
     with edge_index(links, partitions=options.partitions, vertex_count=graph.size) as index:
         totals = index.per_source(out_degree="sum(copies)", out_weight="sum(weight)")
         senders = graph.vertices().join(totals, "id", "left").fillna({"out_degree": 0})
@@ -129,24 +131,12 @@ def _links(graph: Graph, weight: str | None, merge_repeats: bool) -> DataFrame:
     return links.withColumn("copies", F.lit(1))
 
 
-def _uncombined(links: DataFrame, page_size: int) -> tuple[DataFrame, Combiner]:
-    """The links, with a `page` on those into hubs if there are any, and the way to deliver their messages."""
-    in_degrees = links.where("dst IS NOT NULL").groupBy("dst").count()
-    pages = in_degrees.selectExpr("dst", f"ceil(count / {page_size}) AS pages")
-    hubs, found = stage_measuring(pages.where("pages > 1"))
-    if not found["rows"]:
-        return links, COLLECT
-    paged = links.join(hubs, "dst", "left").withColumn("page", F.expr("monotonically_increasing_id() % pages"))
-    return paged.drop("pages"), SplitCollect(_sum_of)
-
-
 def _sum_of(messages: Column) -> Column:
     return F.aggregate(messages, F.lit(0.0), lambda total, msg: total + msg)
 
 
 def _program(index: EdgeIndex, population: int, epsilon: float, combine: bool) -> VertexProgram:
-    total = F.col("inbox") if combine else _sum_of(F.col("inbox"))
-    rank = F.when(F.col("inbox_size") > 0, RESET / population + DAMPING * total).otherwise(F.col("rank"))
+    rank = F.when(F.col("inbox_size") > 0, RESET / population + DAMPING * F.col("inbox")).otherwise(F.col("rank"))
     # The superstep is counted in a column, so that all supersteps share one piece of generated code.
     received = {
         "rank": rank,
@@ -157,9 +147,10 @@ def _program(index: EdgeIndex, population: int, epsilon: float, combine: bool) -
     moving = F.abs(F.col("rank") - F.col("previous_rank")) >= epsilon
     active = (F.col("superstep") < LATEST_HALT) & ((F.col("superstep") < EARLIEST_HALT) | moving)
     voted = {"active": active, "last_active": F.when(active, F.col("superstep")).otherwise(F.col("last_active"))}
-    message = ["dst", "rank * weight / out_weight AS msg", *{"page"}.intersection(index.edges.columns)]
+    message = ["dst", "rank * weight / out_weight AS msg", *([] if combine else ["page"])]
     return VertexProgram(
         update=lambda delivered, _: delivered.withColumns(received).withColumns(voted),
         send=lambda state, _: index.expand(state).where("active AND dst IS NOT NULL").selectExpr(*message),
         sent="if(active, out_degree, 0)",
+        reader=None if combine else PageReader(read=_sum_of, merge=F.sum),
     )

@@ -22,9 +22,6 @@ from tidegraph.plans.python_rows import map_tuples
 # A task hands on its partial folds once it holds this many, which bounds its memory.
 MAX_OPEN_FOLDS = 100_000
 
-# Uncombined inboxes are cut into pages of about this many messages.
-PAGE_MESSAGES = 50_000
-
 
 class Combiner(Protocol):
     """What the message operators need from a combiner."""
@@ -44,15 +41,15 @@ class AggregateCombiner:
     default: Any = None
 
     def combine(self, messages: DataFrame) -> DataFrame:
-        key, *results = self._columns
-        return messages.groupBy(key).agg(*results)
+        return messages.groupBy(F.expr("dst AS id")).agg(*self.results)
 
     def empty_inbox(self, dtype: T.DataType) -> Column:
         return typed_literal(self.default, dtype)
 
     @cached_property
-    def _columns(self) -> list[Column]:
-        return [F.expr("dst AS id"), self.aggregate(F.col("msg")).alias("inbox"), F.expr("count(*) AS inbox_size")]
+    def results(self) -> list[Column]:
+        """The aggregates `inbox` and `inbox_size` over `msg`."""
+        return [self.aggregate(F.col("msg")).alias("inbox"), F.expr("count(*) AS inbox_size")]
 
 
 @dataclass(frozen=True)
@@ -101,46 +98,6 @@ class FoldCombiner:
             yield dst, inbox, size
 
 
-@dataclass(frozen=True)
-class SplitCollect:
-    """No combining, but a hub's messages are dealt out in pages, so that no row or task has to hold them all.
-
-    Messages to a hub carry the number of a `page`; it is null or absent otherwise. Other vertices get the list
-    of their messages. The program reads each page of a hub with `read`, wherever that page lands,
-    and the hub's inbox lists the results. `inbox_size` always counts single messages.
-    """
-
-    read: Callable[[Column], Column]
-
-    def combine(self, messages: DataFrame) -> DataFrame:
-        if "page" not in messages.columns:
-            messages = messages.withColumn("page", F.lit(None).cast("bigint"))
-        pages = messages.groupBy("dst", "page").agg(_every_message(F.col("msg")).alias("list"), F.count("*").alias("n"))
-        entries = F.when(F.isnull("page"), F.col("list")).otherwise(F.array(self.read(F.col("list"))))
-        return pages.groupBy(F.expr("dst AS id")).agg(
-            F.flatten(F.collect_list(entries)).alias("inbox"), F.sum("n").alias("inbox_size")
-        )
-
-    def empty_inbox(self, dtype: T.DataType) -> Column:
-        return typed_literal((), dtype)
-
-
-@dataclass(frozen=True)
-class Pages:
-    """No combining, for a `python_program` with `streamed=True`: one row per page of at most `size` messages."""
-
-    size: int = PAGE_MESSAGES
-
-    def combine(self, messages: DataFrame) -> DataFrame:
-        in_order = messages.selectExpr("dst AS id", "msg").repartition("id").sortWithinPartitions("id")
-        paged = in_order.withColumn("page", F.expr(f"monotonically_increasing_id() DIV {self.size}"))
-        lists = _every_message(F.col("msg")).alias("inbox"), F.count("*").alias("inbox_size")
-        return paged.groupBy("id", "page").agg(*lists).drop("page")
-
-    def empty_inbox(self, dtype: T.DataType) -> Column:
-        return typed_literal((), dtype)
-
-
 def _every_message(msg: Column) -> Column:
     # `collect_list` skips null payloads, so they are counted and put back.
     return F.concat(F.collect_list(msg), F.array_repeat(F.lit(None), F.count_if(msg.isNull()).cast("int")))
@@ -167,5 +124,5 @@ MAX = AggregateCombiner(F.max)
 MOMENTS = AggregateCombiner(_moments, default=(0, None, None))
 
 #: No combining: the inbox lists every message, in no order. It alone grows with the vertex's
-#: in-degree and must fit in one row, so use `SplitCollect` or `Pages` on graphs with very large hubs.
+#: in-degree and must fit in one row, so see `pages` for graphs with very large hubs.
 COLLECT = AggregateCombiner(_every_message, default=())

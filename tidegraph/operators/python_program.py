@@ -25,8 +25,12 @@ def python_program(
     value but `id`, an `out_edges` list too, and may address any id. `message_type` is the DDL type
     of `msg`. What a vertex sent last stays in its `outbox` column.
 
+    Vertices stay in their partitions with their edge lists from one superstep to the next; only messages
+    are shuffled.
+
     A `streamed` program is run with `Pages`. Its inbox is an iterator over all single messages, of
-    which only a few pages are in memory at a time, however many a hub receives.
+    which only a few pages are in memory at a time, however many a hub receives. One call still has to
+    read them all. Where that takes too long, fold them with a `FoldCombiner`, which all tasks share.
 
     Rows cross to Python in Arrow batches. Programs written with Columns stay in the JVM and are
     several times faster.
@@ -47,10 +51,10 @@ def python_program(
                 yield *(vertex[name] for name in names), [(dst, msg) for dst, msg in outbox]
 
         schema = T.StructType([*state, T.StructField("outbox", T.ArrayType(message))])
-        ordered = delivered.repartition("id").sortWithinPartitions("id") if streamed else delivered
+        ordered = delivered.sortWithinPartitions("id") if streamed else delivered
         return map_tuples(ordered.select("inbox", *names), compute_all, schema)
 
-    return VertexProgram(update, send=lambda vertices, _: route_outbox(vertices), sent="size(outbox)")
+    return VertexProgram(update, send=lambda vertices, _: route_outbox(vertices), sent="size(outbox)", opaque=True)
 
 
 def _chain_pages(rows: Iterator[tuple], id_place: int) -> Iterator[tuple]:

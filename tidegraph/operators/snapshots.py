@@ -1,7 +1,9 @@
 """Saving a vertex program between two supersteps, so that another application can continue it."""
 
+import json
 import uuid
-from typing import NamedTuple
+from collections.abc import Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,28 @@ from pyspark.sql import functions as F
 from tidegraph.sources.files import finished_folders, write_marked
 
 
+class SuperstepStats(NamedTuple):
+    """`messages_sent` is counted before combining, and `aggregates` are those of the program.
+
+    Supersteps that share a job get equal parts of its time, and all but the last have no counts.
+    A snapshot keeps aggregates that are numbers as they are, and others as text.
+    """
+
+    superstep: int
+    messages_sent: int | None
+    active_vertices: int | None
+    seconds: float
+    aggregates: Mapping[str, Any] = {}
+
+
 class Snapshot(NamedTuple):
-    """All that a run needs to go on: vertices, their pending combined messages and the next superstep."""
+    """All that a run needs to go on: vertices, their pending messages, the next superstep and the log so far."""
 
     vertices: DataFrame
     inboxes: DataFrame
     superstep: int
     halted: bool = False
+    log: tuple[SuperstepStats, ...] = ()
 
 
 def save_snapshot(snapshot: Snapshot, folder: str) -> Snapshot:
@@ -25,9 +42,8 @@ def save_snapshot(snapshot: Snapshot, folder: str) -> Snapshot:
     snapshot.vertices.write.parquet(f"{path}/vertices")
     snapshot.inboxes.write.parquet(f"{path}/messages")
     # Written last: a save without a complete `progress` table is half-written and is never used.
-    progress = spark.range(1, numPartitions=1).select(
-        F.lit(snapshot.superstep).alias("superstep"), F.lit(snapshot.halted).alias("halted")
-    )
+    facts = {"superstep": snapshot.superstep, "halted": snapshot.halted, "log": json.dumps(snapshot.log, default=str)}
+    progress = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in facts.items()))
     write_marked(progress, f"{path}/progress")
     return snapshot._replace(
         vertices=spark.read.schema(snapshot.vertices.schema).parquet(f"{path}/vertices"),
@@ -44,4 +60,6 @@ def latest_snapshot(spark: SparkSession, folder: str) -> Snapshot | None:
     vertices, inboxes, progress = (
         spark.read.parquet(f"{path}/{part}") for part in ("vertices", "messages", "progress")
     )
-    return Snapshot(vertices, inboxes, *progress.first())
+    facts = progress.first().asDict()
+    log = tuple(SuperstepStats(*step) for step in json.loads(facts.get("log", "[]")))
+    return Snapshot(vertices, inboxes, facts["superstep"], facts["halted"], log)

@@ -8,17 +8,19 @@ import logging
 import sys
 import time
 from collections.abc import Callable, Mapping
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
-from typing import Any, Literal, NamedTuple
+from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegraph.errors import InvalidVerticesError
 from tidegraph.operators.combiners import Combiner
 from tidegraph.operators.graph import ID_CHECKSUM, validate_ids
-from tidegraph.operators.messaging import attach_inboxes
-from tidegraph.operators.snapshots import Snapshot, latest_snapshot, save_snapshot
-from tidegraph.plans.layout import session_settings
+from tidegraph.operators.messaging import admit_receivers, attach_inboxes
+from tidegraph.operators.pages import PageReader, Pages, SpreadPages
+from tidegraph.operators.snapshots import Snapshot, SuperstepStats, latest_snapshot, save_snapshot
+from tidegraph.plans.layout import pinned_partitions, session_settings
 from tidegraph.plans.lineage import STEPS_PER_JOB, LoopState
 
 log = logging.getLogger(__name__)
@@ -45,6 +47,11 @@ class VertexProgram:
             then wait outside the loop instead of being rewritten in every superstep.
         aggregates: named SQL aggregates over the new state, taken at no extra cost for `monitor`.
         monitor: called after every job with the superstep's number and those values. It may raise.
+        reader: for a run with `SpreadPages`, how the program reads its single messages into `inbox`.
+        opaque: `update` leaves the rows in their partitions, but in a way that Spark cannot follow, such as
+            `mapInArrow`. The state is then stored in buckets after every superstep, so that it is not shuffled.
+        sparse: a vertex has no row until its first message, which finds its state all null. No id is unknown
+            then, so the program must address only real vertices. A search thus holds only what it has reached.
     """
 
     update: Callable[[DataFrame, int], DataFrame]
@@ -53,6 +60,9 @@ class VertexProgram:
     reads: tuple[str, ...] | None = None
     aggregates: Mapping[str, str] = field(default_factory=dict)
     monitor: Callable[[int, dict[str, Any]], None] | None = None
+    reader: PageReader | None = None
+    opaque: bool = False
+    sparse: bool = False
 
 
 @dataclass(frozen=True)
@@ -99,29 +109,17 @@ class RunOptions:
 TO_FIXED_POINT = RunOptions(steps_per_job=STEPS_PER_JOB)
 
 
-class SuperstepStats(NamedTuple):
-    """`messages_sent` is counted before combining, and `aggregates` are those of the program.
-
-    Supersteps that share a job get equal parts of its time, and all but the last have no counts.
-    """
-
-    superstep: int
-    messages_sent: int | None
-    active_vertices: int | None
-    seconds: float
-    aggregates: Mapping[str, Any] = {}
-
-
 @dataclass(frozen=True)
 class RunResult:
     """The outcome of a run.
 
     Attributes:
         vertices: the state after the last superstep.
-        pending: what that superstep sent, combined as `(id, inbox, inbox_size)` but not delivered.
+        pending: what that superstep sent, as the combiner's `(id, inbox, inbox_size)` rows, not yet delivered.
         next_superstep: the number that the following superstep would have.
         halted: true if the run ended by vote, false if it reached its last superstep first.
         stats: one entry per superstep that this call ran.
+        earlier_stats: those of the supersteps before the snapshot that this call continued from.
     """
 
     vertices: DataFrame
@@ -129,12 +127,13 @@ class RunResult:
     next_superstep: int
     halted: bool
     stats: list[SuperstepStats]
+    earlier_stats: tuple[SuperstepStats, ...] = ()
 
     def stats_frame(self, *counts: str) -> DataFrame:
-        """`stats` as a DataFrame, with those of the program's aggregates that are named as `counts`."""
+        """The log of the whole run across restarts, with the program's aggregates that are named as `counts`."""
         schema = "superstep int, messages_sent bigint, active_vertices bigint, seconds double"
         schema += "".join(f", {name} bigint" for name in counts)
-        rows = [(*step[:4], *map(step.aggregates.get, counts)) for step in self.stats]
+        rows = [(*step[:4], *map(step.aggregates.get, counts)) for step in (*self.earlier_stats, *self.stats)]
         return self.vertices.sparkSession.createDataFrame(rows, schema)
 
 
@@ -159,7 +158,7 @@ def run_vertex_program(
         return _run(saved, program, combiner, options)
 
     # A snapshot must hold the whole vertex, so nothing waits outside a run that is being saved.
-    bypass = program.reads is not None and options.progress_dir is None
+    bypass = program.reads is not None and not program.sparse and options.progress_dir is None
     waiting = [name for name in vertices.columns if name not in ("id", *program.reads)] if bypass else []
     start = Snapshot(vertices.drop(*waiting), combiner.combine(messages), first_superstep)
     result = _run(start, program, combiner, replace(options, last_superstep=max(options.end, first_superstep)))
@@ -179,25 +178,42 @@ def resume_vertex_program(
 
 
 def _run(state: Snapshot, program: VertexProgram, combiner: Combiner, options: RunOptions) -> RunResult:
-    settings = {"spark.sql.shuffle.partitions": options.partitions} if options.partitions else {}
-    stats, in_job = [], []
-    with session_settings(state.vertices.sparkSession, settings):
+    _check_delivery(program, combiner)
+    earlier, stats, in_job = state.log, [], []
+    steps_per_job = 1 if options.count_messages or program.opaque else options.steps_per_job
+    with _layout(state.vertices.sparkSession, program, options):
         stepper = _Stepper(state.vertices, program, combiner, options)
         while not _finished(state, options):
             done = len(stats) + len(in_job) + 1
             save_due = options.progress_dir and done % options.save_every == 0
-            job_due = options.count_messages or done % options.steps_per_job == 0 or state.superstep == options.end
-            if save_due or job_due:
+            if save_due or done % steps_per_job == 0 or state.superstep == options.end:
                 state, step = stepper.run(state)
                 stats, in_job = stats + _report([*in_job, step]), []
             else:
                 state, step = stepper.defer(state)
                 in_job.append(step)
             if save_due or (options.progress_dir and _finished(state, options)):
-                state = save_snapshot(state, options.progress_dir)
+                saved = save_snapshot(state._replace(log=(*earlier, *stats)), options.progress_dir)
+                # The saved vertices have lost their partitioning, so a run that goes on keeps its own.
+                state = saved if _finished(state, options) else saved._replace(vertices=state.vertices)
     if options.halt == "vote" and not state.halted:
         log.warning("The run reached its cap at superstep %s without halting.", options.end)
-    return RunResult(state.vertices, state.inboxes, state.superstep, state.halted, stats)
+    return RunResult(state.vertices, state.inboxes, state.superstep, state.halted, stats, earlier)
+
+
+def _check_delivery(program: VertexProgram, combiner: Combiner) -> None:
+    """A mismatch would otherwise show only once some inbox outgrows a page."""
+    if bool(program.reader) != isinstance(combiner, SpreadPages) or (program.reader and program.sparse):
+        raise ValueError("SpreadPages and a program with a reader need each other, and it cannot be sparse.")
+    if isinstance(combiner, Pages) and not (program.reader or program.opaque):
+        raise ValueError("Pages are for a streamed Python program; use SpreadPages and a reader.")
+
+
+def _layout(spark: SparkSession, program: VertexProgram, options: RunOptions) -> AbstractContextManager[None]:
+    setting = "spark.sql.shuffle.partitions"
+    if program.opaque:
+        return pinned_partitions(spark, options.partitions or int(spark.conf.get(setting)))
+    return session_settings(spark, {setting: options.partitions} if options.partitions else {})
 
 
 def _report(steps: list[SuperstepStats]) -> list[SuperstepStats]:
@@ -219,7 +235,7 @@ class _Stepper:
     def __init__(self, vertices: DataFrame, program: VertexProgram, combiner: Combiner, options: RunOptions):
         self._program, self._combiner, self._options = program, combiner, options
         self._identity = None if options.ids_checked else validate_ids(vertices)
-        self._vertices, self._inboxes = LoopState(), LoopState()
+        self._vertices, self._inboxes = LoopState(bucket_by="id" if program.opaque else None), LoopState()
         self._aggregates = {**program.aggregates, "_checksum": ID_CHECKSUM, "_active": "count_if(active)"}
         if program.sent:
             self._aggregates["_sent"] = f"coalesce(sum({program.sent}), 0)"
@@ -237,7 +253,7 @@ class _Stepper:
         vertices, totals = self._vertices.advance(self._update(state), **self._aggregates)
         identity = totals["rows"], totals["_checksum"]
         self._identity = self._identity or identity
-        if identity != self._identity:
+        if identity != self._identity and not self._program.sparse:
             raise InvalidVerticesError(f"The program added, dropped or renamed vertices by superstep {number}.")
         aggregates = {name: totals[name] for name in self._program.aggregates}
         if self._program.monitor:
@@ -254,7 +270,11 @@ class _Stepper:
         return Snapshot(vertices, inboxes, number + 1, halted=all_voted and sent == 0), stats
 
     def _update(self, state: Snapshot) -> DataFrame:
-        delivered = attach_inboxes(state.vertices, state.inboxes, self._combiner)
+        if self._program.reader:
+            delivered = self._program.reader.deliver(state.vertices, state.inboxes)
+        else:
+            deliver = admit_receivers if self._program.sparse else attach_inboxes
+            delivered = deliver(state.vertices, state.inboxes, self._combiner)
         return self._program.update(delivered, state.superstep).drop("inbox", "inbox_size")
 
     def _send(self, vertices: DataFrame, superstep: int) -> DataFrame:

@@ -1,10 +1,12 @@
 """Lineage cuts that survive the loss of executors.
 
-Both kinds write to the shared folder named by `spark.checkpoint.dir`:
+All kinds write to the shared folder named by `spark.checkpoint.dir`:
 
 * `checkpoint` keeps a frame's partitioning. It suits loop state that is read once or twice.
 * `stage` writes Parquet. The result is compressed, can be pruned by column and has its true size,
   so Spark picks joins against it from a measurement instead of an estimate.
+* A `LoopState` with `bucket_by` writes bucketed Parquet. That is for state which has passed through Python:
+  its rows are still in their partitions, but Spark no longer knows it and would shuffle them again.
 
 `LoopState` and `scratch_scope` delete cuts that are no longer needed. They only ever see the paths
 that this module has just written itself.
@@ -14,6 +16,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -84,9 +87,13 @@ def stage_measuring(frame: DataFrame, **aggregates: str) -> Measured:
 
 
 class LoopState:
-    """The successive states of a loop. Writing one releases all before it, so storage stays flat."""
+    """The successive states of a loop. Writing one releases all before it, so storage stays flat.
 
-    def __init__(self):
+    With `bucket_by`, a written state is known to be partitioned by that column, like a shuffle of the session.
+    """
+
+    def __init__(self, bucket_by: str | None = None):
+        self._write = partial(_write_buckets, key=bucket_by) if bucket_by else _write_checkpoint
         self._written: _Cut | None = None
         self._cached: list[DataFrame] = []
 
@@ -108,7 +115,7 @@ class LoopState:
     def advance(self, frame: DataFrame, /, *, staged: bool = False, **aggregates: str) -> Measured:
         """`checkpoint_measuring`, or `stage_measuring` if `staged`. Earlier states can no longer be read."""
         try:
-            cut, totals = _measuring(_write_table if staged else _write_checkpoint, frame, aggregates)
+            cut, totals = _measuring(_write_table if staged else self._write, frame, aggregates)
         finally:
             while self._cached:
                 self._cached.pop().unpersist()
@@ -175,6 +182,19 @@ def _write_table(frame: DataFrame, partition_by: str | None = None) -> _Cut:
     return _in_scope(_Cut(spark.read.schema(frame.schema).parquet(path), path))
 
 
+def _write_buckets(frame: DataFrame, key: str) -> _Cut:
+    spark, name = frame.sparkSession, f"loop_state_{uuid.uuid4().hex}"
+    path, buckets = fresh_folder(spark, "buckets"), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Buckets use the same hash as shuffles, so a task whose rows are in place writes one file, and none shuffles.
+    with session_settings(spark, {"spark.sql.sources.bucketing.maxBuckets": buckets}):
+        frame.write.bucketBy(buckets, key).saveAsTable(name, "parquet", path=path)
+    try:
+        return _in_scope(_Cut(spark.table(name), path))
+    finally:
+        # Only the catalog can declare buckets. The frame remembers them, and an external table's files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _estimate_bits(frame: DataFrame) -> int:
     return frame._jdf.logicalPlan().stats().sizeInBytes().bit_length()
 

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidegraph.algorithms.programs import MUTUAL_LINKS, MUTUAL_LINKS_MESSAGE, greatest_value, token_sharing
-from tidegraph.operators.combiners import MAX, SUM, Pages
+from tidegraph.operators.combiners import MAX, SUM
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import adjacency, init_vertices
 from tidegraph.operators.messaging import attach_inboxes, no_messages
+from tidegraph.operators.pages import Pages
 from tidegraph.operators.vertex_program import RunOptions, resume_vertex_program, run_vertex_program
+from tidegraph.plans.layout import partitions_for
 from tidegraph.plans.lineage import fresh_folder
 from tidegraph.queries.fragments import KNOWN_EDGES, OUT_DEGREES, unrolled
 from tidegraph.sources.tables import read_graph, read_table
@@ -79,7 +81,8 @@ def vertex_program_python(spark: SparkSession, data_dir: str) -> DataFrame:
     vertices, edges = read_graph(spark, data_dir)
     start = adjacency(vertices.select("id"), edges.select("src", "dst", "weight")).drop("out_degree")
     start = init_vertices(start, received=F.lit(0).cast("bigint"))
-    run = run_vertex_program(start, no_messages(start, MUTUAL_LINKS_MESSAGE), MUTUAL_LINKS, Pages())
+    options = RunOptions(partitions=partitions_for(spark, max(edges.count(), vertices.count())))
+    run = run_vertex_program(start, no_messages(start, MUTUAL_LINKS_MESSAGE), MUTUAL_LINKS, Pages(), options)
     return run.vertices.selectExpr(
         "id",
         "bigint(size(out_edges)) AS out_degree",
