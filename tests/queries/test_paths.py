@@ -53,7 +53,7 @@ def test_shortest_paths_multi_seed(result, tables):
 
 @pytest.mark.query(run=paths.distance_export)
 def test_distance_export(result, tables):
-    assert_rows(result, seed_distances(tables))
+    assert_rows([(row.id, row.dist) for row in result], seed_distances(tables))
 
 
 @pytest.mark.query(run=paths.shortest_paths_refresh)

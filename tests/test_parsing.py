@@ -50,7 +50,7 @@ def test_external_entities_are_never_fetched(spark, tmp_path):
 def test_ids_that_a_line_cannot_hold_are_counted_instead_of_written(spark, tmp_path):
     ids = ["7\nb", "\N{ZERO WIDTH NO-BREAK SPACE}c", "a\tb\r"]
     ranks, path = frame(spark, [(vertex, 0.5) for vertex in ids], "id string, rank double"), str(tmp_path / "ranks")
-    assert write_results(format_ranks(ranks), path) == 2
+    assert write_results(format_ranks(ranks), path, quarantine=f"{path}.aside").quarantined == 2
     assert_rows(read_ranks(spark, path), {ids[2]: 0.5})
 
 

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tidegraph.errors import NegativeCycleError, RejectedLinesError
+from tidegraph.errors import NegativeCycleError, RejectedLinesError, UnwritableIdsError
 from tidegraph.jobs.common import JobSettings
 from tidegraph.jobs.find_distances import find_distances
 from tidegraph.jobs.rank_articles import rank_article_dump
@@ -32,7 +32,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with scratch_scope():
             print(arguments.run(spark, settings, arguments))
-    except (FileExistsError, FileNotFoundError, NegativeCycleError, RejectedLinesError) as error:
+    except (FileExistsError, FileNotFoundError, NegativeCycleError, RejectedLinesError, UnwritableIdsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
@@ -58,7 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("output", help="text folder to create")
     shared.add_argument("--partitions", type=_positive, help="partitions per shuffle (default: sized from the graph)")
     shared.add_argument("--log-supersteps", action="store_true", help="time and count every superstep on its own")
-    shared.add_argument("--strict", action="store_true", help="stop on lines that cannot be read")
+    shared.add_argument("--strict", action="store_true", help="stop on unreadable lines and unwritable ids")
     shared.add_argument("--work-dir", help="folder for rejected lines and saved supersteps (default: OUTPUT.work)")
     shared.add_argument("--master", help="Spark master, if not given to spark-submit")
 

@@ -11,3 +11,7 @@ class RejectedLinesError(ValueError):
 
 class NegativeCycleError(ValueError):
     """A cycle of negative total weight can be reached from a seed, so no least distance exists."""
+
+
+class UnwritableIdsError(ValueError):
+    """A result has ids that a line of text cannot hold, and no quarantine was named for them."""

@@ -1,7 +1,6 @@
 """What the file-to-file jobs share: their settings, the quarantine and the restart folder."""
 
 import logging
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -13,8 +12,8 @@ from tidegraph.errors import RejectedLinesError
 from tidegraph.functions.expressions import named
 from tidegraph.plans.layout import session_settings
 from tidegraph.plans.lineage import Measured
-from tidegraph.sources.files import anything_matches, create_marker, path_exists, rename_folder
-from tidegraph.sources.results import unwritable, write_results
+from tidegraph.sources.files import anything_matches, path_exists
+from tidegraph.sources.results import write_results
 from tidegraph.sources.text import read_lines
 from tidegraph.sources.versioned import VersionedTable
 
@@ -30,7 +29,7 @@ class JobSettings:
         output_path: the text folder to create. It must not exist, unless this very job has made it.
         partitions: the partition count of all shuffles; by default the session's while reading, and
             sized from the graph in the supersteps.
-        strict: stop on lines that cannot be read, instead of only setting them aside.
+        strict: stop on lines that cannot be read and ids that cannot be written, instead of only setting them aside.
         work_dir: holds the quarantine, reports, parsed input and saved supersteps; by default `<output_path>.work`.
             A stopped job that is started again on the same input continues from there.
         line_sep: what ends an input line; by default any of LF, CR and CRLF.
@@ -82,17 +81,13 @@ class JobRun:
         return table.read(), seen.get
 
     def publish(self, rows: DataFrame) -> None:
-        """Write formatted rows beside the output folder, and give them its name only once they are complete.
+        """Write formatted rows as the output folder, unless an earlier start of this job has done so.
 
-        Rows whose ids a line cannot hold go to `unwritable` in the work folder.
+        Rows whose ids a line cannot hold go to `unwritable` in the work folder; in strict mode they end the job.
         """
-        if self.published:
-            return
-        partial = f"{self.settings.output_path.rstrip('/')}.partial-{uuid.uuid4().hex}"
-        if write_results(rows, partial):
-            VersionedTable(self.spark, self.settings.work_path("unwritable")).replace(rows.where(unwritable()))
-        create_marker(self.spark, f"{partial}/_JOB_{self.key}")
-        rename_folder(self.spark, partial, self.settings.output_path)
+        if not self.published:
+            aside = None if self.settings.strict else self.settings.work_path("unwritable")
+            write_results(rows, self.settings.output_path, aside, f"_JOB_{self.key}")
 
 
 @contextmanager

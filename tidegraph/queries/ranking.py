@@ -86,14 +86,18 @@ def rank_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
 RANK_THRESHOLD_SQL = f"WITH {_rank_sql(10)} SELECT id, rank FROM s10 WHERE rank >= {HIGH_RANK} / {VERTEX_COUNT}"
 
 
-def rank_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All ranks written as `id<TAB>rank` lines, and read back."""
-    path = fresh_folder(spark, "ranks")
-    write_results(format_ranks(ranking.pagerank(*read_graph(spark, data_dir))), path)
-    return read_ranks(spark, path)
+def rank_export(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
+    """Every vertex's rank, written as an `id<TAB>rank` line and read back.
 
+    An id that a line cannot hold is `quarantined` and read back from there, or with `strict` is an error.
+    """
+    folder, ranks = fresh_folder(spark, "ranks"), ranking.pagerank(*read_graph(spark, data_dir))
+    export = write_results(format_ranks(ranks), f"{folder}/lines", None if strict else f"{folder}/unwritable")
+    return export.account(read_ranks(spark, f"{folder}/lines"))
 
-RANK_EXPORT_SQL = f"WITH {_rank_sql(10)} SELECT id, rank FROM s10"
+
+RANK_EXPORT_SQL = f"""
+WITH {_rank_sql(10)} SELECT id, rank, contains(id, chr(10)) OR starts_with(id, chr(65279)) AS quarantined FROM s10"""
 
 
 def rank_contributors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return anything_matches(spark, _escaped(path))
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """`path` with the scheme and the root that Spark's own readers and writers would give it."""
+    files, located = _locate(spark, path)
+    return files.makeQualified(located).toString()
+
+
 def anything_matches(spark: SparkSession, pattern: str) -> bool:
     """Whether any file or folder matches a glob `pattern`."""
     return next(_glob(spark, pattern), None) is not None

@@ -1,12 +1,17 @@
 """Ranks and distances as text: one `id<TAB>value` line per vertex, in no order."""
 
 import logging
+import uuid
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tidegraph.errors import UnwritableIdsError
 from tidegraph.functions.fields import TAB, join_fields
+from tidegraph.sources.files import create_marker, path_exists, rename_folder
 from tidegraph.sources.text import LINE_FEED, read_lines, write_lines
+from tidegraph.sources.versioned import publish
 
 log = logging.getLogger(__name__)
 
@@ -14,6 +19,19 @@ log = logging.getLogger(__name__)
 UNREACHABLE = "inf"
 
 
+class Export(NamedTuple):
+    """How many rows became lines, how many went to the quarantine, and those rows."""
+
+    written: int
+    quarantined: int
+    aside: DataFrame
+
+    def account(self, read_back: DataFrame) -> DataFrame:
+        """Every exported row: those `read_back` from the lines and, marked as `quarantined`, the others."""
+        others = self.aside.select(*read_back.columns, F.lit(True))
+        return read_back.withColumn("quarantined", F.lit(False)).union(others)
+
+
 def format_ranks(ranks: DataFrame) -> DataFrame:
     """Add the `line` for each `(id, rank)`. The number reads back as exactly the same double."""
     return ranks.withColumn("line", join_fields("id", "rank"))
@@ -25,17 +43,42 @@ def format_distances(distances: DataFrame) -> DataFrame:
 
 
 def unwritable() -> Column:
-    """Whether a `line` would read back as something else: its id holds a line feed or begins with a byte order mark."""
-    return F.col("line").contains(LINE_FEED) | F.col("line").startswith("\N{ZERO WIDTH NO-BREAK SPACE}")
-
-
-def write_results(rows: DataFrame, path: str) -> int:
-    """Write formatted rows to a new text folder. `unwritable` ones are left out, and their number is returned."""
-    seen = Observation()
-    write_lines(rows.observe(seen, F.count_if(unwritable()).alias("left_out")).where(~unwritable()), path)
-    if left_out := seen.get["left_out"]:
-        log.warning("Left %s rows out of %s because a line cannot hold their ids.", left_out, path)
-    return left_out
+    """Whether an id would read back as another: it is null, holds a line feed or begins with a byte order mark."""
+    name = F.col("id").cast("string")
+    return name.isNull() | name.contains(LINE_FEED) | name.startswith("\N{ZERO WIDTH NO-BREAK SPACE}")
+
+
+def write_results(rows: DataFrame, path: str, quarantine: str | None = None, marker: str | None = None) -> Export:
+    """Write formatted rows to a new text folder, which gets its name only once every row is accounted for.
+
+    A stopped write leaves a `<path>.partial-*` folder behind, and can simply be repeated.
+
+    Args:
+        quarantine: the path of a `VersionedTable` for the `unwritable` rows. It is made only if there are
+            any; one that exists is brought up to date, so it never shows those of an earlier export.
+        marker: the name of an empty file to put in the folder.
+
+    Raises:
+        UnwritableIdsError: if there are such rows and no `quarantine`. Nothing is written then.
+        FileExistsError: if `path` exists.
+    """
+    spark, seen, partial = rows.sparkSession, Observation(), f"{path.rstrip('/')}.partial-{uuid.uuid4().hex}"
+    if path_exists(spark, path):
+        raise FileExistsError(f"The output folder {path} exists already.")
+    if quarantine is None:
+        _refuse_unwritable(rows, path)
+    counted = rows.observe(seen, F.count_if(~unwritable()).alias("written"), F.count_if(unwritable()).alias("aside"))
+    write_lines(counted.where(~unwritable()), partial)
+
+    aside = rows.limit(0)
+    if seen.get["aside"] or (quarantine and path_exists(spark, quarantine)):
+        aside = publish(rows.where(unwritable()), quarantine)
+    if seen.get["aside"]:
+        log.warning("Set aside %s rows in %s because a line cannot hold their ids.", seen.get["aside"], quarantine)
+    if marker:
+        create_marker(spark, f"{partial}/{marker}")
+    rename_folder(spark, partial, path)
+    return Export(seen.get["written"], seen.get["aside"], aside)
 
 
 def read_ranks(spark: SparkSession, path: str) -> DataFrame:
@@ -49,6 +92,14 @@ def read_distances(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path, LINE_FEED).select(_id(), dist.alias("dist"))
 
 
+def _refuse_unwritable(rows: DataFrame, path: str) -> None:
+    count, example = rows.where(unwritable()).agg(F.count("*"), F.min("id")).first()
+    if count:
+        raise UnwritableIdsError(
+            f"{count} ids cannot be written as lines of {path}, such as {example!r}, and there is no quarantine."
+        )
+
+
 def _value() -> Column:
     return F.substring_index("line", TAB, -1)
 
