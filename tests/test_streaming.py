@@ -1,5 +1,6 @@
 """A streaming job that stops in the middle of a batch loses nothing and counts nothing twice."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
+from tidegraph.errors import NegativeCycleError
+from tidegraph.operators.graph import Graph
 from tidegraph.sources import versioned
 from tidegraph.sources.tables import SCHEMAS
 from tidegraph.sources.versioned import VersionedTable
@@ -109,6 +112,54 @@ def test_growing_distances(spark, folder, run_with_a_stop):
     assert_rows(result, {"a": 0, "b": 2, "c": 3, "late": 1, "new": None})
 
 
+@pytest.fixture
+def opened_rows(monkeypatch):
+    """Makes buckets tiny, and lists how many stored rows each read of a table had to open."""
+    sizes, with_changes = [], VersionedTable._with_changes
+
+    def counting(table, stored, deltas):
+        sizes.append(stored.count())
+        return with_changes(table, stored, deltas)
+
+    monkeypatch.setattr(versioned, "BUCKET_ROWS", 20)
+    monkeypatch.setattr(VersionedTable, "_with_changes", counting)
+    return sizes
+
+
+def test_a_small_batch_of_lines_opens_few_buckets_and_numbers_no_graph(spark, folder, opened_rows, monkeypatch):
+    monkeypatch.delattr(Graph, "__init__")
+    job, ids = GrowingDistances(spark, folder), spark.range(600)
+    job.distances.replace(ids.selectExpr("string(id) AS id", "50 + id % 3 AS dist", "true AS declared"))
+    roads = ids.where("id % 3 < 2").selectExpr("string(id) AS src", "string(id + 1) AS dst", "1L AS weight")
+    job.cheapest_edges.replace(roads)
+    job.apply(job.transform(frame(spark, [("new\t1",), ("new\t30\t2",), ("32\tghost\t1",)], "line string")), 1)
+    assert max(opened_rows) < 200
+    expected = {str(number): 50 + number % 3 for number in range(600)}
+    assert_rows(job.result(), expected | {"new": 1, "30": 3, "31": 4, "32": 5})
+
+
+def test_a_negative_cycle_that_closes_in_a_later_batch_ends_the_job(spark, folder):
+    job = GrowingDistances(spark, folder)
+    job.prepare()
+    job.apply(job.transform(frame(spark, [("a\t0",), ("a\tb\t1",)], "line string")), 1)
+    with pytest.raises(NegativeCycleError):
+        job.apply(job.transform(frame(spark, [("b\ta\t-2",)], "line string")), 2)
+
+
+def test_small_batches_of_messages_and_changes_scan_no_vertex_table(spark, folder, opened_rows):
+    vertices, no_edges = spark.range(400).selectExpr("string(id) AS id"), frame(spark, [], SCHEMAS["graph_edges"])
+    feeds = [
+        (MessageInboxes(spark, folder, vertices), "vertex_messages", [(1, "7", None, 5, LATE), (2, "x", "7", 1, LATE)]),
+        (EdgeDegrees(spark, folder, vertices, no_edges), "edge_changes", [(1, LATE, "put", "7", "x", 1)]),
+    ]
+    for job, feed, rows in feeds:
+        job.prepare()
+        opened_rows.clear()
+        replace(job, vertices=None).apply(job.transform(frame(spark, rows, SCHEMAS[feed])), 1)
+        assert max(opened_rows) < 100
+        assert [row[:2] for row in job.result().where("id IN ('7', 'x')").collect()] == [("7", 1)]
+
+
 def test_a_replay_brings_every_row_in_several_batches(spark, tmp_path):
     sizes = []
     stream = replay(spark.range(0, 30, 1, 1), str(tmp_path / "arrivals"), batches=3)

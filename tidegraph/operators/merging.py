@@ -34,9 +34,16 @@ def merge_newer(table: VersionedTable, rows: DataFrame, stamp: str, version: int
     return Merged(stored.join(added, keys, "left_semi"), added)
 
 
-def add_to_counters(table: VersionedTable, changes: DataFrame, version: int, delete_where: str = "false") -> None:
-    """Add `changes` to the numeric columns of a table, key by key, as `version` of it."""
+def add_to_counters(
+    table: VersionedTable, changes: DataFrame, version: int, delete_where: str = "false", new_keys: bool = True
+) -> None:
+    """Add `changes` to the numeric columns of a table, key by key, as `version` of it.
+
+    Without `new_keys`, changes to keys that the table lacks are ignored.
+    """
     changes = stage(changes)
     totals = [F.sum(name).alias(name) for name in changes.columns if name not in table.keys]
     stored = table.as_of(version - 1).lookup(changes)
+    if not new_keys:
+        changes = changes.join(stored, list(table.keys), "left_semi")
     table.upsert(stored.unionByName(changes).groupBy(*table.keys).agg(*totals), delete_where, version)

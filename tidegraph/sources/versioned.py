@@ -10,6 +10,7 @@ lookup reads only the buckets that it touches and the changes made since.
 
 import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import NamedTuple
@@ -67,14 +68,14 @@ class VersionedTable:
 
         Only the buckets of those keys are read, and in their sorted files only the range of the first key.
         """
-        base, *deltas = self._live_versions()
-        stored, leading = self.spark.read.parquet(base.path), F.col(self.keys[0])
-        bucket = _bucket(leading.cast(stored.schema[self.keys[0]].dataType), base.buckets)
-        least, greatest, buckets = wanted.agg(F.min(leading), F.max(leading), F.collect_set(bucket)).first()
-        if base.buckets > 1:
-            stored = stored.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
-        rows = self._with_changes(stored, deltas).where(leading.between(least, greatest))
-        return rows.join(wanted, [key for key in self.keys if key in wanted.columns], "left_semi").select(rows.columns)
+        rows, _, within_range = self._open_buckets(wanted)
+        keys = [key for key in self.keys if key in wanted.columns]
+        return rows.where(within_range).join(wanted, keys, "left_semi").select(rows.columns)
+
+    def around(self, wanted: DataFrame) -> tuple[DataFrame, Callable[[str], Column]]:
+        """All rows of the buckets that `lookup` would open, and a test of whether a column's key belongs there."""
+        rows, covers, _ = self._open_buckets(wanted)
+        return rows.where(covers(self.keys[0])), covers
 
     def create(self, schema: str) -> None:
         """Start an empty table with the given DDL schema as version 0, unless the table exists."""
@@ -112,6 +113,19 @@ class VersionedTable:
         needed = max((version.number for version in versions[:-1] if version.whole), default=-1)
         return [version.path for version in versions if version.number < needed]
 
+    def _open_buckets(self, wanted: DataFrame) -> tuple[DataFrame, Callable[[str], Column], Column]:
+        base, *deltas = self._live_versions()
+        stored, leading = self.spark.read.parquet(base.path), self.keys[0]
+
+        def bucket(column: str) -> Column:
+            return _bucket(F.col(column).cast(stored.schema[leading].dataType), base.buckets)
+
+        least, greatest, buckets = wanted.agg(F.min(leading), F.max(leading), F.collect_set(bucket(leading))).first()
+        if base.buckets > 1:
+            stored = stored.where(f"_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+        rows = self._with_changes(stored, deltas)
+        return rows, lambda column: bucket(column).isin(buckets), F.col(leading).between(least, greatest)
+
     def _unwritten(self, version: int | None) -> int | None:
         latest = self.latest_version()
         if version is None:

@@ -29,6 +29,8 @@ class MessageInboxes(StreamJob):
 
     A redelivered `msg_id` counts once however late it comes, so there is no watermark and the state
     keeps one key per message. It is held in RocksDB, on disk rather than on the heap.
+
+    The ids of `vertices` are stored once, on the first start, so that a batch can look up its own targets.
     """
 
     vertices: DataFrame
@@ -37,7 +39,12 @@ class MessageInboxes(StreamJob):
     def inboxes(self) -> VersionedTable:
         return self.table("inboxes", "id")
 
+    @property
+    def known_ids(self) -> VersionedTable:
+        return self.table("vertices", "id")
+
     def prepare(self) -> None:
+        self.known_ids.replace(self.vertices.select("id"), version=0)
         self.inboxes.create(
             "id string, messages bigint, inbox_sum bigint, inbox_min bigint, last_sent_at timestamp_ntz"
         )
@@ -62,7 +69,8 @@ class MessageInboxes(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         # Stored first: the state advances only if the batch is computed, even when its upsert is skipped.
-        self.inboxes.upsert(stage(batch).join(self.vertices, "id", "left_semi"), version=version)
+        batch = stage(batch)
+        self.inboxes.upsert(batch.join(self.known_ids.lookup(batch), "id", "left_semi"), version=version)
 
     def result(self) -> DataFrame:
         return self.inboxes.read()
@@ -100,7 +108,7 @@ class DailyInlinks(StreamJob):
 class EdgeDegrees(StreamJob):
     """Applies a stream of edge changes to `edges`, and keeps `(id, out_degree, in_degree)` for `vertices`.
 
-    Degrees are never recounted: each batch adds the difference that its changes made.
+    Degrees are never recounted: each batch looks up the vertices that it touches and adds its difference.
     """
 
     vertices: DataFrame
@@ -116,8 +124,7 @@ class EdgeDegrees(StreamJob):
 
     def apply(self, batch: DataFrame, version: int) -> None:
         merged = EdgeStore(self.spark, self.folder).merge(batch, version)
-        changes = degree_changes(merged.signed(), "sign").join(self.vertices, "id", "left_semi")
-        add_to_counters(self.degree_table, changes, version)
+        add_to_counters(self.degree_table, degree_changes(merged.signed(), "sign"), version, new_keys=False)
 
     def result(self) -> DataFrame:
         return self.degree_table.read()

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.algorithms.components import component_roots, least_members, relabel
-from tidegraph.algorithms.shortest_paths import EXTENDED_DIST, shortest_paths
+from tidegraph.algorithms.shortest_paths import EXTENDED_DIST, lower_distances
+from tidegraph.functions.expressions import named
 from tidegraph.operators.merging import merge_newer
-from tidegraph.plans.lineage import stage
+from tidegraph.plans.lineage import stage, stage_measuring
 from tidegraph.sources.graph_text import parse_graph_text, seeded_graph
 from tidegraph.sources.versioned import VersionedTable
 from tidegraph.streaming.job import StreamJob
@@ -63,7 +64,11 @@ class GrowingDistances(StreamJob):
     """Keeps `(id, dist)` current over a stream of graph text `line`s.
 
     More lines can only shorten distances. So each batch starts from the stored ones and sends only
-    from its seeds, over its new or cheaper edges, and over edges whose target has just been declared.
+    from its seeds and over its new or cheaper edges. It opens just the buckets of the stored distances and
+    edges that these offers fall into, searches there, and opens more only when an improvement leads out.
+
+    A target that no line has declared yet has no out-edges, so it may as well hold its distance already.
+    It joins the result once it is `declared`, without a search for the edges that lead to it.
     """
 
     @property
@@ -75,7 +80,7 @@ class GrowingDistances(StreamJob):
         return self.table("edges", "src", "dst")
 
     def prepare(self) -> None:
-        self.distances.create("id string, dist bigint")
+        self.distances.create("id string, dist bigint, declared boolean")
         self.cheapest_edges.create("src string, dst string, weight bigint")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -86,14 +91,36 @@ class GrowingDistances(StreamJob):
         offered = arrived.edges.groupBy("src", "dst").agg(F.min("weight").alias("weight"))
         # The bitwise complement makes the cheaper edge the "newer" one.
         cheaper = merge_newer(self.cheapest_edges, offered, "~weight", version).added
-        edges = self.cheapest_edges.as_of(version).read()
 
-        known = stage(self.distances.as_of(version - 1).read())
-        declared = stage(arrived.vertices.join(known, "id", "left_anti"))
-        opened = cheaper.unionByName(edges.join(declared.toDF("dst"), "dst", "left_semi"))
-        offers = opened.join(known.toDF("src", "dist"), "src").selectExpr("dst", EXTENDED_DIST).dropna()
-        distances = shortest_paths(known.select("id").union(declared), edges, arrived.seeds.union(offers), known=known)
-        self.distances.upsert(distances.subtract(known), version=version)
+        stored, declared = self.distances.as_of(version - 1), stage(arrived.vertices)
+        known = stage(stored.lookup(declared))
+        lowered = self._spread(arrived.seeds.union(_offers(known, cheaper)), version)
+        newcomers = declared.join(known.where("declared"), "id", "left_anti").selectExpr("id", "NULL", "true")
+        changes = stage(lowered.withColumn("declared", F.lit(False)).union(newcomers))
+        merged = stored.lookup(changes).union(changes).groupBy("id")
+        self.distances.upsert(merged.agg(*named(dist="min(dist)", declared="max(declared)")), version=version)
 
     def result(self) -> DataFrame:
-        return self.distances.read()
+        return self.distances.read().where("declared").drop("declared")
+
+    def _spread(self, offers: DataFrame, version: int) -> DataFrame:
+        """`(id, dist)` for all ids whose stored distance the `(id, cost)` offers lower, directly or not."""
+        lowered, touched = offers.toDF("id", "dist").limit(0), offers.select("id").limit(0)
+        while True:
+            offers, pending = stage_measuring(offers)
+            if not pending["rows"]:
+                return lowered
+            touched = touched.union(offers.select("id"))
+            distances, has_distance = self.distances.as_of(version - 1).around(touched)
+            edges, has_edges = self.cheapest_edges.as_of(version).around(touched.toDF("src"))
+            before, stays_inside = distances.select("id", "dist").dropna(), has_distance("dst") & has_edges("dst")
+
+            known = before.union(lowered).groupBy("id").agg(F.min("dist").alias("dist"))
+            after = lower_distances(known, edges.where(stays_inside), offers)
+            lowered = stage(after.join(before, ["id", "dist"], "left_anti"))
+            offers = _offers(lowered, edges.where(~stays_inside))
+
+
+def _offers(distances: DataFrame, edges: DataFrame) -> DataFrame:
+    sent = edges.join(distances.selectExpr("id AS src", "dist"), "src")
+    return sent.selectExpr("dst AS id", f"{EXTENDED_DIST} AS cost").dropna()
