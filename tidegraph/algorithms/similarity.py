@@ -1,5 +1,7 @@
 """Exact co-citation similarity that survives referrers with very many out-edges."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +27,8 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
       `broad_degree` rows per edge, and their broad overlap is added from their lists of broad referrers.
     * They share only broad referrers. Then vertices with the same list are interchangeable but for
       their degree, and only the few with the lowest degree can be among anybody's closest. Each
-      list first meets a few likely partners, and then only the lists that could still beat those.
+      list first meets a few likely partners, and then only the lists that could still beat those. The
+      more promising of these come first, and what they bring raises the bar for the rest.
     """
     arcs = stage(graph.arcs())
     broad = stage(arcs.groupBy("src").agg(F.count("*").alias("reach")).where(F.col("reach") > broad_degree))
@@ -37,9 +40,13 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
     lists = _BroadLists(targets, count)
     narrow = _with_narrow_referrer(arcs.where("reach IS NULL"), targets)
     so_far = stage(_closest(narrow.unionByName(lists.candidates(lists.likely_pairs())), count))
-    challengers = lists.candidates(lists.pairs_reaching(so_far.where(F.col("place") == count)))
-    closest = _closest(so_far.select(challengers.columns).union(challengers), count)
-    ranked = closest.selectExpr("src AS id", "dst AS other_id", "place", "shared", "similarity")
+    for magnitudes in lists.rounds():
+        pairs = lists.pairs_reaching(so_far.where(F.col("place") == count), magnitudes)
+        if pairs is None:
+            break
+        challengers = lists.candidates(pairs)
+        so_far = stage(_closest(so_far.select(challengers.columns).union(challengers), count))
+    ranked = so_far.selectExpr("src AS id", "dst AS other_id", "place", "shared", "similarity")
     return graph.decode(ranked, "id", "other_id")
 
 
@@ -104,21 +111,32 @@ class _BroadLists:
         pairs = self._entries.join(likeliest.selectExpr("referrer", "list AS other_list"), "referrer")
         return pairs.select("list", "other_list").union(self._lists.select("list", "list"))
 
-    def pairs_reaching(self, bars: DataFrame) -> DataFrame:
+    def rounds(self) -> list[range]:
+        """The magnitudes of all shelves in rising order: 0 and 1, 2 and 3, 4 to 7, and so on."""
+        count = (self._most_unshared + 1).bit_length()
+        borders = [0, *(2 << step for step in range(max(1, (count - 1).bit_length())))]
+        return [range(*ends) for ends in pairwise(borders)]
+
+    def pairs_reaching(self, bars: DataFrame, magnitudes: range) -> DataFrame | None:
         """`(list, other_list)` wherever a vertex might match its bar, the `(src, shared, degrees)` of its last place.
 
         With `left` referrers to go in its own list, its similarity is at most left / (degree + unshared).
         That leaves `room` for so many unshared. Lists are shelved by the magnitude of that number,
         so the shelves beyond the room are never joined. A vertex without a bar has room for all.
+
+        Only shelves of the given `magnitudes` count. None means that no vertex has room for these or any later.
         """
         barred = self._members.join(bars.selectExpr("src AS id", "shared", "degrees"), "id", "left")
         places = barred.selectExpr("list", "degree", "shared", "degrees", "size(broad) AS length", MEETING_PLACES)
         room = f"max(least((length - pos) * (degrees - shared) DIV shared - degree, {self._most_unshared})) AS room"
-        probes = places.groupBy("list", "referrer").agg(F.expr(room)).where("room >= 0")
-        probes = probes.withColumn("magnitude", F.expr("explode(sequence(0, int(log2(room + 1))))"))
-        probes = stage(probes.selectExpr("struct(referrer, magnitude) AS shelf", "list", "room"))
+        probes = places.groupBy("list", "referrer").agg(F.expr(room)).where(f"room + 1 >= {1 << magnitudes[0]}")
+        shelves = f"explode(sequence({magnitudes[0]}, least({magnitudes[-1]}, length(bin(room + 1)) - 1)))"
+        probes = probes.withColumn("magnitude", F.expr(shelves))
+        probes, found = stage_measuring(probes.selectExpr("struct(referrer, magnitude) AS shelf", "list", "room"))
+        if not found["rows"]:
+            return None
         shelved = self._entries.selectExpr(
-            "struct(referrer, int(log2(unshared + 1)) AS magnitude) AS shelf", "list AS other_list", "unshared"
+            "struct(referrer, length(bin(unshared + 1)) - 1 AS magnitude) AS shelf", "list AS other_list", "unshared"
         )
         return join_in_tiles(probes, shelved, "shelf").where("unshared <= room").select("list", "other_list")
 
