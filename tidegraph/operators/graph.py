@@ -23,10 +23,13 @@ class Graph:
     the broadcast threshold, and beyond that adaptive execution splits the partitions of hot ids.
     """
 
-    def __init__(self, vertices: DataFrame, edges: DataFrame):
+    def __init__(self, vertices: DataFrame, edges: DataFrame, number_by: str | None = None):
+        """`number_by` names a vertex column that comes before the id in the order of the numbers."""
         self.spark = vertices.sparkSession
         self.raw_edges = edges
-        self.dictionary, self.size = number_rows(vertices.select("id"), ["id"], "number")
+        order = [number_by, "id"] if number_by else ["id"]
+        numbered, self.size = number_rows(vertices.select(order), order, "number")
+        self.dictionary = numbered.select("id", "number")
         validate_ids(self.dictionary)
 
     def encode(self, frame: DataFrame, *columns: str, how: str = "inner") -> DataFrame:

@@ -1,12 +1,15 @@
 """Queries about the components, dense spots and communities of the stored graph."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidegraph.algorithms import communities, components, density, directed, forests, selection
 from tidegraph.algorithms import semi_clusters as semi_clustering
+from tidegraph.algorithms.rings import timed_rings
 from tidegraph.algorithms.similarity import most_cocited
 from tidegraph.operators.graph import Graph
-from tidegraph.queries.fragments import ARCS, NEIGHBOURS, unrolled
+from tidegraph.queries.fragments import ARCS, KNOWN_EDGES, NEIGHBOURS, unrolled
 from tidegraph.sources.tables import read_graph
 
 
@@ -133,5 +136,21 @@ def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return forests.strongest_link_hierarchy(Graph(vertices, edges), vertices.select("id", "score"))
 
 
+def timed_link_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rings of three to five links that were made one after another within 30 days."""
+    return timed_rings(*read_graph(spark, data_dir), "created_at", within=timedelta(days=30), sizes=range(3, 6))
+
+
+TIMED_LINK_RINGS_SQL = f"""
+WITH RECURSIVE {KNOWN_EDGES},
+links AS MATERIALIZED (SELECT src, dst, min(created_at) AS made FROM known WHERE src <> dst GROUP BY src, dst),
+trails AS (
+    SELECT [src] AS members, dst AS tip, made AS opened_at, made AS closed_at FROM links
+    UNION ALL SELECT list_append(members, tip), dst, opened_at, made FROM trails JOIN links ON src = tip
+    WHERE len(members) < 5 AND NOT list_contains(members, tip)
+        AND made > closed_at AND made <= opened_at + INTERVAL 720 HOUR)
+SELECT members, len(members)::INT AS size, opened_at, closed_at FROM trails WHERE tip = members[1] AND size >= 3"""
+
+
 def _graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(*read_graph(spark, data_dir))
