@@ -30,11 +30,11 @@ TASK_NODES = 250_000
 
 
 class Tree(NamedTuple):
-    """A tree as two stored tables. Its nodes have binary names.
+    """A tree, or several, as two stored tables.
 
     Attributes:
-        nodes: `(node, parent, depth, size, path)` and the values. `size` counts the nodes of the subtree,
-            and `path` names one path from the root that passes through the node.
+        nodes: `(node, parent, top, depth, size, path)` and the values. `top` is the root, `size` counts the
+            nodes of the subtree, and `path` names one path from the root that passes through the node.
         steps: `(path, depth, node, parent)` for all nodes of those paths, so that any ancestor is one join away.
     """
 
@@ -46,8 +46,7 @@ def subtree_totals(tree: Tree, values: list[str], task_nodes: int = TASK_NODES)
     """`(node, *values)` for every node, with each integer value summed over the node's subtree."""
     count = tree.nodes.count()
     tasks = max(shuffle_partitions(tree.nodes), math.ceil(count / task_nodes))
-    root = F.lit(b"").alias("top")
-    state, credits, small = tree.nodes.select("node", "parent", "depth", "size", "path", root, *values), [], []
+    state, credits, small = tree.nodes.select("node", "parent", "depth", "size", "path", "top", *values), [], []
     while True:
         centroids, found = stage_measuring(find_centroids(state, math.ceil(count / tasks)))
         if not found["rows"]:

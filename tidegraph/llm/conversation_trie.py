@@ -152,11 +152,11 @@ def _nodes(steps: DataFrame) -> DataFrame:
         )
     )
     own_parts = named(n_leaves="if(n_children = 0, 1L, 0L)", saved_tokens="(n_convs - 1) * tokens")
-    return nodes.select("*", *own_parts).drop("tokens")
+    return nodes.select("*", *own_parts, *named(top=_joined("0L", "0L"))).drop("tokens")
 
 
 def _slot() -> Column:
-    # One struct as the key, or Spark would reuse a layout by conversation and bring all its sections together.
+    # With one struct as the key, no layout by conversation is ever reused, which would gather all its sections.
     return F.struct("path", "section").alias("slot")
 
 

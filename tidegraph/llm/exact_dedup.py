@@ -125,7 +125,7 @@ def _judge(rows: DataFrame) -> DataFrame:
     totals = subtotals.select(
         "digest", "block", F.max("last").over(group).alias("last"), F.sum("copies").over(group).alias("group_size")
     )
-    # One struct as the key, or Spark would reuse the layout of the totals and bring all copies together.
+    # With one struct as the key, the layout of the totals is never reused, which would gather all copies.
     slot = F.struct("digest", "block").alias("slot")
     grouped = suspects.select("*", slot).join(totals.select(slot, "last", "group_size").hint("shuffle_hash"), "slot")
     grouped = grouped.withColumns({"keep_id": F.col("last.id"), "kept": F.col("last.place") == F.col("place")})
