@@ -12,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, document_rows, documents, prose, words_
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
 from tidegraph.llm import queries
-from tidegraph.llm.quality_rules import judge_quality, keep_good_documents
+from tidegraph.llm.quality_rules import fit_fences, judge_quality, keep_good_documents
 from tidegraph.llm.quantile_sketch import RELATIVE_ERROR, quantiles, sketch
 
 BASE_COLUMNS = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
@@ -68,6 +68,19 @@ def test_the_same_text_passes_only_where_it_is_typical(spark):
     assert support.clashing_columns_survive(kept)
 
 
+def test_fences_move_gradually_towards_a_sources_own_at_every_size(spark):
+    def source(name, middle, count):
+        return [("en", name, "word_length", value) for value in np.linspace(middle - 2, middle + 2, count)]
+
+    rows = source("web", 5, 5000) + source("terse", 4, 20)
+    rows += [row for count in (20, 49, 50, 200) for row in source(f"wordy {count}", 6, count)]
+    values = frame(spark, rows, "lang string, source string, signal string, value double")
+    fences = fit_fences(sketch(values, ["lang", "source", "signal"], "value"), spreads=0)
+    high = {row.group.source: row.fences["word_length"].high for row in fences.collect()}
+    assert high["terse"] < high["web"] < high["wordy 20"] <= high["wordy 50"] <= high["wordy 200"]
+    assert high["wordy 49"] == pytest.approx(high["wordy 50"], rel=3 * RELATIVE_ERROR)
+
+
 def test_the_report_keeps_good_documents_and_drops_junk(spark, sample):
     report = queries.quality_rules(spark, sample.folder)
     assert_rows(report.select(BASE_COLUMNS), [base_row(row.doc_id, row.text) for row in sample["documents"]])

@@ -10,7 +10,8 @@ back. Sketches of several batches may be stored and united before fitting. `judg
 
 A null text counts as empty and fails the base rule. A null language or source is a group like any
 other. Repeated rows count as often as they occur, and a value on a fence passes. Columns that share a
-name with a result do no harm: `keep_good_documents` returns them as they came.
+name with a result do no harm: `keep_good_documents` returns them as they came. Texts are measured whole
+however long they are, and an empty table gives an empty table.
 """
 
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.llm.arrays import find_sorted, offsets_of, owners, ranges, scramble, sorted_distinct
 from tidegraph.llm.corpus import corpus_job, map_texts, whole_row
-from tidegraph.llm.quantile_sketch import quantiles, sketch
+from tidegraph.llm.quantile_sketch import quantiles, rescale, sketch
 from tidegraph.llm.words import WORD, Words, gram_hashes, split_words
 from tidegraph.plans.lineage import stage
 
@@ -35,7 +36,9 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
 FENCE_SPREADS = 3.0
-MIN_GROUP_DOCUMENTS = 50
+
+# The language counts for this many documents in the sketch of each of its sources, and the corpus in each language.
+PRIOR_DOCUMENTS = 12
 
 
 class Signal(NamedTuple):
@@ -91,26 +94,24 @@ def sketch_signals(measured: DataFrame) -> DataFrame:
     return sketch(signals, ["lang", "source", "signal"], "value")
 
 
-def fit_fences(
-    sketches: DataFrame, spreads: float = FENCE_SPREADS, min_documents: int = MIN_GROUP_DOCUMENTS
-) -> DataFrame:
+def fit_fences(sketches: DataFrame, spreads: float = FENCE_SPREADS, prior: int = PRIOR_DOCUMENTS) -> DataFrame:
     """A stored table of `group` and its `fences`: per signal, `spreads` interquartile ranges beyond the quartiles.
 
-    A group of fewer than `min_documents` takes the quartiles of its whole language, or else of the corpus.
+    Every group's sketch is first merged with that of its language, scaled to the weight of `prior` documents,
+    and every language's likewise with that of the corpus. A lone odd document thus cannot vouch for itself,
+    and each further document moves the fences a little towards the group's own.
     """
     sketches = stage(sketches.selectExpr("struct(lang, source) AS group", "struct(lang) AS language", "*"))
 
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        found = quantiles(sketches, [*keys, "signal"], lower=0.25, upper=0.75)
-        enough = F.col("weight") >= (min_documents if keys else 0)
-        return found.select(*keys, "signal", F.when(enough, F.struct("lower", "upper")).alias(name))
+    def with_prior(keys: list[str], wider: DataFrame) -> DataFrame:
+        own = sketches.select(*keys, "bucket", "weight")
+        return own.unionByName(own.select(keys).distinct().join(stage(rescale(wider, keys[1:], prior)), keys[1:]))
 
-    wider = stage(quartiles("in_language", "language").join(quartiles("in_corpus"), "signal"))
-    groups = stage(quartiles("in_group", "group", "language")).join(wider, ["language", "signal"])
-    chosen = F.coalesce("in_group", "in_language", "in_corpus")
+    blended = with_prior(["group", "language", "signal"], with_prior(["language", "signal"], sketches))
+    groups = quantiles(blended, ["group", "signal"], lower=0.25, upper=0.75)
     least_spreads = F.map_from_arrays(F.lit(list(SIGNALS)), F.lit([signal.least_spread for signal in SIGNALS.values()]))
-    margin = spreads * F.greatest(chosen["upper"] - chosen["lower"], least_spreads[F.col("signal")])
-    fence = F.struct((chosen["lower"] - margin).alias("low"), (chosen["upper"] + margin).alias("high"))
+    margin = spreads * F.greatest(F.col("upper") - F.col("lower"), least_spreads[F.col("signal")])
+    fence = F.struct((F.col("lower") - margin).alias("low"), (F.col("upper") + margin).alias("high"))
     by_signal = F.map_from_entries(F.collect_list(F.struct("signal", fence)))
     return stage(groups.groupBy("group").agg(by_signal.alias("fences")))
 

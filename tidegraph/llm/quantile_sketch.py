@@ -25,6 +25,14 @@ def merge(sketches: DataFrame, keys: list[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("weight").alias("weight"))
 
 
+def rescale(sketches: DataFrame, keys: list[str], weight: int) -> DataFrame:
+    """Merge by `keys`, and shrink or stretch each sketch to the given total weight, at evenly spaced quantiles."""
+    group = Window.partitionBy(*keys)
+    up_to, total = F.sum("weight").over(group.orderBy("bucket")), F.sum("weight").over(group)
+    scaled = F.round(weight * up_to / total) - F.round(weight * (up_to - F.col("weight")) / total)
+    return merge(sketches, keys).withColumn("weight", scaled.cast("bigint")).where("weight > 0")
+
+
 def quantiles(sketches: DataFrame, keys: list[str], **shares: float) -> DataFrame:
     """Per group its `weight`, and under each name the least value that is not below that share of the values."""
     group = Window.partitionBy(*keys)
