@@ -1,9 +1,13 @@
 """The descent against its objective, and the classifier on held-out documents."""
 
+import math
+import re
 import zlib
+from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import support
@@ -15,6 +19,7 @@ from tidegraph.llm.quality_classifier import (
     dual_coordinate_descent,
     fit_quality_model,
     keep_high_quality,
+    ngram_features,
     quality_score,
 )
 
@@ -41,6 +46,40 @@ def test_the_descent_reaches_the_least_hinge_loss():
     assert objective(fitted) == pytest.approx(objective(slow), rel=0.01)
 
 
+def spelled_out_ngrams(text):
+    words = text.split()
+    shapes = [re.sub("[0-9]+", "0", re.sub("[a-z]+", "a", re.sub("[A-Z]+", "A", word))) for word in words]
+    shapes = ["again" if words[place - 1 : place] == [words[place]] else shape for place, shape in enumerate(shapes)]
+    return {
+        (kind, width, *items[start : start + width])
+        for kind, items, widths in (("word", words, (1, 2)), ("shape", shapes, (1, 2, 3, 4, 6)))
+        for width in widths
+        for start in range(len(items) - width + 1)
+    }
+
+
+def test_features_ratios_and_scores_equal_those_of_spelled_out_ngrams(spark):
+    random, labels = Random(3), np.arange(30) % 3 // 2
+    vocabularies = ["BUY now!! 24h the a".split(), "The river, ran the a by.".split()]
+    texts = [" ".join(random.choices(vocabularies[label], k=8)) for label in labels]
+    sets = [spelled_out_ngrams(text) for text in texts]
+    assert ngram_features(pa.array(texts))[1].tolist() == [len(own) for own in sets]
+
+    bad, good = (Counter(gram for row in np.flatnonzero(labels == label) for gram in sets[row]) for label in (0, 1))
+    ratios = {gram: math.log((good[gram] / 10 + 2 / 30) / (bad[gram] / 20 + 2 / 30)) for gram in bad | good}
+    labelled = frame(spark, zip(texts, labels.tolist(), strict=True), "text string, label int")
+    model = fit_quality_model(labelled)
+    assert sorted(filter(None, model.ratios)) == pytest.approx(sorted(filter(None, ratios.values())), abs=1e-6)
+
+    values = np.array([[ratio * (gram in own) for gram, ratio in ratios.items()] for own in sets])
+    values, signs = np.c_[values / np.linalg.norm(values, axis=1, keepdims=True), np.ones(30)], 2 * labels - 1
+    slow = np.zeros(values.shape[1])
+    for step in range(1, 5000):
+        slow -= (slow - (signs * (signs * (values @ slow) < 1)) @ values) / step
+    scores = [row[0] for row in labelled.select(quality_score("text", model)).collect()]
+    assert scores == pytest.approx(1 / (1 + np.exp(-3 * values @ slow)), abs=0.01)
+
+
 def test_a_small_sample_is_enough_to_filter_unseen_texts(spark):
     random = Random(1)
     labelled = [(prose(random, 50), 1) for _ in range(200)] + [(spam(random), 0) for _ in range(50)] * 2

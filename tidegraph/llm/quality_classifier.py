@@ -11,6 +11,7 @@ does not shuffle; the model that travels with it has a fixed size.
 A null text counts as empty and is scored by the intercept alone. Rows whose label is not 0 or 1 are
 not learned from. Repeated rows all count in the ratios, and once in the descent. Without examples every
 score is 0.5, which passes; with one class, every text is given that class. Other columns play no part.
+Texts are read whole however long they are, and scoring an empty table gives an empty table.
 """
 
 from collections.abc import Iterable, Iterator
@@ -38,7 +39,6 @@ MAX_NGRAMS = 10_000_000
 
 # The descent has converged once no example's projected gradient exceeds this.
 TOLERANCE = 0.05
-MAX_EPOCHS = 200
 
 # A text on the margin, where the decision value is 1, scores 0.95.
 SCORE_SLOPE = 3.0
@@ -103,13 +103,14 @@ def dual_coordinate_descent(
     """The weights and intercept that minimise half their squared length plus `cost` times the hinge loss.
 
     Each step solves for one example's dual variable exactly. Examples that already meet their
-    condition are set aside, and all are checked again before the descent ends.
+    condition are set aside, and all are checked again before the descent ends. It ends on `TOLERANCE`
+    alone, which it must reach, since the dual is bounded and every other pass lowers it.
     """
     weights, intercept, duals = np.zeros(len(ratios), np.float32), 0.0, np.zeros(len(examples))
     lengths = [float(np.linalg.norm(ratios[features])) for features in examples]
     random, everyone = np.random.default_rng(0), list(range(len(examples)))
     active = everyone
-    for _ in range(MAX_EPOCHS):
+    while True:
         unsettled, worst = [], 0.0
         for number in random.permutation(active).tolist():
             features, sign, dual = examples[number], float(signs[number]), float(duals[number])
@@ -124,9 +125,8 @@ def dual_coordinate_descent(
             weights[features] += step * values
             intercept += step
         if worst <= TOLERANCE and len(active) == len(everyone):
-            break
+            return weights, intercept
         active = unsettled if worst > TOLERANCE else everyone
-    return weights, intercept
 
 
 def ngram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
