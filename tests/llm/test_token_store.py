@@ -14,7 +14,7 @@ from tests.llm import support
 from tests.llm.support import ODD_TEXTS, library_tokenizer, prose
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
-from tidegraph.llm import queries
+from tidegraph.llm import queries, token_store
 from tidegraph.llm.perfect_hash import buckets_of, find_pilots, slots_of
 from tidegraph.llm.text_encoder import text_encoder
 from tidegraph.llm.token_store import TokenStore, write_token_store
@@ -91,6 +91,20 @@ def test_rows_with_null_and_repeated_keys_are_all_stored(spark, tmp_path):
         write_token_store(docs, store.path, queries.BYTE_TOKENIZER, 1)
 
 
+def test_a_stopped_write_can_be_repeated_but_a_foreign_folder_is_refused(spark, tmp_path, monkeypatch):
+    def write(text, path):
+        return write_token_store(frame(spark, [(1, text)], "doc_id long, text string"), path, queries.BYTE_TOKENIZER, 9)
+
+    with monkeypatch.context() as patch, pytest.raises(NameError):
+        patch.delattr(token_store, "_by_part")
+        write("from the stopped write", str(tmp_path / "store"))
+    store = write("", str(tmp_path / "store"))
+    assert store.path == f"file:{tmp_path}/store"
+    assert_rows(store.read_all(spark).select("key", "ids"), [(1, [9])])
+    with pytest.raises(FileExistsError):
+        write("", str(tmp_path))
+
+
 def test_the_report_gives_places_and_checksums(spark, sample, library):
     expected, start = [], 0
     for row in sorted(sample["documents"]):

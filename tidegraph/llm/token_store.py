@@ -4,12 +4,13 @@ A store is a folder on any file system that both Spark and PyArrow can reach:
 
     ids/*.bin      the shards: nothing but little-endian unsigned ids, documents in key order
     index/*.mph    the index, in parts: the pilots of `perfect_hash`, then one `RECORD` per key
-    catalog/       Parquet, one row per document, for listing the keys
+    catalog-*/     Parquet, one row per document, for listing the keys
     manifest.json  the id width and the files in order; written last, so it marks a complete store
 
 A record's fingerprint is the key's 64-bit XXH64, which is one-to-one on 64-bit integers, so an
 absent key is never mistaken for a stored one. Each task attempt writes files under names of its own,
-and only those of the attempts that Spark accepted enter the manifest.
+and only those of the attempts that Spark accepted enter the manifest. For the same reason a stopped
+write can be repeated in the folder that it left.
 """
 
 import json
@@ -36,11 +37,13 @@ from tidegraph.llm.corpus import SLICE_BYTES, corpus_job, once_per_worker, or_em
 from tidegraph.llm.perfect_hash import PILOT, bucket_count, buckets_of, find_pilots, slots_of
 from tidegraph.llm.text_encoder import text_encoder
 from tidegraph.llm.vocabulary import read_tokenizer
+from tidegraph.sources.files import create_marker, path_exists, qualified_path
 
 RECORD = np.dtype([("fingerprint", "<i8"), ("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u4")])
 PLACE = ["shard", "offset", "n_tokens"]
 PLACE_SCHEMA = "key bigint, shard bigint, offset bigint, n_tokens bigint"
 MANIFEST = "manifest.json"
+STARTED = "_TOKEN_STORE"
 
 KEYS_PER_PART = 250_000
 TOKENS_PER_READ = 1 << 16
@@ -64,13 +67,21 @@ def write_token_store(
     Keys are integers. A null text counts as empty, and so is `end_id` alone. Every row is written:
     null keys come last, and rows with one key are ordered by a hash of their text. The index leads
     to the first row of each key; `TokenStore.read_all` reaches the others too. Other columns play
-    no part.
+    no part. Texts are encoded whole however long they are, and an empty table gives an empty store.
+
+    A `path` without a scheme lies on Spark's default file system.
+
+    Raises:
+        FileExistsError: if `path` holds a complete store, or anything that no stopped write has left.
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer)
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
-    files, root = _open_folder(path)
-    if files.get_file_info(root).type != fs.FileType.NotFound:
+    path, catalog_name = qualified_path(spark, path), f"catalog-{uuid.uuid4().hex[:12]}"
+    stopped = path_exists(spark, f"{path}/{STARTED}") and not path_exists(spark, f"{path}/{MANIFEST}")
+    if path_exists(spark, path) and not stopped:
         raise FileExistsError(f"{path} exists already.")
+    create_marker(spark, f"{path}/{STARTED}")
+    files, root = _open_folder(path)
     for folder in ("ids", "index"):
         files.create_dir(f"{root}/{folder}")
 
@@ -80,9 +91,9 @@ def write_token_store(
         ordered = rows.repartitionByRange(shards or shuffle_partitions(docs), *order).sortWithinPartitions(*order)
         encoder = once_per_worker(spark, text_encoder, definition, "H" if width == 2 else "I")
         write_shard = partial(_write_shard, path=path, encoder=encoder, end_id=end_id, width=width)
-        ordered.mapInArrow(write_shard, f"{PLACE_SCHEMA}, file string").write.parquet(f"{path}/catalog")
+        ordered.mapInArrow(write_shard, f"{PLACE_SCHEMA}, file string").write.parquet(f"{path}/{catalog_name}")
 
-        catalog = spark.read.parquet(f"{path}/catalog")
+        catalog = spark.read.parquet(f"{path}/{catalog_name}")
         sizes = catalog.groupBy("shard", "file").agg(*named(ids="sum(n_tokens)", documents="count(*)"))
         shard_list = sorted(sizes.collect())
         parts = max(math.ceil(sum(shard.documents for shard in shard_list) / KEYS_PER_PART), shuffle_partitions(docs))
@@ -92,22 +103,28 @@ def write_token_store(
     starts = offsets_of([shard.ids for shard in shard_list]).tolist()
     manifest = {
         "id_bytes": width,
+        "catalog": catalog_name,
         "shards": [shard.asDict() | {"start": start} for shard, start in zip(shard_list, starts, strict=False)],
         "index_parts": parts,
         "index": [part.asDict() for part in sorted(part_list)],
     }
-    with files.open_output_stream(f"{root}/{MANIFEST}") as stream:
+    with files.open_output_stream(f"{root}/{MANIFEST}.partial") as stream:
         stream.write(json.dumps(manifest, indent=1).encode())
+    files.move(f"{root}/{MANIFEST}.partial", f"{root}/{MANIFEST}")
     return TokenStore(path)
 
 
 class TokenStore:
-    """A complete store. Reads give `(key, start, n_tokens, ids)`, where `start` counts all ids before the document."""
+    """A complete store. Reads give `(key, start, n_tokens, ids)`, where `start` counts all ids before the document.
+
+    Opening one needs no session, so its `path` must have a scheme unless it is local.
+    """
 
     def __init__(self, path: str):
         self.path = path
         with self._open(MANIFEST) as stream:
             manifest = json.loads(stream.read())
+        self.catalog = manifest.get("catalog", "catalog")
         self.id_type = np.dtype(f"<u{manifest['id_bytes']}")
         self.shards = {shard["shard"]: shard for shard in manifest["shards"]}
         self.index_parts = manifest["index_parts"]
@@ -138,7 +155,7 @@ class TokenStore:
 
     def read_all(self, spark: SparkSession, packed: bool = False) -> DataFrame:
         """Every document: `read` for all keys, and by their places in the catalog the rows that no key leads to."""
-        catalog = spark.read.parquet(f"{self.path}/catalog").drop("file")
+        catalog = spark.read.parquet(f"{self.path}/{self.catalog}").drop("file")
         firsts = _first_places(catalog)
         others = catalog.join(firsts.select("shard", "offset"), ["shard", "offset"], "left_anti")
         return self._fetch(self._locate(firsts.select("key")).unionByName(others), packed)
