@@ -7,6 +7,7 @@ from random import Random
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, document_rows, documents, edited, least_reachable, prose, words_of
 from tests.support.compare import assert_rows
-from tidegraph.llm import queries
+from tidegraph.llm import queries, shingle_order
 from tidegraph.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from tidegraph.llm.set_trie import SetTrie
 from tidegraph.llm.tiles import deal_tiles
@@ -26,7 +27,8 @@ def shingles(text):
 
 
 def similar(one, other, threshold=Fraction(3, 4)):
-    return bool(one) and len(one & other) >= threshold * len(one | other)
+    common = len(one & other)
+    return common > 0 and common >= threshold * (len(one) + len(other) - common)
 
 
 def all_links(texts):
@@ -97,8 +99,31 @@ def test_a_huge_settled_group_is_dealt_into_few_small_tiles(spark):
     assert sum(sizes) < 5500
 
 
-def test_the_report_agrees_with_its_sql(spark, sample):
+@pytest.mark.parametrize("corpus_bytes", [10**9, 10**12, 10**14])
+def test_a_shard_sends_few_rows_however_large_the_corpus(corpus_bytes):
+    bits = (corpus_bytes // shingle_order.BUCKET_BYTES).bit_length()
+    shard = pa.record_batch({"shard": [7], "text": [prose(Random(3), 50_000)]})
+    assert 8 <= len(shingle_order.count_cells(shard, 5, 32 - bits, shingle_order.Hop.following(bits))) <= 1024
+
+
+def test_counting_in_three_hops_gives_the_same_order_as_in_one(spark, texts, monkeypatch):
+    def ordered():
+        sets = shingle_order.ordered_sets(documents(spark, document_rows(texts)), "text", 5, Fraction(3, 4))
+        return sets.drop("member").collect()
+
+    direct = ordered()
+    monkeypatch.setattr(shingle_order, "HOP_BITS", 2)
+    monkeypatch.setattr(shingle_order, "SHARD_BYTES", 20_000)
+    assert_rows(ordered(), direct)
+
+
+def test_the_report_agrees_with_its_sql_and_with_all_pairs(spark, sample):
     with duckdb.connect() as connection:
         connection.execute(f"CREATE VIEW documents AS SELECT * FROM '{sample.folder}/documents.parquet'")
         expected = connection.execute(queries.JACCARD_GROUPS_SQL).fetchall()
-    assert_rows(queries.jaccard_groups(spark, sample.folder), expected)
+    found = queries.jaccard_groups(spark, sample.folder).collect()
+    assert_rows(found, expected)
+
+    ids, texts = zip(*sorted(row[:2] for row in sample["documents"]), strict=True)
+    least = least_reachable(len(ids), all_links(texts))
+    assert_rows([row[:3] for row in found], [(ids[n], len(shingles(texts[n])), ids[m]) for n, m in enumerate(least)])

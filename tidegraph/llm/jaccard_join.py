@@ -10,6 +10,7 @@ A document's set is its distinct shingles of `width` words, with A to Z in lower
 is one shingle. Shingles are told apart by 57 bits of a hash. A null text, or one without words, has
 an empty set and links with nothing. Every row is a document of its own, whether or not its id is
 null or repeated; null ids never name a group that has another id. Other columns play no part.
+Texts are compared whole however long they are, and an empty table gives an empty table.
 """
 
 from fractions import Fraction

@@ -4,18 +4,24 @@ A row per shingle would shuffle about ten times the corpus. Instead each shard o
 counts as packed arrays, one per bucket of the hash space, and hears back about those that occur in
 more than one text. Counts are kept by *cell*, a hash cut to 32 bits within its bucket. Shingles that
 share a cell are merely taken for more frequent than they are, which any global order allows.
+
+Shards and buckets both grow with the corpus, so counts reach their bucket in hops of a fixed fan-out, as
+in a butterfly network. Each hop settles some more bits of the bucket, and each *relay* on the way adds up
+what it receives and hands the answers back. One hop serves up to 8 GB of text, two 8 TB and three 8 PB.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from fractions import Fraction
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidegraph.llm.arrays import find_sorted, offsets_of, pack, run_offsets, sort_each, unpack, whole_groups
+from tidegraph.llm.arrays import find_sorted, offsets_of, pack, run_offsets, scramble, sort_each, unpack, whole_groups
 from tidegraph.llm.corpus import distinct_texts, or_empty, shuffle_partitions
 from tidegraph.llm.words import shingle_sets
 from tidegraph.plans.lineage import scratch_scope, stage, stage_measuring
@@ -27,8 +33,59 @@ BUCKET_BYTES = 8 << 20
 # An item is a positive bigint: the bit length of the shingle's text count, then this much of its hash.
 ITEM_HASH_BITS = 57
 
-BLOCK_COLUMNS = ["bucket", "shard", "cells", "counts"]
-BLOCK_SCHEMA = "bucket bigint, shard bigint, cells binary, counts binary"
+# A shard or relay sends at most 2^10 rows.
+HOP_BITS = 10
+
+BLOCK_COLUMNS = ["receiver", "sender", "cells", "counts"]
+BLOCK_SCHEMA = "receiver bigint, sender bigint, cells binary, counts binary"
+
+
+class Hop(NamedTuple):
+    """A step after which `open_bits` low bits of the bucket are still unsettled.
+
+    A receiver's number is the settled bits of its cells' buckets, followed by open bits from the sender's own.
+    """
+
+    open_bits: int
+
+    @staticmethod
+    def following(open_bits: int) -> "Hop":
+        """The hop that starts with so many bits unsettled."""
+        return Hop((open_bits - 1) // HOP_BITS * HOP_BITS)
+
+    @property
+    def cell_type(self) -> type:
+        """The type that holds those bits of a cell that its receiver's number does not tell."""
+        return np.uint64 if self.open_bits else np.uint32
+
+    def send(self, sender: int, address: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        """One block per receiver of these ascending, distinct cells."""
+        prefixes = (cells >> 32 + self.open_bits).astype(np.int64)
+        blocks = run_offsets(prefixes)
+        receivers = prefixes[blocks[:-1]] << self.open_bits | address % (1 << self.open_bits)
+        counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
+        packed = pack(cells.astype(self.cell_type), blocks), pack(counts, blocks)
+        return pa.record_batch([receivers, np.full(len(receivers), sender), *packed], BLOCK_COLUMNS)
+
+    def cells(self, blocks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """The whole cells of some blocks, and where each block begins."""
+        cells, offsets = unpack(blocks["cells"], self.cell_type)
+        prefixes = blocks["receiver"].to_numpy().astype(np.uint64) >> self.open_bits
+        return np.repeat(prefixes, np.diff(offsets)) << 32 + self.open_bits | cells, offsets
+
+    def reply(self, blocks: pa.Table | pa.RecordBatch, shared: np.ndarray, magnitudes: np.ndarray) -> pa.RecordBatch:
+        """The blocks cut down to their `shared` cells, with the `magnitudes` of those in place of counts."""
+        cells, offsets = unpack(blocks["cells"], self.cell_type)
+        offsets, ends = offsets_of(shared)[offsets], (blocks[name].to_numpy() for name in BLOCK_COLUMNS[:2])
+        answers = [*ends, pack(cells[shared], offsets), pack(magnitudes, offsets)]
+        return pa.record_batch(answers, BLOCK_COLUMNS).filter(np.diff(offsets) > 0)
+
+    def look_up(self, answers: pa.Table, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the `cells` the `answers` call shared, and the magnitudes of those."""
+        known, magnitudes = self.cells(answers)[0], unpack(answers["counts"])[0]
+        order = np.argsort(known, kind="stable")
+        shared, places = find_sorted(known[order], cells)
+        return shared, magnitudes[order][places]
 
 
 def ordered_sets(docs: DataFrame, text: str, width: int, threshold: Fraction) -> DataFrame:
@@ -42,56 +99,64 @@ def ordered_sets(docs: DataFrame, text: str, width: int, threshold: Fraction) ->
         texts, totals = stage_measuring(numbered, bytes="coalesce(sum(n_bytes + 8), 1)")
         per_shard = math.ceil(totals["rows"] * SHARD_BYTES / totals["bytes"])
         texts = texts.selectExpr(f"member DIV {max(1, per_shard)} AS shard", "member", "fingerprint", "text")
-        shift = 32 - max(totals["bytes"] // BUCKET_BYTES, 2 * shuffle_partitions(docs)).bit_length()
+        bucket_bits = max(totals["bytes"] // BUCKET_BYTES, 2 * shuffle_partitions(docs)).bit_length()
+        hop, shift = Hop.following(bucket_bits), 32 - bucket_bits
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_count_cells(shard, width, shift) for shard in whole_groups(batches, "shard"))
-
-        def total(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return map(_shared_cells, whole_groups(batches, "bucket"))
+            return (count_cells(shard, width, shift, hop) for shard in whole_groups(batches, "shard"))
 
         def order(shard: pa.Table, answers: pa.Table) -> pa.Table:
-            return _order_shard(shard, answers, width, shift, threshold)
+            return _order_shard(shard, partial(hop.look_up, answers), width, shift, threshold)
 
-        counted = texts.select("shard", "text").mapInArrow(count, BLOCK_SCHEMA)
-        shared = stage(counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(total, BLOCK_SCHEMA))
-        paired = texts.groupBy("shard").cogroup(shared.groupBy("shard"))
+        shared = _answers(texts.select("shard", "text").mapInArrow(count, BLOCK_SCHEMA), hop)
+        paired = texts.groupBy("shard").cogroup(shared.groupBy("sender"))
         return keep(paired.applyInArrow(order, "member bigint, fingerprint binary, size bigint, items array<bigint>"))
 
 
-def _count_cells(shard: pa.RecordBatch, width: int, shift: int) -> pa.RecordBatch:
-    """Per bucket, the shard's cells and the number of its texts that hold each."""
-    cells = np.sort(shingle_sets(shard["text"], width)[0] >> shift)
+def count_cells(shard: pa.RecordBatch, width: int, shift: int, hop: Hop) -> pa.RecordBatch:
+    """The blocks that a shard sends: its cells, and the number of its texts that hold each."""
+    cells, number = np.sort(shingle_sets(shard["text"], width)[0] >> shift), shard["shard"][:1].to_numpy()
     repeats = run_offsets(cells)
-    cells, counts = cells[repeats[:-1]], np.diff(repeats).astype(np.uint32)
-    blocks = run_offsets(cells >> 32)
-    buckets = (cells[blocks[:-1]] >> 32).astype(np.int64)
-    shards = np.full(len(buckets), shard["shard"][0].as_py())
-    columns = [buckets, shards, pack(cells.astype(np.uint32), blocks), pack(counts, blocks)]
-    return pa.record_batch(columns, BLOCK_COLUMNS)
-
-
-def _shared_cells(bucket: pa.RecordBatch) -> pa.RecordBatch:
-    """The blocks of one bucket, cut down to cells counted twice or more, with the bit lengths of their totals."""
-    (cells, blocks), (counts, _) = unpack(bucket["cells"], np.uint32), unpack(bucket["counts"], np.uint32)
-    keyed = np.sort(cells.astype(np.uint64) << 32 | np.arange(len(cells), dtype=np.uint64))
-    order, runs = keyed.astype(np.uint32), run_offsets(keyed >> 32)
+    return hop.send(number.item(), scramble(number).item(), cells[repeats[:-1]], np.diff(repeats))
+
+
+def _answers(blocks: DataFrame, hop: Hop) -> DataFrame:
+    """A stored table of the blocks, cut down to cells counted twice or more, with the bit lengths of their totals."""
+    onward = Hop.following(hop.open_bits) if hop.open_bits else None
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_add_up(received, hop, onward) for received in whole_groups(batches, "receiver"))
+
+    def hand_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+        return pa.table(hop.reply(received, *onward.look_up(answers, hop.cells(received)[0])))
+
+    with scratch_scope() as keep:
+        blocks = blocks if onward is None else stage(blocks)
+        added = blocks.repartition("receiver").sortWithinPartitions("receiver").mapInArrow(add_up, BLOCK_SCHEMA)
+        if onward is None:
+            return keep(added)
+        relays = blocks.groupBy("receiver").cogroup(_answers(added, onward).groupBy("sender"))
+        return keep(relays.applyInArrow(hand_back, BLOCK_SCHEMA))
+
+
+def _add_up(received: pa.RecordBatch, hop: Hop, onward: Hop | None) -> pa.RecordBatch:
+    """Total one receiver's counts. A relay sends the totals `onward`; a bucket replies to its senders."""
+    cells, counts = unpack(received["cells"], hop.cell_type)[0], unpack(received["counts"], np.uint32)[0]
+    order = np.argsort(cells)
+    runs = run_offsets(cells[order])
+    sums = np.diff(offsets_of(counts[order])[runs])
+    if onward is not None:
+        relay = received["receiver"][0].as_py()
+        return onward.send(relay, relay, cells[order[runs[:-1]]], sums)
     totals = np.empty(len(cells), np.int64)
-    totals[order] = np.repeat(np.diff(offsets_of(counts[order])[runs]), np.diff(runs))
-    shared = totals > 1
-    blocks = offsets_of(shared)[blocks]
-    magnitudes = np.frexp(totals[shared])[1].astype(np.uint8)
-    answers = [bucket["bucket"], bucket["shard"], pack(cells[shared], blocks), pack(magnitudes, blocks)]
-    return pa.record_batch(answers, BLOCK_COLUMNS).filter(np.diff(blocks) > 0)
+    totals[order] = np.repeat(sums, np.diff(runs))
+    return hop.reply(received, totals > 1, np.frexp(totals[totals > 1])[1].astype(np.uint8))
 
 
-def _order_shard(shard: pa.Table, answers: pa.Table, width: int, shift: int, threshold: Fraction) -> pa.Table:
+def _order_shard(shard: pa.Table, look_up: Callable, width: int, shift: int, threshold: Fraction) -> pa.Table:
     shingles, sizes = shingle_sets(shard["text"].combine_chunks(), width)
-    (cells, blocks), (magnitudes, _) = unpack(answers["cells"], np.uint32), unpack(answers["counts"])
-    cells = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(blocks)) << 32 | cells
-    order = np.argsort(cells, kind="stable")
-    shared, places = find_sorted(cells[order], shingles >> shift)
-    items = magnitudes[order][places].astype(np.uint64) << ITEM_HASH_BITS | shingles[shared] >> 64 - ITEM_HASH_BITS
+    shared, magnitudes = look_up(shingles >> shift)
+    items = magnitudes.astype(np.uint64) << ITEM_HASH_BITS | shingles[shared] >> 64 - ITEM_HASH_BITS
 
     counts = np.diff(offsets_of(shared)[offsets_of(sizes)])
     hopeful = counts * threshold.denominator >= sizes * threshold.numerator
