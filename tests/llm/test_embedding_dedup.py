@@ -7,6 +7,7 @@ from tests.llm import support
 from tests.llm.support import least_reachable
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
+from tidegraph.llm import queries
 from tidegraph.llm.cap_filters import BLOCKS, ProductCode, plan_filters, unit_rows
 from tidegraph.llm.embedding_dedup import near_duplicate_vectors
 from tidegraph.plans.layout import session_settings
@@ -79,3 +80,17 @@ def test_neighbouring_cores_join_into_one_group(spark):
     vectors = frame(spark, [(row, list(unit), 0) for row, unit in enumerate(units)], SCHEMA)
     found = near_duplicate_vectors(vectors, recall=0.999999, block_vectors=3)
     assert_rows(found, [(row, int(links[row]), 0, row == 0) for row in range(len(units))])
+
+
+def test_the_report_finds_the_planted_links_of_float_vectors(spark, tmp_path):
+    random = np.random.default_rng(4)
+    spread = unit_rows(random.normal(size=(400, 64)))
+    planted = turned(random, spread[np.arange(300) // 3], random.uniform(0.9, 1, (300, 1)))
+    vectors, labels = (3 * np.vstack([spread, planted])).astype(np.float32), (random.random(700) < 0.1).astype(int)
+    units = unit_rows(vectors.astype(np.float64))
+    linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
+    least = least_reachable(700, zip(*np.nonzero(linked), strict=True))
+    folder = support.write_corpus(tmp_path, embeddings=list(zip(range(700), vectors.tolist(), labels, strict=True)))
+    assert linked.sum() > 1000
+    expected = [(row, int(linked[row].sum()) - 1, least[row], least[row] == row) for row in range(700)]
+    assert_rows(queries.embedding_groups(spark, folder), expected)

@@ -5,6 +5,7 @@ special token's string inside a text becomes its id. The work is done by the tra
 `bpe_stream`, chunk by chunk, so even a text that is one endless word needs no more than a window.
 
 Every row is handled on its own, so repeated rows give repeated results and other columns play no part.
+A null or empty text has no ids, and an empty table gives an empty table.
 """
 
 from collections.abc import Callable

@@ -12,7 +12,8 @@ such a *core* is counted as a whole, so a tight group of any size costs linear w
 
 Vectors are compared only if their labels are equal and not null, and their lengths are equal. Those
 that are null, empty or zero, or hold a null or non-finite component, link with nothing. Every row is a
-vector of its own, whether or not its id is null or repeated. Other columns play no part.
+vector of its own, whether or not its id is null or repeated. Other columns play no part, and an empty
+table gives an empty table.
 """
 
 import math

@@ -8,7 +8,8 @@ across tasks. Reruns agree whatever the partitioning.
 
 A null text has no words and is never taken. A null source is a source of its own. Rows with null or
 repeated ids are documents like any others; those that tie in id and text are interchangeable. Columns
-that share a name with a result do no harm: `mix_sources` returns them as they came.
+that share a name with a result do no harm: `mix_sources` returns them as they came. Texts are counted
+whole however long they are, and an empty table gives an empty mix.
 """
 
 from pyspark.sql import Column, DataFrame, Window
