@@ -3,10 +3,14 @@
 import re
 
 import pytest
+import regex
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from tests.llm import support
 from tests.llm.support import ODD_TEXTS, document_rows, documents
-from tidegraph.llm import queries
+from tests.support.compare import assert_rows
+from tidegraph.llm import license_rules, licenses, queries
 from tidegraph.llm.license_rules import RULES, SENTENCES, TERMS
 from tidegraph.llm.licenses import keep_licensed, scan_licenses
 
@@ -27,6 +31,13 @@ GNU = """# This program is free software; you can redistribute it and/or modify
 # the GNU {} Public License as published by the Free Software Foundation; either version {}
 # of the License, or (at your option) any later version."""
 
+GPL_3 = "the GNU General Public License, version 3"
+APACHE_HEADER = """Copyright 2031 Example Inc. All Rights Reserved.
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License."""
+RESERVED = "All-Rights-Reserved"
+PATTERNS = {name: regex.compile(rf"\b(?:{pattern})\b") for name, pattern in SENTENCES.items()}
+
 NOTICES = [
     (MIT, ["MIT"], "permissive"),
     (BSD_GRANT + BSD_SOURCE + BSD_BINARY + BSD_AS_IS, ["BSD-2-Clause"], "permissive"),
@@ -49,10 +60,64 @@ NOTICES = [
     ("Licensed under the Example Community License.", ["Unknown"], "unknown"),
     ("This file is not licensed under the MIT License.", [], "none"),
     ("A student at MIT lost a driving licence near the Apache trail.", [], "none"),
+    ("All rights reserved. This work is not licensed under CC BY 4.0.", [RESERVED], "reserved"),
+    ("All rights reserved. Please send me a cc by Friday.", [RESERVED], "reserved"),
+    ("Copyright 2020 Acme. All rights reserved. Photo by Ann, CC BY 4.0.", [RESERVED, "CC-BY-4.0"], "reserved"),
+    ("All rights reserved. The icons on this page are licensed under the MIT License.", [RESERVED, "MIT"], "reserved"),
+    ("All rights reserved. Our parser is released under the MIT License.", [RESERVED, "MIT"], "reserved"),
+    ("Copyright 2031 Example. All rights reserved.\nLicensed under the MIT License.", ["MIT"], "permissive"),
+    ("All rights reserved. This article is distributed under CC BY 4.0.", ["CC-BY-4.0"], "permissive"),
+    ("This file isn't licensed under the MIT License.", [], "none"),
+    ("This work has not been released into the public domain.", [], "none"),
+    ("No part of this book is in the public domain.", [], "none"),
+    ("One day the code might be released under the Apache License 2.0.", [], "none"),
+    ("The MIT License is a short licence. Apache 2 was a web server. CC by Friday, please.", [], "none"),
+    ("The secret was placed in the public domain by a reporter.", [], "none"),
+    ("The colour is #cc0 in this theme.", [], "none"),
+    ("This work is dedicated to the public domain.", ["Public-Domain"], "public_domain"),
+    ("This text is available under CC0 1.0.", ["CC0-1.0"], "public_domain"),
+    (f"This program is free software: you can redistribute it under the terms of {GPL_3}.", ["GPL-3.0"], "share_alike"),
+    (APACHE_HEADER, ["Apache-2.0"], "permissive"),
+    ("licensed words without end " * 20_000, [], "none"),
     *((text, [], "none") for text in ODD_TEXTS),
 ]
 
 
+def identifiers_of(text):
+    """The identifiers of every sentence, with no shortcut for texts or sentences without a cue."""
+    spelled = regex.sub(licenses.SHORT_VERSION, " version ", (text or "").lower().replace("licenc", "licens"))
+    for raw in regex.split(licenses.SENTENCE_END, spelled):
+        sentence = " ".join(regex.findall(licenses.TOKEN, raw))
+        if regex.search(r"\p{L}\p{L}", sentence):
+            known = [name for name, pattern in PATTERNS.items() if pattern.search(sentence)]
+            if set(known) <= set(license_rules.QUALIFIERS) and re.search(license_rules.UNKNOWN_SENTENCE, sentence):
+                known.append("unknown")
+            void = [name for name, form in license_rules.VOID_SENTENCES.items() if re.search(rf"\b{form}\b", sentence)]
+            yield from (void[:1] or known) if known else ["other"]
+
+
+def plain_scan(text):
+    identifiers, found = list(identifiers_of(text)), []
+    left = [*identifiers, None]
+    for rule in RULES:
+        steps = rule.sentences.split()
+        for start in range(len(identifiers)):
+            end = start
+            for step in steps:
+                if left[end] == step.rstrip("?"):
+                    end += 1
+                elif not step.endswith("?"):
+                    break
+            else:
+                scope = [] if steps[0] in license_rules.FULL_TEXTS else ["whole_work"]
+                headings = ["rights_reserved", "copyright", *scope], ["rights_reserved", *scope]
+                first = min([start, *(start - len(head) for head in headings if left[:start][-len(head) :] == head)])
+                left[first:end] = [None] * (end - first)
+                found.append(rule)
+    terms = max(["none", *(rule.terms for rule in found)], key=TERMS.index)
+    return sorted({rule.name for rule in found}), terms, [name for name in identifiers if name != "other"]
+
+
 @pytest.fixture(scope="module")
 def docs(spark):
     return support.with_clashing_columns(documents(spark, document_rows([text for text, *_ in NOTICES]) * 2))
@@ -78,6 +143,21 @@ def test_rules_use_known_sentences_and_terms():
     assert {rule.terms for rule in RULES} <= set(TERMS)
 
 
+@settings(deadline=None, max_examples=10, suppress_health_check=list(HealthCheck))
+@given(st.data())
+@pytest.mark.parametrize("name", [*SENTENCES, "unknown"])
+def test_every_form_of_sentence_holds_a_cue(name, data):
+    pattern = SENTENCES.get(name, license_rules.UNKNOWN_SENTENCE)
+    without_conditions = regex.sub(r"\(\?<?[=!]((?:[^()]|\((?1)\))*)\)|[$^]", "", pattern)
+    assert re.search(license_rules.CUES, data.draw(st.from_regex(without_conditions, fullmatch=True)))
+
+
+def test_the_report_agrees_with_a_plain_matcher_in_every_column(spark, sample, tmp_path):
+    texts = [text for text, *_ in NOTICES if len(text or "") < 5000] + [row.text for row in sample["documents"]]
+    found = queries.license_scan(spark, support.write_corpus(tmp_path, documents=document_rows(texts)))
+    assert_rows(found, [(number, *plain_scan(text)) for number, text in enumerate(texts)])
+
+
 def test_the_report_flags_exactly_the_documents_with_a_notice(spark, sample):
     flagged = queries.license_scan(spark, sample.folder).where("license_terms NOT IN ('none', 'unknown')").collect()
     stating = {row.doc_id for row in sample["documents"] if re.search("icense|rights reserved", row.text or "")}

@@ -2,21 +2,52 @@
 
 Patterns are searched for as whole words in normalised sentences: lower-case words and version numbers
 with single spaces, "license" for "licence", and "version 2" for "v2" or "v. 2".
+
+The name of a licence never counts by itself. It must stand in a form of sentence that grants it: after words
+such as "licensed under", as a title, as the address of its deed, or at the end of a credit line.
 """
 
 from typing import NamedTuple
 
 # Words that put a work under the licence named after them.
-GRANT = (
-    r"(?:(?<!not )(?:licensed|released|distributed|published|provided|available|modify it)(?: \S+){0,3} under"
-    r"|subject to|governed by|covered by|license identifier|^license)(?: \S+){0,16}? "
+VERB = "(?:licensed|released|(?:re)?distributed|published|provided|available|(?:modify|(?:re)?distribute) it)"
+PLACING = rf"(?:{VERB}(?: \S+){{0,3}} under|subject to|governed by|covered by)"
+GRANT = rf"(?:{PLACING}|license identifier|^license)(?: \S+){{0,16}}? "
+DEDICATING = r"(?:dedicated?|released?|placed?)(?: \S+){0,8}? (?:to|into|in) the public domain"
+
+# What a grant speaks of: the whole work, or only something that the work shows or includes.
+WORK = "(?:work|file|code|software|program|library|project|document|documentation|article|page|text|content|book|site)"
+WHOLE = rf"(?:this|all|^the|^our)(?: \S+){{0,2}}? {WORK}s?(?: (?!is |are )\S+){{0,4}}? (?:is|are|has been|have been)"
+PART = (
+    "(?:photo|photograph|image|picture|illustration|figure|icon|logo|font|map|video|music|artwork|screenshot"
+    "|portion|part|excerpt|snippet|third party|dependenc(?:y|ie))s?"
 )
+
+# A sentence with one of these forms gets its identifier alone, and grants nothing.
+STATING = rf"(?: \S+){{0,6}}? (?:{PLACING}|{DEDICATING}|in the public domain)"
+VOID_SENTENCES = {
+    "denied": rf"(?:not|never|no (?:longer|{PART}|{WORK})|none of|nothing|neither|nor|cannot|\w+n t){STATING}",
+    "conditional": f"(?:if|whether|would|might|should|will|formerly|previously|used to){STATING}",
+}
+
+# The start of a sentence that is only a name and its version, with at most a date or an address after them.
+TITLE = r"^(?=(?:[a-z]+ ){1,4}\d\.\d(?:$| [a-z]+ \d{4}| http))"
+
 GPL = "(?<!lesser |library |affero )(?:general public license|gpl)"
 LGPL = "(?:(?:lesser|library) general public license|lgpl)"
 AGPL = "(?:affero general public license|agpl)"
 VERSION = r"(?:(?: (?!version)\S+){0,10}? version)?"
-CC_BY = "(?:cc by|creative commons attribution|creativecommons org licenses by)"
 NC, SA, ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deriv(?:ative)?s)"
+CC_BY = "(?:cc by|creative commons attribution|creativecommons org licenses by)"
+CC_ZERO = "(?:cc0|creative commons zero|creativecommons org publicdomain zero)"
+
+
+def _stated(name: str) -> str:
+    """The forms in which a Creative Commons name grants: after a grant, as a deed's address, a title or a credit."""
+    title_or_credit = rf"(?:^|^{PART}(?: \S+){{0,12}}? ){name}(?: version)?(?: \d\.\d(?: \S+){{0,3}})?$"
+    ended = rf"{name}(?=$| \d| (?:version|license|international|universal|or|and|cc)\b)"
+    return f"(?:{GRANT}|(?=creativecommons org)){ended}|{title_or_credit}"
+
 
 # Known sentences by their identifier. A sentence gets every identifier whose pattern it holds, in this order.
 SENTENCES = {
@@ -35,14 +66,19 @@ SENTENCES = {
     "bsd_endorsement": "be used to endorse or promote products derived from this software",
     "as_is": r"software is provided(?: \S+){0,8}? as is",
     "unlicense_grant": "free and unencumbered software released into the public domain",
-    "public_domain": "(?:dedicated to|released into|placed in|(?:work|file|code|software) is in) the public domain",
-    "cc0": "cc0|creative commons zero|creativecommons org publicdomain zero",
-    "mit": GRANT + "mit(?= license| or | and |$)|^(?:the )?mit license",
+    "part": rf"{PART}(?: \S+){{0,12}}? (?:{PLACING}|in(?:to)? the public domain|{CC_BY}|{CC_ZERO})",
+    "whole_work": (
+        rf"^(?!(?:\S+ ){{0,30}}?{PART} )(?:(?:\S+ ){{0,30}}?{WHOLE}{STATING}|(?:dual )?{PLACING})"
+        "|license identifier"
+    ),
+    "public_domain": f"(?:{WHOLE}(?: hereby)? |^(?:(?:i|we)(?: hereby)? )?){DEDICATING}|{WHOLE} in the public domain",
+    "cc0": _stated(CC_ZERO),
+    "mit": GRANT + "mit(?= license| or | and |$)|^(?:the )?mit license(?= mit| copyright|$)",
     "isc": GRANT + "isc(?= license| or | and |$)",
     "bsd_3": GRANT + "(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
     "bsd_2": GRANT + "(?:bsd 2 clause|2 clause bsd|simplified bsd)",
-    "apache_2": f"(?:{GRANT}|^)apache(?: software)?(?: license)?(?: version)? 2",
-    "mpl_2": f"(?:{GRANT}|^)(?:mozilla public license|mpl)(?: version)? 2",
+    "apache_2": f"(?:{GRANT}|{TITLE})apache(?: software)?(?: license)?(?: version)? 2",
+    "mpl_2": f"(?:{GRANT}|{TITLE})(?:mozilla public license|mpl)(?: version)? 2",
     "agpl_3": f"(?:{GRANT}|^gnu ){AGPL}{VERSION} 3",
     "lgpl_3": f"(?:{GRANT}|^gnu ){LGPL}{VERSION} 3",
     "lgpl_2": rf"(?:{GRANT}|^gnu ){LGPL}{VERSION} 2\.1",
@@ -50,23 +86,24 @@ SENTENCES = {
     "gpl_3": f"(?:{GRANT}|^gnu ){GPL}{VERSION} 3",
     "gpl_2": f"(?:{GRANT}|^gnu ){GPL}{VERSION} 2",
     "or_later": r"any later version|\d or later",
-    "cc_by_nc_nd": f"{CC_BY} {NC} {ND}",
-    "cc_by_nc_sa": f"{CC_BY} {NC} {SA}",
-    "cc_by_nc": rf"{CC_BY} {NC}(?! (?:{SA}|{ND})\b)",
-    "cc_by_nd": f"{CC_BY} {ND}",
-    "cc_by_sa": f"{CC_BY} {SA}",
-    "cc_by": rf"{CC_BY}(?! (?:{NC}|{SA}|{ND})\b)",
+    "cc_by_nc_nd": _stated(f"{CC_BY} {NC} {ND}"),
+    "cc_by_nc_sa": _stated(f"{CC_BY} {NC} {SA}"),
+    "cc_by_nc": _stated(f"{CC_BY} {NC}"),
+    "cc_by_nd": _stated(f"{CC_BY} {ND}"),
+    "cc_by_sa": _stated(f"{CC_BY} {SA}"),
+    "cc_by": _stated(CC_BY),
     "cc_version_4": rf"{CC_BY}(?: \S+){{0,4}}? 4\.0",
     "cc_version_3": rf"{CC_BY}(?: \S+){{0,4}}? 3\.0",
 }
 
-# A sentence that matches none of those but this is reported as a licence that the scan does not know.
-UNKNOWN_SENTENCE = rf"(?<!not )licensed under|license identifier|{GRANT}license"
+# These identifiers only qualify a grant. A sentence with no other but this form names a licence unknown to the scan.
+QUALIFIERS = ("copyright", "rights_reserved", "part", "whole_work", "or_later", "cc_version_4", "cc_version_3")
+UNKNOWN_SENTENCE = f"licensed under|license identifier|{GRANT}license"
 
-# Every rule below needs a sentence with one of these; texts without any are not split into sentences.
+# Every pattern above needs one of these strings, so a text or sentence without any need not be looked at.
 CUES = (
-    r"(?i)licen[cs]|permission|redistribution|rights\W+reserved|public\W*domain|creative\W*commons"
-    r"|cc\W*(?:by|0)|gpl|bsd|apache|mpl\W*v?\W*2|(?:under|to|by|the|or)\W+(?:mit|isc)\b"
+    "licen|under|subject|governed|covered|copyright|reserved|permission|redistribution|software|domain|commons|cc"
+    "|gpl|mpl|apache|later"
 )
 
 # Kinds of terms, from the least to the most restrictive.
@@ -109,7 +146,7 @@ RULES = (
     Rule("MIT", "permissive", "mit_grant mit_notice as_is?"),
     Rule("ISC", "permissive", "isc_grant as_is"),
     Rule("Zlib", "permissive", "zlib_grant zlib_origin"),
-    Rule("Unlicense", "public_domain", "unlicense_grant public_domain"),
+    Rule("Unlicense", "public_domain", "unlicense_grant"),
     *(Rule(f"{name}-or-later", "share_alike", f"{sentences} or_later") for name, sentences in GNU_SENTENCES.items()),
     *(Rule(name, "share_alike", sentences) for name, sentences in GNU_SENTENCES.items()),
     Rule("GPL", "share_alike", "gpl"),
@@ -130,5 +167,7 @@ RULES = (
     Rule("All-Rights-Reserved", "reserved", "rights_reserved"),
 )
 
-# Open licences are often headed "Copyright ... All rights reserved", which then reserves nothing more.
-HEADING = "rights_reserved? copyright?"
+# Open licences are often headed "Copyright ... All rights reserved". That reserves nothing more only if it is
+# followed by the full text of a licence, or by a grant that speaks of the whole work.
+FULL_TEXTS = ("mit_grant", "isc_grant", "zlib_grant", "bsd_grant", "unlicense_grant")
+HEADING = "rights_reserved copyright?"

@@ -4,16 +4,30 @@ After German, Manabe and Inoue (2010): a text is cut into normalised sentences,
 replaced by the identifiers of the known licence sentences that it matches, and the resulting
 sequence is matched against ordered rules. Both tables are in `license_rules`.
 
-A null or empty text has no licence. Every row is scanned on its own, whole, and repeated rows give
-repeated results. Columns with the names of the results are replaced.
+A denied or conditional grant is no licence, and a grant for a photo or another part leaves a reservation
+of the whole work standing.
+
+A null or empty text has no licence. Every row is scanned on its own, whole however long, and repeated rows
+give repeated results. An empty table gives an empty table. Columns with the names of the results are replaced.
 """
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidegraph.llm.license_rules import CUES, HEADING, RULES, SENTENCES, TERMS, UNKNOWN_SENTENCE, Rule
+from tidegraph.llm.license_rules import (
+    CUES,
+    FULL_TEXTS,
+    HEADING,
+    QUALIFIERS,
+    RULES,
+    SENTENCES,
+    TERMS,
+    UNKNOWN_SENTENCE,
+    VOID_SENTENCES,
+    Rule,
+)
 
 # A sentence ends at a stop, at a line without words, or with the line of a licence tag.
 SENTENCE_END = r"[.!?](?=\s|$)|\n[^\p{L}\p{N}\n]*+\n|\n(?<=identifier:[^\n]{1,80}\n)"
@@ -47,13 +61,21 @@ def normalised_sentences(text: Column) -> Column:
 
 def _scan(text: Column) -> Column:
     identified = F.flatten(F.transform(normalised_sentences(text), _identifiers))
-    return _once(F.when(text.rlike(CUES), identified).otherwise(F.array()), _recognise)
+    return _once(F.when(F.lower(text).rlike(CUES), identified).otherwise(F.array()), _recognise)
 
 
 def _identifiers(sentence: Column) -> Column:
-    known = F.array(*(F.when(sentence.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in SENTENCES.items()))
-    unnamed = F.array(F.when(sentence.rlike(UNKNOWN_SENTENCE), "unknown").otherwise("other"))
-    return _once(F.array_compact(known), lambda found: F.when(F.size(found) > 0, found).otherwise(unnamed))
+    def held(patterns: Mapping[str, str]) -> Column:
+        tests = (F.when(sentence.rlike(rf"\b(?:{pattern})\b"), name) for name, pattern in patterns.items())
+        return F.array_compact(F.array(*tests))
+
+    def settle(known: Column) -> Column:
+        unnamed = (F.size(F.array_except(known, F.lit(list(QUALIFIERS)))) == 0) & sentence.rlike(UNKNOWN_SENTENCE)
+        listed = F.when(unnamed, F.array_append(known, "unknown")).when(F.size(known) > 0, known)
+        void = F.nullif(F.slice(held(VOID_SENTENCES), 1, 1), F.array())
+        return F.nvl2(listed, F.coalesce(void, listed), F.array(F.lit("other")))
+
+    return F.when(sentence.rlike(CUES), _once(held(SENTENCES), settle)).otherwise(F.array(F.lit("other")))
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -88,5 +110,9 @@ def _recognise(identifiers: Column) -> Column:
 
 
 def _pattern(rule: Rule) -> str:
-    steps = f"{HEADING} {rule.sentences}".split()
-    return "".join(f"(?:<{step[:-1]}>)?" if step.endswith("?") else f"<{step}>" for step in steps)
+    heading = HEADING if rule.sentences.split()[0] in FULL_TEXTS else f"{HEADING} whole_work"
+    return f"(?:{_sequence(heading)})?{_sequence(rule.sentences)}"
+
+
+def _sequence(steps: str) -> str:
+    return "".join(f"(?:<{step[:-1]}>)?" if step.endswith("?") else f"<{step}>" for step in steps.split())
