@@ -7,6 +7,8 @@ from random import Random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm import support
 from tests.llm.support import prose
@@ -15,6 +17,7 @@ from tests.support.tables import frame
 from tidegraph.llm import bilstm, queries
 from tidegraph.llm.html_blocks import parse_page
 from tidegraph.llm.html_extraction import fit_block_labeller, label_blocks, main_text
+from tidegraph.llm.html_features import block_features
 
 MENU = "<ul><li><a href=/>Home</a><li><a href=/n>News</a><li><a href=/a>About us</a></ul>"
 LAYOUTS = {
@@ -33,8 +36,26 @@ LAYOUTS = {
         "<div><div class=x1>{menu}</div><div class=x2><div class=x3><h1>{title}</h1>{body}</div>"
         "<div class=x4><h3>More</h3>{menu}</div></div><div class=x5>{line}</div></div>"
     ),
+    "filed under social": "<nav>{menu}</nav><article class='post tag-social'><h2>{title}</h2>{body}</article>",
+    "has a sidebar": (
+        "<nav>{menu}</nav><article><h1>{title}</h1><div class='entry-content has-sidebar'>{body}</div></article>"
+        "<footer>{line}</footer>"
+    ),
+    "contradicting classes": (
+        "<nav>{menu}</nav><article class='story sponsored'><h1>{title}</h1><div class='content sidebar-right'>{body}"
+        "</div></article><article class=comment><p>{remark}</p></article><footer>{line}</footer>"
+    ),
+    "unnamed discussion": (
+        "<nav>{menu}</nav><article><h1>{title}</h1>{body}<section><h2>6 Comments</h2>"
+        + "<div><p>{remark}</p></div>" * 6
+        + "</section></article><footer>{line}</footer>"
+    ),
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><a>{line}</a></table><div><a>Terms</a> | <a>Help</a>",
 }
+SHARDS = (
+    "< > </ /> <! <![ ]]> ] [ <!-- --> <? <!DOCTYPE CDATA[ & &# &#x ; 9999999999 = ' \" p a <p> </p> <li> <td> "
+    "<h1> <h2>Comments</h2> <article <div class= role= hidden sidebar <script> </script> <svg> <textarea> <plaintext>"
+).split() + [" ", "\x00"]
 
 
 def sentence(random, words):
@@ -61,14 +82,24 @@ def labeller(spark, sample):
         ("<title>t</title><style>p{}</style><script>x='</p>'</script><!-- <p>c -->a<noscript>n</noscript>", ["a"]),
         ("<p>a<span hidden>x</span>b<div style='display: none'><p>x</div><p hidden>x<p title='>'>c", ["ab", "c"]),
         ("</div></b>1 < 2<ul><li>a<li>b</ul><table><tr><td>c<td>d", ["1 < 2", "a", "b", "c", "d"]),
+        ("<p>a <![ b</p><p>c<![ endif ]>d<![foo[ x ]]>e<![if !IE]>f", ["a", "cdef"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\N{REPLACEMENT CHARACTER}A"]),
         ("<div>" * 20_000 + "deep", ["deep"]),
     ],
-    ids=["inline", "references", "unread", "hidden", "broken", "deep"],
+    ids=["inline", "references", "unread", "hidden", "broken", "marked sections", "long numbers", "deep"],
 )
 def test_blocks(markup, blocks):
     assert [block.text for block in parse_page(markup).blocks] == blocks
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from(SHARDS) | st.text(max_size=2), max_size=30).map("".join))
+def test_no_markup_is_too_broken_to_be_read(markup):
+    page = parse_page(markup)
+    assert np.isfinite(block_features([page])).all()
+    assert all(block.text == " ".join(block.text.split()) != "" for block in page.blocks)
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     initial = bilstm.initial_weights(5, 4, 3, random)

@@ -3,6 +3,7 @@
 import re
 from bisect import bisect_right
 from html.parser import HTMLParser
+from itertools import takewhile
 from typing import NamedTuple
 
 # Classes of HTML elements.
@@ -28,7 +29,19 @@ IMPLIED_ENDS = {
     "a": (("a",), ("li", "td", "div")),
 }
 
-# What an element is for, judged by its tag or by the words of its class, id and role. The first match counts.
+# What HTML and ARIA declare an element to be.
+DECLARED_ROLES = {
+    **dict.fromkeys(("dialog", "alert", "alertdialog"), "notice"),
+    **dict.fromkeys(("nav", "navigation", "menu", "menubar", "toolbar"), "menu"),
+    **dict.fromkeys(("form", "search"), "form"),
+    **dict.fromkeys(("aside", "complementary"), "sidebar"),
+    **dict.fromkeys(("footer", "contentinfo"), "footer"),
+    **dict.fromkeys(("header", "banner"), "header"),
+    "article": "article",
+    "main": "main",
+}
+
+# What the words of a class or id suggest, rightly or not. Within one name the first match counts.
 ROLE_WORDS = {
     "comments": "comment comments commentlist discussion disqus replies reply respond responses",
     "advert": "ad ads adbox adsbygoogle adslot advert advertisement advertising adverts promo sponsor sponsored",
@@ -44,16 +57,25 @@ ROLE_WORDS = {
 ROLES = tuple(ROLE_WORDS)
 RANK_OF_WORD = {word: rank for rank, words in enumerate(ROLE_WORDS.values()) for word in words.split()}
 CONTENT_ROLES = ("article", "main")
+FURNITURE_ROLES = tuple(role for role in ROLES if role not in ("header", *CONTENT_ROLES))
+
+# After these words, a name tells what an element has or is filed under, not what it is.
+MODIFIERS = frozenset("category has no tag with without".split())
 
 NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+LONG_REFERENCE = re.compile("&#([0-9]{9,})")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Element(NamedTuple):
-    """An element; `parent` is an earlier place in the page's list, and place 0 is the document itself."""
+    """An element; `parent` is an earlier place in the page's list, and place 0 is the document itself.
+
+    `role` is declared by its tag or ARIA role. `hints` are the roles that its classes and id suggest.
+    """
 
     tag: str
     role: str | None
+    hints: tuple[str, ...]
     parent: int
 
 
@@ -78,6 +100,8 @@ def parse_page(html: str) -> Page:
     Scripts, styles, controls and hidden elements hold no text. A line break counts as a space.
     """
     reader = _BlockReader()
+    # Eight digits already lie beyond Unicode, and Python refuses to convert thousands of them.
+    html = LONG_REFERENCE.sub(lambda found: "&#0" + found[1].lstrip("0")[:8], html)
     reader.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
     reader.close()
     reader.end_block()
@@ -95,13 +119,13 @@ def text_below(page: Page) -> list[int]:
 
 
 def _without_wrapper_roles(page: Page) -> Page:
-    """A `<div class="with-sidebar">` or a `<form>` around the headline and most of the text is no sidebar or form."""
+    """A `<form>` or the like around the headline and most of the text is only a wrapper."""
     totals, holds_core = text_below(page), [element.tag in ("h1", "main") for element in page.elements]
     for place in range(len(totals) - 1, 0, -1):
         element = page.elements[place]
         if holds_core[place]:
             holds_core[element.parent] = True
-            if element.role not in (None, "header", *CONTENT_ROLES) and 2 * totals[place] > totals[0]:
+            if element.role in FURNITURE_ROLES and 2 * totals[place] > totals[0]:
                 page.elements[place] = element._replace(role=None)
     return page
 
@@ -109,7 +133,7 @@ def _without_wrapper_roles(page: Page) -> Page:
 class _BlockReader(HTMLParser):
     def __init__(self):
         super().__init__()
-        self.elements, self.blocks = [Element("", None, 0)], []
+        self.elements, self.blocks = [Element("", None, (), 0)], []
         self.open = [0]
         self.depths = {}  # For every tag, the places in `open` of its open elements.
         self.unread_from = None
@@ -131,7 +155,8 @@ class _BlockReader(HTMLParser):
         if self.unread_from is None and (tag in UNREAD_TAGS or (attributes and _is_hidden(attributes))):
             self.unread_from = len(self.open)
         self.depths.setdefault(tag, []).append(len(self.open))
-        self.elements.append(Element(tag, _role(tag, attributes), self.open[-1]))
+        role = DECLARED_ROLES.get(attributes.get("role")) or DECLARED_ROLES.get(tag)
+        self.elements.append(Element(tag, role, _hints(tag, attributes), self.open[-1]))
         self.open.append(len(self.elements) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -152,6 +177,10 @@ class _BlockReader(HTMLParser):
                 # Elements are numbered as they open, so those still open from the block's start on are the lesser.
                 self.holder = self.open[bisect_right(self.open, self.holder) - 1]
 
+    def parse_marked_section(self, start: int, report: int = 1) -> int:
+        # Browsers read any `<![...>` as a comment; the base class raises on those that SGML does not know.
+        return self.parse_bogus_comment(start, report)
+
     def end_block(self) -> None:
         if self.holder is not None and (text := " ".join("".join(self.parts).split())):
             self.blocks.append(Block(text, self.holder, min(1.0, self.link_chars / len(text))))
@@ -173,10 +202,12 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))
 
 
-def _role(tag: str, attributes: dict[str, str | None]) -> str | None:
-    words = [tag]
-    if attributes and tag not in ("html", "body", "main", "h1"):
-        names = " ".join([attributes.get(name) or "" for name in ("class", "id", "role")])
-        words += [word.lower() for word in NAME_WORDS.findall(names)]
-    ranks = [RANK_OF_WORD[word] for word in words if word in RANK_OF_WORD]
-    return ROLES[min(ranks)] if ranks else None
+def _hints(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
+    if not attributes or tag in ("html", "body", "main", "h1"):
+        return ()
+    hints = []
+    for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".split():
+        words = takewhile(lambda word: word not in MODIFIERS, map(str.lower, NAME_WORDS.findall(name)))
+        if ranks := [RANK_OF_WORD[word] for word in words if word in RANK_OF_WORD]:
+            hints.append(ROLES[min(ranks)])
+    return tuple(hints)

@@ -5,13 +5,13 @@ hashed words (`html_features`), and a bidirectional LSTM (`bilstm`) reads the wh
 classifies every block. The labeller is fitted on a bounded sample (`html_lessons`); extraction then
 reads every page whole and does not shuffle.
 
-A null or empty page, or one without main text, gives an empty text. Every row is handled on its own,
-so repeated rows give repeated results and other columns play no part. A table without usable pages
-still gives a labeller, fitted on composed layouts alone.
+No markup, however broken, fails a page. A null or empty page, or one without main text, gives an empty
+text, and an empty table an empty table. Every row is handled on its own, so repeated rows give repeated results
+and other columns play no part. A table without usable pages still gives a labeller, fitted on composed layouts.
 """
 
 from collections.abc import Sequence
-from itertools import batched, chain, compress, islice
+from itertools import batched, chain, compress
 from random import Random
 
 import numpy as np
@@ -25,13 +25,11 @@ from tidegraph.llm.arrays import bounded_slices
 from tidegraph.llm.corpus import map_texts
 from tidegraph.llm.html_blocks import Page, parse_page
 from tidegraph.llm.html_features import FEATURES, block_features
-from tidegraph.llm.html_lessons import Composer, markup_labels, with_less_markup
+from tidegraph.llm.html_lessons import Composer, lesson, markup_labels, with_varied_markup
 
 SAMPLE_PAGES = 300
-SAMPLE_PAGE_BYTES = 200_000
 COMPOSED_PAGES = 1500
 COMPOSED_SNIPPETS = 150
-COMPOSER_WORDS = 50_000
 FEATURE_BATCH_PAGES = 100
 EPOCHS = 7
 EMBEDDING = 32
@@ -44,24 +42,24 @@ BATCH_BLOCKS = 20_000
 def fit_block_labeller(
     pages: DataFrame, *, html: str = "html", sample_pages: int = SAMPLE_PAGES, seed: int = 0
 ) -> bilstm.Weights:
-    """Fit on at most `sample_pages` pages, chosen by a hash among those of up to `SAMPLE_PAGE_BYTES`."""
+    """Fit on at most `sample_pages` whole pages, chosen by a hash of their content whatever their size."""
     drawn = pages.select(uniform(seed, html).alias("draw"), F.col(html).alias("html"))
-    sample = drawn.where((F.col("draw") * pages.count() < sample_pages) & (F.octet_length("html") <= SAMPLE_PAGE_BYTES))
+    sample = drawn.where(F.col("draw") * pages.count() < sample_pages).dropna()
     return fit_on_sample([row.html for row in sorted(sample.distinct().collect())[:sample_pages]], seed)
 
 
 def fit_on_sample(sample: list[str], seed: int = 0) -> bilstm.Weights:
     """Fit on those of the given pages that mark their main text, and on layouts composed from its words."""
     random, generator = Random(seed), np.random.default_rng(seed)
-    marked = [page for page in map(parse_page, sample) if markup_labels(page) is not None]
-    texts = (block.text for page in marked for block in compress(page.blocks, markup_labels(page)))
-    composer = Composer(list(islice(chain.from_iterable(map(str.split, texts)), COMPOSER_WORDS)), random)
-    composed = (parse_page(composer.page()) for _ in range(COMPOSED_PAGES))
-    snippets = (parse_page(composer.snippet()) for _ in range(COMPOSED_SNIPPETS))
+    judged = [(page, markup_labels(page)) for page in map(parse_page, sample)]
+    marked = [(page, labels) for page, labels in judged if labels is not None]
+    prose = (page.blocks if labels is None else compress(page.blocks, labels) for page, labels in judged)
+    composer = Composer([word for blocks in prose for block in blocks for word in block.text.split()], random)
+    composed = (lesson(composer.page()) for _ in range(COMPOSED_PAGES))
     lessons = chain(
-        ((page, markup_labels(page)) for page in marked),
-        ((with_less_markup(page, random), markup_labels(page)) for page in chain(marked, composed)),
-        ((page, np.ones(len(page.blocks), bool)) for page in snippets),
+        marked,
+        ((with_varied_markup(page, labels, random), labels) for page, labels in chain(marked, composed)),
+        (lesson(composer.snippet()) for _ in range(COMPOSED_SNIPPETS)),
     )
 
     examples = []

@@ -1,14 +1,16 @@
 """The vectors that the block labeller reads: per block its tag path, its hashed words and a few measures."""
 
 import math
+import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from tidegraph.llm.arrays import owners
-from tidegraph.llm.html_blocks import BLOCK_TAGS, CONTENT_ROLES, HEADINGS, ROLES, Page, text_below
+from tidegraph.llm.html_blocks import BLOCK_TAGS, CONTENT_ROLES, FURNITURE_ROLES, HEADINGS, ROLES, Page, text_below
 from tidegraph.llm.words import split_words, string_hashes
 
 # Tags that say something about a block, by kind. Tags such as `nav` and `article` show as roles instead.
@@ -22,22 +24,33 @@ TAG_KINDS = {
     **dict.fromkeys(("blockquote", "pre", "figure"), "exhibit"),
     **dict.fromkeys(("small", "time", "label", "address"), "remark"),
 }
-PATH_BITS = {name: 1 << place for place, name in enumerate(dict.fromkeys((*TAG_KINDS.values(), *ROLES, "furniture")))}
-ROLE_BITS = {
-    role: PATH_BITS[role] | (0 if role in (*CONTENT_ROLES, "header") else PATH_BITS["furniture"]) for role in ROLES
-}
-TAG_BITS = {tag: PATH_BITS[kind] for tag, kind in TAG_KINDS.items()}
 
+# Declared roles and the hints of class names are separate features. An element is `disputed` if a class suggests
+# furniture while its tag or another class suggests content.
+ROLE_FEATURES = (*ROLES, "furniture")
+HINT_FEATURES = (*(f"{role}?" for role in ROLE_FEATURES), "disputed")
+PATH_FEATURES = (*dict.fromkeys(TAG_KINDS.values()), *ROLE_FEATURES, *HINT_FEATURES)
+PATH_BITS = {name: 1 << place for place, name in enumerate(PATH_FEATURES)}
+
+# The headings that announce a discussion, in English, German, French and Spanish.
+TITLE_TAGS = HEADINGS - {"h1"}
+REPLIES = "(?:comments?|repl(?:y|ies)|responses?|thoughts?|kommentare?|commentaires?|comentarios?)"
+DISCUSSION_TITLE = re.compile(
+    rf"(?:\d+|no|one) {REPLIES}(?: (?:on|to) .*)?|(?:readers?'? |user |your |leave a )?{REPLIES}(?: \(?\d+\)?)?:?",
+    re.IGNORECASE,
+)
+
+LANDMARKS = ("article", "main", "headline")
 WORD_BUCKETS = 32
-MEASURES = 12
+MEASURES = 14
 FEATURES = len(PATH_BITS) + MEASURES + WORD_BUCKETS
 
 
 def block_paths(page: Page) -> np.ndarray:
     """For every block, the `PATH_BITS` of all elements that hold it."""
     paths = [0]
-    for tag, role, parent in page.elements[1:]:
-        paths.append(paths[parent] | TAG_BITS.get(tag, 0) | ROLE_BITS.get(role, 0))
+    for tag, role, hints, parent in page.elements[1:]:
+        paths.append(paths[parent] | _element_bits(tag, role, hints))
     return np.array([paths[block.element] for block in page.blocks], np.int64)
 
 
@@ -56,18 +69,31 @@ def block_features(pages: Sequence[Page]) -> np.ndarray:
     return np.hstack((path_vectors, measures, word_vectors), dtype=np.float32)
 
 
+@lru_cache(4096)
+def _element_bits(tag: str, role: str | None, hints: tuple[str, ...]) -> int:
+    features = [TAG_KINDS.get(tag), role, *(f"{hint}?" for hint in hints), role in FURNITURE_ROLES and "furniture"]
+    if any(hint in FURNITURE_ROLES for hint in hints):
+        features.append("disputed" if any(other in CONTENT_ROLES for other in (role, *hints)) else "furniture?")
+    return sum(PATH_BITS[name] for name in set(features) if name)
+
+
 def _measures(page: Page, paths: np.ndarray) -> Iterator[tuple[float, ...]]:
-    """Per block: its length, links and last character; its place in the tree; and the landmarks that its page has."""
+    """Per block: its length, links and last character; its place in the tree; and the landmarks of its page."""
     parents, totals = [element.parent for element in page.elements], text_below(page)
     headline_parent = next((element.parent for element in page.elements if element.tag == "h1"), None)
-    beside_headline, nearest_block = [False], [0]
-    for place, (tag, _, parent) in enumerate(page.elements[1:], 1):
+    beside_headline, nearest_block, disputed_share = [False], [0], [0.0]
+    for place, (tag, role, hints, parent) in enumerate(page.elements[1:], 1):
         beside_headline.append(parent == headline_parent or beside_headline[parent])
         nearest_block.append(place if tag in BLOCK_TAGS else nearest_block[parent])
-    landmarks = int(np.bitwise_or.reduce(paths[paths & PATH_BITS["furniture"] == 0]))
-    page_has = [landmarks & PATH_BITS[name] > 0 for name in ("article", "main", "headline")]
+        disputed = _element_bits(tag, role, hints) & PATH_BITS["disputed"]
+        disputed_share.append(totals[place] / max(totals[0], 1) if disputed else disputed_share[parent])
+    landmarks = int(np.bitwise_or.reduce(paths[paths & (PATH_BITS["furniture"] | PATH_BITS["furniture?"]) == 0]))
+    page_has = [landmarks & (PATH_BITS[name] | PATH_BITS.get(f"{name}?", 0)) > 0 for name in LANDMARKS]
+    last_inside = list(range(len(parents)))
+    for place in range(len(parents) - 1, 0, -1):
+        last_inside[parents[place]] = max(last_inside[parents[place]], last_inside[place])
 
-    previous = 0
+    previous, discussion = 0, range(0)
     for text, holder, link_share in page.blocks:
         element = nearest_block[holder]
         container = parents[element]
@@ -78,6 +104,11 @@ def _measures(page: Page, paths: np.ndarray) -> Iterator[tuple[float, ...]]:
             else:
                 ahead, downs = parents[ahead], downs + 1
         previous = container
+        if link_share < 0.5 and page.elements[element].tag in TITLE_TAGS and DISCUSSION_TITLE.fullmatch(text):
+            section = container
+            while section and totals[section] == totals[element]:
+                section = parents[section]
+            discussion = range(section, max(last_inside[section] + 1, discussion.stop))
         yield (
             min(math.log(len(text)), 7) / 3 - 1,
             link_share,
@@ -88,5 +119,7 @@ def _measures(page: Page, paths: np.ndarray) -> Iterator[tuple[float, ...]]:
             totals[parents[container]] / totals[0],
             "article" in (page.elements[element].role, page.elements[container].role),
             beside_headline[element],
+            disputed_share[holder],
+            holder in discussion,
             *page_has,
         )

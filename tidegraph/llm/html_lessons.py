@@ -1,8 +1,9 @@
 """Training examples for the block labeller, without hand-made labels.
 
-Pages that mark their article up say themselves which blocks are main text. Their texts are also set
-into many other layouts, and markup is then taken away at random while the labels stay, so that the
-labeller learns to do without it.
+A composer sets the words of the sampled pages into many layouts, and so knows which blocks are main text
+whatever their markup says. That markup is then varied at random while the labels stay: tags turn into class
+names, misleading classes are added and others are taken away, so that the labeller learns how far to trust
+it. The sampled pages join the lessons themselves only where their markup leaves no doubt.
 """
 
 import html
@@ -11,18 +12,25 @@ from random import Random
 
 import numpy as np
 
-from tidegraph.llm.html_blocks import Page
-from tidegraph.llm.html_features import PATH_BITS, block_paths
+from tidegraph.llm.html_blocks import CONTENT_ROLES, FURNITURE_ROLES, Element, Page, parse_page
+from tidegraph.llm.html_features import DISCUSSION_TITLE, PATH_BITS, block_paths
 
 # The share of roles that an example loses, drawn from this list.
 ROLE_LOSSES = (0.0, 0.0, 0.2, 0.6, 1.0)
 
+# How often an example spells its roles as class names, and how often those mislead, drawn from these lists.
+NAMING_CHANCES = (0.0, 0.3, 1.0)
+MISLEADING_CHANCES = (0.0, 0.0, 0.6)
+
+# The composer begins all main text with this private-use character, which never reaches the labeller.
+MAIN = "\ue000"
+
 # Stands in for prose when the sampled pages have none.
 FILLER = "some plain words stand here in place of a text that the pages did not have".split()
 
 
 def markup_labels(page: Page) -> np.ndarray | None:
-    """Which blocks the page itself marks as main text, or None if it has no such marks.
+    """Which blocks the page itself marks as main text, or None if it has no such marks or doubtful ones.
 
     These are the blocks of its article, or else of its main part, outside all menus, adverts,
     comments and the like. Of a header in there, only the headings count.
@@ -30,24 +38,55 @@ def markup_labels(page: Page) -> np.ndarray | None:
     paths = block_paths(page)
 
     def within(*names: str) -> np.ndarray:
-        return paths & sum(PATH_BITS[name] for name in names) > 0
+        return paths & sum(PATH_BITS[name] | PATH_BITS.get(f"{name}?", 0) for name in names) > 0
 
+    if within("disputed").any() or any(DISCUSSION_TITLE.fullmatch(block.text) for block in page.blocks):
+        return None
     plain = ~within("furniture") & (~within("header") | within("headline", "heading"))
     return next((marked for marked in (plain & within("article"), plain & within("main")) if marked.any()), None)
 
 
-def with_less_markup(page: Page, random: Random) -> Page:
-    """The page with none, some or all of its elements made anonymous."""
-    loss = random.choice(ROLE_LOSSES)
-    elements = [element._replace(role=None) if random.random() < loss else element for element in page.elements]
-    return Page(elements, page.blocks)
+def with_varied_markup(page: Page, labels: np.ndarray, random: Random) -> Page:
+    """The page with none, some or all of its roles spelled as class names, contradicted or lost."""
+    loss, naming, misleading = map(random.choice, (ROLE_LOSSES, NAMING_CHANCES, MISLEADING_CHANCES))
+    main_blocks = np.bincount([block.element for block in page.blocks], labels, len(page.elements))
+    for place in range(len(page.elements) - 1, 0, -1):
+        main_blocks[page.elements[place].parent] += main_blocks[place]
+
+    def varied(element: Element, held: float) -> Element:
+        tag, role, hints, parent = element
+        if random.random() < loss:
+            return Element(tag, None, (), parent)
+        if role and random.random() < naming:
+            role, hints = random.choice([None, None, role]), (*hints, role)
+        if (role in CONTENT_ROLES or tag in ("div", "article")) and random.random() < misleading:
+            if held and (held > 1 or tag == "article"):
+                hints += (random.choice(CONTENT_ROLES),) * (not role or random.random() < 0.5)
+                hints += (random.choice(FURNITURE_ROLES[1:]),)
+            elif hints and not held:
+                hints += (random.choice(CONTENT_ROLES),)
+        return Element(tag, role, hints, parent)
+
+    return Page(list(map(varied, page.elements, main_blocks)), page.blocks)
+
+
+def lesson(composed: str) -> tuple[Page, np.ndarray]:
+    """A composer's HTML as a page, and which of its blocks were composed as main text."""
+    page = parse_page(composed)
+    blocks = [block._replace(text=block.text.replace(MAIN, "")) for block in page.blocks]
+    return Page(page.elements, blocks), np.array([MAIN in block.text for block in page.blocks])
+
+
+def furniture(compose: Callable[["Composer"], str]) -> Callable[["Composer"], str]:
+    """Marks a part of a page in which nothing is main text."""
+    return lambda composer: compose(composer).replace(MAIN, "")
 
 
 class Composer:
-    """Sets running `words` into random, fully marked-up page layouts."""
+    """Sets running `words` into random page layouts, to be read by `lesson`."""
 
     def __init__(self, words: list[str], random: Random):
-        self.words = [html.escape(word) for word in words or FILLER]
+        self.words = [html.escape(word) for word in words if MAIN not in word] or FILLER
         self.random = random
 
     def page(self) -> str:
@@ -81,9 +120,9 @@ class Composer:
             parts += self._some(self._citation, self._exhibit, chance=0.05)
             parts += self._some(self._advert, self._links, chance=0.025)
         headline = f"<h1>{self._phrase(2, 14)}</h1>"
-        with_byline = f"<header>{headline}<p>{self._phrase(2, 6)}</p></header>"
+        with_byline = f"<header>{headline}{self._byline()}</header>"
         top = self.random.choice([headline] * 5 + ["", self._heading(), with_byline])
-        end = self._some(self._links, self._footer, self._comments, self._form, chance=0.08)
+        end = self._some(self._links, self._footer, self._form, chance=0.08) + self._some(self._comments, chance=0.2)
         return f"<article>{top}{self._maybe_wrapped(''.join(parts), 'div')}{''.join(end)}</article>"
 
     def _brief(self) -> str:
@@ -92,6 +131,10 @@ class Composer:
         body = self.random.choice(["<p>{}</p>", "<p>{}</p>", "{}"]).format(self._phrase(1, 10))
         return f"<article>{headline}{body}</article>"
 
+    @furniture
+    def _byline(self) -> str:
+        return f"<p>{self._phrase(2, 6)}</p>"
+
     def _citation(self) -> str:
         return f"<p>{self._link(1, 12)}</p>"
 
@@ -111,16 +154,20 @@ class Composer:
     def _quotation(self) -> str:
         return f"<blockquote>{self._maybe_wrapped(self._prose(5, 50), 'p')}</blockquote>"
 
+    @furniture
     def _header(self) -> str:
         name = self.random.choice(["{}", "<div>{}</div>", "<a>{}</a>", "<h1><a>{}</a></h1>"]).format(self._phrase(1, 4))
         return f"<header>{name}{''.join(self._some(self._remark, self._menu, chance=0.4))}</header>"
 
+    @furniture
     def _menu(self) -> str:
         return f"<nav>{self._link_list(1, 3)}</nav>"
 
+    @furniture
     def _links(self) -> str:
         return f"<aside>{''.join(self._some(self._heading, chance=0.6))}{self._link_list(1, 10)}</aside>"
 
+    @furniture
     def _sidebar(self) -> str:
         def teaser() -> str:
             tag = self.random.choice(["div", "div", "article"])
@@ -132,29 +179,38 @@ class Composer:
         boxes = [self._links, self._advert, teaser, about]
         return f"<aside>{self._several(1, 4, lambda: self.random.choice(boxes)())}</aside>"
 
+    @furniture
     def _comments(self) -> str:
         tag = self.random.choice(["div", "div", "li", "article", ""])
         name = self.random.choice(["b", "a", "div", "small", "h4", ""])
-        body = self.random.choice(["p", "p", "div", "span"])
+        body, named = self.random.choice(["p", "p", "div", "span"]), self.random.choice(["", "", "class=comment"])
 
         def comment() -> str:
             author = f"<{name}>{self._phrase(1, 4)}</{name}> " if name else ""
             remark = f"{author}<{body}>{self._prose(3, 200)}</{body}>"
-            return f"<{tag}>{remark}</{tag}>" if tag else remark
+            return f"<{tag} {named}>{remark}</{tag}>" if tag else remark
 
-        heading, most = "".join(self._some(self._heading, chance=0.7)), self.random.choice([8, 8, 8, 50])
-        return f"<div id='comments'>{heading}{self._several(1, most, comment)}</div>"
+        thread = self._several(1, self.random.choice([8, 8, 8, 50]), comment)
+        title = self.random.choice(["<h2>Comments</h2>", "<h2>{} Comments</h2>", "<h3>Replies ({})</h3>"])
+        title = title.format(self._amount(1, 99))
+        if self.random.random() < 0.4:
+            return f"<section>{title}{thread}</section>"
+        return f"<div id='comments'>{self.random.choice(['', title, self._heading()])}{thread}</div>"
 
+    @furniture
     def _advert(self) -> str:
         return f"<div class='ad'>{self.random.choice([self._prose(2, 20), self._link(2, 10), self._remark()])}</div>"
 
+    @furniture
     def _notice(self) -> str:
         return f"<div class='notice'>{self._maybe_wrapped(f'{self._prose(6, 40)} {self._link(1, 3)}', 'p')}</div>"
 
+    @furniture
     def _form(self) -> str:
         introduction = "".join(self._some(self._heading, self._remark, chance=0.4))
         return f"<form>{introduction}<label>{self._phrase(1, 4)}</label></form>"
 
+    @furniture
     def _footer(self) -> str:
         parts = "".join(self._some(self._menu, self._remark, chance=0.4))
         return f"<footer>{parts}{self._maybe_wrapped(self._prose(3, 25), 'p')}</footer>"
@@ -176,7 +232,7 @@ class Composer:
 
     def _phrase(self, shortest: int, longest: int) -> str:
         start, count = self.random.randrange(len(self.words)), self._amount(shortest, longest)
-        return " ".join(self.words[(start + step) % len(self.words)] for step in range(count))
+        return MAIN + " ".join(self.words[(start + step) % len(self.words)] for step in range(count))
 
     def _amount(self, least: int, most: int) -> int:
         return round(least * (most / least) ** self.random.random())
