@@ -17,6 +17,7 @@ from tidegraph.llm import queries
 from tidegraph.llm.arrays import offsets_of
 from tidegraph.llm.repeat_removal import find_repeats, remove_repeats
 from tidegraph.llm.run_length_index import RunLengthIndex
+from tidegraph.plans.layout import pinned_partitions
 
 
 def index_of(texts):
@@ -85,12 +86,24 @@ def test_removal_keeps_valid_text_and_other_columns(spark):
     assert support.clashing_columns_survive(kept)
 
 
+def test_the_copies_of_one_text_are_joined_with_their_repeats_in_many_tasks(spark):
+    text = "CASE id % 3 WHEN 0 THEN repeat('one text ', 50) WHEN 1 THEN sha2(string(id), 256) END AS text"
+    with pinned_partitions(spark, 16):
+        found = find_repeats(spark.range(0, 6000, 1, 24).selectExpr("id", text))
+        placed = found.selectExpr("spark_partition_id() AS task", "repeats").collect()
+    copies = Counter(row.task for row in placed if row.repeats == [(0, 450)])
+    assert copies.total() == 2000 == sum(bool(row.repeats) for row in placed)
+    assert max(copies.values()) < 800
+
+
 def test_the_report_digests_the_remaining_bytes(spark, sample):
     rows, expected = sample["documents"], []
-    for row, spans in zip(rows, repeated_spans([row.text for row in rows], 400), strict=True):
+    texts = [row.text for row in rows]
+    for row, spans, passages in zip(rows, repeated_spans(texts, 400), repeated_spans(texts, 200), strict=True):
         data = bytearray((row.text or "").encode())
-        size = len(data)
+        size, stretches = len(data), [data[start:end] for start, end in passages]
+        in_passages = sum(len(stretch) for stretch in stretches if len(stretch) >= 400 or len(stretch.split()) > 50)
         for start, end in reversed(spans):
             del data[start:end]
-        expected.append((row.doc_id, size, size - len(data), len(spans), hashlib.sha256(data).hexdigest()))
+        expected.append((row.doc_id, size, size - len(data), len(spans), hashlib.sha256(data).hexdigest(), in_passages))
     assert_rows(queries.repeated_strings(spark, sample.folder), expected)

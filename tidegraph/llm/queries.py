@@ -16,7 +16,7 @@ from tidegraph.llm.mixing import cycle_weights, plan_mix
 from tidegraph.llm.periodic_runs import find_runs, most_repeated
 from tidegraph.llm.quality_classifier import QualityModel, fit_quality_model, quality_score
 from tidegraph.llm.quality_rules import judge_quality
-from tidegraph.llm.repeat_removal import find_repeats, kept_bytes
+from tidegraph.llm.repeat_removal import PASSAGE_BYTES, REPEAT_BYTES, find_repeats_at, kept_bytes, passages
 from tidegraph.llm.tables import read_table
 from tidegraph.llm.token_store import write_token_store
 from tidegraph.plans.lineage import fresh_folder
@@ -122,13 +122,18 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of every document lies in 400-byte strings that occur twice, and a digest of the rest."""
-    return find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    """How much of every document lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    `n_removed_passages` is what the pipeline removes, which also finds shorter passages of over 50 words.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_repeats_at(docs, {"repeats": REPEAT_BYTES, "shorter": PASSAGE_BYTES}).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
-        F.expr("aggregate(repeats, 0L, (total, span) -> total + span.end - span.start) AS n_removed"),
+        _covered_bytes("repeats").alias("n_removed"),
         F.size("repeats").cast("bigint").alias("n_spans"),
         F.sha2(kept_bytes("text", "repeats"), 256).alias("kept_sha256"),
+        _covered_bytes(passages("text", "shorter")).alias("n_removed_passages"),
     )
 
 
@@ -179,5 +184,9 @@ def train_on_labels(docs: DataFrame, labels: DataFrame) -> QualityModel:
     return fit_quality_model(labelled)
 
 
+def _covered_bytes(spans: Column | str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+
+
 def _held_out() -> Column:
     return F.expr("crc32(string(doc_id)) % 3 <=> 1")

@@ -15,10 +15,12 @@ Identical texts and pieces are indexed once. A home that is still too large, suc
 third of all documents quote, is divided by the same steps with longer anchors and shorter stretches.
 
 A null text counts as empty and stays null. Repeated rows repeat each other's text like any two rows.
+Texts are searched whole however long they are, and an empty table gives an empty table.
 Ids play no part, and columns with the names of the results are replaced.
 """
 
-from collections.abc import Iterable, Iterator
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 from itertools import batched
 from typing import NamedTuple
@@ -43,17 +45,35 @@ from tidegraph.llm.arrays import (
     unpack,
     whole_groups,
 )
-from tidegraph.llm.corpus import SLICE_BYTES, corpus_job, distinct_texts, fingerprint, or_empty, whole_row
+from tidegraph.llm.corpus import (
+    SLICE_BYTES,
+    corpus_job,
+    distinct_texts,
+    fingerprint,
+    or_empty,
+    shuffle_partitions,
+    whole_row,
+)
 from tidegraph.llm.run_length_index import RunLengthIndex
-from tidegraph.llm.words import GOLDEN
-from tidegraph.plans.lineage import stage, stage_measuring
+from tidegraph.llm.words import GOLDEN, WORD
+from tidegraph.plans.lineage import scratch_scope, stage, stage_measuring
 
 REPEAT_BYTES = 400
 
+# A passage has over 50 words. The window is short enough to find it if those average three bytes or more.
+PASSAGE_WORDS = 51
+PASSAGE_BYTES = 200
+
 # An index takes whole homes until it has INDEX_BYTES. Homes over HOME_BYTES are divided further.
 INDEX_BYTES = 1 << 20
 HOME_BYTES = 200_000
 
+# Indexing is bound by the processor, so one task gets no more text than this.
+TASK_BYTES = 64 << 20
+
+# What a row weighs in a shuffle besides its text.
+ROW_BYTES = 100
+
 # Anchors are chosen for 2^17 windows at a time, which keeps the arrays in the processor's cache.
 SCAN_BITS = 17
 
@@ -75,35 +95,82 @@ def find_repeats(
     docs: DataFrame, length: int = REPEAT_BYTES, *, text: str = "text", home_bytes: int = HOME_BYTES
 ) -> DataFrame:
     """Add `repeats`: the maximal runs of repeated bytes in order, each from byte `start` up to `end`."""
-    return _with_repeats(docs, length, text, home_bytes, docs.drop("repeats").columns).select("row.*", "repeats")
+    return find_repeats_at(docs, {"repeats": length}, text=text, home_bytes=home_bytes)
+
+
+def find_repeats_at(
+    docs: DataFrame, lengths: Mapping[str, int], *, text: str = "text", home_bytes: int = HOME_BYTES
+) -> DataFrame:
+    """`find_repeats` for several lengths, each under its name. Copies are merged and rows are joined only once."""
+    return _with_repeats(docs, lengths, text, home_bytes, docs.drop(*lengths).columns).select("row.*", *lengths)
+
 
+def remove_repeats(
+    docs: DataFrame, length: int = REPEAT_BYTES, *, text: str = "text", only_passages: bool = False
+) -> DataFrame:
+    """`docs` with the repeats, or only the `passages` among them, cut out of their texts.
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, *, text: str = "text") -> DataFrame:
-    """`docs` with the repeats cut out of their texts. Characters cut in two go, as do rows that lose all text."""
-    marked = _with_repeats(docs, length, text, HOME_BYTES, docs.columns)
+    Characters cut in two go, as do rows that lose all text.
+    """
+    marked = _with_repeats(docs, {"repeats": length}, text, HOME_BYTES, docs.columns)
+    if only_passages:
+        marked = marked.withColumn("repeats", passages(F.col("row")[text], "repeats"))
     remainder = F.arrow_udf(_kept_text, "string").asNondeterministic()(or_empty(F.col("row")[text]), "repeats")
     shortened = marked.withColumn("remainder", remainder).where("remainder != '' OR size(repeats) = 0")
     row = F.when(F.size("repeats") > 0, F.col("row").withField(f"`{text}`", F.col("remainder"))).otherwise(F.col("row"))
     return shortened.select(row.alias("row")).select("row.*")
 
 
+def passages(text: Column | str, repeats: Column | str) -> Column:
+    """Those `repeats` of a text that have `PASSAGE_WORDS` words or `REPEAT_BYTES` bytes, unlike a stock sentence."""
+
+    def within(data: Column) -> Column:
+        def long_enough(span: Column) -> Column:
+            size = span["end"] - span["start"]
+            covered = data.substr((span["start"] + 1).cast("int"), size.cast("int")).cast("string")
+            return (size >= REPEAT_BYTES) | (F.regexp_count(covered, F.lit(WORD)) >= PASSAGE_WORDS)
+
+        return F.filter(repeats, long_enough)
+
+    # Passed through a list of one, so that the text is encoded once and not for every span.
+    return F.transform(F.array(or_empty(text).cast("binary")), within)[0]
+
+
 def kept_bytes(text: Column | str, repeats: Column | str) -> Column:
     """Exactly the bytes of a text that lie outside its `repeats`. They need not be valid UTF-8."""
     return F.arrow_udf(_kept_bytes, "binary")(or_empty(text), repeats)
 
 
-def _with_repeats(docs: DataFrame, length: int, text: str, home_bytes: int, columns: list[str]) -> DataFrame:
-    """`(row, repeats)`, where `row` holds the given columns."""
-    if length < 8:
-        raise ValueError(f"Repeats must be at least 8 bytes long, not {length}.")
+def _with_repeats(
+    docs: DataFrame, lengths: Mapping[str, int], text: str, home_bytes: int, columns: list[str]
+) -> DataFrame:
+    """`row`, which holds the given columns, and the repeats of each length."""
+    if min(lengths.values()) < 8:
+        raise ValueError(f"Repeats must be at least 8 bytes long, not {min(lengths.values())}.")
     with corpus_job(docs.sparkSession) as keep:
-        texts = stage(distinct_texts(docs, or_empty(text).cast("binary")))
-        marks = _copied(texts, length).union(_repeated_windows(texts, length, ROUTINGS, home_bytes))
-        spans = keep(_covered_spans(marks, length))
+        weight = f"copies * (n_bytes + {ROW_BYTES})"
+        texts, totals = stage_measuring(distinct_texts(docs, or_empty(text).cast("binary")), weight=f"sum({weight})")
+        # The copies of a text that outweigh a partition are dealt into lanes. There are fewer such texts than
+        # partitions, so they can be broadcast.
+        share = math.ceil((totals["weight"] or 1) / shuffle_partitions(docs))
+        lanes = texts.selectExpr("fingerprint", f"least(copies, ceil({weight} / {share})) AS lanes")
+        crowded = F.broadcast(keep(lanes.where("lanes > 1")))
+
+        found = texts.select("fingerprint").limit(0)
+        for name, length in lengths.items():
+            with scratch_scope() as outlast:
+                marks = _copied(texts, length).union(_repeated_windows(texts, length, ROUTINGS, home_bytes))
+                covered = outlast(_covered_spans(marks, length))
+            found = found.join(covered.toDF("fingerprint", name), "fingerprint", "full")
+        every_lane = F.expr("explode(sequence(0L, coalesce(lanes, 1) - 1))")
+        spans = keep(found.join(crowded, "fingerprint", "left").withColumn("lane", every_lane).drop("lanes"))
+
     rows = docs.select(whole_row(columns), fingerprint(or_empty(text)).alias("fingerprint"))
+    own_lane = F.expr("coalesce(spark_partition_id() % lanes, 0)")
+    rows = rows.join(crowded, "fingerprint", "left").withColumn("lane", own_lane)
     # The spans grow with the corpus, so they are never broadcast; hashing them saves sorting the texts.
-    joined = rows.join(spans.hint("shuffle_hash"), "fingerprint", "left")
-    return joined.select("row", F.coalesce("spans", F.array()).alias("repeats"))
+    joined = rows.join(spans.hint("shuffle_hash"), ["fingerprint", "lane"], "left")
+    return joined.select("row", *(F.coalesce(name, F.array()).alias(name) for name in lengths))
 
 
 def _copied(texts: DataFrame, length: int) -> DataFrame:
@@ -115,7 +182,7 @@ def _copied(texts: DataFrame, length: int) -> DataFrame:
 def _repeated_windows(texts: DataFrame, length: int, routings: tuple[Routing, ...], home_bytes: int) -> DataFrame:
     """Marks `(fingerprint, first, last)`: windows that cover the repeats within a stored table of distinct texts."""
     cuts = stage(_candidate_pieces(texts, length, routings[0]).withColumn("piece", fingerprint("text")))
-    pieces = stage(distinct_texts(cuts, F.col("text"), "home"))
+    pieces, measured = stage_measuring(distinct_texts(cuts, F.col("text"), "home"), bytes="coalesce(sum(n_bytes), 0)")
     marks = _copied(pieces, length)
     if finer := routings[1:]:
         sizes = pieces.groupBy("home").agg(F.sum("n_bytes").alias("bytes"))
@@ -125,7 +192,8 @@ def _repeated_windows(texts: DataFrame, length: int, routings: tuple[Routing, ..
             marks = marks.union(_repeated_windows(overflow, length, finer, home_bytes))
             pieces = pieces.join(crowded, "home", "left_anti")
 
-    housed = pieces.select("home", "fingerprint", "text", "n_bytes").repartition("home").sortWithinPartitions("home")
+    tasks = max(min(shuffle_partitions(texts), measured["bytes"] // home_bytes), measured["bytes"] // TASK_BYTES) + 1
+    housed = pieces.drop("copies").repartition(tasks, "home").sortWithinPartitions("home")
     marks = marks.union(housed.mapInArrow(partial(_mark_matches, length=length), MARK_SCHEMA))
     # Merged first, a piece that many texts share hands each of them a single mark.
     spans = stage(_covered_spans(marks, length)).withColumnRenamed("fingerprint", "piece")
