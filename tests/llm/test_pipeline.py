@@ -54,6 +54,18 @@ def test_every_stage_does_its_part(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), encoded)
 
 
+def test_shared_passages_of_just_over_fifty_words_go_and_clean_texts_stay(spark):
+    random = Random(2)
+    passages, clean = [prose(random, words) for words in range(51, 61)], [prose(random, 200) for _ in range(40)]
+    stock = prose(random, 45)
+    clean += [f"{prose(random, 60)} {stock}" for _ in range(3)]
+    assert 200 < len(stock.encode()) < min(len(passage.encode()) for passage in passages) < 400
+    around = [(f"{prose(random, 60)}{mark}", f"{mark}{prose(random, 60)}") for mark in "12" for _ in passages]
+    quoting = [f"{before} {passage} {after}" for (before, after), passage in zip(around, passages * 2, strict=True)]
+    cut = corpus_pipeline.cut_repeats(spark, support.documents(spark, document_rows(clean + quoting)), "")
+    assert_rows(cut.select("doc_id", "text"), enumerate([*clean, *map("".join, around)]))
+
+
 REPORTS = [
     report
     for _, report in inspect.getmembers(queries, inspect.isfunction)
