@@ -14,7 +14,7 @@ from tidegraph.llm.jaccard_join import drop_near_duplicates
 from tidegraph.llm.mixing import cycle_weights, mix_sources
 from tidegraph.llm.quality_classifier import keep_high_quality
 from tidegraph.llm.queries import BYTE_TOKENIZER, MIX_EPOCHS, MIX_SCALE, SOURCE_WEIGHTS, train_on_labels
-from tidegraph.llm.repeat_removal import remove_repeats
+from tidegraph.llm.repeat_removal import PASSAGE_BYTES, remove_repeats
 from tidegraph.llm.tables import read_table
 from tidegraph.plans.layout import session_settings
 from tidegraph.plans.lineage import LoopState
@@ -40,11 +40,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 400-byte string that occurs twice, and drop the documents of which nothing is left.
+    """Cut out repeated passages of over 50 words or 400 bytes, and drop the documents of which nothing is left.
 
+    A passage is a stretch covered by 200-byte strings that occur twice. Shorter stock sentences stay.
     Null, empty and shorter texts stay as they are. Repeated rows repeat each other's text.
     """
-    return _recounted(remove_repeats(docs.select(DOCUMENT_COLUMNS)))
+    return _recounted(remove_repeats(docs.select(DOCUMENT_COLUMNS), PASSAGE_BYTES, only_passages=True))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
