@@ -1,5 +1,7 @@
 """Making messages and delivering them. Messages are frames of `(dst, msg)`; `msg` has any type."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,31 +44,34 @@ def deliver(vertices: DataFrame, messages: DataFrame, combiner: Combiner) -> Dat
 
 def attach_inboxes(vertices: DataFrame, inboxes: DataFrame, combiner: Combiner, how: str = "left") -> DataFrame:
     """Join combined inboxes on `id`. Only a vertex that received nothing gets the default; a null inbox stays."""
-    return _with_default(vertices.join(inboxes, "id", how), inboxes, combiner)
+    default = combiner.empty_inbox(inboxes.schema["inbox"].dataType)
+    return vertices.join(inboxes, "id", how).withColumns(
+        {"inbox": F.nvl2("inbox_size", "inbox", default), "inbox_size": F.expr("coalesce(inbox_size, 0)")}
+    )
 
 
-def admit_receivers(vertices: DataFrame, inboxes: DataFrame, combiner: Combiner) -> DataFrame:
-    """`attach_inboxes`, but an unknown id that received something becomes a vertex whose state is all null.
+class Admission:
+    """Like `attach_inboxes`, but an unknown id that received something becomes a vertex whose `state` is all null.
 
-    Unlike a full outer join, this leaves the rows partitioned by `id`, and shuffles none that were.
+    Unlike a full outer join, this leaves the rows partitioned by `id`, and shuffles none that were. Its
+    expressions are built once, for use in every superstep.
     """
-    dtype, state = inboxes.schema["inbox"].dataType, [f"`{name}`" for name in vertices.columns if name != "id"]
-    parts, inbox = ["inbox_size", "inbox"], "_part_1"
-    if isinstance(dtype, T.StructType):
-        # Field by field, a struct of numbers can be merged by hashing; as a whole it would have to be sorted.
-        parts = ["inbox_size", "inbox IS NOT NULL", *(f"inbox.`{name}`" for name in dtype.names)]
-        fields = ", ".join(f"_part_{place} AS `{name}`" for place, name in enumerate(dtype.names, 2))
-        inbox = f"if(_part_1, struct({fields}), NULL)"
-    slots = [f"_part_{place}" for place in range(len(parts))]
-    held = vertices.selectExpr("id", *state, *(f"NULL AS {slot}" for slot in slots))
-    both = held.union(inboxes.selectExpr("id", *["NULL"] * len(state), *parts))
-    merged = both.groupBy("id").agg(*(F.expr(f"first({name}, true) AS {name}") for name in state + slots))
-    delivered = merged.selectExpr("id", *state, f"{inbox} AS inbox", "_part_0 AS inbox_size")
-    return _with_default(delivered, inboxes, combiner)
-
-
-def _with_default(delivered: DataFrame, inboxes: DataFrame, combiner: Combiner) -> DataFrame:
-    default = combiner.empty_inbox(inboxes.schema["inbox"].dataType)
-    return delivered.withColumns(
-        {"inbox": F.nvl2("inbox_size", "inbox", default), "inbox_size": F.expr("coalesce(inbox_size, 0)")}
-    )
+
+    def __init__(self, state: Sequence[str], inbox_type: T.DataType, combiner: Combiner):
+        state, parts, inbox = [f"`{name}`" for name in state], ["inbox_size", "inbox"], "_part_1"
+        if isinstance(inbox_type, T.StructType):
+            # Field by field, a struct of numbers can be merged by hashing; as a whole it would have to be sorted.
+            parts = ["inbox_size", "inbox IS NOT NULL", *(f"inbox.`{name}`" for name in inbox_type.names)]
+            fields = ", ".join(f"_part_{place} AS `{name}`" for place, name in enumerate(inbox_type.names, 2))
+            inbox = f"if(_part_1, struct({fields}), NULL)"
+        slots = [f"_part_{place}" for place in range(len(parts))]
+        self._held = [F.expr(value) for value in ("id", *state, *(f"NULL AS {slot}" for slot in slots))]
+        self._received = [F.expr(value) for value in ("id", *["NULL"] * len(state), *parts)]
+        self._merged = [F.expr(f"first({name}, true) AS {name}") for name in state + slots]
+        self._delivered = [F.expr(value) for value in ("id", *state, "coalesce(_part_0, 0L) AS inbox_size")]
+        self._delivered.append(F.nvl2("_part_0", F.expr(inbox), combiner.empty_inbox(inbox_type)).alias("inbox"))
+
+    def deliver(self, vertices: DataFrame, inboxes: DataFrame) -> DataFrame:
+        """`id`, the `state` columns, `inbox_size` and `inbox` for every vertex and every receiver."""
+        both = vertices.select(self._held).union(inboxes.select(self._received))
+        return both.groupBy("id").agg(*self._merged).select(self._delivered)

@@ -18,7 +18,12 @@ from pyspark.sql import types as T
 from tidegraph.operators.combiners import COLLECT
 from tidegraph.plans.skew import join_spread
 
-PAGE_MESSAGES = 10_000
+# Spread pages are small, to share a hub out evenly. The others are large, as each comes with a copy of its vertex.
+PAGE_MESSAGES = 1_000
+STREAMED_MESSAGES = 50_000
+
+# A task fills pages in memory while they cannot hold more messages than this, and sorts its messages beyond that.
+OPEN_MESSAGES = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -52,12 +57,17 @@ class PageReader:
 class Pages:
     """Pages that lie in the partition of their vertex, for a `python_program` with `streamed=True`."""
 
-    size: int = PAGE_MESSAGES
+    size: int = STREAMED_MESSAGES
 
     def __post_init__(self):
         if self.size < 1:
             raise ValueError(f"A page must hold at least one message, not {self.size}.")
 
+    @property
+    def settings(self) -> dict[str, int]:
+        """The session settings under which a run fills these pages."""
+        return {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": max(1, OPEN_MESSAGES // self.size)}
+
     def combine(self, messages: DataFrame) -> DataFrame:
         in_order = messages.selectExpr("dst AS id", "msg").repartition("id").sortWithinPartitions("id")
         return self._cut(in_order).groupBy("id", "page").agg(*COLLECT.results).drop("page")
@@ -69,6 +79,7 @@ class Pages:
         return in_order.withColumn("page", F.expr(f"monotonically_increasing_id() DIV {self.size}"))
 
 
+@dataclass(frozen=True)
 class SpreadPages(Pages):
     """Pages that are shuffled one by one, so that all tasks share a hub's inbox. For a program with a `PageReader`.
 
@@ -76,18 +87,21 @@ class SpreadPages(Pages):
     pass their `page` on, which saves a sort of all messages in every superstep.
     """
 
+    size: int = PAGE_MESSAGES
+
     def number(self, rows: DataFrame) -> DataFrame:
-        """Add `page` to edges or messages, so that at most `size` rows agree in `dst` and `page`.
+        """Add `page` to a stored table of edges or messages, so that at most `size` rows agree in `dst` and `page`.
 
         All rows are sorted by target and cut every `size` rows. Nothing is counted and no vertex is told from
         another, since a range of the sort may end inside an inbox as well as between two.
         """
-        # Ordered by content first, so that a retried task deals its rows to the same ranges.
-        stable = rows.sortWithinPartitions(F.xxhash64(F.struct(rows.columns).cast("string")))
-        placed = stable.withColumn("_place", F.monotonically_increasing_id())
+        placed = rows.withColumn("_place", F.monotonically_increasing_id())
         in_order = placed.repartitionByRange("dst", "_place").sortWithinPartitions("dst", "_place")
         return self._cut(in_order).drop("_place")
 
     def combine(self, messages: DataFrame) -> DataFrame:
-        numbered = messages if "page" in messages.columns else self.number(messages.select("dst", "msg"))
-        return numbered.groupBy(F.expr("dst AS id"), "page").agg(*COLLECT.results)
+        if "page" not in messages.columns:
+            # Ordered by content first, so that a retried task deals its messages to the same ranges.
+            content = F.expr("xxhash64(dst, string(msg))")
+            messages = self.number(messages.select("dst", "msg").sortWithinPartitions(content))
+        return messages.repartition("dst", "page").groupBy(F.expr("dst AS id"), "page").agg(*COLLECT.results)

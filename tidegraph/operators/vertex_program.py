@@ -10,6 +10,7 @@ import time
 from collections.abc import Callable, Mapping
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidegraph.errors import InvalidVerticesError
 from tidegraph.operators.combiners import Combiner
 from tidegraph.operators.graph import ID_CHECKSUM, validate_ids
-from tidegraph.operators.messaging import admit_receivers, attach_inboxes
+from tidegraph.operators.messaging import Admission, attach_inboxes
 from tidegraph.operators.pages import PageReader, Pages, SpreadPages
 from tidegraph.operators.snapshots import Snapshot, SuperstepStats, latest_snapshot, save_snapshot
 from tidegraph.plans.layout import pinned_partitions, session_settings
@@ -50,8 +51,8 @@ class VertexProgram:
         reader: for a run with `SpreadPages`, how the program reads its single messages into `inbox`.
         opaque: `update` leaves the rows in their partitions, but in a way that Spark cannot follow, such as
             `mapInArrow`. The state is then stored in buckets after every superstep, so that it is not shuffled.
-        sparse: a vertex has no row until its first message, which finds its state all null. No id is unknown
-            then, so the program must address only real vertices. A search thus holds only what it has reached.
+        sparse: if given, a vertex has no row until its first message. These columns are then all the state that
+            `update` gets, and start as null. No id is unknown, so the program must address only real vertices.
     """
 
     update: Callable[[DataFrame, int], DataFrame]
@@ -62,7 +63,7 @@ class VertexProgram:
     monitor: Callable[[int, dict[str, Any]], None] | None = None
     reader: PageReader | None = None
     opaque: bool = False
-    sparse: bool = False
+    sparse: tuple[str, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -181,8 +182,9 @@ def _run(state: Snapshot, program: VertexProgram, combiner: Combiner, options: R
     _check_delivery(program, combiner)
     earlier, stats, in_job = state.log, [], []
     steps_per_job = 1 if options.count_messages or program.opaque else options.steps_per_job
-    with _layout(state.vertices.sparkSession, program, options):
-        stepper = _Stepper(state.vertices, program, combiner, options)
+    spark, paging = state.vertices.sparkSession, combiner.settings if isinstance(combiner, Pages) else {}
+    with _layout(spark, program, options), session_settings(spark, paging):
+        stepper = _Stepper(state, program, combiner, options)
         while not _finished(state, options):
             done = len(stats) + len(in_job) + 1
             save_due = options.progress_dir and done % options.save_every == 0
@@ -232,9 +234,12 @@ def _finished(state: Snapshot, options: RunOptions) -> bool:
 class _Stepper:
     """Runs the supersteps of one program, keeping only the latest of their checkpoints."""
 
-    def __init__(self, vertices: DataFrame, program: VertexProgram, combiner: Combiner, options: RunOptions):
+    def __init__(self, start: Snapshot, program: VertexProgram, combiner: Combiner, options: RunOptions):
         self._program, self._combiner, self._options = program, combiner, options
-        self._identity = None if options.ids_checked else validate_ids(vertices)
+        self._identity = None if options.ids_checked else validate_ids(start.vertices)
+        self._deliver = program.reader.deliver if program.reader else partial(attach_inboxes, combiner=combiner)
+        if program.sparse:
+            self._deliver = Admission(program.sparse, start.inboxes.schema["inbox"].dataType, combiner).deliver
         self._vertices, self._inboxes = LoopState(bucket_by="id" if program.opaque else None), LoopState()
         self._aggregates = {**program.aggregates, "_checksum": ID_CHECKSUM, "_active": "count_if(active)"}
         if program.sent:
@@ -270,11 +275,7 @@ class _Stepper:
         return Snapshot(vertices, inboxes, number + 1, halted=all_voted and sent == 0), stats
 
     def _update(self, state: Snapshot) -> DataFrame:
-        if self._program.reader:
-            delivered = self._program.reader.deliver(state.vertices, state.inboxes)
-        else:
-            deliver = admit_receivers if self._program.sparse else attach_inboxes
-            delivered = deliver(state.vertices, state.inboxes, self._combiner)
+        delivered = self._deliver(state.vertices, state.inboxes)
         return self._program.update(delivered, state.superstep).drop("inbox", "inbox_size")
 
     def _send(self, vertices: DataFrame, superstep: int) -> DataFrame:

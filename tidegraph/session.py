@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With isolated sessions, executors send a request for every class name that the compiler tries.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Every sort and aggregation of a task begins by clearing a page, which on a large heap is up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Recording the Python call site of every column costs several calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
