@@ -99,12 +99,17 @@ def test_a_stopped_write_can_be_repeated_but_a_foreign_folder_is_refused(spark,
         patch.delattr(token_store, "_by_part")
         write("from the stopped write", str(tmp_path / "store"))
     store = write("", str(tmp_path / "store"))
-    assert store.path == f"file:{tmp_path}/store"
     assert_rows(store.read_all(spark).select("key", "ids"), [(1, [9])])
     with pytest.raises(FileExistsError):
         write("", str(tmp_path))
 
 
+def test_a_path_without_a_scheme_goes_where_spark_would_put_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_store, "qualified_path", lambda _, path: f"file:{tmp_path}/default/{path}")
+    write_token_store(frame(spark, [(1, "a")], "doc_id long, text string"), "store", queries.BYTE_TOKENIZER, 9)
+    assert len(list(tmp_path.glob("default/store/ids/*.bin"))) == 1
+
+
 def test_the_report_gives_places_and_checksums(spark, sample, library):
     expected, start = [], 0
     for row in sorted(sample["documents"]):

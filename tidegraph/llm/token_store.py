@@ -76,7 +76,8 @@ def write_token_store(
     """
     spark, definition = docs.sparkSession, read_tokenizer(tokenizer)
     width = 2 if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else 4
-    path, catalog_name = qualified_path(spark, path), f"catalog-{uuid.uuid4().hex[:12]}"
+    qualified, catalog_name = qualified_path(spark, path), f"catalog-{uuid.uuid4().hex[:12]}"
+    path = path if qualified == f"file:{path}" else qualified
     stopped = path_exists(spark, f"{path}/{STARTED}") and not path_exists(spark, f"{path}/{MANIFEST}")
     if path_exists(spark, path) and not stopped:
         raise FileExistsError(f"{path} exists already.")
