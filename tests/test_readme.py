@@ -3,15 +3,28 @@
 import re
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 import tidegraph
 from tests.support.compare import assert_rows
 from tests.support.graphs import graph_frames
 
 
-def test_the_example_program_spreads_the_least_id(spark):
+def example_with(word):
     readme = (Path(__file__).parents[1] / "README.md").read_text()
-    (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if "VertexProgram" in code)
+    (example,) = (code for code in re.findall(r"```python\n(.*?)```", readme, re.DOTALL) if word in code)
+    return example
+
+
+def test_the_example_reader_counts_the_higher_messages(spark):
+    vertices = spark.range(2).selectExpr("id", "6 AS score")
+    names = {"tg": tidegraph, "F": F, "vertices": vertices, "messages": spark.range(9).selectExpr("0L dst", "id msg")}
+    exec(example_with("PageReader"), names)
+    assert_rows(names["run"].vertices.select("id", "beaten"), {0: 2, 1: 0})
+
+
+def test_the_example_program_spreads_the_least_id(spark):
     vertices, edges = graph_frames(spark, "abcd", ["ab", "bc", "dc"])
     names = {"tg": tidegraph, "vertices": vertices, "edges": edges}
-    exec(example, names)
+    exec(example_with("edge_index"), names)
     assert_rows(names["labels"].select("id", "label"), {"a": "a", "b": "a", "c": "a", "d": "d"})
