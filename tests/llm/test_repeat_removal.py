@@ -15,7 +15,7 @@ from tests.llm.support import ODD_TEXTS, document_rows, documents, edited, prose
 from tests.support.compare import assert_rows
 from tidegraph.llm import queries
 from tidegraph.llm.arrays import offsets_of
-from tidegraph.llm.repeat_removal import find_repeats, remove_repeats
+from tidegraph.llm.repeat_removal import find_repeats, find_repeats_at, remove_repeats
 from tidegraph.llm.run_length_index import RunLengthIndex
 from tidegraph.plans.layout import pinned_partitions
 
@@ -76,6 +76,13 @@ def test_spans_are_exact_however_often_homes_are_divided(spark, texts, length, h
     assert_rows(found.select("doc_id", "repeats"), list(enumerate(repeated_spans(texts, length))))
 
 
+def test_lengths_that_are_searched_together_do_not_see_each_other(spark, texts):
+    lengths = {"long": 400, "nearly": 399, "short": 24, "again": 400}
+    found = find_repeats_at(documents(spark, document_rows(texts)), lengths, home_bytes=1_500)
+    expected = zip(range(len(texts)), *(repeated_spans(texts, length) for length in lengths.values()), strict=True)
+    assert_rows(found.select("doc_id", *lengths), list(expected))
+
+
 def test_removal_keeps_valid_text_and_other_columns(spark):
     passage, copy = "".join(Random(5).choices("abcdefgh", k=400)), prose(Random(6), 200)
     ids_and_texts = [(1, f"1ä{passage}ä1"), (None, f"2¤{passage}ö2"), (3, copy), (3, copy)]

@@ -13,6 +13,7 @@ No index could hold a whole corpus, so equal windows are first brought to the sa
 
 Identical texts and pieces are indexed once. A home that is still too large, such as a passage that a
 third of all documents quote, is divided by the same steps with longer anchors and shorter stretches.
+Several lengths go through these steps together, in the same jobs, but never share a home or an index.
 
 A null text counts as empty and stays null. Repeated rows repeat each other's text like any two rows.
 Texts are searched whole however long they are, and an empty table gives an empty table.
@@ -22,13 +23,13 @@ Ids play no part, and columns with the names of the results are replaced.
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import batched
+from itertools import batched, groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tidegraph.functions.expressions import named
@@ -77,7 +78,9 @@ ROW_BYTES = 100
 # Anchors are chosen for 2^17 windows at a time, which keeps the arrays in the processor's cache.
 SCAN_BITS = 17
 
-MARK_SCHEMA = "fingerprint binary, first bigint, last bigint"
+MARK_SCHEMA = "fingerprint binary, length bigint, first bigint, last bigint"
+CUT_TYPE = "struct<start: bigint, size: bigint, length: bigint, home: bigint>"
+PIECE_SCHEMA = "fingerprint binary, start bigint, length bigint, home bigint, text binary"
 
 
 class Routing(NamedTuple):
@@ -101,7 +104,7 @@ def find_repeats(
 def find_repeats_at(
     docs: DataFrame, lengths: Mapping[str, int], *, text: str = "text", home_bytes: int = HOME_BYTES
 ) -> DataFrame:
-    """`find_repeats` for several lengths, each under its name. Copies are merged and rows are joined only once."""
+    """`find_repeats` for several lengths, each under its name. Whole texts are shuffled no more often than for one."""
     return _with_repeats(docs, lengths, text, home_bytes, docs.drop(*lengths).columns).select("row.*", *lengths)
 
 
@@ -156,12 +159,10 @@ def _with_repeats(
         lanes = texts.selectExpr("fingerprint", f"least(copies, ceil({weight} / {share})) AS lanes")
         crowded = F.broadcast(keep(lanes.where("lanes > 1")))
 
-        found = texts.select("fingerprint").limit(0)
-        for name, length in lengths.items():
-            with scratch_scope() as outlast:
-                marks = _copied(texts, length).union(_repeated_windows(texts, length, ROUTINGS, home_bytes))
-                covered = outlast(_covered_spans(marks, length))
-            found = found.join(covered.toDF("fingerprint", name), "fingerprint", "full")
+        texts = texts.withColumn("lengths", F.lit(sorted(set(lengths.values()))).cast("array<bigint>"))
+        covered = _covered_spans(_copied(texts).union(_repeated_windows(texts, ROUTINGS, home_bytes)))
+        by_name = {name: f"first(spans) FILTER (WHERE length = {length})" for name, length in lengths.items()}
+        found = covered.groupBy("fingerprint").agg(*named(**by_name))
         every_lane = F.expr("explode(sequence(0L, coalesce(lanes, 1) - 1))")
         spans = keep(found.join(crowded, "fingerprint", "left").withColumn("lane", every_lane).drop("lanes"))
 
@@ -173,90 +174,106 @@ def _with_repeats(
     return joined.select("row", *(F.coalesce(name, F.array()).alias(name) for name in lengths))
 
 
-def _copied(texts: DataFrame, length: int) -> DataFrame:
+def _copied(texts: DataFrame) -> DataFrame:
     """Marks for all windows of the texts that occur more than once."""
-    copied = texts.where(f"copies > 1 AND n_bytes >= {length}")
-    return copied.selectExpr("fingerprint", "0L AS first", f"bigint(n_bytes - {length}) AS last")
+    copied = texts.withColumn("length", F.explode("lengths")).where("copies > 1 AND n_bytes >= length")
+    return copied.selectExpr("fingerprint", "length", "0L AS first", "n_bytes - length AS last")
 
 
-def _repeated_windows(texts: DataFrame, length: int, routings: tuple[Routing, ...], home_bytes: int) -> DataFrame:
-    """Marks `(fingerprint, first, last)`: windows that cover the repeats within a stored table of distinct texts."""
-    cuts = stage(_candidate_pieces(texts, length, routings[0]).withColumn("piece", fingerprint("text")))
-    pieces, measured = stage_measuring(distinct_texts(cuts, F.col("text"), "home"), bytes="coalesce(sum(n_bytes), 0)")
-    marks = _copied(pieces, length)
+def _repeated_windows(texts: DataFrame, routings: tuple[Routing, ...], home_bytes: int) -> DataFrame:
+    """Marks that cover the repeats within a stored table of texts, which are distinct for each of their `lengths`."""
+    cuts = stage(_candidate_pieces(texts, routings[0]).withColumn("piece", fingerprint("text")))
+    distinct = distinct_texts(cuts, F.col("text"), "length", "home").withColumn("lengths", F.array("length"))
+    pieces, measured = stage_measuring(distinct, bytes="coalesce(sum(n_bytes), 0)")
+    marks = _copied(pieces)
     if finer := routings[1:]:
         sizes = pieces.groupBy("home").agg(F.sum("n_bytes").alias("bytes"))
         crowded, totals = stage_measuring(sizes.where(F.col("bytes") > home_bytes).select("home"))
         if totals["rows"]:
             overflow = stage(pieces.join(crowded, "home", "left_semi"))
-            marks = marks.union(_repeated_windows(overflow, length, finer, home_bytes))
+            marks = marks.union(_repeated_windows(overflow, finer, home_bytes))
             pieces = pieces.join(crowded, "home", "left_anti")
 
     tasks = max(min(shuffle_partitions(texts), measured["bytes"] // home_bytes), measured["bytes"] // TASK_BYTES) + 1
-    housed = pieces.drop("copies").repartition(tasks, "home").sortWithinPartitions("home")
-    marks = marks.union(housed.mapInArrow(partial(_mark_matches, length=length), MARK_SCHEMA))
+    housed = pieces.drop("copies", "lengths").repartition(tasks, "home").sortWithinPartitions("length", "home")
+    marks = marks.union(housed.mapInArrow(_mark_matches, MARK_SCHEMA))
     # Merged first, a piece that many texts share hands each of them a single mark.
-    spans = stage(_covered_spans(marks, length)).withColumnRenamed("fingerprint", "piece")
-    placed = cuts.join(spans, "piece").selectExpr("fingerprint", "start", "explode(spans) AS span")
-    return placed.selectExpr("fingerprint", "start + span.start AS first", f"start + span.end - {length} AS last")
+    spans = stage(_covered_spans(marks)).withColumnRenamed("fingerprint", "piece")
+    placed = cuts.join(spans, ["piece", "length"]).withColumn("span", F.explode("spans"))
+    return placed.selectExpr(
+        "fingerprint", "length", "start + span.start AS first", "start + span.end - length AS last"
+    )
 
 
-def _candidate_pieces(texts: DataFrame, length: int, routing: Routing) -> DataFrame:
-    """`(fingerprint, start, home, text)`. Equal windows get the same home, and no window is in two pieces."""
-    texts, stretch = texts.select("fingerprint", "text"), f"first DIV {routing.stretch}"
-    choose = partial(_choose_anchors, length=length, routing=routing)
+def _candidate_pieces(texts: DataFrame, routing: Routing) -> DataFrame:
+    """`(fingerprint, start, length, home, text)`. Equal windows get the same home, and no window is in two pieces."""
+    texts, stretch = texts.select("fingerprint", "lengths", "text"), f"first DIV {routing.stretch}"
+    choose = partial(_choose_anchors, routing=routing)
     anchors = stage(texts.mapInArrow(choose, f"{MARK_SCHEMA}, anchor bigint, times bigint"))
-    first_place = named(home=f"min(shiftright(xxhash64(fingerprint), 1) + {stretch})", total="sum(times)")
+    first_place = named(home=f"min(shiftright(xxhash64(fingerprint, length), 1) + {stretch})", total="sum(times)")
     homes = stage(anchors.groupBy("anchor").agg(*first_place).where("total > 1").drop("total"))
 
-    in_order = Window.partitionBy("fingerprint").orderBy("first")
-    route = F.struct("home", F.expr(stretch).alias("stretch"))
-    continues = (route == F.lag(route).over(in_order)) & (F.col("first") - F.lag("last").over(in_order) < length)
-    islands = _number_islands(anchors.drop("times").join(homes, "anchor"), continues)
-    cut = f"struct(min(first) AS start, max(last) - min(first) + {length} AS size, min(home) AS home)"
-    return texts.join(_list_islands(islands, cut), "fingerprint").mapInArrow(
-        _cut_pieces, "fingerprint binary, start bigint, home bigint, text binary"
-    )
+    in_order = Window.partitionBy("fingerprint").orderBy("length", "first")
+    route, gap = F.expr(f"struct(length, home, {stretch} AS stretch)"), F.col("first") - F.lag("last").over(in_order)
+    continues = (route == F.lag(route).over(in_order)) & (gap < F.col("length"))
+    islands = _number_islands(anchors.drop("times").join(homes, "anchor"), continues, in_order)
+    cut = "struct(min(first), max(last + length) - min(first), min(length), min(home))"
+    # A text has a row for each length at which it is a piece, and every row makes only its own cuts.
+    own_cuts = "filter(spans, span -> array_contains(lengths, span.length)) AS spans"
+    cutting = texts.join(_list_islands(islands, f"CAST({cut} AS {CUT_TYPE})", "fingerprint"), "fingerprint")
+    return cutting.selectExpr("fingerprint", "text", own_cuts).mapInArrow(_cut_pieces, PIECE_SCHEMA)
 
 
-def _covered_spans(marks: DataFrame, length: int) -> DataFrame:
-    """`(fingerprint, spans)`: the bytes of all marked windows, merged where they overlap or touch."""
-    earlier = Window.partitionBy("fingerprint").orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
-    islands = _number_islands(marks, F.col("first") <= F.max("last").over(earlier) + length)
-    return _list_islands(islands, f"struct(min(first) AS start, max(last) + {length} AS end)")
+def _covered_spans(marks: DataFrame) -> DataFrame:
+    """`(fingerprint, length, spans)`: the bytes of all marked windows, merged where they overlap or touch."""
+    in_order = Window.partitionBy("fingerprint", "length").orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + F.col("length")
+    islands = _number_islands(marks, F.col("first") <= reached, in_order)
+    return _list_islands(islands, "struct(min(first) AS start, max(last + length) AS end)", "fingerprint", "length")
 
 
-def _number_islands(marks: DataFrame, continues: Column) -> DataFrame:
+def _number_islands(marks: DataFrame, continues: Column, in_order: WindowSpec) -> DataFrame:
     """Add `island`, which rises along a text at every row that does not continue the one before."""
     flagged = marks.withColumn("opens", ~F.coalesce(continues, F.lit(False)))
-    return flagged.withColumn("island", F.count_if("opens").over(Window.partitionBy("fingerprint").orderBy("first")))
+    return flagged.withColumn("island", F.count_if("opens").over(in_order))
+
 
+def _list_islands(islands: DataFrame, summary: str, *keys: str) -> DataFrame:
+    spans = islands.groupBy(*keys, "island").agg(F.expr(summary).alias("span"))
+    return spans.groupBy(*keys).agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
-def _list_islands(islands: DataFrame, summary: str) -> DataFrame:
-    spans = islands.groupBy("fingerprint", "island").agg(F.expr(summary).alias("span"))
-    return spans.groupBy("fingerprint").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+
+def _choose_anchors(batches: Iterable[pa.RecordBatch], routing: Routing) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths, rows = batch["lengths"].flatten().to_numpy(), owners(batch["lengths"].value_lengths().to_numpy())
+        for length in np.unique(lengths).tolist():
+            yield from _anchored_ranges(batch.take(rows[lengths == length]), length, routing)
 
 
-def _choose_anchors(batches: Iterable[pa.RecordBatch], length: int, routing: Routing) -> Iterator[pa.RecordBatch]:
+def _anchored_ranges(texts: pa.RecordBatch, length: int, routing: Routing) -> Iterator[pa.RecordBatch]:
     """Ranges of windows with the same anchor; `times` says at how many places in the range it occurs."""
     choices = min(routing.choices, (length - 7) * 2 // 3 + 1)
-    for batch in batches:
-        data, offsets = unpack(batch["text"])
-        borders = sorted_distinct(np.concatenate((offsets, offsets[1:] - length + 1)))
-        for base in range(0, len(data) - length + 1, 1 << SCAN_BITS):
-            words = eight_bytes_at(data[base : base + (1 << SCAN_BITS) + length - 1])
-            chosen = _least_places(words, len(words) - length + 1, choices)
-            inside = borders[slice(*np.searchsorted(borders, (base, base + len(chosen))))]
-            edges = sorted_distinct(np.concatenate((base + run_offsets(chosen), inside)))
-            text = np.searchsorted(offsets, edges[:-1], "right") - 1
-            whole = edges[:-1] + length <= offsets[text + 1]
-            text, starts, ends = text[whole], edges[:-1][whole], edges[1:][whole]
-            anchors = _string_keys(words, chosen[starts - base], length - choices + 1)
-            first, last = starts - offsets[text], ends - 1 - offsets[text]
-            runs = run_offsets(text, anchors, first // routing.stretch)
-            heads = runs[:-1]
-            columns = [batch["fingerprint"].take(text[heads]), first[heads], last[runs[1:] - 1], anchors[heads]]
-            yield pa.record_batch([*columns, np.diff(runs)], ["fingerprint", "first", "last", "anchor", "times"])
+    data, offsets = unpack(texts["text"])
+    borders = sorted_distinct(np.concatenate((offsets, offsets[1:] - length + 1)))
+    for base in range(0, len(data) - length + 1, 1 << SCAN_BITS):
+        words = eight_bytes_at(data[base : base + (1 << SCAN_BITS) + length - 1])
+        chosen = _least_places(words, len(words) - length + 1, choices)
+        inside = borders[slice(*np.searchsorted(borders, (base, base + len(chosen))))]
+        edges = sorted_distinct(np.concatenate((base + run_offsets(chosen), inside)))
+        text = np.searchsorted(offsets, edges[:-1], "right") - 1
+        whole = edges[:-1] + length <= offsets[text + 1]
+        text, starts, ends = text[whole], edges[:-1][whole], edges[1:][whole]
+        anchors = _string_keys(words, chosen[starts - base], length - choices + 1) ^ length
+        first, last = starts - offsets[text], ends - 1 - offsets[text]
+        runs = run_offsets(text, anchors, first // routing.stretch)
+        heads = runs[:-1]
+        marks = _marks(texts["fingerprint"].take(text[heads]), length, first[heads], last[runs[1:] - 1])
+        yield pa.record_batch({**marks, "anchor": anchors[heads], "times": np.diff(runs)})
+
+
+def _marks(fingerprints: pa.Array, length: int, first: np.ndarray, last: np.ndarray) -> dict:
+    """The columns of `MARK_SCHEMA`: in each text, the windows of `length` bytes that start from `first` to `last`."""
+    return {"fingerprint": fingerprints, "length": np.full(len(first), length), "first": first, "last": last}
 
 
 def _least_places(words: np.ndarray, windows: int, choices: int) -> np.ndarray:
@@ -283,23 +300,25 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = unpack(batch["text"])
         text = owners(batch["spans"].value_lengths().to_numpy())
-        starts, sizes, homes = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+        starts, sizes, lengths, homes = (field.to_numpy() for field in batch["spans"].flatten().flatten())
         for part in bounded_slices(sizes, SLICE_BYTES):
             pieces = pack(data[ranges(offsets[text[part]] + starts[part], sizes[part])], offsets_of(sizes[part]))
-            columns = [batch["fingerprint"].take(text[part]), starts[part], homes[part], pieces]
-            yield pa.record_batch(columns, ["fingerprint", "start", "home", "text"])
-
-
-def _mark_matches(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    homes, size = [], 0
-    for home in whole_groups(batches, "home"):
-        homes.append(home)
-        size += pc.sum(home["n_bytes"]).as_py() + len(home)
-        if size >= INDEX_BYTES:
+            columns = [batch["fingerprint"].take(text[part]), starts[part], lengths[part], homes[part], pieces]
+            yield pa.record_batch(columns, ["fingerprint", "start", "length", "home", "text"])
+
+
+def _mark_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Pieces of two lengths may be cut from the same place of a text, and would match each other in one index.
+    for length, own_homes in groupby(whole_groups(batches, "length", "home"), lambda home: home["length"][0].as_py()):
+        homes, size = [], 0
+        for home in own_homes:
+            homes.append(home)
+            size += pc.sum(home["n_bytes"]).as_py() + len(home)
+            if size >= INDEX_BYTES:
+                yield _long_matches(pa.concat_batches(homes), length)
+                homes, size = [], 0
+        if homes:
             yield _long_matches(pa.concat_batches(homes), length)
-            homes, size = [], 0
-    if homes:
-        yield _long_matches(pa.concat_batches(homes), length)
 
 
 def _long_matches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
@@ -307,8 +326,8 @@ def _long_matches(pieces: pa.RecordBatch, length: int) -> pa.RecordBatch:
     repeated = RunLengthIndex(data, offsets).matching_statistics(length) == length
     starts, ends = np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).T
     piece = np.searchsorted(offsets, starts, "right") - 1
-    marks = [pieces["fingerprint"].take(piece), starts - offsets[piece], ends - 1 - offsets[piece]]
-    return pa.record_batch(marks, ["fingerprint", "first", "last"])
+    first, last = starts - offsets[piece], ends - 1 - offsets[piece]
+    return pa.record_batch(_marks(pieces["fingerprint"].take(piece), length, first, last))
 
 
 def _kept_runs(texts: pa.Array, repeats: pa.Array) -> Iterator[list[bytes]]:
