@@ -1,4 +1,7 @@
-"""Trees given by parent pointers. Pointers are doubled in every pass, so a depth of d takes log d passes."""
+"""Trees given by parent pointers. Pointers are doubled in every pass, so a depth of d takes log d passes.
+
+Doubling makes ever more vertices point at the same few ancestors, so all tasks share the lookups of each.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,6 +9,7 @@ from pyspark.sql import functions as F
 from tidegraph.functions.expressions import named
 from tidegraph.operators.graph import Graph
 from tidegraph.plans.lineage import LoopState, stage
+from tidegraph.plans.skew import join_spread
 
 
 def strongest_link_hierarchy(graph: Graph, scores: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def path_totals(tree: DataFrame) -> DataFrame:
         state, totals = loop.advance(state, staged=True, climbing="count(above)")
         if not totals["climbing"]:
             return state.drop("above")
-        longer = state.join(state.toDF("above", "top", "rest", "further"), "above")
+        longer = join_spread(state, state.toDF("above", "top", "rest", "further"), ["above"], "id", "inner")
         state = state.where("above IS NULL").union(longer.selectExpr("id", "top", "total + rest", "further"))
 
 
@@ -51,7 +55,7 @@ def subtree_totals(tree: DataFrame, **folds: str) -> DataFrame:
         if not totals["climbing"]:
             return state.drop("above")
         pointers = state.select("id", "above").toDF("above", "further")
-        jumped = state.join(pointers, "above").select("id", "further", *folds)
+        jumped = join_spread(state, pointers, ["above"], "id", "inner").select("id", "further", *folds)
         handed_up = state.where("above IS NOT NULL").selectExpr("above", "NULL", *folds)
         state = state.where("above IS NULL").union(jumped).union(handed_up).groupBy("id").agg(*merge)
 
@@ -61,7 +65,7 @@ def _least_on_cycles(pointers: DataFrame) -> DataFrame:
     loop, state = LoopState(), pointers.selectExpr("id", "parent AS ahead", "parent AS least")
     while True:
         # A chain that ends leaves the inner join.
-        longer = state.join(state.toDF("ahead", "further", "later"), "ahead")
+        longer = join_spread(state, state.toDF("ahead", "further", "later"), ["ahead"], "id", "inner")
         longer = longer.selectExpr("id", "further AS ahead", "least(least, later) AS least", "later < least AS fell")
         state, totals = loop.advance(longer, staged=True, falling="count_if(fell)")
         state = state.drop("fell")

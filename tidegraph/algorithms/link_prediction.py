@@ -9,7 +9,7 @@ from tidegraph.operators.edge_index import reverse
 from tidegraph.operators.graph import Graph
 from tidegraph.plans.lineage import stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
-from tidegraph.plans.skew import expand_ranges, top_per_group
+from tidegraph.plans.skew import expand_ranges, join_spread, top_per_group
 
 COMMUNITY_ITERATIONS = 5
 # The pool that holds all vertices; no community has a negative number.
@@ -37,21 +37,23 @@ def suggest_links(graph: Graph, count: int = 10) -> DataFrame:
     pools = stage(ranked.groupBy("pool").agg(*named(first="min(seat)", last="max(seat)", links="sum(fame)")))
     degrees = stage(arcs.groupBy("src").agg(F.expr("count(*) AS degree")))
 
-    picks = arcs.join(communities, "dst").selectExpr("src", in_pools)
-    habits = picks.groupBy("src", "pool").agg(F.expr("count(*) AS used"))
-    seats = habits.join(degrees, "src").join(pools, "pool").selectExpr(
+    # Hubs, large pools and the first seats of those pools are each wanted by a large share of the sources.
+    picks = join_spread(arcs, communities, ["dst"], "src", "inner").selectExpr("src", in_pools)
+    habits = stage(picks.groupBy("src", "pool").agg(F.expr("count(*) AS used")).join(degrees, "src"))
+    seats = join_spread(habits, pools, ["pool"], "src", "inner").selectExpr(
         "src",
         f"if(pool = {EVERYONE}, {EVERYONE_WEIGHT}D, pow(used / degree, 2)) / (links + {PRIOR_LINKS}) AS pull",
         "first",
         f"least(last, first + used + {count}) AS last",
     )
-    seated = expand_ranges(seats, "first", "last", "seat").join(ranked, "seat")
+    seated = join_spread(stage(expand_ranges(seats, "first", "last", "seat")), ranked, ["seat"], "src", "inner")
     popular = seated.selectExpr("src", "dst", "pull * fame AS score")
 
     unanswered, one_way = stage_measuring(reverse(arcs).join(arcs, ["src", "dst"], "left_anti"))
     mutual_share = 1 - one_way["rows"] / max(totals["rows"], 1)
     callers = stage(unanswered.groupBy("src").count().join(degrees, "src", "left_semi"))
-    answers = unanswered.join(callers, "src").select("src", "dst", mutual_share / (F.col("count") + 1))
+    called = join_spread(unanswered, callers, ["src"], "dst", "inner")
+    answers = called.select("src", "dst", mutual_share / (F.col("count") + 1))
 
     scores = popular.union(answers).where("src != dst").groupBy("src", "dst").agg(F.max("score").alias("score"))
     best = top_per_group(scores.join(arcs, ["src", "dst"], "left_anti"), ["src"], [F.desc("score"), "dst"], count)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidegraph.operators.graph import Graph, both_ways, undirected
 from tidegraph.plans.lineage import stage
-from tidegraph.plans.skew import top_per_group
+from tidegraph.plans.skew import join_spread, top_per_group
 
 SMALLEST_GROUP = 3
 
@@ -26,7 +26,7 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
     positive = undirected(graph.edges("weight").where("weight > 0"))
     links = stage(both_ways(positive.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))))
     strengths = stage(links.groupBy("dst").agg(F.sum("weight").alias("strength")))
-    offers = stage(links.join(strengths, "dst"))
+    offers = stage(join_spread(links, strengths, ["dst"], "src", "inner"))
     score = F.expr(f"(inner - {boundary_factor}D * (touching - 2 * inner)) / (size(members) * (size(members) - 1) / 2)")
 
     def best(groups: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
 def _grow(groups: DataFrame, offers: DataFrame, links: DataFrame, size: int) -> DataFrame:
     """Every group extended by one neighbour of its holder `src`, who becomes the new holder."""
     grown = (
-        groups.join(offers, "src")
+        join_spread(offers, groups, ["src"], "dst", "inner")
         .where("NOT array_contains(members, dst)")
         .selectExpr(
             "dst",
@@ -66,11 +66,9 @@ def _grow(groups: DataFrame, offers: DataFrame, links: DataFrame, size: int) ->
         )
     )
     for other in range(size - 2):
-        grown = (
-            grown.withColumn("src", F.col("others")[other])
-            .join(links, ["src", "dst"], "left")
-            .withColumn("inner", F.expr("inner + coalesce(weight, 0)"))
-            .drop("weight")
-        )
+        # All common neighbours of two hubs ask for the one link between those.
+        asking = stage(grown.withColumn("src", F.col("others")[other]))
+        linked = join_spread(asking, links, ["src", "dst"], "members")
+        grown = linked.withColumn("inner", F.expr("inner + coalesce(weight, 0)")).drop("weight")
     members = "sort_array(array_append(members, dst)) AS members"
     return grown.selectExpr("dst AS src", members, "inner", "touching")

@@ -1,5 +1,7 @@
 """Per-group steps that stay balanced when one group holds a large share of the rows."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,8 +40,10 @@ def with_group_total(frame: DataFrame, key: str, value: Column, name: str, sprea
     return sliced.join(totals, "_slice").drop("_slice")
 
 
-def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column | str) -> DataFrame:
-    """The left join of `rows`, in which a key may be frequent, with a `table` that is unique on `keys`.
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: list[str], spread_by: Column | str, how: Literal["left", "inner"] = "left"
+) -> DataFrame:
+    """The join of `rows`, in which a key may be frequent, with a `table` that has one or a few rows per key.
 
     The rows of a key are cut into slices by a hash of `spread_by`. Each slice asks the table once, and
     the answers are joined back slice by slice. `rows` is read twice, so it should be a stored table.
@@ -47,7 +51,7 @@ def join_spread(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: C
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sliced = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(slices)))
     answers = sliced.select(*keys, "_salt").distinct().join(table, keys)
-    return sliced.join(answers, [*keys, "_salt"], "left").drop("_salt")
+    return sliced.join(answers, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -9,6 +9,8 @@ from tidegraph.operators.checks import any_row, every_row, run_checks
 from tidegraph.operators.combiners import COLLECT, MIN, MOMENTS, SUM, AggregateCombiner
 from tidegraph.operators.graph import init_vertices
 from tidegraph.operators.messaging import deliver, route_outbox, send_along_edges
+from tidegraph.plans.lineage import stage
+from tidegraph.plans.skew import join_spread
 from tidegraph.queries.fragments import VERTEX_COUNT
 from tidegraph.sources.tables import read_graph, read_table
 
@@ -36,9 +38,10 @@ def outbox_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vertex answers those who wrote to it with its score, whether or not an edge leads there."""
     vertices = _vertices(spark, data_dir)
     callers = _messages(spark, data_dir).where("sender IS NOT NULL").selectExpr("dst AS id", "sender").distinct()
-    # Each answer is a part of the outbox of its own, so a very busy vertex never fills one row.
-    outboxes = callers.join(vertices, "id").selectExpr("id", "array(struct(sender AS dst, score AS msg)) AS outbox")
-    routed = route_outbox(outboxes).join(vertices.selectExpr("id AS dst", "true AS known"), "dst", "left")
+    # Each answer is a part of the outbox of its own, so a very busy vertex fills neither one row nor one task.
+    called = join_spread(stage(callers), vertices.select("id", "score"), ["id"], "sender", "inner")
+    answers = stage(route_outbox(called.selectExpr("id", "array(struct(sender AS dst, score AS msg)) AS outbox")))
+    routed = join_spread(answers, vertices.selectExpr("id AS dst", "true AS known"), ["dst"], "src")
     return routed.selectExpr("dst", "src", "msg", "known IS TRUE AS deliverable")
 
 
