@@ -50,6 +50,15 @@ LAYOUTS = {
         + "<div><p>{remark}</p></div>" * 6
         + "</section></article><footer>{line}</footer>"
     ),
+    "wrapped in a menu's class": (
+        "<div class=topbar>{menu}</div><div class='page nav-open'><div><h1>{title}</h1>{body}</div></div>"
+        "<div class=footer>{line}</div>"
+    ),
+    "teasers after the article": (
+        "<nav>{menu}</nav><main><article><h1>{title}</h1>{body}</article><section><h2>Read next</h2>"
+        + "<article><h3><a href=/o>{line}</a></h3><p>{remark}</p></article>" * 3
+        + "</section></main><footer>{line}</footer>"
+    ),
     "table": "<table><tr><td>{menu}<td><h1>{title}</h1>{body}<td><a>{line}</a></table><div><a>Terms</a> | <a>Help</a>",
 }
 SHARDS = (
@@ -100,6 +109,12 @@ def test_no_markup_is_too_broken_to_be_read(markup):
     assert all(block.text == " ".join(block.text.split()) != "" for block in page.blocks)
 
 
+@pytest.mark.parametrize(("rest", "hints"), [("<article>a</article>", ("sidebar",)), ("<footer>a</footer>", ())])
+def test_a_class_around_most_of_a_page_counts_only_if_the_article_lies_elsewhere(rest, hints):
+    page = parse_page(f"<div class=sidebar><h1>Name</h1><p>most of the text</p></div>{rest}")
+    assert page.elements[1].hints == hints
+
+
 def test_gradients_match_finite_differences():
     random = np.random.default_rng(1)
     initial = bilstm.initial_weights(5, 4, 3, random)

@@ -119,14 +119,20 @@ def text_below(page: Page) -> list[int]:
 
 
 def _without_wrapper_roles(page: Page) -> Page:
-    """A `<form>` or the like around the headline and most of the text is only a wrapper."""
+    """A `<form>`, a class `nav-open` or the like around the headline and most of the text is only a wrapper.
+
+    That does not hold if all that the page marks as content lies outside it, as with a long sidebar.
+    """
     totals, holds_core = text_below(page), [element.tag in ("h1", "main") for element in page.elements]
+    holds_content = [not {role, *hints}.isdisjoint(CONTENT_ROLES) for _, role, hints, _ in page.elements]
+    unmarked = not any(holds_content)
     for place in range(len(totals) - 1, 0, -1):
-        element = page.elements[place]
-        if holds_core[place]:
-            holds_core[element.parent] = True
-            if element.role in FURNITURE_ROLES and 2 * totals[place] > totals[0]:
-                page.elements[place] = element._replace(role=None)
+        tag, role, hints, parent = page.elements[place]
+        holds_core[parent] |= holds_core[place]
+        holds_content[parent] |= holds_content[place]
+        if holds_core[place] and (holds_content[place] or unmarked) and 2 * totals[place] > totals[0]:
+            kept = tuple(hint for hint in hints if hint not in FURNITURE_ROLES)
+            page.elements[place] = Element(tag, None if role in FURNITURE_ROLES else role, kept, parent)
     return page
 
 

@@ -31,6 +31,7 @@ ROLE_FEATURES = (*ROLES, "furniture")
 HINT_FEATURES = (*(f"{role}?" for role in ROLE_FEATURES), "disputed")
 PATH_FEATURES = (*dict.fromkeys(TAG_KINDS.values()), *ROLE_FEATURES, *HINT_FEATURES)
 PATH_BITS = {name: 1 << place for place, name in enumerate(PATH_FEATURES)}
+FURNITURE_BITS = PATH_BITS["furniture"] | PATH_BITS["furniture?"]
 
 # The headings that announce a discussion, in English, German, French and Spanish.
 TITLE_TAGS = HEADINGS - {"h1"}
@@ -77,17 +78,27 @@ def _element_bits(tag: str, role: str | None, hints: tuple[str, ...]) -> int:
     return sum(PATH_BITS[name] for name in set(features) if name)
 
 
+def _headline_parent(page: Page) -> int | None:
+    """The element around the first `h1` outside all furniture. One in a sidebar or menu names the site."""
+    in_furniture = [False]
+    for tag, role, hints, parent in page.elements[1:]:
+        if tag == "h1" and not in_furniture[parent]:
+            return parent
+        in_furniture.append(in_furniture[parent] or _element_bits(tag, role, hints) & FURNITURE_BITS > 0)
+    return None
+
+
 def _measures(page: Page, paths: np.ndarray) -> Iterator[tuple[float, ...]]:
     """Per block: its length, links and last character; its place in the tree; and the landmarks of its page."""
     parents, totals = [element.parent for element in page.elements], text_below(page)
-    headline_parent = next((element.parent for element in page.elements if element.tag == "h1"), None)
+    headline_parent = _headline_parent(page)
     beside_headline, nearest_block, disputed_share = [False], [0], [0.0]
     for place, (tag, role, hints, parent) in enumerate(page.elements[1:], 1):
         beside_headline.append(parent == headline_parent or beside_headline[parent])
         nearest_block.append(place if tag in BLOCK_TAGS else nearest_block[parent])
         disputed = _element_bits(tag, role, hints) & PATH_BITS["disputed"]
         disputed_share.append(totals[place] / max(totals[0], 1) if disputed else disputed_share[parent])
-    landmarks = int(np.bitwise_or.reduce(paths[paths & (PATH_BITS["furniture"] | PATH_BITS["furniture?"]) == 0]))
+    landmarks = int(np.bitwise_or.reduce(paths[paths & FURNITURE_BITS == 0]))
     page_has = [landmarks & (PATH_BITS[name] | PATH_BITS.get(f"{name}?", 0)) > 0 for name in LANDMARKS]
     last_inside = list(range(len(parents)))
     for place in range(len(parents) - 1, 0, -1):

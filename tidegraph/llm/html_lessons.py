@@ -97,7 +97,8 @@ class Composer:
         before = self._some(self._notice, self._advert, self._form, chance=0.3)
         before += self._some(self._header, self._menu, chance=0.8)
         self.random.shuffle(before)
-        after = self._some(self._links, self._comments, self._advert, self._form, chance=0.4)
+        after = self._some(self._teasers, chance=0.2)
+        after += self._some(self._links, self._comments, self._advert, self._form, chance=0.4)
         column = "".join([*self._some(self._menu, self._advert, chance=0.15), article, *after])
         columns = [self._maybe_wrapped(column, "main", "div"), *self._some(self._sidebar, chance=0.6)]
         self.random.shuffle(columns)
@@ -167,6 +168,13 @@ class Composer:
     def _links(self) -> str:
         return f"<aside>{''.join(self._some(self._heading, chance=0.6))}{self._link_list(1, 10)}</aside>"
 
+    @furniture
+    def _teasers(self) -> str:
+        """Linked titles of other articles with their openings. No role or class tells them from the article."""
+        card, title = self.random.choice(["div", "article", "li"]), self.random.choice(["h2", "h3", "h4"])
+        cards = self._several(2, 6, lambda: f"<{card}><{title}>{self._link(3, 10)}</{title}>{self._remark()}</{card}>")
+        return f"<section>{''.join(self._some(self._heading, chance=0.6))}{self._maybe_wrapped(cards, 'div')}</section>"
+
     @furniture
     def _sidebar(self) -> str:
         def teaser() -> str:
@@ -176,6 +184,11 @@ class Composer:
         def about() -> str:
             return self._maybe_wrapped(f"{self._heading()}<p>{self._prose(8, 60)}</p>", "div")
 
+        def profile() -> str:
+            return f"<h1>{self._phrase(1, 4)}</h1>{self._several(1, 25, lambda: f'<p>{self._prose(8, 80)}</p>')}"
+
+        if self.random.random() < 0.12:
+            return f"<aside>{profile()}</aside>"
         boxes = [self._links, self._advert, teaser, about]
         return f"<aside>{self._several(1, 4, lambda: self.random.choice(boxes)())}</aside>"
 
