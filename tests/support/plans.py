@@ -1,4 +1,4 @@
-"""Looking at the physical plans of a loop."""
+"""Looking at the physical plans of a loop, and at the keys of joins."""
 
 from tidegraph.plans.lineage import LoopState
 
@@ -15,6 +15,21 @@ def written_plans(monkeypatch, describe=lambda plan: plan.toString()) -> list:
     return plans
 
 
+def join_key_sizes(spark, monkeypatch) -> list[int]:
+    """A list that gains, for every join without a broadcast hint, the rows of both sides under its commonest key."""
+    frames, sizes = type(spark.range(0)), []
+    join = frames.join
+
+    def measure_and_join(left, right, on, how=None):
+        if "strategy=broadcast" not in right._jdf.queryExecution().analyzed().simpleString(1):
+            keys = left.select(on).union(right.select(on)).dropna()
+            sizes.append(keys.groupBy(on).count().agg({"count": "max"}).first()[0] or 0)
+        return join(left, right, on, how)
+
+    monkeypatch.setattr(frames, "join", measure_and_join)
+    return sizes
+
+
 def shuffled_columns(plan) -> list[list[str]]:
     """For every exchange of a plan that is not adaptive, the names of the columns that it moves."""
     children = plan.children()

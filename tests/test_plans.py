@@ -16,7 +16,14 @@ from tidegraph.operators.messaging import deliver, send_along_edges
 from tidegraph.plans.layout import MAX_PARTITION_ROWS, partitions_for, pinned_partitions, session_settings
 from tidegraph.plans.lineage import LoopState, checkpoint, scratch_scope, shared_folder, stage
 from tidegraph.plans.numbering import number_rows
-from tidegraph.plans.skew import expand_ranges, join_in_tiles, join_spread, top_per_group, with_group_total
+from tidegraph.plans.skew import (
+    expand_ranges,
+    join_counted,
+    join_in_tiles,
+    join_spread,
+    top_per_group,
+    with_group_total,
+)
 from tidegraph.queries.messages import message_deliver
 
 
@@ -145,6 +152,16 @@ def test_a_spread_join_does_not_gather_a_hot_key(spark):
     assert largest_share(joined, F.spark_partition_id()) < 0.3
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_counted_join_spreads_a_hot_key_and_matches_whatever_the_counts(spark, how):
+    rows = spark.range(3000).selectExpr("id", "nullif(greatest(id - 2000, 0), 5) AS team")
+    sizes = spark.range(900).selectExpr("id AS team", "if(id < 4, array(2001, NULL, 0, 500)[id], 1) AS size")
+    with pinned_partitions(spark, 16):
+        joined = checkpoint(join_counted(rows, sizes, "team", "size", "id", how))
+    assert_rows(joined, rows.join(sizes, "team", how))
+    assert largest_share(joined, F.spark_partition_id()) < 0.3
+
+
 def test_the_pairs_of_one_large_group_are_made_by_all_tasks(spark):
     with pinned_partitions(spark, 8):
         members = stage(spark.range(1500).selectExpr("id", "0 AS team"))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tidegraph.functions.expressions import named
 from tidegraph.plans.layout import partitions_for, pinned_partitions
 from tidegraph.plans.lineage import checkpoint_measuring, stage, stage_measuring
+from tidegraph.plans.skew import LANES_PER_PARTITION
 
 # A source with fewer out-edges than this cannot hold up a task, however small the graph is.
 MIN_HUB_DEGREE = 20_000
-LANES_PER_PARTITION = 4
 PROBES_PER_LANE = 100
 
 

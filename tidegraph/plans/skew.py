@@ -1,5 +1,6 @@
 """Per-group steps that stay balanced when one group holds a large share of the rows."""
 
+import math
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,6 +11,10 @@ from tidegraph.plans.lineage import stage
 RANGE_PIECE = 10_000
 PAIR_BLOCK = 256
 
+# A frequent key is cut into lanes of a quarter of a partition, but none is made smaller than this many rows.
+LANES_PER_PARTITION = 4
+MIN_LANE_ROWS = 100
+
 
 def top_per_group(
     frame: DataFrame, keys: list[str], order_by: list[str | Column], count: int, keep_ties: bool = False
@@ -54,6 +59,34 @@ def join_spread(
     return sliced.join(answers, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_counted(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    count: str,
+    spread_by: str,
+    how: Literal["inner", "left", "left_anti"] = "inner",
+) -> DataFrame:
+    """The join of `rows` with a stored `table` that has one row per key and says in `count` how many rows hold it.
+
+    The rows of a frequent key are dealt over lanes by a hash of `spread_by`, and its row of the table is copied to
+    each. Unlike `join_spread`, this reads and shuffles `rows` only once. A wrong count costs balance, never a match.
+    A key that the table lacks is not dealt, so filter frequent keys out after the join rather than before.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, largest = (value or 0 for value in table.agg(F.sum(count), F.max(count)).first())
+    lane_rows = max(MIN_LANE_ROWS, math.ceil(total / (partitions * LANES_PER_PARTITION)))
+    if largest <= lane_rows:
+        return rows.join(table, key, how)
+    lanes = F.greatest(F.ceil(F.col(count) / lane_rows), F.lit(1))
+    # Each of these keys fills more than a lane, so there are at most LANES_PER_PARTITION per partition.
+    frequent = F.broadcast(table.where(F.col(count) > lane_rows).select(key, lanes.alias("_lanes")))
+    lane = F.pmod(F.xxhash64(spread_by), F.coalesce("_lanes", F.lit(1)))
+    dealt = rows.join(frequent, key, "left").withColumn("_lane", lane).drop("_lanes")
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The inner join of two stored tables on a `key` that may be frequent in both.
 
