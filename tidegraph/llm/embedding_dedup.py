@@ -33,6 +33,7 @@ from tidegraph.llm.cap_filters import BLOCKS, FilterPlan, ProductCode, plan_filt
 from tidegraph.llm.corpus import corpus_job
 from tidegraph.llm.tiles import compare_tiles, deal_tiles, least_linked
 from tidegraph.plans.lineage import stage
+from tidegraph.plans.skew import join_counted, join_spread
 
 COSINE = 0.93
 RECALL = 0.999
@@ -84,7 +85,7 @@ def near_duplicate_vectors(
 
         summary = named(n_links="coalesce(n_links, 0)", component_id="coalesce(component_id, id)")
         alone = rows.where(f"({COMPARABLE}) IS NOT TRUE").selectExpr("id", "0L", "id")
-        labelled = comparable.join(groups, "digest", "left").select("id", *summary).union(alone)
+        labelled = join_counted(comparable, groups, "digest", "copies", "id", "left").select("id", *summary).union(alone)
         return keep(labelled.withColumn("kept", F.expr("id <=> component_id")).withColumnRenamed("id", key))
 
 
@@ -113,17 +114,20 @@ def _link(points: DataFrame, homes: DataFrame, threshold: float, block_vectors:
     """
     housed = stage(points.select("member", "copies", "vector").join(homes, "member"))
     members = housed.selectExpr("explode(homes) AS home", "member")
-    crowded = members.groupBy("home").count().where(F.col("count") > block_vectors).select("home")
+    crowded = members.groupBy("home").count().where(F.col("count") > block_vectors)
     crowded = stage(crowded.join(housed.selectExpr("member AS home", "vector AS centre"), "home"))
-    cores = _cores(members.join(crowded, "home").join(housed.drop("homes"), "member"), threshold)
+    in_crowds = join_counted(members, crowded, "home", "count", "member")
+    cores = _cores(in_crowds.join(housed.drop("homes"), "member"), threshold)
 
-    single_tiles = members.join(crowded, "home", "left_anti").selectExpr("home", "0L", "0L", "0L", "member")
+    uncrowded = join_counted(members, crowded, "home", "count", "member", "left_anti")
+    single_tiles = uncrowded.selectExpr("home", "0L", "0L", "0L", "member")
     tiles = _crowd_tiles(cores, block_vectors).union(single_tiles)
     payloads = housed.join(cores.select("member", "core"), "member", "left").fillna({"core": NO_CORE})
     verified = compare_tiles(tiles, payloads, partial(_verify, threshold=threshold), "member", "links", "node", "root")
 
-    weights = stage(cores.groupBy("core").agg(F.sum("copies").alias("total")))
-    return stage(verified.union(cores.join(weights, "core").selectExpr("member", "total - copies", "core", "core")))
+    weights = stage(cores.where("core IS NOT NULL").groupBy("core").agg(*named(total="sum(copies)", size="count(*)")))
+    in_cores = join_counted(cores, weights, "core", "size", "member")
+    return stage(verified.union(in_cores.selectExpr("member", "total - copies", "core", "core")))
 
 
 def _cores(pairs: DataFrame, threshold: float) -> DataFrame:
@@ -139,21 +143,24 @@ def _cores(pairs: DataFrame, threshold: float) -> DataFrame:
 def _crowd_tiles(cores: DataFrame, block_vectors: int) -> DataFrame:
     """Tiles for the crowded homes, in which the members of a home's largest core do not meet each other."""
     members = cores.selectExpr("explode(crowds) AS home", "member", "core")
-    in_cores = members.where("core IS NOT NULL").groupBy("home", "core").count()
-    main_cores = stage(in_cores.groupBy("home").agg(F.max_by("core", "count").alias("main")))
+    summary = named(main="max_by(core, count) FILTER (WHERE core IS NOT NULL)", size="sum(count)")
+    main_cores = stage(members.groupBy("home", "core").count().groupBy("home").agg(*summary))
     marks = named(weight="1", settled="(core = main) IS TRUE")
-    return deal_tiles(members.join(main_cores, "home", "left").select("home", "member", *marks), block_vectors)
+    marked = join_counted(members, main_cores, "home", "size", "member").select("home", "member", *marks)
+    return deal_tiles(marked, block_vectors)
 
 
 def _groups(points: DataFrame, found: DataFrame) -> DataFrame:
-    """`(digest, n_links, component_id)` for the points that have links or copies."""
+    """A stored table `(digest, copies, n_links, component_id)` of the points that have links or copies."""
     roots = component_roots(found.selectExpr("node AS src", "root AS dst")).withColumnRenamed("id", "node")
     degrees = found.groupBy("member").agg(*named(links="sum(links)", node="min(node)"))
     summary = named(n_links="coalesce(links, 0) + copies - 1", node="coalesce(node, member)")
-    linked = points.join(degrees, "member", "left").select("digest", "first_id", *summary).where("n_links > 0")
-    rooted = stage(linked.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    least = stage(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return rooted.join(least, "root").select("digest", "n_links", "component_id")
+    counted = points.join(degrees, "member", "left").select("digest", "copies", "first_id", *summary)
+    linked = stage(counted.where("n_links > 0"))
+    rooted = stage(join_spread(linked, roots, ["node"], "digest").withColumn("root", F.coalesce("root", "node")))
+    least = stage(rooted.groupBy("root").agg(*named(component_id="min(first_id)", size="count(*)")))
+    labelled = join_counted(rooted, least, "root", "size", "digest")
+    return stage(labelled.select("digest", "copies", "n_links", "component_id"))
 
 
 def _decode(batches: Iterable[pa.RecordBatch], plan: FilterPlan) -> Iterator[pa.RecordBatch]:

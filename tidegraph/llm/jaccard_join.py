@@ -30,6 +30,7 @@ from tidegraph.llm.set_trie import SetTrie
 from tidegraph.llm.shingle_order import ordered_sets
 from tidegraph.llm.tiles import compare_tiles, deal_tiles, least_linked
 from tidegraph.plans.lineage import stage, stage_measuring
+from tidegraph.plans.skew import MIN_LANE_ROWS, join_counted, join_spread
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
@@ -58,8 +59,8 @@ def near_duplicate_groups(
         filled = rows.where("size > 0")
         groups = stage(filled.groupBy("root").agg(F.min("id").alias("least"), F.count("*").alias("rows")))
         alone = rows.where("size = 0").selectExpr("id", "size", "id", "1L")
-        labelled = filled.join(groups, "root").select("id", "size", "least", "rows").union(alone)
-        return keep(labelled.toDF(key, "n_shingles", "component_id", "component_size"))
+        labelled = join_counted(filled, groups, "root", "rows", "id").select("id", "size", "least", "rows")
+        return keep(labelled.union(alone).toDF(key, "n_shingles", "component_id", "component_size"))
 
 
 def drop_near_duplicates(
@@ -118,12 +119,13 @@ def _grouped_rows(docs: DataFrame, key: str, text: str, width: int, threshold: F
     """A stored table `(id, fingerprint, size, root)` of all rows; linked texts share a root."""
     sets = ordered_sets(docs, text, width, threshold)
     roots = _connect(sets, _home_members(sets, threshold), threshold, block_items)
-    return stage(_with_root(_rows(docs, key, text, sets), roots, "member", "root"))
+    return stage(_rows(docs, key, text, _with_root(sets, roots, "member", "root")))
 
 
 def _rows(docs: DataFrame, key: str, text: str, sets: DataFrame) -> DataFrame:
-    rows = docs.select(F.col(key).alias("id"), fingerprint(or_empty(text)).alias("fingerprint"))
-    return rows.join(sets.drop("items"), "fingerprint")
+    """Every row's `id` with what is known of its text. The copies of a text are shared out among the tasks."""
+    rows = stage(docs.select(F.col(key).alias("id"), fingerprint(or_empty(text)).alias("fingerprint")))
+    return join_spread(rows, sets.drop("items"), ["fingerprint"], "id", "inner")
 
 
 def _payloads(sets: DataFrame) -> DataFrame:
@@ -154,8 +156,10 @@ def _home_members(sets: DataFrame, threshold: Fraction) -> DataFrame:
         home=f"min(member) FILTER (WHERE {can_be_smaller})",
         smallest=f"min(size) FILTER (WHERE {can_be_smaller})",
     )
-    homes = stage(prefixes.groupBy("item").agg(*holders).where("holders > 1 AND home IS NOT NULL"))
-    routes = prefixes.join(homes, "item").where(f"left * {whole} >= {share} * (size + smallest)")
+    # A frequent item without a home leads nowhere, but stays so that the join can share out its holders.
+    homes = stage(prefixes.groupBy("item").agg(*holders).where(f"holders > if(home IS NULL, {MIN_LANE_ROWS}, 1)"))
+    routes = join_counted(prefixes, homes, "item", "holders", "member")
+    routes = routes.where(f"left * {whole} >= {share} * (size + smallest)")
     members = routes.selectExpr("home", "member", f"listed + {SET_WEIGHT} AS weight", "listed / size AS shared")
     return stage(members.distinct())
 
@@ -171,7 +175,7 @@ def _connect(sets: DataFrame, members: DataFrame, threshold: Fraction, block_ite
     summary = named(blocks=f"ceil(sum(weight) / {block_items})", typical="max_by(member, shared)", sets="count(*)")
     homes = members.groupBy("home").agg(*summary).where("sets > 1")
     homes, totals = stage_measuring(homes, split="count_if(blocks > 1)")
-    housed = members.join(homes, "home")
+    housed = join_counted(members, homes, "home", "sets", "member")
     dealt = housed.where("member != typical").selectExpr("home", "pmod(xxhash64(member), blocks) AS block", "member")
     blocks = dealt.union(homes.selectExpr("home", "explode(sequence(0, blocks - 1))", "typical"))
     tiles = blocks.withColumns({"low": F.col("block"), "high": F.col("block")})
@@ -180,7 +184,7 @@ def _connect(sets: DataFrame, members: DataFrame, threshold: Fraction, block_ite
         return roots
 
     split_homes = stage(_with_root(homes.where("blocks > 1"), roots, "typical", "main_root"))
-    rooted = _with_root(members.join(split_homes, "home"), roots, "member", "root")
+    rooted = _with_root(join_counted(members, split_homes, "home", "sets", "member"), roots, "member", "root")
     marked = rooted.selectExpr("home", "member", "weight", "root = main_root AS settled")
     marked, totals = stage_measuring(marked, apart="count_if(NOT settled)")
     if not totals["apart"]:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tidegraph.functions.expressions import named
 from tidegraph.llm.arrays import whole_groups
 from tidegraph.plans.lineage import stage
+from tidegraph.plans.skew import join_counted
 
 TILE = ("home", "low", "high")
 OUTPUT_BATCH_ROWS = 10_000
@@ -30,9 +31,11 @@ def deal_tiles(members: DataFrame, capacity: int) -> DataFrame:
     blocks = named(
         loose=f"ceil(sum(if(settled, 0, weight)) / {capacity})",
         firm=f"ceil(sum(if(settled, weight, 0)) / {capacity})",
+        members="count(*)",
     )
-    sizes = stage(members.groupBy("home").agg(*blocks).where("loose > 0"))
-    meetings = members.join(sizes, "home").selectExpr(
+    sizes = stage(members.groupBy("home").agg(*blocks))
+    unsettled = join_counted(members, sizes, "home", "members", "member").where("loose > 0")
+    meetings = unsettled.selectExpr(
         "home",
         "member",
         "if(settled, loose + pmod(xxhash64(member), firm), pmod(xxhash64(member), loose)) AS block",
