@@ -106,6 +106,15 @@ def test_a_shard_sends_few_rows_however_large_the_corpus(corpus_bytes):
     assert 8 <= len(shingle_order.count_cells(shard, 5, 32 - bits, shingle_order.Hop.following(bits))) <= 1024
 
 
+@pytest.mark.parametrize("bits", [11, 12, 21])
+def test_blocks_stay_small_just_past_the_size_that_needs_another_hop(bits):
+    shard = pa.record_batch({"shard": [7], "text": [prose(Random(3), 50_000)]})
+    blocks = shingle_order.count_cells(shard, 5, 32 - bits, shingle_order.Hop.following(bits))
+    sizes = [len(cells) for cells in blocks["cells"].to_pylist()]
+    assert max(sizes) < sum(sizes) / 32
+    assert sum(sizes) <= 4 * 50_000
+
+
 def test_counting_in_three_hops_gives_the_same_order_as_in_one(spark, texts, monkeypatch):
     def ordered():
         sets = shingle_order.ordered_sets(documents(spark, document_rows(texts)), "text", 5, Fraction(3, 4))

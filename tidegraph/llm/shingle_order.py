@@ -5,7 +5,7 @@ counts as packed arrays, one per bucket of the hash space, and hears back about
 more than one text. Counts are kept by *cell*, a hash cut to 32 bits within its bucket. Shingles that
 share a cell are merely taken for more frequent than they are, which any global order allows.
 
-Shards and buckets both grow with the corpus, so counts reach their bucket in hops of a fixed fan-out, as
+Shards and buckets both grow with the corpus, so counts reach their bucket in hops of bounded fan-out, as
 in a butterfly network. Each hop settles some more bits of the bucket, and each *relay* on the way adds up
 what it receives and hands the answers back. One hop serves up to 8 GB of text, two 8 TB and three 8 PB.
 """
@@ -36,8 +36,8 @@ ITEM_HASH_BITS = 57
 # A shard or relay sends at most 2^10 rows.
 HOP_BITS = 10
 
-BLOCK_COLUMNS = ["receiver", "sender", "cells", "counts"]
-BLOCK_SCHEMA = "receiver bigint, sender bigint, cells binary, counts binary"
+BLOCK_COLUMNS = ["receiver", "sender", "buckets", "cells", "counts"]
+BLOCK_SCHEMA = "receiver bigint, sender bigint, buckets binary, cells binary, counts binary"
 
 
 class Hop(NamedTuple):
@@ -50,13 +50,22 @@ class Hop(NamedTuple):
 
     @staticmethod
     def following(open_bits: int) -> "Hop":
-        """The hop that starts with so many bits unsettled."""
-        return Hop((open_bits - 1) // HOP_BITS * HOP_BITS)
+        """The hop that starts with so many bits unsettled.
 
-    @property
-    def cell_type(self) -> type:
-        """The type that holds those bits of a cell that its receiver's number does not tell."""
-        return np.uint64 if self.open_bits else np.uint32
+        The hops that remain share those bits evenly. One that settled only a bit or two would send
+        blocks of megabytes, and the few senders of each relay would not average out.
+        """
+        hops = math.ceil(open_bits / HOP_BITS)
+        return Hop(open_bits - math.ceil(open_bits / hops))
+
+    def packed(self, cells: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Per block, its cells' buckets, unless the receiver's number tells them, and their 32 low bits.
+
+        Kept apart from the random low bits, the ascending buckets compress to almost nothing.
+        """
+        bucket_offsets = offsets if self.open_bits else np.zeros_like(offsets)
+        buckets = (cells[: bucket_offsets[-1]] >> 32).astype(np.uint32)
+        return pack(buckets, bucket_offsets), pack(cells.astype(np.uint32), offsets)
 
     def send(self, sender: int, address: int, cells: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         """One block per receiver of these ascending, distinct cells."""
@@ -64,20 +73,23 @@ class Hop(NamedTuple):
         blocks = run_offsets(prefixes)
         receivers = prefixes[blocks[:-1]] << self.open_bits | address % (1 << self.open_bits)
         counts = np.minimum(counts, np.iinfo(np.uint32).max).astype(np.uint32)
-        packed = pack(cells.astype(self.cell_type), blocks), pack(counts, blocks)
+        packed = *self.packed(cells, blocks), pack(counts, blocks)
         return pa.record_batch([receivers, np.full(len(receivers), sender), *packed], BLOCK_COLUMNS)
 
     def cells(self, blocks: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The whole cells of some blocks, and where each block begins."""
-        cells, offsets = unpack(blocks["cells"], self.cell_type)
-        prefixes = blocks["receiver"].to_numpy().astype(np.uint64) >> self.open_bits
-        return np.repeat(prefixes, np.diff(offsets)) << 32 + self.open_bits | cells, offsets
+        cells, offsets = unpack(blocks["cells"], np.uint32)
+        if self.open_bits:
+            buckets = unpack(blocks["buckets"], np.uint32)[0]
+        else:
+            buckets = np.repeat(blocks["receiver"].to_numpy(), np.diff(offsets))
+        return buckets.astype(np.uint64) << 32 | cells, offsets
 
     def reply(self, blocks: pa.Table | pa.RecordBatch, shared: np.ndarray, magnitudes: np.ndarray) -> pa.RecordBatch:
         """The blocks cut down to their `shared` cells, with the `magnitudes` of those in place of counts."""
-        cells, offsets = unpack(blocks["cells"], self.cell_type)
+        cells, offsets = self.cells(blocks)
         offsets, ends = offsets_of(shared)[offsets], (blocks[name].to_numpy() for name in BLOCK_COLUMNS[:2])
-        answers = [*ends, pack(cells[shared], offsets), pack(magnitudes, offsets)]
+        answers = [*ends, *self.packed(cells[shared], offsets), pack(magnitudes, offsets)]
         return pa.record_batch(answers, BLOCK_COLUMNS).filter(np.diff(offsets) > 0)
 
     def look_up(self, answers: pa.Table, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +153,7 @@ def _answers(blocks: DataFrame, hop: Hop) -> DataFrame:
 
 def _add_up(received: pa.RecordBatch, hop: Hop, onward: Hop | None) -> pa.RecordBatch:
     """Total one receiver's counts. A relay sends the totals `onward`; a bucket replies to its senders."""
-    cells, counts = unpack(received["cells"], hop.cell_type)[0], unpack(received["counts"], np.uint32)[0]
+    cells, counts = hop.cells(received)[0], unpack(received["counts"], np.uint32)[0]
     order = np.argsort(cells)
     runs = run_offsets(cells[order])
     sums = np.diff(offsets_of(counts[order])[runs])
