@@ -1,5 +1,7 @@
 """Models learned from a graph: topics, likely links, edge weights and embeddings."""
 
+from functools import partial
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -7,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tidegraph.algorithms.diffusion import smooth_vectors, spread_topics
 from tidegraph.functions.chance import random_bits
-from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import repeat, stage, stage_measuring
+from tidegraph.operators.waves import Wave, wave_loop
+from tidegraph.plans.lineage import stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
 
 # The classifier: how far labels spread, and the score that a topic has where none of them arrived.
@@ -78,13 +80,16 @@ def embed_vertices(graph: Graph, size: int = 32, iterations: int = 5, seed: int
     sums = [F.expr(f"sum({name} / length) AS {name}") for name in names]
     neighbours = stage(graph.neighbours())
     loops = neighbours.selectExpr("src", "src AS dst").distinct()
-    with edge_index(neighbours.union(loops), message_width=size // 4) as index:
-        seeded = index.degrees.select("id", random_bits(seed, "id").alias("bits"))
+    with wave_loop(neighbours.union(loops), graph.size, message_width=size // 4) as loop:
+        seeded = loop.index.degrees.select("id", random_bits(seed, "id").alias("bits"))
         state = seeded.selectExpr("id", *(f"double(xxhash64(bits, {dim})) AS x{dim}" for dim in range(size)))
 
-        def add_neighbours(old: DataFrame) -> DataFrame:
-            return index.expand(old.selectExpr("*", length)).groupBy(F.expr("dst AS id")).agg(*sums)
+        def add_neighbours(old: DataFrame, wave: Wave) -> DataFrame:
+            vectors = loop.index.expand(old.selectExpr("*", length)).where(wave.holds("dst"))
+            return vectors.groupBy(F.expr("dst AS id")).agg(*sums)
 
-        state = repeat(add_neighbours, state, iterations).selectExpr("*", length)
+        for _ in range(iterations):
+            state, _ = loop.advance(partial(add_neighbours, state), loop.index.count)
+    state = state.selectExpr("*", length)
     embedding = f"array({', '.join(f'float({name} / length)' for name in names)}) AS embedding"
     return graph.decode(state.selectExpr("id", embedding), "id")
