@@ -12,13 +12,15 @@ from tidegraph.algorithms.directed import awaiting_predecessors
 from tidegraph.functions.chance import random_bits
 from tidegraph.operators.combiners import AggregateCombiner
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
-from tidegraph.operators.graph import Graph, init_vertices
+from tidegraph.operators.graph import Graph, init_vertices, known_edges
 from tidegraph.operators.messaging import no_messages, send_along_edges
 from tidegraph.operators.vertex_program import TO_FIXED_POINT, VertexProgram, run_vertex_program
+from tidegraph.plans.layout import MIN_PARTITION_ROWS
 from tidegraph.plans.lineage import LoopState, stage
 
 UNCOLORED = 2**31 - 1
-CAN_FALL = "size(filter(taken, other -> other < color)) < color"
+NO_COLORS = "CAST(array() AS array<int>)"
+CAN_FALL = "NOT settled AND size(taken) < color"
 
 
 def maximal_independent_set(graph: Graph, seed: int = 0) -> DataFrame:
@@ -73,24 +75,42 @@ def greedy_coloring(graph: Graph, seed: int = 0) -> DataFrame:
     has r better-ranked rivals next to it takes its free colour number r, so a whole clique is
     coloured in one pass. Of neighbours with the same bid the better wins. Colours only fall, and the
     passes end when none can.
+
+    A vertex is settled once settled neighbours hold all colours below its own. It says so once and
+    then leaves the graph, so that late passes cost only as much as what is still in dispute.
     """
     neighbours, loop = stage(graph.neighbours()), LoopState()
     # Higher degree ranks first, so no vertex has more than sqrt(2m) better-ranked neighbours.
     rank = F.struct("count", random_bits(seed, "src").alias("luck"), "src").alias("rank")
     ranks = stage(neighbours.groupBy("src").count().select("src", rank))
     ends = neighbours.join(ranks.toDF("src", "own"), "src").join(ranks.toDF("dst", "other"), "dst")
-    with edge_index(ends.selectExpr("src", "dst", "own > other AS outranks")) as index:
-        state = loop.defer(index.degrees.selectExpr("id", f"{UNCOLORED} AS color", f"array({UNCOLORED}) AS taken"))
-        while True:
-            colors = loop.defer(_hold_bids(index, state, loop))
-            around = index.expand(colors).groupBy(F.expr("dst AS id")).agg(F.collect_set("color").alias("taken"))
-            state, totals = loop.advance(colors.join(around, "id"), bidders=f"count_if({CAN_FALL})")
-            if not totals["bidders"]:
-                return graph.for_all_vertices(state.select("id", "color"), color=0)
+    edges, finished = ends.selectExpr("src", "dst", "own > other AS outranks"), []
+    state = ranks.selectExpr(
+        "src AS id", f"{UNCOLORED} AS color", "false AS settled", f"{NO_COLORS} AS fixed", f"{NO_COLORS} AS taken"
+    )
+    while True:
+        with edge_index(edges) as index:
+            state, bidders = _settle_half(index, loop.defer(state.repartition("id")), loop)
+        if not bidders:
+            return graph.for_all_vertices(reduce(DataFrame.union, finished, state.select("id", "color")), color=0)
+        finished.append(stage(state.where("settled").select("id", "color")))
+        state = stage(state.where("NOT settled"))
+        edges = known_edges(state, index.edges)
+
+
+def _settle_half(index: EdgeIndex, state: DataFrame, loop: LoopState) -> tuple[DataFrame, int]:
+    """The state and its number of bidders, once none is left or a smaller index would pay off."""
+    while True:
+        colors = loop.defer(_hold_bids(index, state, loop))
+        state, totals = loop.advance(
+            _look_around(index, colors), bidders=f"count_if({CAN_FALL})", settled="count_if(settled)"
+        )
+        if not totals["bidders"] or (2 * totals["settled"] >= totals["rows"] and index.count > MIN_PARTITION_ROWS):
+            return state, totals["bidders"]
 
 
 def _hold_bids(index: EdgeIndex, state: DataFrame, loop: LoopState) -> DataFrame:
-    """`(id, color)` after one pass of bids."""
+    """`(id, color, settled, fixed, settling)` after one pass of bids."""
     bidders = state.where(CAN_FALL)
     claims = index.expand(bidders).where("outranks")
     rivals = claims.groupBy(F.expr("dst AS id")).agg(F.expr("int(count(*)) AS rivals"))
@@ -100,4 +120,23 @@ def _hold_bids(index: EdgeIndex, state: DataFrame, loop: LoopState) -> DataFrame
     better = index.expand(bids).where("outranks").groupBy(F.expr("dst AS id"))
     contested = bids.join(better.agg(F.collect_set("bid").alias("claimed")), "id", "left")
     won = contested.where("array_contains(claimed, bid) IS NOT TRUE").select("id", "bid")
-    return state.join(won, "id", "left").selectExpr("id", "coalesce(bid, color) AS color")
+    colors = state.join(won, "id", "left").selectExpr("id", "coalesce(bid, color) AS color", "settled", "fixed")
+    return colors.selectExpr("*", "NOT settled AND size(filter(fixed, other -> other < color)) = color AS settling")
+
+
+def _look_around(index: EdgeIndex, colors: DataFrame) -> DataFrame:
+    """`(id, color, settled, fixed, taken)`: the lower colours that settled neighbours hold, and that any do."""
+    # A colour that will stay travels as its complement, a negative number.
+    news = F.expr("collect_set(if(settling, ~color, color)) AS news")
+    around = index.expand(colors).where("NOT settled").groupBy(F.expr("dst AS id")).agg(news)
+    heard = f"coalesce(news, {NO_COLORS})"
+
+    def lower(listed: str) -> str:
+        return f"if(settled, {NO_COLORS}, filter({listed}, other -> other >= 0 AND other < color))"
+
+    return (
+        colors.join(around, "id", "left")
+        .withColumn("settled", F.expr("settled OR settling"))
+        .withColumn("fixed", F.expr(lower(f"array_union(fixed, transform({heard}, other -> ~other))")))
+        .selectExpr("id", "color", "settled", "fixed", f"{lower(f'array_union(fixed, {heard})')} AS taken")
+    )
