@@ -63,7 +63,7 @@ def _diffuse(edges: DataFrame, sources: DataFrame, refill: float, iterations: in
     start = channels.start(own="1D", other="0D")
     refills = start.selectExpr("id", "block", *(f"{refill}D * {slot} AS {slot}" for slot in channels.slots))
     sums = named(**{slot: f"sum({slot})" for slot in channels.slots})
-    with edge_index(edges, message_width=channels.count) as index:
+    with edge_index(edges, message_width=channels.message_width) as index:
 
         def flow(old: DataFrame) -> DataFrame:
             flows = index.expand(old).selectExpr("dst", "block", *(f"share * {slot}" for slot in channels.slots))
