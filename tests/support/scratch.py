@@ -3,10 +3,16 @@
 import os
 import time
 from collections.abc import Callable
+from pathlib import Path
+from urllib.parse import urlparse
 
 from tidegraph.plans import lineage
 
 
+def stored_files(spark) -> set[Path]:
+    return {path for path in Path(urlparse(lineage.shared_folder(spark)).path).rglob("*") if path.is_file()}
+
+
 def shuffles_on_disk(spark) -> set[str]:
     folders = [folder.getPath() for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
     names = (name for folder in folders for _, _, files in os.walk(folder) for name in files)
