@@ -23,3 +23,10 @@ def graph_frames(spark, ids, edges):
     kind = "string" if isinstance(ids[0], str) else "bigint"
     vertices = frame(spark, [(vertex,) for vertex in ids], f"id {kind}")
     return vertices, frame(spark, [(*edge, 1)[:3] for edge in edges], f"src {kind}, dst {kind}, weight bigint")
+
+
+def cliques(spark, count, size):
+    """Vertex and edge frames in which each run of `size` integers is linked in every way, with weights of 1."""
+    first = f"id - id % {size}"
+    edges = spark.range(count * size).selectExpr("id AS src", f"explode(sequence({first}, {first} + {size - 1})) dst")
+    return spark.range(count * size), edges.where("src != dst").selectExpr("*", "1L AS weight")

@@ -1,5 +1,8 @@
-"""Looking at the physical plans of a loop, and at the keys of joins."""
+"""Looking at the physical plans of a loop, at the keys of joins and at the size of shuffles."""
 
+from types import SimpleNamespace
+
+from tidegraph.plans.layout import session_settings
 from tidegraph.plans.lineage import LoopState
 
 
@@ -35,3 +38,13 @@ def shuffled_columns(plan) -> list[list[str]]:
     children = plan.children()
     own = [list(plan.schema().fieldNames())] if plan.nodeName().endswith("Exchange") else []
     return own + [names for place in range(children.size()) for names in shuffled_columns(children.apply(place))]
+
+
+def shuffled(spark, action) -> tuple:
+    """What `action` returns, and the `records` and `bytes` that its jobs wrote to shuffles with nothing broadcast."""
+    registry = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
+    counters = {unit: registry.counter(f"shuffle{unit.title()}Written") for unit in ("records", "bytes")}
+    before = {unit: counter.getCount() for unit, counter in counters.items()}
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        result = action()
+    return result, SimpleNamespace(**{unit: counter.getCount() - before[unit] for unit, counter in counters.items()})

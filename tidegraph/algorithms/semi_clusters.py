@@ -5,12 +5,21 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidegraph.functions.expressions import named
 from tidegraph.operators.graph import Graph, both_ways, undirected
-from tidegraph.plans.lineage import stage
+from tidegraph.plans.layout import partitions_for, pinned_partitions
+from tidegraph.plans.lineage import checkpoint, scratch_scope, stage, stage_measuring
 from tidegraph.plans.skew import join_spread, top_per_group
 
 SMALLEST_GROUP = 3
 
+# A vertex with more links than this is a hub. The bound rises where there would be too many hubs to broadcast.
+LISTED_LINKS = 512
+MAX_HUBS = 1_000_000
+
+# For sizing partitions: an offered group takes the room of this many narrow rows.
+GROUP_WIDTH = 2
+
 
 def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary_factor: float = 0.01) -> DataFrame:
     """`(members, size, inner_weight, boundary_weight, score)` for the groups that some member ranks among its best.
@@ -24,9 +33,10 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
     if max_size < SMALLEST_GROUP:
         raise ValueError(f"max_size must be at least {SMALLEST_GROUP}.")
     positive = undirected(graph.edges("weight").where("weight > 0"))
-    links = stage(both_ways(positive.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))))
-    strengths = stage(links.groupBy("dst").agg(F.sum("weight").alias("strength")))
-    offers = stage(join_spread(links, strengths, ["dst"], "src", "inner"))
+    pairs, totals = stage_measuring(positive.groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+    # Lists of members make up most of what is shuffled, and take half the room as 32-bit numbers.
+    number = "int" if graph.size <= 2**31 else "bigint"
+    pairs = pairs.selectExpr(f"{number}(src) AS src", f"{number}(dst) AS dst", "weight")
     score = F.expr(f"(inner - {boundary_factor}D * (touching - 2 * inner)) / (size(members) * (size(members) - 1) / 2)")
 
     def best(groups: DataFrame) -> DataFrame:
@@ -34,14 +44,17 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
         places = top_per_group(groups, ["src"], [score.desc(), "members"], per_vertex, keep_ties=True)
         return places.drop("place").distinct()
 
-    groups = strengths.selectExpr("dst AS src", "array(dst) AS members", "0L AS inner", "strength AS touching")
-    sizes = []
-    for size in range(2, max_size + 1):
-        groups = stage(best(_grow(groups, offers, links, size)))
-        if size >= SMALLEST_GROUP:
-            sizes.append(groups)
+    partitions = partitions_for(graph.spark, 2 * totals["rows"] * per_vertex * GROUP_WIDTH)
+    with scratch_scope() as keep, pinned_partitions(graph.spark, partitions):
+        links = _Links(both_ways(pairs), max(LISTED_LINKS, 2 * totals["rows"] // MAX_HUBS))
+        held, sizes = links.singletons(), []
+        for size in range(2, max_size + 1):
+            held = [checkpoint(best(groups)) for groups in links.grow(size, *held)]
+            if size >= SMALLEST_GROUP:
+                sizes.append(held)
+        favourites = (best(reduce(DataFrame.union, groups)) for groups in zip(*sizes, strict=True))
+        kept = keep(reduce(DataFrame.union, favourites).where(score > 0).drop("src").distinct())
 
-    kept = best(reduce(DataFrame.union, sizes)).where(score > 0).drop("src").distinct()
     decoded = graph.decode(kept.withColumn("id", F.explode("members")), "id").groupBy("members", "inner", "touching")
     return decoded.agg(F.sort_array(F.collect_list("id")).alias("ids")).select(
         F.col("ids").alias("members"),
@@ -52,23 +65,54 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
     )
 
 
-def _grow(groups: DataFrame, offers: DataFrame, links: DataFrame, size: int) -> DataFrame:
-    """Every group extended by one neighbour of its holder `src`, who becomes the new holder."""
-    grown = (
-        join_spread(offers, groups, ["src"], "dst", "inner")
-        .where("NOT array_contains(members, dst)")
-        .selectExpr(
-            "dst",
-            "members",
-            "array_remove(members, src) AS others",
-            "inner + weight AS inner",
-            "touching + strength AS touching",
-        )
-    )
-    for other in range(size - 2):
-        # All common neighbours of two hubs ask for the one link between those.
-        asking = stage(grown.withColumn("src", F.col("others")[other]))
-        linked = join_spread(asking, links, ["src", "dst"], "members")
-        grown = linked.withColumn("inner", F.expr("inner + coalesce(weight, 0)")).drop("weight")
-    members = "sort_array(array_append(members, dst)) AS members"
-    return grown.selectExpr("dst AS src", members, "inner", "touching")
+class _Links:
+    """Symmetric weighted links, over which the `(src, members, inner, touching)` groups of each holder `src` grow.
+
+    An ordinary vertex keeps its links in one row, so a group offered to it is shuffled once and weighed on arrival.
+    The links of hubs stay single rows, which all tasks search. Groups therefore come in two frames: those of
+    ordinary vertices and, if there are hubs, theirs.
+    """
+
+    def __init__(self, links: DataFrame, most_listed: int):
+        hubs, found = stage_measuring(links.groupBy("src").count().where(F.col("count") > most_listed).select("src"))
+        self._hubs = F.broadcast(hubs)
+        self._hub_links = stage(links.join(self._hubs, "src")) if found["rows"] else None
+        listed = named(weights="map_from_entries(collect_list(struct(dst, weight)))", strength="sum(weight)")
+        ordinary = links.join(self._hubs, "src", "left_anti")
+        self._lists = checkpoint(ordinary.repartition("src").groupBy("src").agg(*listed))
+
+    def singletons(self) -> list[DataFrame]:
+        """Every vertex as a group of its own."""
+        holders = [self._lists]
+        if self._hub_links is not None:
+            holders.append(self._hub_links.groupBy("src").agg(F.sum("weight").alias("strength")))
+        alone = "src", "array(src) AS members", "0L AS inner", "strength AS touching"
+        return [vertices.selectExpr(*alone) for vertices in holders]
+
+    def grow(self, size: int, groups: DataFrame, hub_groups: DataFrame | None = None) -> list[DataFrame]:
+        """Every group extended to `size` members by one neighbour of its holder, who becomes the new holder."""
+        offers = self._lists.join(groups, "src").selectExpr(*groups.columns, "explode(weights) AS (dst, weight)")
+        if hub_groups is not None:
+            offers = offers.unionByName(self._hub_links.join(F.broadcast(hub_groups), "src"))
+        offers, hubs = offers.where("NOT array_contains(members, dst)"), F.broadcast(self._hubs.toDF("dst"))
+        grown = [self._weigh_in_lists(offers.join(hubs, "dst", "left_anti"), size)]
+        if hub_groups is not None:
+            grown.append(self._weigh_at_hubs(offers, size))
+        members = "sort_array(array_append(members, src)) AS members"
+        return [rows.selectExpr("src", members, "inner", "touching + strength AS touching") for rows in grown]
+
+    def _weigh_in_lists(self, offers: DataFrame, size: int) -> DataFrame:
+        added = " + ".join(f"coalesce(try_element_at(weights, members[{place}]), 0)" for place in range(size - 1))
+        arrived = offers.selectExpr("dst AS src", "members", "inner", "touching").join(self._lists, "src")
+        return arrived.withColumn("inner", F.expr(f"inner + {added}"))
+
+    def _weigh_at_hubs(self, offers: DataFrame, size: int) -> DataFrame:
+        sender = "int(array_position(members, src)) AS sender"
+        grown = offers.selectExpr("dst AS src", "members", sender, "inner + weight AS inner", "touching")
+        grown = grown.join(self._hubs, "src")
+        for other in range(size - 2):
+            # All common neighbours of two hubs ask for the one link between those.
+            asking = stage(grown).withColumn("dst", F.expr(f"members[(sender + {other}) % {size - 1}]"))
+            linked = join_spread(asking, self._hub_links, ["src", "dst"], "members")
+            grown = linked.withColumn("inner", F.expr("inner + coalesce(weight, 0)")).drop("dst", "weight")
+        return grown.join(F.broadcast(self._hub_links.groupBy("src").agg(F.sum("weight").alias("strength"))), "src")
