@@ -1,5 +1,6 @@
 """Communities and shards in undirected graphs."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,10 @@ from tidegraph.algorithms.components import name_groups, relabel
 from tidegraph.functions.chance import random_bits, uniform
 from tidegraph.functions.expressions import named
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
-from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import LoopState, repeat, stage, stage_measuring
+from tidegraph.operators.graph import Graph, both_ways
+from tidegraph.plans.lineage import LoopState, checkpoint, repeat, stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
-from tidegraph.plans.skew import with_group_total
+from tidegraph.plans.skew import fold_by_key, with_group_total
 
 # Only this share of the vertices moves in one sweep, so that neighbours do not keep swapping places.
 MOVING_SHARE = 0.6
@@ -48,7 +49,7 @@ def propagate_labels(graph: Graph, iterations: int) -> DataFrame:
 
 def modularity_communities(graph: Graph) -> DataFrame:
     """`(id, community, modularity)` by a parallel Louvain method. A community is named by its least id."""
-    levels, modularity = _louvain(graph)
+    levels, modularity = _louvain(graph.pairs())
     groups = name_groups(graph, _ancestry(graph, levels).selectExpr("id", "ancestors[0] AS root"), "community")
     return groups.select("id", "community", F.lit(modularity).alias("modularity"))
 
@@ -60,18 +61,19 @@ def balanced_partition(graph: Graph, shards: int) -> DataFrame:
     stretch; the line is then cut into equal parts (after Aydin, Bateni and Mirrokni, 2016).
     `cut_neighbours` counts a vertex's neighbours in other shards.
     """
-    line, size = number_rows(_ancestry(graph, _louvain(graph)[0]), ["ancestors"], "place")
+    pairs = stage(graph.pairs())
+    line, size = number_rows(_ancestry(graph, _louvain(pairs)[0]), ["ancestors"], "place")
     placed = stage(line.selectExpr("id", f"int(place * {shards} DIV {max(size, 1)}) AS shard"))
-    ends = graph.neighbours().join(placed.toDF("src", "shard"), "src").join(placed.toDF("dst", "other"), "dst")
-    cuts = ends.groupBy(F.expr("src AS id")).agg(
+    ends = pairs.join(placed.toDF("src", "shard"), "src").join(placed.toDF("dst", "other"), "dst")
+    cuts = both_ways(ends).groupBy(F.expr("src AS id")).agg(
         *named(neighbours="count(*)", cut_neighbours="count_if(shard != other)")
     )
     return graph.for_all_vertices(placed.join(cuts, "id", "left"), neighbours=0, cut_neighbours=0)
 
 
-def _louvain(graph: Graph) -> tuple[list[DataFrame], float]:
+def _louvain(pairs: DataFrame) -> tuple[list[DataFrame], float]:
     """The `(id, root)` merges of each level, and the exact modularity that they reach together."""
-    edges, totals = stage_measuring(graph.neighbours().withColumn("weight", F.lit(1).cast("bigint")))
+    edges, totals = stage_measuring(both_ways(pairs).withColumn("weight", F.lit(1).cast("bigint")))
     total = totals["rows"]
     if not total:
         return [], 0.0
@@ -103,27 +105,19 @@ def _measure(edges: DataFrame, total: int) -> tuple[DataFrame, float]:
 
 
 def _ballots(edges: DataFrame, strengths: DataFrame) -> DataFrame:
-    """The edges with their target's strength, plus a weightless loop that tells a vertex its own community."""
-    links = edges.where("src != dst").join(strengths.toDF("dst", "dst_strength"), "dst")
-    return links.unionByName(strengths.selectExpr("id AS src", "id AS dst", "0L AS weight", "strength AS dst_strength"))
+    """The edges between different vertices, plus a weightless loop that tells a vertex its own community."""
+    return edges.where("src != dst").unionByName(strengths.selectExpr("id AS src", "id AS dst", "0L AS weight"))
 
 
 def _move_vertices(index: EdgeIndex, strengths: DataFrame, total: int, share: float, attempt: int) -> DataFrame | None:
     """Let vertices join the neighbouring community that gains most; None if no move is worth making."""
-    gain = f"link - strength / {total} * (mass - if(own, strength, 0))"
+    strengths = checkpoint(strengths.repartition("id"))
     state = strengths.selectExpr("id", "id AS community", "strength AS mass")
     loop, gained = LoopState(), 0.0
     for sweep in count():
         seed = attempt << 32 | sweep
-        options = (
-            index.expand(state)
-            .groupBy("dst", F.expr("dst_strength AS strength"), "community", "mass")
-            .agg(*named(link="sum(weight)", own="max(id = dst)"))
-            .withColumns({"gain": F.expr(gain), "luck": random_bits(seed, "community")})
-        )
-        choices = options.groupBy(F.expr("dst AS id"), "strength").agg(
-            *named(best="max(struct(gain, own, luck, community))", stay="max(if(own, struct(gain, community), NULL))")
-        )
+        ballots = index.expand(state).selectExpr("dst AS id", "community", "mass", "weight")
+        choices = fold_by_key(ballots, "id", partial(_weigh_options, total, seed), index.hubs, strengths)
         may_move = uniform(seed, "id", "strength") < share
         chosen = F.when(may_move, F.col("best.community")).otherwise(F.col("stay.community"))
         prospects = named(promise="best.gain - stay.gain", held="stay.gain")
@@ -141,6 +135,19 @@ def _move_vertices(index: EdgeIndex, strengths: DataFrame, total: int, share: fl
     return stage(moved.selectExpr("id", "community AS root"))
 
 
+def _weigh_options(total: int, seed: int, ballots: DataFrame) -> DataFrame:
+    """`(id, strength, best, stay)`: the community in which a vertex gains most, and its present one."""
+    gain = f"link - strength / {total} * (mass - if(own, strength, 0))"
+    options = (
+        ballots.groupBy("id", "strength", "community", "mass")
+        .agg(*named(link="sum(weight)", own="max(weight = 0)"))
+        .withColumns({"gain": F.expr(gain), "luck": random_bits(seed, "community")})
+    )
+    return options.groupBy("id", "strength").agg(
+        *named(best="max(struct(gain, own, luck, community))", stay="max(if(own, struct(gain, community), NULL))")
+    )
+
+
 def _ancestry(graph: Graph, levels: list[DataFrame]) -> DataFrame:
     """`(id, ancestors)`: each vertex's communities from the coarsest level down to the vertex itself."""
     above = None

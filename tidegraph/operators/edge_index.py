@@ -49,6 +49,11 @@ class EdgeIndex:
         """`(id, degree)` for every source."""
         return self.per_source(degree="count(*)")
 
+    @property
+    def hubs(self) -> DataFrame | None:
+        """The `id` of every hub, or None without hubs."""
+        return None if self._hubs is None else self._hubs.select("id")
+
     def per_source(self, **aggregates: str) -> DataFrame:
         """Every source's `id` with the named SQL aggregates over its edges."""
         columns = named(**aggregates)

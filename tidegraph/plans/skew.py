@@ -1,6 +1,7 @@
 """Per-group steps that stay balanced when one group holds a large share of the rows."""
 
 import math
+from collections.abc import Callable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -87,6 +88,28 @@ def join_counted(
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 
 
+def fold_by_key(
+    rows: DataFrame,
+    key: str,
+    fold: Callable[[DataFrame], DataFrame],
+    frequent: DataFrame | None,
+    table: DataFrame | None = None,
+) -> DataFrame:
+    """`fold(rows)` in one shuffle, for a fold of several steps that each group by `key` and perhaps more columns.
+
+    The few keys listed in `frequent` are not gathered; their rows take a shuffle per step, which spreads them.
+    A wrong list costs balance, never a row. If a `table` with one row per key is given, it is joined on first.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    usual = rows if frequent is None else rows.join(F.broadcast(frequent), key, "left_anti")
+    gathered = usual.repartition(partitions, key)
+    folded = fold(gathered if table is None else gathered.join(table, key))
+    if frequent is None:
+        return folded
+    listed = frequent if table is None else table.join(F.broadcast(frequent), key)
+    return folded.unionByName(fold(rows.join(F.broadcast(listed), key)))
+
+
 def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """The inner join of two stored tables on a `key` that may be frequent in both.
 
