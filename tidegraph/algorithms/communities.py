@@ -13,7 +13,7 @@ from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, both_ways
 from tidegraph.plans.lineage import LoopState, checkpoint, repeat, stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
-from tidegraph.plans.skew import fold_by_key, with_group_total
+from tidegraph.plans.skew import fold_by_key, join_counted, with_group_total
 
 # Only this share of the vertices moves in one sweep, so that neighbours do not keep swapping places.
 MOVING_SHARE = 0.6
@@ -84,7 +84,7 @@ def _louvain(pairs: DataFrame) -> tuple[list[DataFrame], float]:
             roots = _move_vertices(index, strengths, total, share, attempt)
         if roots is None:
             break
-        merged = stage(relabel(edges, roots).groupBy("src", "dst").agg(F.sum("weight").alias("weight")))
+        merged = stage(_contract(edges, roots))
         merged_strengths, reached = _measure(merged, total)
         # Simultaneous moves can spoil one another; such a level is dropped and tried with new coins.
         if reached > modularity:
@@ -95,6 +95,17 @@ def _louvain(pairs: DataFrame) -> tuple[list[DataFrame], float]:
     return levels, modularity
 
 
+def _contract(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """The symmetric edges between the communities of `roots`. Each pair is relabelled once, for both directions."""
+    pairs = edges.where("src <= dst").withColumn("weight", F.expr("if(src = dst, weight, 2 * weight)"))
+    ends = named(src="least(src, dst)", dst="greatest(src, dst)")
+    merged = relabel(pairs, roots).groupBy(*ends).agg(F.sum("weight").alias("weight"))
+    return merged.selectExpr(
+        "inline(array_distinct(array(struct(src, dst), struct(dst AS src, src AS dst))))",
+        "if(src = dst, weight, weight DIV 2) AS weight",
+    )
+
+
 def _measure(edges: DataFrame, total: int) -> tuple[DataFrame, float]:
     """Each vertex's `strength`, and the modularity when every vertex is a community of its own."""
     sums = edges.groupBy(F.expr("src AS id")).agg(
@@ -131,7 +142,8 @@ def _move_vertices(index: EdgeIndex, strengths: DataFrame, total: int, share: fl
         if sweep > 0 and (totals["promise"] < LEVEL_TOLERANCE or totals["gained"] - gained < LEAST_GAIN):
             break
         gained = totals["gained"]
-        state = with_group_total(moved, "community", F.col("strength"), "mass").select("id", "community", "mass")
+        masses = checkpoint(moved.groupBy("community").agg(*named(mass="sum(strength)", size="count(*)")))
+        state = join_counted(moved, masses, "community", "size", "id").select("id", "community", "mass")
     return stage(moved.selectExpr("id", "community AS root"))
 
 
