@@ -34,15 +34,19 @@ def label_propagation(graph: Graph, iterations: int = 10) -> DataFrame:
 def propagate_labels(graph: Graph, iterations: int) -> DataFrame:
     """Numbered `(id, community)`. A vertex counts its own label too, and ties go to the least one.
 
-    Votes are counted per vertex and label before a winner is picked, so a hub's votes are spread
+    Votes are shuffled once. Only those for a hub are first counted per label, which spreads them
     over all tasks.
     """
     votes, winner = F.expr("count(*) AS votes"), F.expr("min(struct(-votes, community)).community AS community")
     own_labels = graph.vertices().selectExpr("id", "id AS community")
+
+    def elect(ballots: DataFrame) -> DataFrame:
+        return ballots.groupBy("id", "community").agg(votes).groupBy("id").agg(winner)
+
     with edge_index(graph.neighbours().union(own_labels)) as index:
 
         def vote(labels: DataFrame) -> DataFrame:
-            return index.expand(labels).groupBy(F.expr("dst AS id"), "community").agg(votes).groupBy("id").agg(winner)
+            return fold_by_key(index.expand(labels).selectExpr("dst AS id", "community"), "id", elect, index.hubs)
 
         return repeat(vote, own_labels, iterations)
 

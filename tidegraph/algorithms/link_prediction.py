@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tidegraph.algorithms.communities import propagate_labels
 from tidegraph.functions.expressions import named
-from tidegraph.operators.edge_index import reverse
-from tidegraph.operators.graph import Graph
+from tidegraph.operators.graph import Graph, undirected
 from tidegraph.plans.lineage import stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
-from tidegraph.plans.skew import expand_ranges, join_spread, top_per_group
+from tidegraph.plans.skew import fold_by_key, frequent_keys, join_counted, top_per_group
 
 COMMUNITY_ITERATIONS = 5
 # The pool that holds all vertices; no community has a negative number.
@@ -18,6 +17,8 @@ EVERYONE = -1
 EVERYONE_WEIGHT = 0.5
 # Pools are credited with this many unseen links, so that a tiny one does not look certain.
 PRIOR_LINKS = 5
+# The members of a pool travel to the sources in pages of this many.
+PAGE_SEATS = 16
 
 
 def suggest_links(graph: Graph, count: int = 10) -> DataFrame:
@@ -29,32 +30,59 @@ def suggest_links(graph: Graph, count: int = 10) -> DataFrame:
     source's exact best lie within the first `count` members beyond those that it already links to.
     """
     arcs, totals = stage_measuring(graph.arcs())
-    communities = stage(propagate_labels(graph, COMMUNITY_ITERATIONS).toDF("dst", "community"))
-    in_pools = f"explode(array(community, {EVERYONE}L)) AS pool"
+    communities = propagate_labels(graph.with_edges(arcs), COMMUNITY_ITERATIONS).toDF("dst", "community")
     cited = communities.join(arcs.groupBy("dst").count(), "dst", "left")
-    popularity = cited.selectExpr("dst", in_pools, "coalesce(count, 0) AS fame")
-    ranked, _ = number_rows(popularity, ["pool", F.desc("fame"), "dst"], "seat")
-    pools = stage(ranked.groupBy("pool").agg(*named(first="min(seat)", last="max(seat)", links="sum(fame)")))
+    cited = stage(cited.selectExpr("dst", "community", "coalesce(count, 0) AS fame"))
     degrees = stage(arcs.groupBy("src").agg(F.expr("count(*) AS degree")))
 
-    # Hubs, large pools and the first seats of those pools are each wanted by a large share of the sources.
-    picks = join_spread(arcs, communities, ["dst"], "src", "inner").selectExpr("src", in_pools)
-    habits = stage(picks.groupBy("src", "pool").agg(F.expr("count(*) AS used")).join(degrees, "src"))
-    seats = join_spread(habits, pools, ["pool"], "src", "inner").selectExpr(
+    def choose(offers: DataFrame) -> DataFrame:
+        targets = offers.selectExpr("src", "pull", "inline(arrays_zip(targets, fames)) AS (dst, fame)")
+        scores = targets.groupBy("src", "dst").agg(*named(score="max(pull * fame)", linked="max(pull IS NULL)"))
+        return top_per_group(scores.where("src != dst AND NOT linked"), ["src"], [F.desc("score"), "dst"], count)
+
+    # An offer without a pull rules its target out.
+    linked = arcs.selectExpr("src", "NULL", "array(dst)", "array(0L)")
+    offers = _popular(arcs, cited, degrees, count).union(_answers(arcs, totals["rows"], degrees, count)).union(linked)
+    best = fold_by_key(offers, "src", choose, frequent_keys(degrees, "src", "degree"))
+    return graph.decode(best.select("src", "place", "dst", "score"), "src", "dst")
+
+
+def _popular(arcs: DataFrame, cited: DataFrame, degrees: DataFrame, count: int) -> DataFrame:
+    """`(src, pull, targets, fames)`: the leading members of every pool that a source has used, page by page."""
+    # Hubs, large pools and the first pages of those pools are each wanted by a large share of the sources.
+    picks = join_counted(arcs, cited, "dst", "fame", "src").groupBy("src", F.expr("community AS pool"))
+    habits = picks.agg(F.expr("count(*) AS used")).join(degrees, "src")
+    habits = stage(habits.union(degrees.selectExpr("src", f"{EVERYONE}L", "degree", "degree")))
+    wishes = habits.withColumn("number", F.expr(f"explode(sequence(0L, (used + {count}) DIV {PAGE_SEATS}))"))
+    wishes = wishes.selectExpr("src", "used", "degree", "struct(pool, number) AS page")
+    pages = stage(_pages(cited).join(wishes.groupBy("page").count(), "page"))
+    seats = f"int(least({PAGE_SEATS}, used + {count} + 1 - page.number * {PAGE_SEATS}))"
+    return join_counted(wishes, pages, "page", "count", "src").selectExpr(
         "src",
-        f"if(pool = {EVERYONE}, {EVERYONE_WEIGHT}D, pow(used / degree, 2)) / (links + {PRIOR_LINKS}) AS pull",
-        "first",
-        f"least(last, first + used + {count}) AS last",
+        f"if(page.pool = {EVERYONE}, {EVERYONE_WEIGHT}D, pow(used / degree, 2)) / (links + {PRIOR_LINKS}) AS pull",
+        f"slice(targets, 1, {seats}) AS targets",
+        f"slice(fames, 1, {seats}) AS fames",
     )
-    seated = join_spread(stage(expand_ranges(seats, "first", "last", "seat")), ranked, ["seat"], "src", "inner")
-    popular = seated.selectExpr("src", "dst", "pull * fame AS score")
 
-    unanswered, one_way = stage_measuring(reverse(arcs).join(arcs, ["src", "dst"], "left_anti"))
-    mutual_share = 1 - one_way["rows"] / max(totals["rows"], 1)
-    callers = stage(unanswered.groupBy("src").count().join(degrees, "src", "left_semi"))
-    called = join_spread(unanswered, callers, ["src"], "dst", "inner")
-    answers = called.select("src", "dst", mutual_share / (F.col("count") + 1))
 
-    scores = popular.union(answers).where("src != dst").groupBy("src", "dst").agg(F.max("score").alias("score"))
-    best = top_per_group(scores.join(arcs, ["src", "dst"], "left_anti"), ["src"], [F.desc("score"), "dst"], count)
-    return graph.decode(best.select("src", "place", "dst", "score"), "src", "dst")
+def _pages(cited: DataFrame) -> DataFrame:
+    """`(page, links, targets, fames)`: the members of every pool by falling fame, and the links into the whole pool."""
+    popularity = cited.selectExpr("dst", f"explode(array(community, {EVERYONE}L)) AS pool", "fame")
+    ranked, _ = number_rows(popularity, ["pool", F.desc("fame"), "dst"], "seat")
+    pools = stage(ranked.groupBy("pool").agg(*named(first="min(seat)", size="count(*)", links="sum(fame)")))
+    page = F.expr(f"struct(pool, (seat - first) DIV {PAGE_SEATS} AS number) AS page")
+    members = F.expr("sort_array(collect_list(struct(seat, dst, fame))) AS members")
+    pages = join_counted(ranked, pools, "pool", "size", "dst").groupBy(page, "links").agg(members)
+    return pages.selectExpr("page", "links", "members.dst AS targets", "members.fame AS fames")
+
+
+def _answers(arcs: DataFrame, arc_count: int, degrees: DataFrame, count: int) -> DataFrame:
+    """`(src, pull, targets, fames)` for unanswered links. A source's all score alike, so its first `count` win."""
+    pairs = undirected(arcs.withColumn("caller", F.col("src"))).groupBy("src", "dst")
+    one_way = pairs.agg(*named(caller="min(caller)", ways="count(*)")).where("ways = 1")
+    unanswered, totals = stage_measuring(one_way.selectExpr("if(caller = src, dst, src) AS src", "caller AS dst"))
+    mutual_share = 1 - totals["rows"] / max(arc_count, 1)
+    callers = unanswered.groupBy("src").count().join(degrees, "src", "left_semi")
+    called = top_per_group(unanswered, ["src"], ["dst"], count).join(callers, "src")
+    listed = called.groupBy("src", "count").agg(*named(targets="collect_list(dst)", fames="collect_list(1L)"))
+    return listed.select("src", (mutual_share / (F.col("count") + 1)).alias("pull"), "targets", "fames")

@@ -1,5 +1,6 @@
 """Graphs with compact vertex numbers, and basic reshaping of vertices and edges."""
 
+from copy import copy
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -27,11 +28,18 @@ class Graph:
         """`number_by` names a vertex column that comes before the id in the order of the numbers."""
         self.spark = vertices.sparkSession
         self.raw_edges = edges
+        self._numbered_edges: DataFrame | None = None
         order = [number_by, "id"] if number_by else ["id"]
         numbered, self.size = number_rows(vertices.select(order), order, "number")
         self.dictionary = numbered.select("id", "number")
         validate_ids(self.dictionary)
 
+    def with_edges(self, numbered: DataFrame) -> "Graph":
+        """The same vertices with edges that are numbered already, so that several steps translate ids only once."""
+        graph = copy(self)
+        graph.raw_edges, graph._numbered_edges = self.decode(numbered, "src", "dst"), numbered
+        return graph
+
     def encode(self, frame: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """Replace the ids in `columns` by numbers. Unknown ids drop the row, or become null if `how` is `left`."""
         return _translate(frame, columns, self.dictionary.toDF("_from", "_to"), how)
@@ -46,6 +54,8 @@ class Graph:
 
     def edges(self, *columns: str) -> DataFrame:
         """`(src, dst, *columns)` for every edge row between two vertices, repeats and self-loops included."""
+        if self._numbered_edges is not None:
+            return self._numbered_edges.select("src", "dst", *columns)
         return self.encode(self.raw_edges.select("src", "dst", *columns), "src", "dst")
 
     def arcs(self) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidegraph.plans.lineage import stage
+from tidegraph.plans.lineage import stage, stage_measuring
 
 RANGE_PIECE = 10_000
 PAIR_BLOCK = 256
@@ -16,6 +16,9 @@ PAIR_BLOCK = 256
 LANES_PER_PARTITION = 4
 MIN_LANE_ROWS = 100
 
+# The rows of a key may meet in one task up to this number.
+MAX_GATHERED_ROWS = 20_000
+
 
 def top_per_group(
     frame: DataFrame, keys: list[str], order_by: list[str | Column], count: int, keep_ties: bool = False
@@ -88,6 +91,12 @@ def join_counted(
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 
 
+def frequent_keys(table: DataFrame, key: str, count: str) -> DataFrame | None:
+    """For `fold_by_key`, the keys whose `count` of rows is too high for one task, or None if there are none."""
+    keys, found = stage_measuring(table.where(F.col(count) > MAX_GATHERED_ROWS).select(key))
+    return keys if found["rows"] else None
+
+
 def fold_by_key(
     rows: DataFrame,
     key: str,
