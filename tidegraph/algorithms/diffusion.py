@@ -8,7 +8,7 @@ from tidegraph.functions.expressions import named
 from tidegraph.operators.channels import Channels
 from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import repeat, stage
+from tidegraph.plans.lineage import checkpoint, repeat, stage
 
 
 def personalized_pagerank(graph: Graph, starts: DataFrame, iterations: int = 10) -> DataFrame:
@@ -33,9 +33,23 @@ def spread_topics(graph: Graph, anchors: DataFrame, iterations: int = 10) -> Dat
     vertices repeatedly take the mean of their neighbours' scores.
     """
     anchors = stage(graph.encode(anchors.selectExpr("id", "topic AS channel"), "id"))
-    listening = stage(graph.neighbours().join(anchors.selectExpr("id AS dst"), "dst", "left_anti"))
-    shares = stage(listening.groupBy("dst").agg(F.expr("1 / count(*) AS share")))
-    scores = _diffuse(listening.join(shares, "dst"), anchors, refill=1.0, iterations=iterations)
+    listening = graph.neighbours().join(anchors.selectExpr("id AS dst"), "dst", "left_anti")
+    channels = Channels(anchors)
+    sums = named(**{slot: f"sum({slot})" for slot in channels.slots})
+    # Sums that are grouped by vertex alone stay beside the vertex's edges for the next superstep.
+    keys = ["id", "block"] if channels.count > len(channels.slots) else ["id"]
+    with edge_index(listening, message_width=channels.message_width) as index:
+        degrees = checkpoint(index.edges.groupBy(F.expr("dst AS id")).agg(F.expr("count(*) AS degree")))
+        fixed = checkpoint(channels.start(own="1D", other="0D").repartition("id").groupBy(*keys).agg(*sums))
+
+        def listen(old: DataFrame) -> DataFrame:
+            # Dividing on arrival leaves all messages of a sender equal, so that they compress.
+            heard = index.expand(old).withColumn("id", F.col("dst")).groupBy(*keys).agg(*sums).join(degrees, "id")
+            return fixed.union(heard.selectExpr(*keys, *(f"{slot} / degree" for slot in channels.slots)))
+
+        scores = repeat(listen, fixed, iterations)
+    scores = scores if "block" in keys else scores.withColumn("block", F.lit(0))
+    scores = channels.unpack(scores, "score").where("score > 0")
     return graph.decode(scores.selectExpr("id", "channel AS topic", "score"), "id")
 
 
