@@ -6,7 +6,7 @@ the anchor and one backwards, both only through vertices with fewer links, and t
 thus lies inside a path only if a still greater hub is its anchor.
 
 The anchor may sit anywhere in the order of time, so an arm may step back in time once, where the ring wraps
-around. Links are joined only within *frames* of two windows, so the cost is linear in the length of the history.
+around. Links are joined only within *frames* of a few windows, so the cost is linear in the length of the history.
 """
 
 from datetime import timedelta
@@ -20,6 +20,9 @@ from tidegraph.operators.graph import Graph
 from tidegraph.plans.lineage import scratch_scope, stage
 from tidegraph.plans.skew import join_in_tiles
 
+# A frame holds the rings that open in this many windows. Only the links of the window after them are in two frames.
+WINDOWS_PER_FRAME = 4
+
 
 def timed_rings(
     vertices: DataFrame, edges: DataFrame, time: str, within: timedelta, sizes: range = range(3, 6)
@@ -37,12 +40,14 @@ def timed_rings(
         raise ValueError("Rings need two links or more, and a window longer than zero.")
     with scratch_scope() as keep:
         dated = edges.where(F.col(time).isNotNull()).where("src != dst")
-        graph = _by_degree(vertices, stage(dated.groupBy("src", "dst").agg(F.min(time).alias("at"))))
-        links = stage(graph.edges("at").withColumn("frame", F.expr(_frames_of("at", within))))
+        graph = _by_degree(vertices, dated.select("src", "dst", F.col(time).alias("at")))
+        links = stage(graph.edges("at").groupBy("src", "dst").agg(F.min("at").alias("at")))
+        links = links.withColumn("frame", F.expr(_frames_of("at", within)))
         forward = _arms(links, (max(sizes) + 1) // 2, within, backward=False)
         backward = _arms(links, max(sizes) // 2, within, backward=True)
-        closed = [_close(forward[(size + 1) // 2], backward[size // 2], within) for size in sizes]
-        return keep(_with_ids(graph, stage(reduce(DataFrame.union, closed))))
+        out = reduce(DataFrame.union, (forward[length] for length in {(size + 1) // 2 for size in sizes}))
+        back = reduce(DataFrame.union, (backward[length] for length in {size // 2 for size in sizes}))
+        return keep(_with_ids(graph, stage(_close(out, back, within, sizes))))
 
 
 def _by_degree(vertices: DataFrame, links: DataFrame) -> Graph:
@@ -53,14 +58,14 @@ def _by_degree(vertices: DataFrame, links: DataFrame) -> Graph:
     return Graph(stage(passable), links, number_by="degree")
 
 
-def _window_of(time: str, within: timedelta) -> str:
+def _frame_of(time: str, within: timedelta, windows_earlier: int = 0) -> str:
     seconds = within // timedelta(seconds=1) + 1
-    return f"bigint({time} - TIMESTAMP_NTZ '0001-01-01') DIV {seconds}"
+    return f"(bigint({time} - TIMESTAMP_NTZ '0001-01-01') DIV {seconds} - {windows_earlier}) DIV {WINDOWS_PER_FRAME}"
 
 
 def _frames_of(time: str, within: timedelta) -> str:
     """A link can be on rings that open in its own window or in the one before."""
-    return f"explode(array({_window_of(time, within)}, {_window_of(time, within)} - 1))"
+    return f"explode(array_distinct(array({_frame_of(time, within)}, {_frame_of(time, within, windows_earlier=1)})))"
 
 
 def _arms(links: DataFrame, longest: int, within: timedelta, backward: bool) -> dict[int, DataFrame]:
@@ -82,14 +87,16 @@ def _arms(links: DataFrame, longest: int, within: timedelta, backward: bool) ->
         )
         # Once it has wrapped around, an arm must not catch up with the time of its own first link.
         possible = longer.where(f"wraps = 0 OR wraps = 1 AND times[0] {in_order} element_at(times, -1)")
-        arms[length] = stage(possible.where(F.array_max("times") - F.array_min("times") <= within))
+        possible = possible.where(F.array_max("times") - F.array_min("times") <= within)
+        arms[length] = stage(possible) if length < longest else possible
     return arms
 
 
-def _close(forward: DataFrame, backward: DataFrame, within: timedelta) -> DataFrame:
+def _close(forward: DataFrame, backward: DataFrame, within: timedelta, sizes: range) -> DataFrame:
     """`(numbers, opened_at, closed_at)` for the arms that meet in a ring, in the one frame in which it opens."""
     back = backward.selectExpr("anchor", "tip", "reverse(passed) AS way_back", "reverse(times) AS times_back")
-    cycles = forward.join(back, ["anchor", "tip"]).selectExpr(
+    halves = forward.join(back, ["anchor", "tip"]).where("size(passed) - size(way_back) IN (0, 1)")
+    cycles = halves.where((F.size("passed") + F.size("way_back")).isin(*sizes)).selectExpr(
         "tip.frame",
         "array_distinct(concat(array(anchor), passed, way_back)) AS numbers",
         "concat(times, times_back) AS times",
@@ -99,7 +106,7 @@ def _close(forward: DataFrame, backward: DataFrame, within: timedelta) -> DataFr
     rings = cycles.where("size(numbers) = size(times)").select(
         "frame", *named(**turned, opened_at="array_min(times)", closed_at="array_max(times)")
     )
-    rising = rings.where(f"times = array_distinct(sort_array(times)) AND frame = {_window_of('opened_at', within)}")
+    rising = rings.where(f"times = array_distinct(sort_array(times)) AND frame = {_frame_of('opened_at', within)}")
     return rising.where(F.col("closed_at") - F.col("opened_at") <= within).drop("frame", "times")
 
 

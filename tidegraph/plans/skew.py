@@ -11,6 +11,7 @@ from tidegraph.plans.lineage import stage, stage_measuring
 
 RANGE_PIECE = 10_000
 PAIR_BLOCK = 256
+PROBES_PER_BLOCK = 16
 
 # A frequent key is cut into lanes of a quarter of a partition, but none is made smaller than this many rows.
 LANES_PER_PARTITION = 4
@@ -124,16 +125,21 @@ def join_in_tiles(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
 
     Each side of a key is dealt into blocks, and every two blocks meet under a join key of their own, so a
     large group keeps all tasks busy. The partition count is fixed because the input is far smaller than the output.
+    A sample finds the keys that need more than one block. It decides where rows meet, never whether they do.
     """
     partitions, tile = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions")), [key, "_row", "_column"]
-    blocks = F.ceil(F.count("*") / PAIR_BLOCK)
-    rows, columns = left.groupBy(key).agg(blocks.alias("_rows")), right.groupBy(key).agg(blocks.alias("_columns"))
-    shapes = stage(rows.join(columns, key))
+
+    def large(side: DataFrame, name: str) -> DataFrame:
+        probes = side.select(key).sample(PROBES_PER_BLOCK / PAIR_BLOCK, seed=0).groupBy(key)
+        return probes.agg(F.ceil(F.count("*") / PROBES_PER_BLOCK).alias(name)).where(F.col(name) > 1)
+
+    shapes = stage(large(left, "_rows").join(large(right, "_columns"), key, "full"))
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         block = F.pmod(F.xxhash64(*side.columns), F.col(f"{own}s")).alias(own)
         meetings = F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}")
-        return side.join(shapes, key).select(*side.columns, block, meetings).repartition(partitions, *tile)
+        shaped = side.join(shapes, key, "left").fillna(1, ["_rows", "_columns"])
+        return shaped.select(*side.columns, block, meetings).repartition(partitions, *tile)
 
     return dealt(left, "_row", "_column").join(dealt(right, "_column", "_row"), tile).drop("_row", "_column")
 
