@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidegraph.functions.expressions import named
 from tidegraph.operators.graph import Graph, both_ways
 from tidegraph.plans.lineage import stage, stage_measuring
-from tidegraph.plans.skew import join_in_tiles, top_per_group
+from tidegraph.plans.skew import fold_by_key, frequent_keys, join_in_tiles, top_per_group
 
 MIN_SHARED = 2
 
@@ -53,23 +53,30 @@ def most_cocited(graph: Graph, count: int = 5, broad_degree: int = 256) -> DataF
 def _closest(candidates: DataFrame, count: int) -> DataFrame:
     """The best `count` of every source's `(src, dst, shared, degrees)`, with their `similarity` and `place`."""
     # A pair that shares both kinds of referrer is complete among the narrow ones and too low among the broad.
-    scored = candidates.groupBy("src", "dst").agg(*named(shared="max(shared)", degrees="max(degrees)"))
-    scored = scored.withColumn("similarity", F.expr("shared / (degrees - shared)"))
-    return top_per_group(scored, ["src"], [F.desc("similarity"), "dst"], count)
+    # No pair comes more than twice, so twice as many rows hold the best, and repeats are dropped after the shuffle.
+    similarity, order = F.expr("shared / (degrees - shared)"), [F.desc("similarity"), "dst"]
+    leading = top_per_group(candidates.withColumn("similarity", similarity), ["src"], order, 2 * count)
+    scored = leading.groupBy("src", "dst").agg(*named(shared="max(shared)", degrees="max(degrees)"))
+    return top_per_group(scored.withColumn("similarity", similarity), ["src"], order, count)
 
 
 def _with_narrow_referrer(narrow_arcs: DataFrame, targets: DataFrame) -> DataFrame:
     # The less cited vertex comes first in a pair, so the long lists of hubs are not shuffled with the pairs.
-    cited = F.expr("sort_array(collect_list(struct(degree, dst))).dst AS cited")
+    # A target without broad referrers is listed as `~dst`, a negative number.
+    cited = F.expr("sort_array(collect_list(struct(degree, if(size(broad) > 0, dst, ~dst) AS dst))).dst AS cited")
     lists = stage(narrow_arcs.join(targets.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(cited))
-    pairs = (
-        lists.selectExpr("cited", "posexplode(cited) AS (pos, src)")
-        .selectExpr("src", "explode(slice(cited, pos + 2, size(cited))) AS dst")
-        .groupBy("src", "dst")
-        .count()
-    )
+    firsts = lists.selectExpr("cited", "posexplode(slice(cited, 1, size(cited) - 1)) AS (pos, src)")
+    partners = firsts.selectExpr("greatest(src, ~src) AS src", "slice(cited, pos + 2, size(cited)) AS later")
+
+    def count_pairs(rows: DataFrame) -> DataFrame:
+        pairs = rows.selectExpr("src", "explode(later) AS dst").groupBy("src", "dst").count()
+        return pairs.where(f"count >= {MIN_SHARED} OR dst >= 0").join(targets.toDF("src", "degree", "broad"), "src")
+
+    hubs = frequent_keys(targets.withColumnRenamed("id", "src"), "src", "degree")
     complete = (
-        pairs.join(targets.toDF("src", "degree", "broad"), "src")
+        fold_by_key(partners, "src", count_pairs, hubs)
+        .where(f"count + size(broad) >= {MIN_SHARED}")
+        .withColumn("dst", F.expr("greatest(dst, ~dst)"))
         .join(targets.toDF("dst", "other_degree", "other_broad"), "dst")
         .selectExpr(
             "src",
