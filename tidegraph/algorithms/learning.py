@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidegraph.algorithms.diffusion import smooth_vectors, spread_topics
 from tidegraph.functions.chance import random_bits
+from tidegraph.operators.edge_index import edge_index
 from tidegraph.operators.graph import Graph
 from tidegraph.operators.waves import Wave, wave_loop
-from tidegraph.plans.lineage import stage, stage_measuring
+from tidegraph.plans.lineage import checkpoint, stage, stage_measuring
 from tidegraph.plans.numbering import number_rows
 
 # The classifier: how far labels spread, and the score that a topic has where none of them arrived.
@@ -52,15 +53,20 @@ def predict_weights(training: DataFrame, pairs: DataFrame, sweeps: int = 3) -> D
 
     A weight is modelled as a product of one factor for the graph, one for the source and one for the
     target. The factors are fitted in turn on a log scale; a vertex that was never seen has factor 1.
+    The edges are laid out once by each end, so a sweep shuffles only partial sums.
     """
     samples, totals = stage_measuring(
         training.groupBy("src", "dst").agg(F.expr("avg(ln(weight)) AS level")), mean="coalesce(avg(level), 0)"
     )
     samples = samples.withColumn("level", F.col("level") - totals["mean"])
-    effects = {"src": samples.selectExpr("src", "0D AS effect").limit(0)}
-    for end, other in [("dst", "src"), ("src", "dst")] * sweeps:
-        fitted = F.expr(f"sum(level - coalesce(effect, 0)) / (count(*) + {PRIOR_EDGES}D) AS effect")
-        effects[end] = stage(samples.join(effects[other], other, "left").groupBy(end).agg(fitted))
+    fitted = F.expr(f"sum(level - effect) / (count(*) + {PRIOR_EDGES}D) AS effect")
+    with edge_index(samples) as forward:
+        backward = forward.reversed()
+        latest = forward.per_source(effect="0D")
+        effects = dict.fromkeys(("src", "dst"), latest.limit(0))
+        for end, index in [("dst", forward), ("src", backward)] * sweeps:
+            latest = effects[end] = checkpoint(index.expand(latest).groupBy(F.expr("dst AS id")).agg(fitted))
+        effects = {end: stage(table) for end, table in effects.items()}
 
     scored = pairs
     for end, table in effects.items():

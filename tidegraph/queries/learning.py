@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tidegraph.algorithms.diffusion import smooth_vectors, spread_topics
 from tidegraph.algorithms.learning import classify_vertices, embed_vertices, predict_weights
 from tidegraph.algorithms.link_prediction import suggest_links
-from tidegraph.operators.graph import Graph, known_edges
+from tidegraph.operators.graph import Graph
 from tidegraph.operators.grouping import keep_first
 from tidegraph.plans.lineage import stage
 from tidegraph.queries.fragments import NEIGHBOURS, unrolled
@@ -83,9 +83,11 @@ def vertex_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def edge_weight_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual and the predicted weight of every pair with a positive weight after the training period."""
     vertices, edges = read_graph(spark, data_dir)
-    usable = stage(known_edges(vertices, edges.where("weight > 0")))
-    later = usable.where(f"NOT {TRAINING_PERIOD}").groupBy("src", "dst").agg(F.avg("weight").alias("actual"))
-    return predict_weights(usable.where(TRAINING_PERIOD), later)
+    weighted = edges.where("weight > 0").withColumn("training", F.expr(TRAINING_PERIOD))
+    graph = Graph(vertices.select("id").dropna().distinct(), weighted)
+    usable = stage(graph.edges("weight", "training"))
+    later = usable.where("NOT training").groupBy("src", "dst").agg(F.avg("weight").alias("actual"))
+    return graph.decode(predict_weights(usable.where("training"), later), "src", "dst")
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
