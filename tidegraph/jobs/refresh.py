@@ -1,6 +1,7 @@
 """Bringing stored ranks and distances up to date after edges have changed."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidegraph.algorithms.shortest_paths import non_negative, repair_distances
 from tidegraph.algorithms.stationary import converged_pagerank
@@ -21,15 +22,25 @@ def refresh_ranks(table: VersionedTable, vertices: DataFrame, edges: DataFrame,
 
 
 def refresh_distances(
-    table: VersionedTable, vertices: DataFrame, edges: DataFrame, seeds: DataFrame, changes: DataFrame
+    table: VersionedTable,
+    vertices: DataFrame,
+    edges: DataFrame,
+    seeds: DataFrame,
+    changes: DataFrame,
+    numbered: Graph | None = None,
 ) -> DataFrame:
     """Upsert what `changes` do to the `(id, dist)` stored for `edges`. Only weights of 0 or more count.
 
-    Returns `(id, old_dist, new_dist)` for the vertices that moved.
+    Returns `(id, old_dist, new_dist)` for the vertices that moved. A caller that already has the `Graph` of the
+    vertices and the edges that count passes it as `numbered`.
     """
-    winners = stage(winning_changes(changes))
-    graph = Graph(vertices, non_negative(apply_changes(edges, winners)))
-    removed = non_negative(edges).join(winners, ["src", "dst"], "left_semi")
-    moved = stage(repair_distances(graph, removed, seeds, table.read()))
+    graph = numbered or Graph(vertices, non_negative(edges))
+    winners = stage(graph.encode(winning_changes(changes), "src", "dst"))
+    # Edges meet the changes once, and as numbers. Their times have no bearing on distances.
+    marked = graph.edges("weight").join(winners.selectExpr("src", "dst", "true AS touched"), ["src", "dst"], "left")
+    marked = stage(marked).withColumn("created_at", F.lit(None))
+    removed, kept = marked.where("touched"), marked.where("touched IS NULL").drop("touched")
+    changed = graph.with_edges(kept.unionByName(non_negative(apply_changes(removed, winners))))
+    moved = stage(repair_distances(changed, graph.decode(removed, "src", "dst"), seeds, table.read()))
     table.upsert(moved.selectExpr("id", "new_dist AS dist"))
     return moved
