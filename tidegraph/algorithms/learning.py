@@ -29,6 +29,7 @@ def classify_vertices(graph: Graph, vectors: DataFrame, labels: DataFrame, size:
     Two opinions are multiplied: a logistic regression on each vertex's `vector` of `size` numbers,
     averaged with its neighbours', and the labels themselves, spread a few steps over the graph.
     """
+    graph = graph.with_edges(stage(graph.edges()))
     smoothed = graph.dictionary.select("id").join(smooth_vectors(graph, vectors, size, iterations=1), "id", "left")
     means = {f"x{dim}": f"coalesce(avg(vector[{dim}]), 0)" for dim in range(size)}
     examples, totals = stage_measuring(smoothed.join(labels, "id", "left"), **means)
@@ -43,7 +44,10 @@ def classify_vertices(graph: Graph, vectors: DataFrame, labels: DataFrame, size:
     chances = model.transform(examples).select(
         "id", F.posexplode(vector_to_array(F.col("probability"))).alias("label", "chance")
     )
-    opinions = chances.join(topics, "label").join(spread_topics(graph, labels, LABEL_HOPS), ["id", "topic"], "left")
+    # The model holds a row of coefficients per topic, so the topics are few enough to broadcast.
+    learned, spread = chances.join(F.broadcast(topics), "label"), spread_topics(graph, labels, LABEL_HOPS)
+    both = learned.unionByName(spread, allowMissingColumns=True).repartition("id")
+    opinions = both.groupBy("id", "topic").agg(F.max("chance").alias("chance"), F.max("score").alias("score"))
     belief = f"chance * (coalesce(score, 0) + {UNSEEN_TOPIC_SCORE})"
     return opinions.groupBy("id").agg(F.expr(f"max(struct({belief}, topic)).topic AS predicted"))
 
