@@ -19,15 +19,24 @@ def strongest_link_hierarchy(graph: Graph, scores: DataFrame) -> DataFrame:
     id on a tie. Where parents form a cycle, its least id loses its parent. `members` and
     `total_score` cover the vertex and all below it, from one `(id, score)` per vertex with null as 0.
     """
-    links = graph.edges("weight").where("weight IS NOT NULL AND src != dst")
-    chosen = stage(links.groupBy(F.expr("src AS id")).agg(F.expr("max_by(dst, struct(weight, -dst)) AS parent")))
-    broken = _least_on_cycles(chosen).withColumn("broken", F.lit(True))
-    nodes = graph.encode(scores, "id").join(chosen, "id", "left").join(broken, "id", "left")
+    links = graph.encode(graph.raw_edges.where("weight IS NOT NULL AND src != dst"), "dst")
+    chosen = links.groupBy(F.expr("src AS id")).agg(F.expr("max_by(dst, struct(weight, -dst)) AS parent"))
+    chosen = stage(graph.encode(chosen, "id"))
+    # Only a vertex with children can lie on a cycle or hand totals on, so the leaves stay out of the doubling.
+    inner = stage(chosen.selectExpr("parent AS id", "true AS inner").distinct())
+    broken = _least_on_cycles(stage(chosen.join(inner, "id", "left_semi"))).withColumn("broken", F.lit(True))
+    nodes = graph.encode(scores, "id").join(chosen, "id", "left").join(broken, "id", "left").join(inner, "id", "left")
     state = named(parent="if(broken, NULL, parent)", cycle_broken="broken IS TRUE", total_score="coalesce(score, 0)")
-    tree = stage(nodes.select("id", *state).withColumn("members", F.expr("1L")))
-    depths = path_totals(tree.selectExpr("id", "parent", "int(parent IS NOT NULL) AS total"))
-    below = subtree_totals(tree, members="sum", total_score="sum")
-    rows = tree.select("id", "cycle_broken").join(depths.withColumnRenamed("total", "depth"), "id").join(below, "id")
+    tree = stage(nodes.select("id", *state, *named(members="1L", leaf="inner IS NULL AND parent IS NOT NULL")))
+    trunk, leaves = tree.where("NOT leaf"), tree.where("leaf")
+
+    depths = path_totals(trunk.selectExpr("id", "parent", "int(parent IS NOT NULL) AS total"))
+    sums = named(parent="max(if(leaf, NULL, parent))", members="sum(members)", total_score="sum(total_score)")
+    with_leaves = tree.groupBy(F.expr("if(leaf, parent, id) AS id")).agg(*sums)
+    below = subtree_totals(with_leaves, members="sum", total_score="sum")
+    rows = trunk.select("id", "cycle_broken").join(depths.withColumnRenamed("total", "depth"), "id").join(below, "id")
+    places = depths.selectExpr("id AS parent", "root", "total + 1 AS depth")
+    rows = rows.union(join_spread(leaves, places, ["parent"], "id", "inner").select(rows.columns))
     parents = graph.decode(tree.select("id", "parent").dropna(), "parent")
     return graph.decode(rows.join(parents, "id", "left").select("id", "parent", *rows.columns[1:]), "id", "root")
 
