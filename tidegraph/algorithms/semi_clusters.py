@@ -45,6 +45,8 @@ def semi_clusters(graph: Graph, max_size: int = 4, per_vertex: int = 2, boundary
         return places.drop("place").distinct()
 
     partitions = partitions_for(graph.spark, 2 * totals["rows"] * per_vertex * GROUP_WIDTH)
+    # The lookups at a hub are cut into one slice per partition, so a small graph keeps the session's count.
+    partitions = max(partitions, int(graph.spark.conf.get("spark.sql.shuffle.partitions")))
     with scratch_scope() as keep, pinned_partitions(graph.spark, partitions):
         links = _Links(both_ways(pairs), max(LISTED_LINKS, 2 * totals["rows"] // MAX_HUBS))
         held, sizes = links.singletons(), []
