@@ -1,15 +1,16 @@
 """Textbook PageRank, run to convergence, and hub and authority scores."""
 
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidegraph.algorithms.pagerank import DAMPING
-from tidegraph.operators.combiners import SUM
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
-from tidegraph.operators.graph import Graph, init_vertices
-from tidegraph.operators.messaging import send_along_edges
-from tidegraph.operators.vertex_program import TO_FIXED_POINT, VertexProgram, run_vertex_program
-from tidegraph.plans.lineage import LoopState, checkpoint_measuring
+from tidegraph.operators.graph import Graph
+from tidegraph.operators.packed import Arrays, packed_edges, send_amounts
+from tidegraph.plans.lineage import LoopState, checkpoint_measuring, stage_measuring
 
 RESCALE_ABOVE = 1e200
 
@@ -27,33 +28,15 @@ def converged_pagerank(graph: Graph, tolerance: float = 1e-3, start_from: DataFr
     """
     # Normalising can double the relative error.
     limit = tolerance / (2 + tolerance)
-    links = graph.edges().groupBy("src", "dst").agg(F.expr("count(*) AS copies"))
-    with edge_index(links, vertex_count=graph.size) as index:
-        degrees = index.per_source(out_degree="sum(copies)")
-        start = graph.vertices().join(degrees, "id", "left")
+    with packed_edges(graph.edges(), graph.size) as index:
+        start = graph.vertices().join(index.degrees.toDF("id", "out_degree"), "id", "left")
         if start_from is None:
             start = start.withColumn("mass", F.lit(1.0))
         else:
             start = _with_mass(start, graph.encode(start_from.select("id", "rank"), "id"))
-        start = init_vertices(start, residual=1 - F.col("mass"))
-        messages = send_along_edges(start, index, F.expr(f"{DAMPING}D * mass * copies / out_degree"))
-
-        large = f"abs(residual + inbox) > {limit}D"
-        columns = [
-            f"if({large}, residual + inbox, 0) AS pushed",
-            f"if({large}, 0, residual + inbox) AS residual",
-            f"if({large}, mass + residual + inbox, mass) AS mass",
-            f"{large} AS active",
-        ]
-        share = F.expr(f"{DAMPING}D * pushed * copies / out_degree")
-        program = VertexProgram(
-            update=lambda delivered, _: delivered.selectExpr("id", "out_degree", *columns),
-            send=lambda state, _: send_along_edges(state, index, share, where="active"),
-            sent="if(active, out_degree, 0)",
-        )
-        masses = run_vertex_program(start, messages, program, SUM, TO_FIXED_POINT).vertices
-    total = masses.agg(F.sum("mass")).first()[0]
-    return graph.decode(masses.select("id", (F.col("mass") / total).alias("rank")), "id")
+        masses = index.run(start.fillna({"out_degree": 0}), partial(_push_residuals, limit), "mass double")
+        masses, totals = stage_measuring(masses, total="sum(mass)")
+    return graph.decode(masses.select("id", (F.col("mass") / totals["total"]).alias("rank")), "id")
 
 
 def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
@@ -75,6 +58,17 @@ def hubs_and_authorities(graph: Graph, iterations: int = 10) -> DataFrame:
     return graph.for_all_vertices(scores, hub=0.0, authority=0.0)
 
 
+def _push_residuals(limit: float, size: int, edges: Arrays, state: Arrays, inbox: Arrays) -> tuple[Arrays, Arrays]:
+    if state:
+        residual = state["residual"] + np.bincount(inbox["id"], inbox["amount"], size)
+        pushed = np.where(abs(residual) > limit, residual, 0)
+        state = state | {"mass": state["mass"] + pushed, "residual": residual - pushed}
+    else:
+        pushed = inbox["mass"]
+        state = {"out_degree": inbox["out_degree"], "mass": pushed, "residual": 1 - pushed}
+    return state, send_amounts(edges, DAMPING * pushed / np.maximum(state["out_degree"], 1))
+
+
 def _pass_scores(index: EdgeIndex, scores: DataFrame) -> DataFrame:
     return index.expand(scores).groupBy(F.expr("dst AS id")).agg(F.expr("sum(score) AS score"))
 

@@ -11,13 +11,19 @@ from tidegraph.plans.lineage import stage
 from tidegraph.sources.versioned import VersionedTable
 
 
-def refresh_ranks(table: VersionedTable, vertices: DataFrame, edges: DataFrame, changes: DataFrame) -> DataFrame:
+def refresh_ranks(
+    table: VersionedTable, vertices: DataFrame, edges: DataFrame, changes: DataFrame, numbered: Graph | None = None
+) -> DataFrame:
     """Replace the converged `(id, rank)` of `edges` by those after `changes`, starting from the stored ones.
 
-    Returns `(id, old_rank, new_rank)`.
+    Returns `(id, old_rank, new_rank)`. A caller that already has the `Graph` of the vertices and edges passes it
+    as `numbered`.
     """
-    old, changed = table.read(), apply_changes(edges, stage(winning_changes(changes)))
-    table.replace(converged_pagerank(Graph(vertices, changed), start_from=old))
+    old, graph = table.read(), numbered or Graph(vertices, edges)
+    winners = stage(graph.encode(winning_changes(changes), "src", "dst"))
+    # Edges meet the changes as numbers. Their weights and times have no bearing on ranks.
+    bare = graph.edges().withColumns({"weight": F.lit(None), "created_at": F.lit(None)})
+    table.replace(converged_pagerank(graph.with_edges(apply_changes(bare, winners)), start_from=old))
     return old.toDF("id", "old_rank").join(table.read().toDF("id", "new_rank"), "id", "right")
 
 

@@ -8,7 +8,7 @@ from tidegraph.algorithms import diffusion, stationary
 from tidegraph.algorithms import pagerank as ranking
 from tidegraph.jobs.refresh import refresh_ranks
 from tidegraph.operators.graph import Graph
-from tidegraph.plans.lineage import fresh_folder
+from tidegraph.plans.lineage import fresh_folder, stage
 from tidegraph.queries.fragments import ARCS, OUT_DEGREES, STARTS, VERTEX_COUNT, unrolled
 from tidegraph.sources.results import format_ranks, read_ranks, write_results
 from tidegraph.sources.tables import read_graph, read_table
@@ -142,8 +142,10 @@ def pagerank_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Textbook PageRank as stored before the edge changes, and as refreshed after them."""
     vertices, edges = read_graph(spark, data_dir)
     table = VersionedTable(spark, fresh_folder(spark, "ranks"))
-    table.replace(stationary.converged_pagerank(Graph(vertices, edges)))
-    return refresh_ranks(table, vertices, edges, read_table(spark, data_dir, "edge_changes"))
+    graph = Graph(vertices, edges)
+    graph = graph.with_edges(stage(graph.edges()))
+    table.replace(stationary.converged_pagerank(graph))
+    return refresh_ranks(table, vertices, edges, read_table(spark, data_dir, "edge_changes"), numbered=graph)
 
 
 def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
