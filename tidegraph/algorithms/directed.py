@@ -12,6 +12,8 @@ from tidegraph.operators.combiners import MAX
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
 from tidegraph.operators.messaging import no_messages, send_along_edges
+from tidegraph.operators.packed import packed_edges
+from tidegraph.operators.packed_search import least_packed_labels
 from tidegraph.operators.search import fold_mirror, least_labels, on_both_sides, with_mirror
 from tidegraph.operators.vertex_program import TO_FIXED_POINT, VertexProgram, run_vertex_program
 from tidegraph.plans.lineage import stage, stage_measuring
@@ -22,7 +24,7 @@ BOW_TIE = -1
 
 def strongly_connected_components(graph: Graph) -> DataFrame:
     """`(id, component, size, closed)` for every vertex; no edge leaves a `closed` component."""
-    arcs = stage(graph.arcs())
+    arcs = stage(graph.edges().where("src != dst"))
     roots = _strong_roots(graph, arcs)
     leaking = stage(relabel(arcs, roots).where("src != dst").selectExpr("src AS root", "false AS closed").distinct())
     flagged = roots.join(leaking, "root", "left").fillna({"closed": True})
@@ -88,19 +90,19 @@ def _strong_roots(graph: Graph, arcs: DataFrame) -> DataFrame:
     """
     found = [arcs.toDF("id", "root").limit(0)]
     for level in count():
-        with edge_index(with_mirror(arcs)) as index:
-            # A vertex that lacks in-edges or out-edges lies on no cycle and need not compete.
-            through, totals = stage_measuring(_through_traffic(index))
-            if not totals["rows"]:
-                break
-            offers = on_both_sides(through.select("id", random_bits(level, "id").alias("label")))
-            labels = stage(fold_mirror(least_labels(index, offers)))
+        # A vertex that lacks in-edges or out-edges lies on no cycle and need not compete.
+        through, totals = stage_measuring(_entered_and_left(arcs))
+        if not totals["rows"]:
+            break
+        offers = on_both_sides(through.select("id", F.lit(0).alias("search"), random_bits(level, "id").alias("label")))
+        with packed_edges(arcs, graph.size, distinct=True, mirrored=True) as index:
+            labels = stage(fold_mirror(least_packed_labels(index, offers).drop("search")))
         settled = labels.where("forward = backward")
         owners = settled.where(F.col("forward") == random_bits(level, "id")).selectExpr("forward", "id AS root")
         found.append(settled.join(owners, "forward").select("id", "root"))
         classes = labels.where("forward != backward")
-        arcs = (
-            index.edges.join(classes.withColumnRenamed("id", "src"), "src")
+        arcs = stage(
+            arcs.join(classes.withColumnRenamed("id", "src"), "src")
             .join(classes.withColumnRenamed("id", "dst"), ["dst", "forward", "backward"], "left_semi")
             .select("src", "dst")
         )
@@ -108,6 +110,12 @@ def _strong_roots(graph: Graph, arcs: DataFrame) -> DataFrame:
     return stage(roots.selectExpr("id", "coalesce(root, id) AS root"))
 
 
+def _entered_and_left(arcs: DataFrame) -> DataFrame:
+    """The `id` of every vertex with edges in and out."""
+    ends = arcs.selectExpr("stack(2, src, true, dst, false) AS (id, leaves)").groupBy("id")
+    return ends.agg(F.expr("min(leaves) != max(leaves) AS passed")).where("passed").select("id")
+
+
 def _through_traffic(mirrored: EdgeIndex) -> DataFrame:
     """`(id, traffic)` for vertices with edges in and out: the smaller of their two degrees."""
     degrees = fold_mirror(mirrored.degrees.withColumnRenamed("degree", "label")).dropna()
