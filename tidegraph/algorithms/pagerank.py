@@ -7,7 +7,9 @@ lost and nothing is normalised, so the total may lie above or below 1. For ranks
 """
 
 from dataclasses import replace
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidegraph.operators.combiners import SUM
 from tidegraph.operators.edge_index import EdgeIndex, edge_index
 from tidegraph.operators.graph import Graph, init_vertices
 from tidegraph.operators.messaging import no_messages
+from tidegraph.operators.packed import Arrays, packed_edges, send_amounts
 from tidegraph.operators.pages import PAGE_MESSAGES, PageReader, SpreadPages
 from tidegraph.operators.vertex_program import RunOptions, RunResult, VertexProgram, run_vertex_program
 from tidegraph.plans.layout import one_partition_per_core
@@ -34,8 +37,18 @@ UNTIL_SETTLED = RunOptions(halt="vote", last_superstep=LATEST_HALT, steps_per_jo
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, **settings) -> DataFrame:
-    """`(id, rank)` for every vertex. Takes the settings of `run_pagerank`."""
-    return run_pagerank(vertices, edges, **settings).vertices.select("id", "rank")
+    """`(id, rank)` for every vertex. Takes the settings of `run_pagerank`.
+
+    Without any, no vote or count of single messages bears on the ranks, so the ten updates run on packed edges.
+    """
+    if settings:
+        return run_pagerank(vertices, edges, **settings).vertices.select("id", "rank")
+    graph = Graph(vertices, edges)
+    # One extra number stands for all unknown targets, which still take their shares.
+    links = graph.encode(graph.encode(edges.select("src", "dst"), "src"), "dst", how="left").fillna({"dst": graph.size})
+    with packed_edges(links, graph.size + 1) as index:
+        ranks = index.run(index.degrees, partial(_update_ranks, max(graph.size, 1)), "rank double", options=TEN_UPDATES)
+    return graph.decode(ranks, "id")
 
 
 def run_pagerank(
@@ -131,6 +144,15 @@ def _links(graph: Graph, weight: str | None, merge_repeats: bool) -> DataFrame:
     return links.withColumn("copies", F.lit(1))
 
 
+def _update_ranks(population: int, size: int, edges: Arrays, state: Arrays, inbox: Arrays) -> tuple[Arrays, Arrays]:
+    if state:
+        ranks, degrees = state["rank"].copy(), state["out_degree"]
+        ranks[inbox["id"]] = RESET / population + DAMPING * np.bincount(inbox["id"], inbox["amount"])[inbox["id"]]
+    else:
+        ranks, degrees = np.full(size, 1 / population), np.bincount(inbox["id"], inbox["degree"], size)
+    return {"rank": ranks, "out_degree": degrees}, send_amounts(edges, ranks / np.maximum(degrees, 1))
+
+
 def _sum_of(messages: Column) -> Column:
     return F.aggregate(messages, F.lit(0.0), lambda total, msg: total + msg)
 
